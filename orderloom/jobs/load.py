@@ -10,7 +10,7 @@ from orderloom.operators.lines import file_order, merge_exports
 from orderloom.schema import LINE_KEY, LINE_SCHEMA, RAW_SCHEMA
 from orderloom.session import run_together
 from orderloom.sources.downloads import judge_downloads, without_superseded
-from orderloom.sources.export_files import LOGGED_FILES, Exports, read_exports
+from orderloom.sources.export_files import LOGGED_FILES, read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.plan_files import parse_plans
 from orderloom.sources.storage import checkpoint, scratch_folder, store
@@ -30,17 +30,6 @@ class NoUsableData(Exception):
     """A job found nothing to work on, and an empty result would hide that."""
 
 
-def known_columns(exports: Exports) -> set[str]:
-    """The export columns that at least one readable file has."""
-    return set(exports.files.select(F.explode("known_columns").alias("name")).agg(F.collect_set("name")).first()[0])
-
-
-def export_lines(exports: Exports, columns: set[str]) -> DataFrame:
-    """The merged lines of `exports`. If no file has customer ids, names stand in for them, or else order ids."""
-    identity = next((name for name in ("customer_id", "customer_name") if name in columns), "order_id")
-    return merge_exports(exports.rows.withColumn("customer_id", F.col(identity)))
-
-
 def load_exports(files: DataFrame, table: MonthTable) -> None:
     """Make `table` hold exactly the merged lines of the export `files`.
 
@@ -48,11 +37,10 @@ def load_exports(files: DataFrame, table: MonthTable) -> None:
     """
     with scratch_folder(table.spark) as folder:
         exports = read_exports(files, folder=f"{folder}/exports")
-        columns = known_columns(exports)
-        if not {"order_id", "order_date"} <= columns:
+        if not {"order_id", "order_date"} <= exports.columns:
             raise NoUsableData("there is no readable order export among the files")
         table.recover()
-        table.replace(export_lines(exports, columns), table.months())
+        table.replace(merge_exports(exports.identified_rows()), table.months())
         exports.files.hint("rebalance").write.parquet(f"{table.path}/_files/report", mode="overwrite")
     lines, orders = table.read().agg(F.count("*"), F.count_distinct("order_id")).first()
     log.info("Loaded %d lines of %d orders into %s; see _files/report for each file", lines, orders, table.path)
@@ -117,7 +105,7 @@ def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_file
 def upsert_exports(files: DataFrame, table: MonthTable, folder: str) -> DataFrame:
     """Merge newly arrived export `files` into `table`. Returns all its lines with what happened to each."""
     exports = read_exports(files, folder=f"{folder}/exports")
-    changes = upsert_lines(table, export_lines(exports, known_columns(exports)), folder, whole_files=True)
+    changes = upsert_lines(table, merge_exports(exports.identified_rows()), folder, whole_files=True)
     lines, outcomes = table.read(), _as_stored(changes, (*LINE_KEY, "outcome"))
     return lines.join(outcomes, _same(lines, outcomes), "left").selectExpr(
         *LINE_SCHEMA.names, "coalesce(stored_outcome, 'kept') AS outcome"

@@ -34,7 +34,9 @@ def customer_clusters(shop: Shop, count: int = 9, seed: int = 1) -> DataFrame:
     if profiles.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        assigned = KMeans(k=count, seed=seed, tol=0.02, maxIter=50, predictionCol="cluster_id").fit(points).transform(points)
+        # Only the row solver copes with fewer distinct points than clusters.
+        k_means = KMeans(k=count, seed=seed, solver="row", tol=0.02, maxIter=50, predictionCol="cluster_id")
+        assigned = k_means.fit(points).transform(points)
     one_mean_per_cluster = assigned.groupBy("cluster_id").agg(*[F.avg(axis).alias(f"mean_{axis}") for axis in AXES])
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
     return assigned.join(F.broadcast(one_mean_per_cluster), "cluster_id").select(

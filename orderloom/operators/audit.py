@@ -14,7 +14,9 @@ from orderloom.operators.joins import side_by_side, skew_join, stack
 from orderloom.operators.lines import validate_rows
 from orderloom.operators.ranking import first_within
 from orderloom.rules import DEFAULT_RULES, Rules
+from orderloom.schema import EXPORT_COLUMNS
 from orderloom.shop import AGENT_COLUMNS, Shop
+from orderloom.sources.export_files import Exports
 
 
 def _newest_times(shop: Shop) -> DataFrame:
@@ -57,6 +59,23 @@ def data_freshness(shop: Shop, now: datetime | None) -> DataFrame:
     )
 
 
+def inbox_audit(exports: Exports) -> DataFrame:
+    """Per export file: rows read and usable, the columns that it lacks, or the problem that made it unreadable.
+
+    A file without the payment status deserves a look before loading, as all its lines will count as paid.
+    """
+    usable = validate_rows(exports.rows).groupBy("source_file").agg(F.expr("count_if(verdict = 'ok')").alias("usable"))
+    missing = F.array_join(F.array_except(F.lit(list(EXPORT_COLUMNS)), "known_columns"), ", ")
+    return exports.files.join(usable, "source_file", "left").select(
+        "source_file",
+        "row_count",
+        or_zero("usable").alias("usable_rows"),
+        F.array_contains("known_columns", "payment_status").alias("has_payment_status"),
+        F.when(F.isnull("problem"), missing).alias("missing_columns"),
+        "problem",
+    )
+
+
 def ingest_audit(raw: DataFrame, listing: DataFrame, shop: Shop) -> DataFrame:
     """Per export file and in total: rows read, dropped and surviving, and the sales that they make up."""
     shop = shop.pinned(*AGENT_COLUMNS)

@@ -22,6 +22,11 @@ def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.rows.withColumnRenamed("row_id", "row_no")
 
 
+def inbox_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every export in the inbox: its rows, the columns that it lacks, or why it cannot be read."""
+    return audit.inbox_audit(read_exports(DataFolder(spark, data_dir).inbox_files()))
+
+
 def validate_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row typed, with whether it is usable and how many of its numbers fell back to zero."""
     return lines.validate_rows(DataFolder(spark, data_dir).export_lines()).select(

@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -89,6 +90,16 @@ class Exports:
     rows: DataFrame
     files: DataFrame
 
+    @cached_property
+    def columns(self) -> set[str]:
+        """The export columns that at least one readable file has."""
+        return set(self.files.select(F.explode("known_columns").alias("name")).agg(F.collect_set("name")).first()[0])
+
+    def identified_rows(self) -> DataFrame:
+        """`rows`, in which names stand in for customer ids if no file has any, or else order ids."""
+        identity = next((name for name in ("customer_id", "customer_name") if name in self.columns), "order_id")
+        return self.rows.withColumn("customer_id", F.col(identity))
+
 
 def list_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as (file_name, modified_at, content); content is read only where it is used."""
