@@ -48,7 +48,7 @@ class Document:
     def _section(self, name: str, rows: DataFrame, embedded_rows: int) -> dict:
         order = dict.fromkeys(column for column in (*LEADING_COLUMNS, *rows.columns) if column in rows.columns)
         rows = rows.orderBy(*order)
-        section = {"schema": rows.schema.simpleString()}
+        section = {"schema": ", ".join(map(" ".join, rows.dtypes))}
         head = rows.limit(embedded_rows + 1).select(F.to_json(F.struct("*"), _KEEP_NULLS)).collect()
         if len(head) <= embedded_rows:
             return section | {"rows": [json.loads(text) for (text,) in head]}
@@ -61,7 +61,7 @@ class Document:
         section = self.sections[name]
         if "attachment" in section:
             return self.spark.read.schema(section["schema"]).json(f"{self.folder}/{section['attachment']}")
-        rows = F.from_json(F.lit(json.dumps(section["rows"])), f"array<{section['schema']}>")
+        rows = F.from_json(F.lit(json.dumps(section["rows"])), f"array<struct<{section['schema']}>>")
         return self.spark.range(1, numPartitions=1).select(F.inline(rows))
 
     def row(self, name: str) -> dict:

@@ -107,10 +107,12 @@ def list_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_export_files(binary_files: DataFrame) -> DataFrame:
-    """Rename the columns of Spark's binary file source, whose paths are URIs."""
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    return binary_files.select(name.alias("file_name"), modified_at.alias("modified_at"), "content")
+    """The rows of Spark's binary file source as (file_name, modified_at, content)."""
+    return binary_files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        "content",
+    )
 
 
 def read_exports(files: DataFrame, suffixes: tuple[str, ...] = (CSV, WORKBOOK), folder: str | None = None) -> Exports:
