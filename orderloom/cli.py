@@ -46,6 +46,7 @@ def _rules(path: str) -> Rules:
 OPTIONS = {
     "--exports": {"required": True, "help": "folder of CSV and .xlsx exports"},
     "--table": {"required": True, "help": "the line table"},
+    "--file-report": {"help": "new folder for the list of files with their rows or problems, as JSON lines"},
     "--archive": {"required": True, "help": "the month archive"},
     "--reports": {"required": True, "help": "folder in which reports are published"},
     "--plan": {"help": "the sales plan, a JSON file; default targets without it"},
@@ -77,7 +78,9 @@ def _shop(spark: SparkSession, args: argparse.Namespace) -> Shop:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the line table from a folder of exports."""
-    load.load_exports(list_export_folder(spark, args.exports), MonthTable.of_lines(spark, args.table))
+    loaded = load.load_exports(list_export_folder(spark, args.exports), MonthTable.of_lines(spark, args.table))
+    if args.file_report:
+        loaded.files.write.json(args.file_report)
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,7 +147,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 # Each command's function, which returns true if part of its work failed, and its options.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], bool | None], str]] = {
-    "load": (_load, "--exports --table"),
+    "load": (_load, "--exports --table --file-report"),
     "upsert": (_upsert, "--exports --table"),
     "watch": (_watch, "--exports --table --progress --interval"),
     "view": (_view, "view --rows --folder --interval --rules"),

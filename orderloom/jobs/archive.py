@@ -41,7 +41,7 @@ def _store(lines: DataFrame, archive: MonthTable, month: date) -> Archived:
     if not archive.replace(lines.where(F.col("order_month") == month)):
         log.warning("There are no lines for %s; the archive is unchanged", f"{month:%Y-%m}")
         return Archived(month, "empty")
-    stored = Archived(month, "stored", *archive.read([month]).agg(F.count("*"), F.count_distinct("order_id")).first())
+    stored = Archived(month, "stored", *archive.size([month]))
     log.info("Archived %s: %d orders in %d lines", f"{month:%Y-%m}", stored.orders, stored.lines)
     return stored
 

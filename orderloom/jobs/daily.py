@@ -24,6 +24,7 @@ from orderloom.operators import (
     targets,
 )
 from orderloom.operators.joins import side_by_side
+from orderloom.session import run_together
 from orderloom.shop import PreparedShop, Shop
 from orderloom.sources.documents import Document
 from orderloom.sources.month_table import MonthTable
@@ -66,7 +67,7 @@ METRICS = {
 }
 
 
-def archive_if_missing(shop: Shop, archive: MonthTable) -> Archived:
+def _archive_if_missing(shop: Shop, archive: MonthTable) -> Archived:
     """Archive last month unless it is there. A failure is only logged: it must not cost the day's report."""
     try:
         return archive_month(shop, archive)
@@ -75,20 +76,32 @@ def archive_if_missing(shop: Shop, archive: MonthTable) -> Archived:
         return Archived(last_month(shop), "failed")
 
 
+def prepare_and_archive(shop: Shop, archive: MonthTable, scratch: str) -> tuple[PreparedShop, Archived]:
+    """Work out the tables that reports share and, meanwhile, archive last month if it is missing."""
+    prepared, archived = run_together(
+        shop.spark, partial(PreparedShop, shop, scratch), partial(_archive_if_missing, shop, archive)
+    )
+    return prepared, archived
+
+
 def publish_dashboard(shop: PreparedShop, folder: str, run_time: datetime) -> Document:
     """Compute all sections and publish them in `folder`, under the run time and as the latest."""
     if shop.newest_line_ts is None:
         raise NoUsableData("no export row has both an order id and a valid date")
     this_month = F.col("order_month") == shop.clock.month
-    unpaid = follow_up.unpaid_orders(shop)
-    document = Document(shop.spark, folder, f"{run_time:%Y-%m-%d_%H%M%S}", {"run_time": run_time.isoformat()})
+    unpaid, freshness = run_together(
+        shop.spark, partial(follow_up.unpaid_orders, shop), lambda: audit.data_freshness(shop, run_time).first()
+    )
+    if freshness.is_stale:
+        log.warning("The newest sale is %.0f hours old; downloads may be failing", freshness.stale_hours)
+    about = {"run_time": run_time.isoformat(), "stale_hours": freshness.stale_hours, "is_stale": freshness.is_stale}
+    document = Document(shop.spark, folder, about)
     document.add(
         {name: partial(metric, shop) for name, metric in METRICS.items()}
         | {
             "source_mix": lambda: channels.source_mix(shop).where(this_month),
             "time_distribution": lambda: distributions.time_distribution(shop).where(this_month),
             "unpaid_orders": lambda: unpaid.where(unpaid.ranking <= FOLLOW_UP_ORDERS),
-            "data_freshness": lambda: audit.data_freshness(shop, run_time),
         }
     )
     table = document.table
@@ -100,19 +113,16 @@ def publish_dashboard(shop: PreparedShop, folder: str, run_time: datetime) -> Do
             ),
         }
     )
-    freshness = document.row("data_freshness")
-    if freshness["is_stale"]:
-        log.warning("The newest sale is %.0f hours old; downloads may be failing", freshness["stale_hours"])
-    document.publish(f"dashboard_{document.version}.json")
+    document.publish(f"dashboard_{run_time:%Y-%m-%d_%H%M%S}.json")
     document.publish(LATEST)
     return document
 
 
 def daily_report(shop: Shop, archive: MonthTable, folder: str, run_time: datetime) -> Document:
     """The daily run: archive last month if it is missing, then publish the dashboard."""
-    archive_if_missing(shop, archive)
     with scratch_folder(shop.spark) as scratch:
-        return publish_dashboard(PreparedShop(shop, scratch), folder, run_time)
+        prepared, _ = prepare_and_archive(shop, archive, scratch)
+        return publish_dashboard(prepared, folder, run_time)
 
 
 def headline(dashboard: Document) -> DataFrame:

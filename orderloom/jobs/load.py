@@ -1,13 +1,16 @@
 """Getting input files into tables: exports into the line table, and sales plans into plan tables."""
 
 import logging
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import or_zero
 from orderloom.operators.lines import file_order, merge_exports
-from orderloom.schema import LINE_KEY, LINE_SCHEMA, RAW_SCHEMA
+from orderloom.operators.pruning import covering_ranges, pruned
+from orderloom.schema import LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS, RAW_SCHEMA
 from orderloom.session import run_together
 from orderloom.sources.downloads import judge_downloads, without_superseded
 from orderloom.sources.export_files import LOGGED_FILES, read_exports
@@ -30,20 +33,29 @@ class NoUsableData(Exception):
     """A job found nothing to work on, and an empty result would hide that."""
 
 
-def load_exports(files: DataFrame, table: MonthTable) -> None:
-    """Make `table` hold exactly the merged lines of the export `files`.
+@dataclass(frozen=True)
+class Loaded:
+    """The size of a loaded table, and per file the rows read or why it was skipped."""
 
-    The rows read from each file, and why any was skipped, are left as a table in its `_files` folder.
-    """
+    lines: int
+    orders: int
+    files: DataFrame
+
+
+def load_exports(files: DataFrame, table: MonthTable) -> Loaded:
+    """Make `table` hold exactly the merged lines of the export `files`."""
     with scratch_folder(table.spark) as folder:
         exports = read_exports(files, folder=f"{folder}/exports")
         if not {"order_id", "order_date"} <= exports.columns:
             raise NoUsableData("there is no readable order export among the files")
         table.recover()
         table.replace(merge_exports(exports.identified_rows()), table.months())
-        exports.files.hint("rebalance").write.parquet(f"{table.path}/_files/report", mode="overwrite")
-    lines, orders = table.read().agg(F.count("*"), F.count_distinct("order_id")).first()
-    log.info("Loaded %d lines of %d orders into %s; see _files/report for each file", lines, orders, table.path)
+        per_file = checkpoint(exports.files)
+    loaded = Loaded(*table.size(), per_file)
+    for file in per_file.where("problem IS NULL").orderBy(F.desc("row_count")).take(LOGGED_FILES):
+        log.info("Read %d rows from %s", file.row_count, file.source_file)
+    log.info("Loaded %d lines of %d orders into %s", loaded.lines, loaded.orders, table.path)
+    return loaded
 
 
 def _same(left: DataFrame, right: DataFrame, columns=LINE_KEY) -> list[Column]:
@@ -56,7 +68,7 @@ def _as_stored(lines: DataFrame, columns) -> DataFrame:
 
 def _winners(table: MonthTable, incoming: DataFrame, whole_files: bool) -> DataFrame:
     """The incoming lines that are new or outrank the stored version, with that version's month and file."""
-    stored = _as_stored(table.read(), (*LINE_KEY, "source_file", "row_id", "order_month"))
+    stored = _as_stored(pruned(table.read(), covering_ranges(incoming)), (*LINE_KEY, *ORIGIN_COLUMNS, "order_month"))
     stored = stored.join(incoming, _same(incoming, stored), "left_semi")
     rank, stored_rank = file_order(), file_order("stored_source_file")
     if whole_files:
@@ -121,7 +133,7 @@ def prune_exports(raw: DataFrame, listing: DataFrame, path: str) -> DataFrame:
 
 
 def import_plans(plan_files: DataFrame, folder: str) -> DataFrame:
-    """Write the defaults, targets, holders and quotas of all plan files as tables. Returns all their entries."""
+    """Write the defaults, targets, holders and quotas of all plan files as new tables. Returns all entries."""
     plans = checkpoint(parse_plans(plan_files))
     for broken in plans.where("is_broken").select("file_name").orderBy("file_name").take(LOGGED_FILES):
         log.warning("%s is not a JSON object; only its default target is imported", broken.file_name)
@@ -130,7 +142,7 @@ def import_plans(plan_files: DataFrame, folder: str) -> DataFrame:
     def write(table: str) -> None:
         kind, columns = PLAN_TABLES[table]
         rows = entries.where(entries.kind == kind).select("file_name", *columns)
-        rows.write.parquet(f"{folder}/{table}", mode="overwrite")
+        rows.write.parquet(f"{folder}/{table}")
 
-    run_together(plan_files.sparkSession, write, PLAN_TABLES)
+    run_together(plan_files.sparkSession, *(partial(write, table) for table in PLAN_TABLES))
     return entries

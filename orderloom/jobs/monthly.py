@@ -74,7 +74,7 @@ def publish_review(shop: PreparedShop, folder: str, run_time: datetime) -> Docum
         return metric(shop).where(F.col("order_month").between(months[0], months[-1]))
 
     about = {"run_time": run_time.isoformat(), "months": list(map(str, months)), "plan": shop.plan.entries()}
-    document = Document(shop.spark, folder, f"review_{run_time:%Y-%m-%d_%H%M%S}", about)
+    document = Document(shop.spark, folder, about)
     document.add(
         {
             "previous_quarter": partial(revenue.previous_quarter, shop),

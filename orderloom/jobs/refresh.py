@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.jobs.daily import archive_if_missing, publish_dashboard
+from orderloom.jobs.daily import prepare_and_archive, publish_dashboard
 from orderloom.jobs.monthly import publish_review
 from orderloom.rules import DEFAULT_RULES, Rules
-from orderloom.shop import ExportShop, PreparedShop
+from orderloom.shop import ExportShop
 from orderloom.sources import storage
 from orderloom.sources.downloads import judge_downloads, without_superseded
 from orderloom.sources.month_table import MonthTable
@@ -54,9 +54,8 @@ class Refresh:
 
         judged = storage.checkpoint(judge_downloads(self.listing))
         shop = ExportShop(without_superseded(self.raw, judged), self.plan, self.rules)
-        archived = archive_if_missing(shop, self.archive)
         with storage.scratch_folder(self.spark) as scratch:
-            prepared = PreparedShop(shop, scratch)
+            prepared, archived = prepare_and_archive(shop, self.archive, scratch)
             dashboard = publish_dashboard(prepared, self.folder, run_time)
             if run_time.day == 1:
                 publish_review(prepared, self.folder, run_time)
@@ -69,7 +68,7 @@ class Refresh:
             "line_count": line_count,
             **{name: kpi[name] for name in ("report_day", "rev", "orders", "achievement_pct")},
             "lines_archived": archived.lines,
-            "is_stale": dashboard.row("data_freshness")["is_stale"],
+            "is_stale": dashboard.about["is_stale"],
         }
         storage.write_text(self.spark, entry, json.dumps(summary))
         return True

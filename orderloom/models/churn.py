@@ -76,7 +76,7 @@ def fit(history: DataFrame, window: int) -> Column:
 def churn_prediction(shop: Shop) -> DataFrame:
     """Churn probabilities for the customers of the last window, and for those of the one before with the truth."""
     history = checkpoint(examples(shop))
-    current, holdout = run_together(shop.spark, lambda window: fit(history, window), (CURRENT, HOLDOUT))
+    current, holdout = run_together(shop.spark, lambda: fit(history, CURRENT), lambda: fit(history, HOLDOUT))
     is_current = history.window == CURRENT
     return history.where(history.window <= HOLDOUT).select(
         F.when(is_current, "current").otherwise("holdout").alias("phase"),

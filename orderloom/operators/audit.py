@@ -15,7 +15,7 @@ from orderloom.operators.lines import validate_rows
 from orderloom.operators.ranking import first_within
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import EXPORT_COLUMNS
-from orderloom.shop import AGENT_COLUMNS, Shop
+from orderloom.shop import AGENT_COLUMNS, ExportShop, Shop
 from orderloom.sources.export_files import Exports
 
 
@@ -76,10 +76,10 @@ def inbox_audit(exports: Exports) -> DataFrame:
     )
 
 
-def ingest_audit(raw: DataFrame, listing: DataFrame, shop: Shop) -> DataFrame:
+def ingest_audit(exports: ExportShop, listing: DataFrame) -> DataFrame:
     """Per export file and in total: rows read, dropped and surviving, and the sales that they make up."""
-    shop = shop.pinned(*AGENT_COLUMNS)
-    rows = validate_rows(raw).rollup("source_file")
+    shop = exports.pinned(*AGENT_COLUMNS)
+    rows = validate_rows(exports.rows).rollup("source_file")
     parts = [
         listing.selectExpr("file_name AS source_file"),
         rows.agg(F.count("*").alias("raw_rows"), F.expr("count_if(verdict <> 'ok')").alias("dropped_rows")),

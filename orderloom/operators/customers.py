@@ -15,7 +15,7 @@ from orderloom.functions.numeric import band_number, nearest_quotient, pct, whol
 from orderloom.functions.text import contains_any, masked_name
 from orderloom.operators.gaps import fill_slots, unfold, with_fillers
 from orderloom.operators.joins import side_by_side
-from orderloom.operators.lines import load_order
+from orderloom.operators.lines import in_periods, load_order
 from orderloom.operators.quantiles import medians
 from orderloom.operators.ranking import first_within, top_within
 from orderloom.periods import DAY, Period
@@ -309,10 +309,11 @@ def customer_health(shop: Shop) -> DataFrame:
     """This month's balance of new and returning customers, and what the top loyalty levels bring in."""
     this_month = shop.clock.this_month
     new_pct = pct("new_customers", "customers")
-    mix = customer_mix(shop.orders, this_month).select(
+    orders = shop.reuse(shop.orders.select("order_ts", "order_month", "order_total", "customer_id", "member_level"))
+    mix = customer_mix(orders, this_month).select(
         "new_customers",
         "returning_customers",
         new_pct.alias("new_pct"),
         F.round(100 - new_pct, 1).alias("returning_pct"),
     )
-    return side_by_side(mix, top_member_sales(shop.orders_in(this_month), shop.rules))
+    return side_by_side(mix, top_member_sales(in_periods(orders, this_month), shop.rules))

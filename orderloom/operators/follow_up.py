@@ -10,25 +10,26 @@ from orderloom.functions.dates import days_between, hours_between, wall_clock
 from orderloom.functions.numeric import or_zero, whole
 from orderloom.functions.status import is_unpaid
 from orderloom.functions.text import masked_name
-from orderloom.operators.joins import stack
+from orderloom.operators.joins import skew_join, stack
 from orderloom.operators.lines import in_periods, load_order, order_headers, valid_lines
 from orderloom.operators.ranking import rank_all
-from orderloom.periods import DAY
+from orderloom.periods import DAY, Period
+from orderloom.schema import ORIGIN_COLUMNS
 from orderloom.shop import Shop
 
 
 def recent_order_feed(shop: Shop) -> DataFrame:
     """The last day's orders with their products, a masked customer name and who served them."""
-    last_day = shop.clock.look_back(DAY)
-    position = F.struct(*load_order())
-    header = F.struct("order_ts", "order_month", "order_total", "customer_name", "campaign")
-    products = F.sort_array(F.collect_list(F.struct(position, "product_name"))).product_name
+    clock = shop.clock
+    last_day = Period(max(clock.this_month.start, clock.eod - DAY), clock.this_month.end)
+    shown = ("order_id", "order_ts", "order_month", "order_total", "customer_name", "campaign", "product_name")
+    sales = shop.reuse(valid_lines(shop.lines_around(last_day), shop.rules).select(*shown, *ORIGIN_COLUMNS))
+    headers = in_periods(order_headers(sales), last_day).drop("product_name", *ORIGIN_COLUMNS)
+    products = F.sort_array(F.collect_list(F.struct(*load_order(), "product_name"))).product_name
     orders = (
-        valid_lines(shop.lines_around(last_day), shop.rules)
-        .groupBy("order_id")
-        .agg(F.min_by(header, position).alias("header"), F.array_join(products, " / ").alias("products"))
-        .select("order_id", "products", "header.*")
-        .where(last_day.holds() & shop.clock.this_month.holds())
+        skew_join(sales.select("order_id", "product_name", *ORIGIN_COLUMNS), headers, "order_id")
+        .groupBy(*headers.columns)
+        .agg(F.array_join(products, " / ").alias("products"))
     )
     return rank_all(orders, ["products", "order_id"]).select(
         "order_id",

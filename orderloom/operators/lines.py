@@ -14,7 +14,7 @@ from orderloom.functions.dates import month_length, month_of
 from orderloom.functions.numeric import or_zero
 from orderloom.functions.parsing import parse_amount, parse_time
 from orderloom.functions.status import is_sale
-from orderloom.functions.text import alternatives, any_of
+from orderloom.functions.text import alternatives, any_of, contains_any
 from orderloom.operators.ranking import first_within
 from orderloom.periods import Period
 from orderloom.rules import DEFAULT_RULES, Rules
@@ -36,10 +36,10 @@ def _newest_first() -> list[Column]:
     return [key.desc() for key in load_order()]
 
 
-def _dated(raw: DataFrame) -> DataFrame:
+def _dated(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """Raw rows with null for empty text and with their `order_ts`: all that merging has to know."""
     parsed_later = {"order_date", "member_since", *AMOUNT_COLUMNS}
-    cells = [name if name in parsed_later else f"nullif({name}, '') AS {name}" for name in EXPORT_COLUMNS]
+    cells = [name if name in parsed_later else f"if({name} = '', NULL, {name}) AS {name}" for name in columns]
     return raw.selectExpr(*ORIGIN_COLUMNS, *cells).withColumn("order_ts", parse_time(F.col("order_date")))
 
 
@@ -83,7 +83,7 @@ def newest_merged_ts(raw: DataFrame) -> datetime | None:
     The newest raw row nearly always survives the merge, and two scans without a shuffle can confirm that.
     Only if another export redated that very line is everything merged to find out.
     """
-    rows = _dated(raw).where("order_id IS NOT NULL")
+    rows = _dated(raw, (*LINE_KEY, "order_date")).where("order_id IS NOT NULL")
     newest = rows.select("order_ts", *LINE_KEY).orderBy(F.desc("order_ts")).first()
     if newest is None or newest.order_ts is None:
         return None
@@ -135,6 +135,14 @@ def in_periods(frame: DataFrame, *periods: Period) -> DataFrame:
     return frame.where(months & any_of(period.holds() for period in periods))
 
 
+def raw_rows_in(raw: DataFrame, *periods: Period) -> DataFrame:
+    """The raw rows dated in any of `periods`. A search for the year spares most rows the parsing."""
+    years = {str(year) for period in periods for year in range(period.start.year, period.end.year + 1)}
+    text = F.col("order_date")
+    dated = raw.where(contains_any(text, sorted(years))).withColumn("order_ts", parse_time(text))
+    return dated.where(any_of(period.holds() for period in periods))
+
+
 def with_periods(frame: DataFrame) -> DataFrame:
     """Add the calendar periods of `order_ts` by which reports group and compare."""
     quarter = F.trunc("order_ts", "quarter")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
-from orderloom.functions.dates import day_of, day_range, wall_clock
+from orderloom.functions.dates import day_of, day_range, month_of, wall_clock
 from orderloom.functions.numeric import or_zero, pct, pct_of_positive, pct_or_null, whole, whole_quotient
 from orderloom.operators.customers import customer_mix
 from orderloom.operators.gaps import fill_slots, unfold, with_fillers
@@ -68,7 +68,7 @@ def last_7_days(shop: Shop) -> DataFrame:
     days = [today - back * DAY for back in range(min(7, today.day))]
     orders = shop.orders_in(Period.days(days[-1], today)).select(day_of().alias("order_day"), "order_total")
     on_target = F.col("rev") >= shop.rules.daily_target
-    week = Window.partitionBy(F.year("order_day"))
+    week = Window.partitionBy(month_of("order_day"))
     return (
         with_fillers(orders, "order_day", days)
         .groupBy("order_day")

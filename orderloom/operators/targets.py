@@ -134,6 +134,10 @@ def run_rate_projection(shop: Shop, today: date | None = None) -> DataFrame:
 
     The days left follow the report day. If `today` lies in the report month they start with it instead.
     """
+    return _run_rate(shop, shop.orders_in(Period.months(add_months(shop.clock.month, -1), 2)), today)
+
+
+def _run_rate(shop: Shop, orders: DataFrame, today: date | None = None) -> DataFrame:
     clock, target = shop.clock, shop.plan.target(shop.clock.month)
     day, length = clock.day.day, clock.days_in_month
     pace_days = min(PACE_DAYS, day)
@@ -143,7 +147,7 @@ def run_rate_projection(shop: Shop, today: date | None = None) -> DataFrame:
         "recent": Period.days(clock.day - (pace_days - 1) * DAY, clock.day),
         "last_month": Period.months(add_months(clock.month, -1)),
     }
-    sums = shop.orders_in(Period.months(add_months(clock.month, -1), 2)).agg(
+    sums = orders.agg(
         *[or_zero(F.sum(F.when(span.holds(), F.col("order_total")))).alias(name) for name, span in periods.items()]
     )
     rev, last_month = whole("so_far"), whole("last_month")
@@ -167,10 +171,12 @@ def target_gap(shop: Shop) -> DataFrame:
     """What is missing to this month's target, and how much of it a campaign to top members could win."""
     clock = shop.clock
     days_left = F.lit(max(1, clock.days_in_month - clock.day.day))
+    header = ("order_id", "order_ts", "order_month", "order_total", "customer_id", "member_level")
+    orders = shop.reuse(shop.orders.select(*header))
     figures = side_by_side(
-        run_rate_projection(shop).select("rev", "target", "projected_rev"),
-        top_member_sales(shop.orders_in(clock.this_month), shop.rules).select("champion_customers", "champion_rev"),
-        repeat_order_value(shop.orders),
+        _run_rate(shop, orders).select("rev", "target", "projected_rev"),
+        top_member_sales(in_periods(orders, clock.this_month), shop.rules).select("champion_customers", "champion_rev"),
+        repeat_order_value(orders),
     )
     remaining = F.expr("greatest(target - rev, 0)")
     on_track = F.expr("projected_rev >= target")

@@ -1,19 +1,23 @@
 """What the queries return, stated once more in plain DuckDB SQL, against which the tests compare them.
 
-The statements in `sql/` favour the obvious over the scalable. A line `-- uses: a, b` names the statements that
-one builds on.
+The statements in the `sql` folders favour the obvious over the scalable. A line `-- uses: a, b` names the
+statements that one builds on.
 """
 
 import re
 from importlib.resources import files
 
-_SQL = files(__package__) / "sql"
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("orderloom.plans", "orderloom.streaming")
+    for file in (files(package) / "sql").iterdir()
+}
 
 
 def _collect(name: str, statements: dict[str, str]) -> dict[str, str]:
     """Add the statement `name` after all those that it uses."""
     if name not in statements:
-        text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
+        text = _FILES[name].read_text(encoding="utf-8")
         for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in uses.split(", "):
                 _collect(used, statements)
@@ -23,7 +27,7 @@ def _collect(name: str, statements: dict[str, str]) -> dict[str, str]:
 
 def has_definition(name: str) -> bool:
     """Whether SQL states the result of this query."""
-    return (_SQL / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def definition(name: str) -> str:

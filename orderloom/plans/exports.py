@@ -66,8 +66,7 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every export file contributed."""
-    shop = open_shop(spark, data_dir)
-    return audit.ingest_audit(shop.raw, DataFolder(spark, data_dir).export_files(), shop)
+    return audit.ingest_audit(open_shop(spark, data_dir), DataFolder(spark, data_dir).export_files())
 
 
 def restatement_delta(spark: SparkSession, data_dir: str) -> DataFrame:

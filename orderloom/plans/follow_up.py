@@ -1,5 +1,7 @@
 """The day's work lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import agents, baskets, follow_up, products, segments
@@ -22,7 +24,7 @@ def action_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers at risk, orders to chase and pairs to promote."""
     shop = open_shop(spark, data_dir).pinned("order_total", "customer_id", "customer_name", "product_name", "quantity")
     metrics = (segments.rfm_grid, follow_up.unpaid_orders, baskets.product_pairs)
-    return follow_up.action_focus(*run_together(spark, lambda metric: metric(shop), metrics))
+    return follow_up.action_focus(*run_together(spark, *(partial(metric, shop) for metric in metrics)))
 
 
 def strategy_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

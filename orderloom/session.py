@@ -1,6 +1,6 @@
 """A Spark session set up for this library's jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -25,11 +25,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
-    """Call `action` for each argument concurrently, so that independent queries share the cluster.
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent `actions` concurrently, so that their queries share the cluster, and list their results.
 
-    The calls keep the caller's job group and tags, so cancelling the caller cancels them.
+    They keep the caller's job group and tags, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), argument) for argument in arguments]
+        calls = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [call.result() for call in calls]

@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of
-from orderloom.functions.parsing import parse_time
-from orderloom.functions.text import any_of
-from orderloom.operators.joins import having_key
 from orderloom.operators.lines import (
     in_periods,
     merge_exports,
     newest_merged_ts,
     newest_order_ts,
     order_headers,
+    raw_rows_in,
     sized_order_headers,
     valid_lines,
 )
+from orderloom.operators.pruning import around_orders
 from orderloom.operators.reorders import DEDUCTION_COLUMNS, credit_agents, reorder_deductions
 from orderloom.periods import Period, ReportClock
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import HEADER_COLUMNS, ORIGIN_COLUMNS, STATUS_COLUMNS
+from orderloom.session import run_together
 from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
 from orderloom.sources.storage import checkpoint, store
 
@@ -37,17 +37,15 @@ _NO_ORDER_YET = datetime(1970, 1, 1)
 
 
 class Shop:
-    """A shop whose merged lines are at hand, usually as a table stored by month.
+    """A shop whose `rows` are merged lines, usually as a table stored by month.
 
     The report day is that of the newest line. With `as_of` it is that day, and later lines are ignored.
     """
 
     def __init__(
-        self, lines: DataFrame, plan: SalesPlan = NO_PLAN, rules: Rules = DEFAULT_RULES, as_of: date | None = None
+        self, rows: DataFrame, plan: SalesPlan = NO_PLAN, rules: Rules = DEFAULT_RULES, as_of: date | None = None
     ):
-        if as_of:
-            lines = lines.where((F.col("order_month") <= as_of) & (day_of() <= as_of))
-        self.lines = lines
+        self.rows = rows
         self.plan = plan
         self.rules = rules
         self.as_of = as_of
@@ -55,7 +53,18 @@ class Shop:
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""
-        return self.lines.sparkSession
+        return self.rows.sparkSession
+
+    def _lines_of(self, rows: DataFrame) -> DataFrame:
+        return rows.where((F.col("order_month") <= self.as_of) & (day_of() <= self.as_of)) if self.as_of else rows
+
+    def _dated_in(self, *periods: Period) -> DataFrame:
+        return in_periods(self.rows, *periods)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The latest version of every order line, of any status."""
+        return self._lines_of(self.rows)
 
     @cached_property
     def newest_line_ts(self) -> datetime | None:
@@ -104,7 +113,7 @@ class Shop:
 
     def lines_around(self, *periods: Period) -> DataFrame:
         """All lines of at least those orders that have a line in one of `periods`."""
-        return having_key(self.lines, in_periods(self.lines, *periods), "order_id")
+        return self._lines_of(around_orders(self.rows, self._dated_in(*periods)))
 
     def sales_in(self, *periods: Period) -> DataFrame:
         """The sale lines whose own time is in one of `periods`."""
@@ -124,22 +133,17 @@ class Shop:
 
 
 class ExportShop(Shop):
-    """A shop that merges its lines from raw export rows as they are needed."""
+    """A shop whose `rows` are raw export rows, which it merges as far as each metric needs them."""
 
-    def __init__(
-        self, raw: DataFrame, plan: SalesPlan = NO_PLAN, rules: Rules = DEFAULT_RULES, as_of: date | None = None
-    ):
-        super().__init__(merge_exports(raw), plan, rules, as_of)
-        self.raw = raw
+    def _lines_of(self, rows: DataFrame) -> DataFrame:
+        return super()._lines_of(merge_exports(rows))
+
+    def _dated_in(self, *periods: Period) -> DataFrame:
+        return raw_rows_in(self.rows, *periods)
 
     @cached_property
     def newest_line_ts(self) -> datetime | None:
-        return newest_order_ts(self.lines) if self.as_of else newest_merged_ts(self.raw)
-
-    def lines_around(self, *periods: Period) -> DataFrame:
-        dated = self.raw.select("order_id", parse_time(F.col("order_date")).alias("order_ts"))
-        touching = dated.where(any_of(period.holds() for period in periods))
-        return ExportShop(having_key(self.raw, touching, "order_id"), as_of=self.as_of).lines
+        return newest_order_ts(self.lines) if self.as_of else newest_merged_ts(self.rows)
 
     def sales_in(self, *periods: Period) -> DataFrame:
         return in_periods(valid_lines(self.lines_around(*periods), self.rules), *periods)
@@ -154,8 +158,11 @@ class PreparedShop(Shop):
     def __init__(self, shop: Shop, folder: str):
         lines = store(shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS), f"{folder}/lines")
         super().__init__(lines, shop.plan, shop.rules, shop.as_of)
-        self.orders = store(super().sized_orders(*HEADER_COLUMNS), f"{folder}/orders")
-        self.deductions = store(self.deductions, f"{folder}/deductions")
+        self.orders, self.deductions = run_together(
+            self.spark,
+            lambda: store(sized_order_headers(self.sales, HEADER_COLUMNS), f"{folder}/orders"),
+            lambda: store(self.deductions, f"{folder}/deductions"),
+        )
 
     def sized_orders(self, *columns: str) -> DataFrame:
         return self.orders.select("order_id", *columns, "line_count", "product_lines")

@@ -5,8 +5,10 @@ lines beside the document, which then points to it. No section is ever cut short
 """
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,10 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 @dataclass
 class Document:
-    """A report in `folder`. Its `version` keeps its attachments apart from those of other runs."""
+    """A report in `folder`: its sections, which depend only on the data, and facts `about` the run."""
 
     spark: SparkSession
     folder: str
-    version: str
     about: dict = field(default_factory=dict)
     sections: dict[str, dict] = field(default_factory=dict)
 
@@ -42,18 +43,19 @@ class Document:
 
     def add(self, metrics: Mapping[str, Callable[[], DataFrame]], embedded_rows: int = EMBEDDED_ROWS) -> None:
         """Compute sections side by side."""
-        built = run_together(self.spark, lambda name: self._section(name, metrics[name](), embedded_rows), metrics)
-        self.sections.update(zip(metrics, built))
+        builders = (partial(self._section, name, metric, embedded_rows) for name, metric in metrics.items())
+        self.sections.update(zip(metrics, run_together(self.spark, *builders)))
 
-    def _section(self, name: str, rows: DataFrame, embedded_rows: int) -> dict:
+    def _section(self, name: str, metric: Callable[[], DataFrame], embedded_rows: int) -> dict:
+        rows = metric()
         order = dict.fromkeys(column for column in (*LEADING_COLUMNS, *rows.columns) if column in rows.columns)
         rows = rows.orderBy(*order)
         section = {"schema": ", ".join(map(" ".join, rows.dtypes))}
         head = rows.limit(embedded_rows + 1).select(F.to_json(F.struct("*"), _KEEP_NULLS)).collect()
         if len(head) <= embedded_rows:
             return section | {"rows": [json.loads(text) for (text,) in head]}
-        attachment = f"attachments/{self.version}/{name}"
-        rows.write.options(**_KEEP_NULLS).json(f"{self.folder}/{attachment}", mode="overwrite")
+        attachment = f"attachments/{name}-{uuid.uuid4().hex}"
+        rows.write.options(**_KEEP_NULLS).json(f"{self.folder}/{attachment}")
         return section | {"attachment": attachment}
 
     def table(self, name: str) -> DataFrame:
@@ -71,5 +73,5 @@ class Document:
 
     def publish(self, name: str) -> None:
         """Write the document as `name`, replacing an earlier one in a single step."""
-        content = {"version": self.version, "about": self.about, "sections": self.sections}
+        content = {"about": self.about, "sections": self.sections}
         storage.write_text(self.spark, f"{self.folder}/{name}", json.dumps(content, ensure_ascii=False))

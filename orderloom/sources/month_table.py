@@ -45,6 +45,10 @@ class MonthTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if months is None else rows.where(F.col("order_month").isin(*months))
 
+    def size(self, months: Collection[date] | None = None) -> tuple[int, int]:
+        """The numbers of lines and of orders in the table, or in some of its months."""
+        return tuple(self.read(months).agg(F.count("*"), F.count_distinct("order_id")).first())
+
     def replace(self, rows: DataFrame, months: Collection[date] = ()) -> set[date]:
         """Replace the months that occur in `rows` and return them. Any other of `months` is left without rows."""
         seen = Observation()

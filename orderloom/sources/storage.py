@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="orderloom-"))
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and urlparse(configured).path.strip("./") not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif current is None and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    elif current is None:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return context.getCheckpointDir()
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.joins import having_key
 from orderloom.operators.lines import latest_versions, merge_exports
+from orderloom.operators.pruning import covering_ranges, pruned
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.shop import CORE_COLUMNS
 from orderloom.sources import storage
@@ -63,9 +64,16 @@ class BatchTable:
         return f"{self.path}/batch={batch_id}"
 
 
-def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The stored `rows` that belong to `orders`."""
-    return having_key(rows, orders, "order_id")
+class Orders:
+    """Some orders, whose rows can be picked from several stored tables without reading all of those."""
+
+    def __init__(self, ids: DataFrame):
+        self.ids = ids.select("order_id")
+        self.ranges = covering_ranges(ids)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Exactly the `rows` of these orders."""
+        return having_key(pruned(rows, self.ranges), self.ids, "order_id")
 
 
 class LiveView(ABC):
@@ -99,7 +107,7 @@ class LiveView(ABC):
         arrived = self.versions.write(batch_id, self.kept_columns(merge_exports(raw)))
         affected, current = self.reassess(arrived, self.versions.through(batch_id - 1, like=arrived))
         credits = current.withColumn("weight", F.lit(1).cast("long"))
-        booked = of_orders(self.ledger.through(batch_id - 1, like=credits), affected)
+        booked = affected.pick(self.ledger.through(batch_id - 1, like=credits))
         entries = (
             credits.unionByName(booked.withColumn("weight", -booked.weight))
             .groupBy(*current.columns)
@@ -112,9 +120,10 @@ class LiveView(ABC):
         """What the view remembers of merged lines."""
         return lines.selectExpr(*CORE_COLUMNS, "product_name", "variant", *self.columns)
 
-    def reassess(self, arrived: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def reassess(self, arrived: DataFrame, earlier: DataFrame) -> tuple[Orders, DataFrame]:
         """The orders that the `arrived` versions may change, and what those contribute now."""
-        return arrived, self.contributions(latest_versions(arrived.unionByName(of_orders(earlier, arrived))))
+        affected = Orders(arrived)
+        return affected, self.contributions(latest_versions(arrived.unionByName(affected.pick(earlier))))
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """The result part of a batch, given its ledger entries. A group left without orders disappears."""

@@ -17,7 +17,7 @@ from orderloom.operators.ranking import first_within, top_within
 from orderloom.operators.reorders import DEDUCTION_COLUMNS
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint
-from orderloom.streaming.live_view import LiveView, of_orders
+from orderloom.streaming.live_view import LiveView, Orders
 
 
 class DailyRevenue(LiveView):
@@ -75,18 +75,15 @@ class AgentRevenue(LiveView):
         mentions = F.when(is_service_rep(self.rules), F.array_distinct(mentioned_orders()))
         return super().kept_columns(lines).withColumn("mentions", mentions)
 
-    def reassess(self, arrived: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def reassess(self, arrived: DataFrame, earlier: DataFrame) -> tuple[Orders, DataFrame]:
         """A change also affects the orders that mention its order, and each needs the orders that it mentions."""
         versions = arrived.unionByName(earlier)
-
-        def mentions(rows: DataFrame) -> DataFrame:
-            return rows.selectExpr("order_id AS mentioned_by", "explode(mentions) AS order_id")
-
-        dependants = of_orders(mentions(earlier), arrived).selectExpr("mentioned_by AS order_id")
-        affected = checkpoint(arrived.select("order_id").union(dependants).distinct())
-        needed = affected.union(mentions(of_orders(versions, affected)).select("order_id"))
-        lines = checkpoint(latest_versions(of_orders(versions.drop("mentions"), needed)))
-        return affected, of_orders(self.contributions(lines), affected)
+        links = versions.selectExpr("order_id", "explode(mentions) AS mentioned")
+        dependants = having_key(links, arrived.selectExpr("order_id AS mentioned"), "mentioned")
+        affected = Orders(checkpoint(arrived.select("order_id").union(dependants.select("order_id")).distinct()))
+        needed = Orders(checkpoint(affected.ids.union(affected.pick(links).select("mentioned"))))
+        lines = checkpoint(latest_versions(needed.pick(versions.drop("mentions"))))
+        return affected, affected.pick(self.contributions(lines))
 
     def contributions(self, lines: DataFrame) -> DataFrame:
         return Shop(lines, rules=self.rules).agent_orders.selectExpr(

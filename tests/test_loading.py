@@ -64,11 +64,10 @@ def lines(spark, tmp_path):
 def test_loading_replaces_the_table_and_can_be_repeated(spark, lines):
     folder = inbox(spark, a_xlsx=[line(1, "2026-05-01", 1)], z_csv=[line(1, "2026-04-01", 2), line(9, "2026-04-01", 3)])
     for _ in range(2):
-        load.load_exports(folder, lines)
+        loaded = load.load_exports(folder, lines)
         assert content(lines) == [(1, MAY, 1), (9, APRIL, 3)]
-    assert tuples(spark.read.parquet(f"{lines.path}/_files/report"), "source_file", "row_count") == [
-        ("a.xlsx", 1), ("z.csv", 2)
-    ]
+    assert (loaded.lines, loaded.orders) == (2, 2)
+    assert tuples(loaded.files, "source_file", "row_count") == [("a.xlsx", 1), ("z.csv", 2)]
 
 
 def test_loading_fails_without_a_readable_export_and_keeps_the_table(spark, lines):

@@ -43,8 +43,8 @@ def test_the_dashboard_holds_every_section_even_if_archiving_fails(spark, data_d
     dashboard = Document.load(spark, str(tmp_path), daily.LATEST)
     this_month = "order_month = '2025-03-01'"
     parts = {"source_mix": this_month, "time_distribution": this_month, "unpaid_orders": "ranking <= 10"}
-    assert len(dashboard.sections) == 33 and dashboard.row("data_freshness")["is_stale"]
-    for name in dashboard.sections.keys() - {"data_freshness"}:
+    assert len(dashboard.sections) == 32 and dashboard.about["is_stale"]
+    for name in dashboard.sections:
         assert_matches_definition(dashboard.table(name).toArrow(), data_dir, name, parts.get(name, "true"))
 
     headline = daily.headline(dashboard).first()
