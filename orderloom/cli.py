@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from orderloom.jobs import archive, daily, load, monthly
+from orderloom.jobs import archive, daily, load, monthly, upsert
 from orderloom.jobs.refresh import Refresh
 from orderloom.periods import parse_month
 from orderloom.plans.catalogue import QUERIES
@@ -86,7 +86,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of new exports into the line table."""
     with scratch_folder(spark) as folder:
-        load.upsert_exports(list_export_folder(spark, args.exports), MonthTable.of_lines(spark, args.table), folder)
+        upsert.upsert_exports(list_export_folder(spark, args.exports), MonthTable.of_lines(spark, args.table), folder)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +130,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     files = list_export_folder(spark, args.exports)
     listing = files.drop("content")
     with scratch_folder(spark) as folder:
-        exports = read_exports(without_superseded(files, judge_downloads(listing), "file_name"), folder=f"{folder}/rows")
+        exports = read_exports(without_superseded(files, judge_downloads(listing), "file_name"), folder=folder)
         table = MonthTable.of_archive(spark, args.archive)
         refresh = Refresh(exports.identified_rows(), listing, _plan(spark, args), table, args.reports, args.rules)
         refresh.run(args.run_time, args.catch_up)

@@ -4,19 +4,18 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import or_zero
-from orderloom.operators.lines import file_order, merge_exports
-from orderloom.operators.pruning import covering_ranges, pruned
-from orderloom.schema import LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS, RAW_SCHEMA
+from orderloom.operators.lines import merge_exports
+from orderloom.schema import RAW_SCHEMA
 from orderloom.session import run_together
 from orderloom.sources.downloads import judge_downloads, without_superseded
 from orderloom.sources.export_files import LOGGED_FILES, read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.plan_files import parse_plans
-from orderloom.sources.storage import checkpoint, scratch_folder, store
+from orderloom.sources.storage import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +44,7 @@ class Loaded:
 def load_exports(files: DataFrame, table: MonthTable) -> Loaded:
     """Make `table` hold exactly the merged lines of the export `files`."""
     with scratch_folder(table.spark) as folder:
-        exports = read_exports(files, folder=f"{folder}/exports")
+        exports = read_exports(files, folder=folder)
         if not {"order_id", "order_date"} <= exports.columns:
             raise NoUsableData("there is no readable order export among the files")
         table.recover()
@@ -58,72 +57,6 @@ def load_exports(files: DataFrame, table: MonthTable) -> Loaded:
     return loaded
 
 
-def _same(left: DataFrame, right: DataFrame, columns=LINE_KEY) -> list[Column]:
-    return [left[name].eqNullSafe(right[f"stored_{name}"]) for name in columns]
-
-
-def _as_stored(lines: DataFrame, columns) -> DataFrame:
-    return lines.selectExpr(*[f"{name} AS stored_{name}" for name in columns])
-
-
-def _winners(table: MonthTable, incoming: DataFrame, whole_files: bool) -> DataFrame:
-    """The incoming lines that are new or outrank the stored version, with that version's month and file."""
-    stored = _as_stored(pruned(table.read(), covering_ranges(incoming)), (*LINE_KEY, *ORIGIN_COLUMNS, "order_month"))
-    stored = stored.join(incoming, _same(incoming, stored), "left_semi")
-    rank, stored_rank = file_order(), file_order("stored_source_file")
-    if whole_files:
-        outranks = F.struct(*rank) >= F.struct(*stored_rank)
-    else:
-        outranks = F.struct(*rank, "row_id") > F.struct(*stored_rank, "stored_row_id")
-    matched = incoming.join(stored, _same(incoming, stored), "left")
-    winners = matched.where(F.isnull("stored_order_month") | outranks)
-    return winners.selectExpr(*LINE_SCHEMA.names, "stored_order_month AS old_month", "stored_source_file AS old_file")
-
-
-def _months_touched(changes: DataFrame) -> tuple[set, set, set]:
-    """The months that gain a line, that lose one, and that lose one to a file sent again."""
-    resent = F.when(changes.old_file == changes.source_file, changes.old_month)
-    return tuple(map(set, changes.agg(*map(F.collect_set, ("order_month", "old_month", resent))).first()))
-
-
-def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_files: bool = False) -> DataFrame:
-    """Merge `incoming` lines into `table`, rewriting only the months that gain, change or lose a line.
-
-    Load order decides which version holds, so repeating a call changes nothing. With `whole_files`, a file that
-    is sent again replaces its earlier lines wherever they stood in it. Returns the lines that changed, with an
-    `outcome`; they are kept in the new `folder`.
-    """
-    table.recover()
-    incoming = store(incoming, f"{folder}/incoming")
-    changes = store(_winners(table, incoming, whole_files), f"{folder}/winners")
-    gaining, losing, resent = _months_touched(changes)
-    if resent:
-        stored = _as_stored(table.read(resent), LINE_SCHEMA.names)
-        differing = changes.join(stored, _same(changes, stored, LINE_SCHEMA.names), "left_anti")
-        changes = store(differing, f"{folder}/changes")
-        gaining, losing, _ = _months_touched(changes)
-
-    months = gaining | losing
-    new_lines = changes.drop("old_month", "old_file")
-    if months & set(table.months()):
-        present, replaced = table.read(months), _as_stored(changes.where("old_month IS NOT NULL"), LINE_KEY)
-        table.rewrite(present.join(replaced, _same(present, replaced), "left_anti").unionByName(new_lines), months)
-    elif months:
-        table.replace(new_lines)
-    log.info("Rewrote %d months of %s", len(months), table.path)
-    return changes.selectExpr(*LINE_KEY, "if(old_month IS NULL, 'inserted', 'replaced') AS outcome")
-
-
-def upsert_exports(files: DataFrame, table: MonthTable, folder: str) -> DataFrame:
-    """Merge newly arrived export `files` into `table`. Returns all its lines with what happened to each."""
-    exports = read_exports(files, folder=f"{folder}/exports")
-    changes = upsert_lines(table, merge_exports(exports.identified_rows()), folder, whole_files=True)
-    lines, outcomes = table.read(), _as_stored(changes, (*LINE_KEY, "outcome"))
-    return lines.join(outcomes, _same(lines, outcomes), "left").selectExpr(
-        *LINE_SCHEMA.names, "coalesce(stored_outcome, 'kept') AS outcome"
-    )
-
-
 def prune_exports(raw: DataFrame, listing: DataFrame, path: str) -> DataFrame:
     """Write `raw` without the rows of superseded downloads to a new table. Returns the verdict on each file."""
     judged = checkpoint(judge_downloads(listing))

@@ -69,8 +69,9 @@ def fit(history: DataFrame, window: int) -> Column:
             F.pow(0.5, F.least(training.window - window, F.lit(20))).alias("weight"),
         )
     )
-    terms = (F.col("features")[index] * round(weight, WEIGHT_DECIMALS) for index, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, WEIGHT_DECIMALS)))))
+    intercept, *weights = (round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(F.col("features")[index] * weight for index, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def churn_prediction(shop: Shop) -> DataFrame:

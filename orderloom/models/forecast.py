@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import measures
 from orderloom.functions.dates import day_of, day_range
 from orderloom.functions.numeric import or_zero
+from orderloom.operators.joins import stack
 from orderloom.periods import DAY, add_months
 from orderloom.shop import Shop, needs_report_day
 from orderloom.sources.storage import checkpoint
@@ -64,6 +65,5 @@ def revenue_forecast(shop: Shop, horizon: int = 30) -> DataFrame:
     daily = checkpoint(shop.orders.groupBy(day_of().alias("order_day")).agg(measures.rev()))
     holdout = forecast_days(daily, add_months(clock.month, -1), clock.month - DAY).join(daily, "order_day", "left")
     future = forecast_days(daily, clock.day + DAY, clock.day + horizon * DAY)
-    return holdout.selectExpr("order_day", "'holdout' AS phase", "coalesce(rev, 0) AS actual_rev", "forecast_rev").union(
-        future.selectExpr("order_day", "'future'", "NULL", "forecast_rev")
-    )
+    holdout = holdout.selectExpr("order_day", "'holdout' AS phase", "coalesce(rev, 0) AS actual_rev", "forecast_rev")
+    return stack([holdout, future.withColumn("phase", F.lit("future"))])

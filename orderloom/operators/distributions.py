@@ -86,7 +86,7 @@ def spend_bands(shop: Shop) -> DataFrame:
     orders = shop.orders.select(
         "order_month",
         F.greatest(band, F.lit(1)).alias("band"),
-        *[F.when(F.col("order_total") >= starts[0], F.col(name)).alias(name) for name in ("order_total", "customer_id")],
+        *[F.when(band > 0, F.col(name)).alias(name) for name in ("order_total", "customer_id")],
     )
     totals = orders.groupBy("order_month", "band").agg(
         F.count("*").alias("histogram_orders"), measures.orders(), measures.rev(), measures.aov(), measures.customers()

@@ -1,45 +1,63 @@
-"""Following links between rows, in a number of steps that grows with the logarithm of the longest path."""
+"""Following links between rows, in a number of steps that grows with the logarithm of the longest path.
+
+Each step is written as a table. A checkpoint would cut the lineage too, but it keeps Spark's size estimate, which
+a self-join squares at every step until planning grinds to a halt.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import skew_join
-from orderloom.sources.storage import checkpoint
-
+from orderloom.operators.joins import skew_join, stack
+from orderloom.sources.storage import checkpoint, scratch_folder, store
 
-def follow_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
-    """Add the `root` that each node's parents lead to, and its `depth`. The links must form a forest.
 
-    Every step replaces a node's known ancestor by that ancestor's own, doubling the distance covered.
-    """
-    paths = checkpoint(links.withColumns({"root": F.col(parent), "depth": F.lit(1), "arrived": F.lit(False)}))
-    while not paths.where("NOT arrived").isEmpty():
-        onward = paths.selectExpr(f"{node} AS root", "struct(root, depth, arrived) AS onward")
-        advanced = skew_join(paths.where("NOT arrived"), onward, "root", "left").selectExpr(
+def _roots(links: DataFrame, node: str, parent: str, folder: str) -> DataFrame:
+    """Every step replaces a node's known ancestor by that ancestor's own, doubling the distance covered."""
+    pending = store(links.withColumns({"root": F.col(parent), "depth": F.lit(1), "arrived": F.lit(False)}), folder)
+    finished = []
+    while not pending.isEmpty():
+        onward = stack([pending, *finished]).selectExpr(f"{node} AS root", "struct(root, depth, arrived) AS onward")
+        advanced = skew_join(pending, onward, "root", "left").selectExpr(
             *links.columns,
             "coalesce(onward.root, root) AS root",
             "depth + coalesce(onward.depth, 0) AS depth",
             "coalesce(onward.arrived, true) AS arrived",
         )
-        paths = checkpoint(paths.where("arrived").unionByName(advanced))
-    return paths.drop("arrived")
+        advanced = store(advanced, folder)
+        finished.append(advanced.where("arrived"))
+        pending = advanced.where("NOT arrived")
+    return stack(finished or [pending]).drop("arrived")
+
+
+def follow_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
+    """Add the `root` that each node's parents lead to, and its `depth`. The links must form a forest."""
+    with scratch_folder(links.sparkSession) as folder:
+        return checkpoint(_roots(links, node, parent, folder))
+
+
+def _pointing_down(edges: DataFrame) -> DataFrame:
+    return edges.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every `node` of the undirected edges (node, other) with the lowest node of its `component`.
+    """For undirected edges (node, other): every `node` but the lowest of its `component`, which names it.
 
     In each step every node joins its lowest lower neighbour, the resulting trees collapse into their roots, and
     the edges that still join different roots go on. A hub only ever meets aggregates and splittable joins.
     """
-    oriented = ["greatest(node, other) AS node", "least(node, other) AS other"]
-    edges = checkpoint(edges.where("node <> other").selectExpr(*oriented).distinct())
-    merged = edges.limit(0)
-    while not edges.isEmpty():
-        hooks = edges.groupBy("node").agg(F.min("other").alias("parent"))
-        roots = follow_to_roots(hooks, "node", "parent").select("node", "root")
-        merged = merged.unionByName(roots.withColumnRenamed("root", "other"))
-        for end in ("node", "other"):
-            moved = skew_join(edges, roots.withColumnRenamed("node", end), end, "left")
-            edges = moved.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges = checkpoint(edges.where("node <> other").selectExpr(*oriented).distinct())
-    return follow_to_roots(merged, "node", "other").selectExpr("node", "root AS component")
+    with scratch_folder(edges.sparkSession) as folder:
+        edges = store(_pointing_down(edges).distinct(), folder)
+        labels = edges.limit(0)
+        while not edges.isEmpty():
+            hooks = edges.groupBy("node").agg(F.min("other").alias("parent"))
+            roots = _roots(hooks, "node", "parent", folder).select("node", "root")
+            labels = _renamed(labels, "other", roots).unionByName(roots.withColumnRenamed("root", "other"))
+            collapsed = _renamed(_renamed(edges, "node", roots), "other", roots)
+            edges = store(_pointing_down(collapsed).distinct(), folder)
+        return checkpoint(labels.selectExpr("node", "other AS component"))
+
+
+def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` that have a root by that root."""
+    joined = skew_join(rows, roots.withColumnRenamed("node", column), column, "left")
+    return joined.withColumn(column, F.coalesce("root", column)).drop("root")

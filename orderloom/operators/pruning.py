@@ -5,6 +5,8 @@ begin with the year and month in which they were issued. The orders of a week or
 few narrow ranges, which Parquet statistics can skip by. This only saves work: every wanted order is in a range.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +19,29 @@ ISSUE_MONTH = len("#yyyyMM")
 MAX_RANGES = 64
 
 
-def covering_ranges(orders: DataFrame) -> Column | None:
-    """A filter on order_id that all of `orders` pass, and usually few others; None if they are too scattered."""
-    by_issue_month = orders.where("order_id IS NOT NULL").groupBy(F.substring("order_id", 1, ISSUE_MONTH))
-    ranges = by_issue_month.agg(F.min("order_id"), F.max("order_id")).take(MAX_RANGES + 1)
-    if len(ranges) > MAX_RANGES:
-        return None
-    return any_of(F.col("order_id").between(lowest, highest) for _, lowest, highest in sorted(ranges))
+class Orders:
+    """The orders that occur in some rows, as a way to get at their rows in other tables."""
+
+    def __init__(self, rows: DataFrame):
+        self.ids = rows.select("order_id").where("order_id IS NOT NULL")
 
+    @cached_property
+    def _within_ranges(self) -> Column | None:
+        """A filter that all these orders pass, and usually few others; None if they are too scattered."""
+        by_issue_month = self.ids.groupBy(F.substring("order_id", 1, ISSUE_MONTH))
+        ranges = by_issue_month.agg(F.min("order_id"), F.max("order_id")).take(MAX_RANGES + 1)
+        if len(ranges) > MAX_RANGES:
+            return None
+        return any_of(F.col("order_id").between(lowest, highest) for _, lowest, highest in sorted(ranges))
 
-def pruned(rows: DataFrame, ranges: Column | None) -> DataFrame:
-    """The `rows` within the result of `covering_ranges`."""
-    return rows if ranges is None else rows.where(ranges)
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """`rows` without those that a scan can rule out."""
+        return rows if self._within_ranges is None else rows.where(self._within_ranges)
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Exactly the `rows` of these orders."""
+        return having_key(self.prune(rows), self.ids, "order_id")
 
-def around_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """All `rows` of `orders`, and possibly all rows of some other orders; never a part of an order."""
-    ranges = covering_ranges(orders)
-    return having_key(rows, orders, "order_id") if ranges is None else rows.where(ranges)
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The `rows` of these orders and perhaps of some others, by the cheaper way. No order comes in part."""
+        return self.pick(rows) if self._within_ranges is None else self.prune(rows)

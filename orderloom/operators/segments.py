@@ -46,7 +46,9 @@ def active_profiles(shop: Shop, grain: Grain = "line") -> DataFrame:
     return (
         identified(purchases)
         .groupBy("customer_id")
-        .agg(F.max("order_ts").alias("last_ts"), F.count("*").alias("frequency"), F.sum("order_total").alias("monetary"))
+        .agg(
+            F.max("order_ts").alias("last_ts"), F.count("*").alias("frequency"), F.sum("order_total").alias("monetary")
+        )
         .where(F.col("last_ts") >= wall_clock(active_since))
         .select(
             "customer_id",

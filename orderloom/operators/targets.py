@@ -153,6 +153,7 @@ def _run_rate(shop: Shop, orders: DataFrame, today: date | None = None) -> DataF
     rev, last_month = whole("so_far"), whole("last_month")
     projected = _projection(sums.so_far, sums.recent, F.lit(pace_days), F.lit(days_left))
     pace_pct = whole_quotient(rev.cast("decimal(19,0)") * (100 * length), F.lit(target).cast("decimal(19,0)") * day)
+    confidence = F.when(pace_pct >= 100, "high").when(pace_pct >= MEDIUM_PACE_PCT, "medium").otherwise("low")
     return sums.select(
         F.lit(clock.day).alias("report_day"),
         rev.alias("rev"),
@@ -162,7 +163,7 @@ def _run_rate(shop: Shop, orders: DataFrame, today: date | None = None) -> DataF
         projected.alias("projected_rev"),
         pct_or_null(projected, _target(shop)).alias("projected_pct"),
         or_zero(pct_of_positive(projected - last_month, last_month)).alias("vs_last_month_pct"),
-        F.when(pace_pct >= 100, "high").when(pace_pct >= MEDIUM_PACE_PCT, "medium").otherwise("low").alias("confidence"),
+        confidence.alias("confidence"),
     )
 
 

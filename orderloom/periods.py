@@ -9,8 +9,6 @@ from typing import TypeVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import wall_clock
-
 DAY = timedelta(days=1)
 
 Moment = TypeVar("Moment", date, datetime)
@@ -68,8 +66,7 @@ class Period:
 
     def holds(self) -> Column:
         """Whether a row's order_ts lies in the period."""
-        order_ts = F.col("order_ts")
-        return (order_ts >= wall_clock(self.start)) & (order_ts < wall_clock(self.end))
+        return F.expr(f"order_ts >= TIMESTAMP_NTZ '{self.start}' AND order_ts < TIMESTAMP_NTZ '{self.end}'")
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs import archive, daily, load, monthly
+from orderloom.jobs import archive, daily, load, monthly, upsert
 from orderloom.jobs.refresh import Refresh
 from orderloom.plans.exports import LINE_SUMMARY
 from orderloom.sources.documents import Document
@@ -32,8 +32,8 @@ def upsert_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the merged lines, then merge the inbox into them."""
     table = MonthTable.of_lines(spark, new_folder(spark, "lines"))
     table.replace(open_shop(spark, data_dir).lines)
-    merged = load.upsert_exports(DataFolder(spark, data_dir).inbox_files(), table, new_folder(spark, "upsert"))
-    return merged.select(*LINE_SUMMARY, "source_file", "order_month", "outcome")
+    taken_over = upsert.upsert_exports(DataFolder(spark, data_dir).inbox_files(), table, new_folder(spark, "upsert"))
+    return upsert.with_outcomes(table.read(), taken_over).select(*LINE_SUMMARY, "source_file", "order_month", "outcome")
 
 
 def prune_superseded_exports(spark: SparkSession, data_dir: str) -> DataFrame:

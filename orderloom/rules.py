@@ -84,7 +84,9 @@ class Rules:
     active_days: int = 90
 
     # Activity tiers and repurchase buckets, each with the number of days at which it starts.
-    activity_tiers: tuple[tuple[str, int], ...] = (("活躍", 0), ("溫層", 31), ("冷卻", 91), ("沉睡", 181), ("流失", 366))
+    activity_tiers: tuple[tuple[str, int], ...] = (
+        ("活躍", 0), ("溫層", 31), ("冷卻", 91), ("沉睡", 181), ("流失", 366),
+    )
     repurchase_buckets: tuple[int, ...] = (0, 8, 31, 61, 91, 181)
 
     # Words in the names of the two highest loyalty levels.

@@ -18,7 +18,7 @@ from orderloom.operators.lines import (
     sized_order_headers,
     valid_lines,
 )
-from orderloom.operators.pruning import around_orders
+from orderloom.operators.pruning import Orders
 from orderloom.operators.reorders import DEDUCTION_COLUMNS, credit_agents, reorder_deductions
 from orderloom.periods import Period, ReportClock
 from orderloom.rules import DEFAULT_RULES, Rules
@@ -113,7 +113,7 @@ class Shop:
 
     def lines_around(self, *periods: Period) -> DataFrame:
         """All lines of at least those orders that have a line in one of `periods`."""
-        return self._lines_of(around_orders(self.rows, self._dated_in(*periods)))
+        return self._lines_of(Orders(self._dated_in(*periods)).around(self.rows))
 
     def sales_in(self, *periods: Period) -> DataFrame:
         """The sale lines whose own time is in one of `periods`."""
@@ -156,12 +156,12 @@ class PreparedShop(Shop):
     """A shop whose lines, orders and deductions were worked out once, for the many sections of a report."""
 
     def __init__(self, shop: Shop, folder: str):
-        lines = store(shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS), f"{folder}/lines")
+        lines = store(shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS), folder)
         super().__init__(lines, shop.plan, shop.rules, shop.as_of)
         self.orders, self.deductions = run_together(
             self.spark,
-            lambda: store(sized_order_headers(self.sales, HEADER_COLUMNS), f"{folder}/orders"),
-            lambda: store(self.deductions, f"{folder}/deductions"),
+            lambda: store(sized_order_headers(self.sales, HEADER_COLUMNS), folder),
+            lambda: store(self.deductions, folder),
         )
 
     def sized_orders(self, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ and Spark has no workbook reader. These two helpers fill that gap inside the tas
 import csv
 import io
 import itertools
+import lzma
 import posixpath
 import re
 import zipfile
@@ -19,9 +20,10 @@ from xml.etree import ElementTree
 
 Record = list[str | None]
 
-# What a damaged file raises. Encrypted or oddly compressed archives raise RuntimeError.
+# What a damaged file raises. Encrypted archives raise RuntimeError and broken compressed streams OSError.
 DAMAGE = (
-    ValueError, LookupError, EOFError, RuntimeError, csv.Error, zlib.error, zipfile.BadZipFile, ElementTree.ParseError,
+    ValueError, LookupError, EOFError, OSError, RuntimeError,
+    csv.Error, lzma.LZMAError, zlib.error, zipfile.BadZipFile, ElementTree.ParseError,
 )
 
 # Workbooks count days from this date.

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orderloom.functions.text import any_of
 from orderloom.schema import EXPORT_COLUMNS, EXPORT_HEADERS, RAW_SCHEMA
 from orderloom.sources import decoders
-from orderloom.sources.storage import new_folder, store
+from orderloom.sources.storage import shared_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -118,15 +118,16 @@ def as_export_files(binary_files: DataFrame) -> DataFrame:
 def read_exports(files: DataFrame, suffixes: tuple[str, ...] = (CSV, WORKBOOK), folder: str | None = None) -> Exports:
     """Read the `files` (file_name, content) with one of `suffixes`, skipping and logging unreadable ones.
 
-    Files are decoded once, in parallel, into a new table at `folder`, by default in the shared folder.
+    Files are decoded once, in parallel, into a new table in `folder`, by default the shared folder.
     """
     spark = files.sparkSession
-    exports = files.where(any_of(files.file_name.endswith(suffix) for suffix in suffixes)).select("file_name", "content")
+    is_export = any_of(files.file_name.endswith(suffix) for suffix in suffixes)
+    exports = files.where(is_export).select("file_name", "content")
     cores = spark.sparkContext.defaultParallelism
     if len(files.inputFiles()) < cores:
         # Many exports packed into few table files would otherwise keep only a few tasks busy.
         exports = exports.repartition(cores)
-    decoded = store(exports.mapInArrow(_decode, from_arrow_schema(_DECODED)), folder or new_folder(spark, "exports"))
+    decoded = store(exports.mapInArrow(_decode, from_arrow_schema(_DECODED)), folder or shared_folder(spark))
     reports = decoded.where("row_id IS NULL").select("source_file", "row_count", "known_columns", "problem")
     for skipped in reports.where("problem IS NOT NULL").orderBy("source_file").take(LOGGED_FILES):
         log.warning("Skipped %s (%s)", skipped.source_file, skipped.problem)

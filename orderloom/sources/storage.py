@@ -50,8 +50,12 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     file_system.delete(location, True)
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` to a new Parquet table and read it back; unlike a checkpoint, readers can prune it."""
+def store(frame: DataFrame, folder: str) -> DataFrame:
+    """Write `frame` to a new Parquet table in `folder` and read it back.
+
+    Unlike with a checkpoint, readers can prune its columns and rows, and Spark knows its true size.
+    """
+    path = f"{folder}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

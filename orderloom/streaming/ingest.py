@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.jobs.load import upsert_exports, upsert_lines
+from orderloom.jobs.upsert import upsert_exports, upsert_lines
 from orderloom.operators.lines import merge_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.storage import scratch_folder

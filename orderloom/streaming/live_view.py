@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.joins import having_key
 from orderloom.operators.lines import latest_versions, merge_exports
-from orderloom.operators.pruning import covering_ranges, pruned
+from orderloom.operators.pruning import Orders
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.shop import CORE_COLUMNS
 from orderloom.sources import storage
@@ -42,8 +41,6 @@ class BatchTable:
 
     def through(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The rows of all batches up to and including one, with the columns of `like`."""
-        if batch_id < 0:
-            return storage.no_rows(self.spark, like.schema)
         rows = self.spark.read.schema(like.schema).parquet(self.path)
         return rows.where(f"batch <= {batch_id:d}").selectExpr(*like.columns)
 
@@ -54,8 +51,8 @@ class BatchTable:
     def last_finished(self) -> int:
         """The newest batch whose part is complete."""
         names = storage.list_folder(self.spark, self.path)
-        batches = sorted((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), reverse=True)
-        for batch_id in batches:
+        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        for batch_id in sorted(batches, reverse=True):
             if storage.exists(self.spark, f"{self._part(batch_id)}/_SUCCESS"):
                 return batch_id
         raise FileNotFoundError(f"no batch has been written to {self.path} yet")
@@ -64,16 +61,8 @@ class BatchTable:
         return f"{self.path}/batch={batch_id}"
 
 
-class Orders:
-    """Some orders, whose rows can be picked from several stored tables without reading all of those."""
-
-    def __init__(self, ids: DataFrame):
-        self.ids = ids.select("order_id")
-        self.ranges = covering_ranges(ids)
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """Exactly the `rows` of these orders."""
-        return having_key(pruned(rows, self.ranges), self.ids, "order_id")
+def _credited(contributions: DataFrame) -> DataFrame:
+    return contributions.selectExpr("*", "1L AS weight")
 
 
 class LiveView(ABC):
@@ -105,25 +94,29 @@ class LiveView(ABC):
     def absorb(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw rows. Batches are numbered from 0 without gaps."""
         arrived = self.versions.write(batch_id, self.kept_columns(merge_exports(raw)))
-        affected, current = self.reassess(arrived, self.versions.through(batch_id - 1, like=arrived))
-        credits = current.withColumn("weight", F.lit(1).cast("long"))
+        entries = self._entries(arrived, batch_id) if batch_id > 0 else _credited(self.contributions(arrived))
+        self.result.write(batch_id, self.apply(self.ledger.write(batch_id, entries), batch_id))
+
+    def _entries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """What the affected orders contribute now, less what is booked for them; equal entries cancel out."""
+        affected, current = self.reassess(arrived, self.versions.through(batch_id, like=arrived))
+        credits = _credited(current)
         booked = affected.pick(self.ledger.through(batch_id - 1, like=credits))
-        entries = (
+        return (
             credits.unionByName(booked.withColumn("weight", -booked.weight))
             .groupBy(*current.columns)
             .agg(F.sum("weight").alias("weight"))
             .where("weight <> 0")
         )
-        self.result.write(batch_id, self.apply(self.ledger.write(batch_id, entries), batch_id))
 
     def kept_columns(self, lines: DataFrame) -> DataFrame:
         """What the view remembers of merged lines."""
         return lines.selectExpr(*CORE_COLUMNS, "product_name", "variant", *self.columns)
 
-    def reassess(self, arrived: DataFrame, earlier: DataFrame) -> tuple[Orders, DataFrame]:
-        """The orders that the `arrived` versions may change, and what those contribute now."""
+    def reassess(self, arrived: DataFrame, versions: DataFrame) -> tuple[Orders, DataFrame]:
+        """The orders that the `arrived` lines may change, and what they contribute given all `versions` so far."""
         affected = Orders(arrived)
-        return affected, self.contributions(latest_versions(arrived.unionByName(affected.pick(earlier))))
+        return affected, self.contributions(latest_versions(affected.pick(versions)))
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """The result part of a batch, given its ledger entries. A group left without orders disappears."""

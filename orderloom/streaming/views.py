@@ -61,7 +61,8 @@ class UnpaidWatch(LiveView):
             "needs_follow_up": seconds_between(placed, eod) <= follow_up,
         }
         report_end = totals.agg(end_of_day(F.max("newest_day"))).scalar()
-        return totals.where("unpaid IS NOT NULL").select("unpaid.*", report_end.alias("eod")).withColumns(waits).drop(eod)
+        unpaid = totals.where("unpaid IS NOT NULL").select("unpaid.*", report_end.alias("eod"))
+        return unpaid.withColumns(waits).drop("eod")
 
 
 class AgentRevenue(LiveView):
@@ -75,9 +76,8 @@ class AgentRevenue(LiveView):
         mentions = F.when(is_service_rep(self.rules), F.array_distinct(mentioned_orders()))
         return super().kept_columns(lines).withColumn("mentions", mentions)
 
-    def reassess(self, arrived: DataFrame, earlier: DataFrame) -> tuple[Orders, DataFrame]:
+    def reassess(self, arrived: DataFrame, versions: DataFrame) -> tuple[Orders, DataFrame]:
         """A change also affects the orders that mention its order, and each needs the orders that it mentions."""
-        versions = arrived.unionByName(earlier)
         links = versions.selectExpr("order_id", "explode(mentions) AS mentioned")
         dependants = having_key(links, arrived.selectExpr("order_id AS mentioned"), "mentioned")
         affected = Orders(checkpoint(arrived.select("order_id").union(dependants.select("order_id")).distinct()))
@@ -113,9 +113,8 @@ class CustomerHistory(LiveView):
         return identified(Shop(lines, rules=self.rules).orders).select("order_id", *self.keys, *self.amounts)
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        earlier = having_key(self.ledger.through(batch_id - 1, like=entries), entries, "customer_id")
         moments = checkpoint(
-            entries.unionByName(earlier)
+            having_key(self.ledger.through(batch_id, like=entries), entries, "customer_id")
             .groupBy(*self.keys)
             .agg(F.sum("weight").alias("orders"), F.expr("sum(order_total * CAST(weight AS int))").alias("spend"))
         )

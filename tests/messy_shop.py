@@ -21,29 +21,44 @@ FILES = [
     "export_20240101_to_20240131_20240202_090000.xlsx",
     "export_20240101_to_20240131_20240203_090000 (1).xlsx",
 ]
+WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 HEADER_VALUES = {
-    "order_status": ["done"] * 8 + [None, "", "已取消", "　取消\t", "cancelled", "CANCELLED"],
-    "payment_status": ["已付款"] * 6 + [None, "", "\xa0", " paid ", "PAID", "未付款", "已退款"],
-    "order_total": ["0", "-5.50", "1999.99", "2000", "3000", " 5000\xa0", "10000", "10000.01", "15000", "30000", "0.5",
-                    "150000", "1,200", "1e3", None],
+    "order_status": ["done"] * 8 + [None, "", "已取消", f"{WIDE_SPACE}取消\t", "cancelled", "CANCELLED"],
+    "payment_status": ["已付款"] * 6 + [None, "", "\xa0", " paid ", "PAID", "未付款", "已退款"],
+    "order_total": [
+        "0", "-5.50", "1999.99", "2000", "3000", " 5000\xa0", "10000", "10000.01", "15000", "30000", "0.5",
+        "150000", "1,200", "1e3", None,
+    ],
     "customer_id": ["big"] * 25 + [None, "", " "] * 2 + [f"c{number}" for number in range(60)] + ["𠮷", "￮"],
-    "customer_name": [None, " ", "王", "王明", "　歐陽小明 ", "𠮷田𠮷", "Al"],
+    "customer_name": [None, " ", "王", "王明", f"{WIDE_SPACE}歐陽小明 ", "𠮷田𠮷", "Al"],
     "member_level": [None, "一般", "一般 ", "資深", "資深 VIP", "VIP", "vip", "頂級"],
-    "campaign": [None] * 8 + ["", "\t", "業務/", "/", "a/ b /c", "店長", "店長 ", "行銷", "FB推流/A", "推流", "online",
-                              "fb_line", "campaign", "TikTok", "YT", "threads", "20260401 abc123"]
-    + ["客服/R1/台北", "跟單/R2", "行銷/R3"] * 4 + [f"業務/A{number}" for number in range(14)],
-    "order_source": [None, " ", "FaceBook", "ig", "Line", "蝦皮直播", "直播", "實體店", "WhatsApp", " Direct　",
-                     "website_app", "前台購物網站x", "pos"],
-    "city": [None, " ", "台北市", "臺北市", "新北市台北市", "上海市", "12新竹縣", "𠮷𠮷𠮷𠮷市", "１２市", "Tokyo", "台東縣",
-             "高雄市", "台中市", "嘉義市", "金門縣", "彰化縣"],
-    "full_address": [None, "台北市中山區市民大道", "新竹縣　竹北市光明路", "台東縣台東市", "板橋區文化路", "１２區", "Tokyo"],
+    "campaign": [
+        *[None] * 8, "", "\t", "業務/", "/", "a/ b /c", "店長", "店長 ", "行銷", "FB推流/A", "推流", "online",
+        "fb_line", "campaign", "TikTok", "YT", "threads", "20260401 abc123",
+        *["客服/R1/台北", "跟單/R2", "行銷/R3"] * 4, *[f"業務/A{number}" for number in range(14)],
+    ],
+    "order_source": [
+        None, " ", "FaceBook", "ig", "Line", "蝦皮直播", "直播", "實體店", "WhatsApp", f" Direct{WIDE_SPACE}",
+        "website_app", "前台購物網站x", "pos",
+    ],
+    "city": [
+        None, " ", "台北市", "臺北市", "新北市台北市", "上海市", "12新竹縣", "𠮷𠮷𠮷𠮷市", "１２市", "Tokyo", "台東縣",
+        "高雄市", "台中市", "嘉義市", "金門縣", "彰化縣",
+    ],
+    "full_address": [
+        None, "台北市中山區市民大道", f"新竹縣{WIDE_SPACE}竹北市光明路", "台東縣台東市", "板橋區文化路", "１２區",
+        "Tokyo",
+    ],
 }
 LINE_VALUES = {
     "line_price": ["100", "250.75", "6000", "-20.25", "0", "x", None],
     "quantity": ["1"] * 6 + ["2", "0", "0.5", "-1", "500", "1001", None],
     "sku": ["R", "S", "T", None, ""],
 }
-PRODUCTS = ["Ring", "Ring ", "Chain", "Stone", "𠮷", "￮"] * 4 + [None, "", "禮盒", "1元下單專區", "長" * 50 + "a", "長" * 50 + "b"]
+PRODUCTS = [
+    *["Ring", "Ring ", "Chain", "Stone", "𠮷", "￮"] * 4,
+    None, "", "禮盒", "1元下單專區", "長" * 50 + "a", "長" * 50 + "b",
+]
 EDGES_IN_DAYS = [1, 2, 7, 8, 29, 30, 31, 60, 61, 90, 91, 119, 180, 181, 365, 366, 367]
 
 

@@ -129,7 +129,9 @@ def workbook(sheet_rows: str, shared_strings: str = "", leave_out: str = "") ->
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheets><sheet name="Orders" r:id="r1"/><sheet name="Help" r:id="r0"/></sheets>'

@@ -18,7 +18,8 @@ from tests.support import settings, tuples
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     """Keep small data spread out, as large data would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"}):
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+    with settings(spark, spread):
         yield
 
 
@@ -62,7 +63,7 @@ def test_roots_of_a_long_chain_and_a_wide_fan(spark):
 
 def test_connected_components(spark):
     pick = random.Random(0)
-    path = pick.sample(range(60), 60)
+    path = pick.sample(range(1000, 3000), 2000)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(900, 960)), (500, 500)]
     edges += [(pick.randrange(100, 300), pick.randrange(100, 300)) for _ in range(110)]
     members = {node: {node} for edge in edges for node in edge}

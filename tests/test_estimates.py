@@ -133,7 +133,9 @@ def test_churn_probabilities_rank_and_are_calibrated(shop, orders):
 )
 def test_held_out_predictions_cannot_see_the_held_out_time(spark, model, columns):
     pick, today = random.Random(0), date(2025, 3, 19)
-    rows = [line(n, today - timedelta(n % 400), pick.randrange(5000), customer_id=pick.randrange(300)) for n in range(900)]
+    rows = [
+        line(n, today - timedelta(n % 400), pick.randrange(5000), customer_id=pick.randrange(300)) for n in range(900)
+    ]
     later = [line(1000 + n, date(2025, 2, n + 1), 90_000, customer_id=n) for n in range(28)]
     before, after = (
         tuples(model(shop_of(spark, data)).where("phase = 'holdout'"), *columns) for data in (rows, rows + later)
@@ -143,7 +145,8 @@ def test_held_out_predictions_cannot_see_the_held_out_time(spark, model, columns
 
 def test_clusters_fit_better_than_the_grid(shop, exact):
     found = clusters.customer_clusters(shop).toPandas().merge(exact("rfm_scores"), how="outer")
-    points = pd.concat([found.recency_days, np.log1p(found.frequency), np.log1p(found.monetary.astype(float).clip(0))], axis=1)
+    spend = found.monetary.astype(float).clip(0)
+    points = pd.concat([found.recency_days, np.log1p(found.frequency), np.log1p(spend)], axis=1)
     points = (points - points.mean()) / points.std(ddof=0)
 
     def distances(*labels):
@@ -160,7 +163,8 @@ def test_clusters_fit_better_than_the_grid(shop, exact):
 def test_recommendations_beat_the_best_sellers(shop, exact):
     goods = exact("merchandise_lines", "customer_id, product_name, order_ts").dropna()
     is_earlier = goods.order_ts < pd.Timestamp(shop.clock.month)
-    owned, bought = (part.groupby("customer_id").product_name.agg(set).to_dict() for part in (goods[is_earlier], goods[~is_earlier]))
+    owned = goods[is_earlier].groupby("customer_id").product_name.agg(set).to_dict()
+    bought = goods[~is_earlier].groupby("customer_id").product_name.agg(set).to_dict()
     best_sellers = goods[is_earlier].groupby("product_name").customer_id.nunique().sort_values(ascending=False).index
 
     found = recommendations.product_recommendations(shop).toPandas().sort_values(["customer_id", "ranking"])
@@ -176,9 +180,11 @@ def test_recommendations_beat_the_best_sellers(shop, exact):
 
 def test_suggestions_run_out_only_when_the_products_do(spark):
     owned = {"all": "abcdefg", "most": "abcde", "one": "a"}
-    rows = [line(1, "2026-04-01", product=name, customer_id=buyer, variant=buyer) for buyer in owned for name in owned[buyer]]
+    purchases = [(buyer, name) for buyer, names in owned.items() for name in names]
+    rows = [line(1, "2026-04-01", product=name, customer_id=buyer, variant=buyer) for buyer, name in purchases]
     found = recommendations.product_recommendations(shop_of(spark, [*rows, line(2, "2026-05-01", product="new")]))
-    assert tuples(found, "customer_id", "product_name") == [("most", name) for name in "fg"] + [("one", name) for name in "bcdef"]
+    expected = [("most", name) for name in "fg"] + [("one", name) for name in "bcdef"]
+    assert tuples(found, "customer_id", "product_name") == expected
 
 
 @pytest.mark.parametrize("estimate", ESTIMATES)

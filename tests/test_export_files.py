@@ -1,5 +1,7 @@
 """Reading CSV and workbook files. The damaged files here are corrupted on purpose."""
 
+from contextlib import suppress
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -28,6 +30,15 @@ def test_workbook_round_trip(records):
     assert list(decoders.workbook_records(workbook_file(records))) == expected
 
 
+@given(st.lists(st.tuples(st.integers(0, 10**6), st.integers(0, 255)), min_size=1, max_size=20))
+def test_any_corruption_of_a_workbook_counts_as_damage(changes):
+    content = bytearray(workbook_file([["訂單號碼"], ["#1"]]))
+    for position, byte in changes:
+        content[position % len(content)] = byte
+    with suppress(*decoders.DAMAGE):
+        list(decoders.workbook_records(bytes(content)))
+
+
 def test_csv_oddities_are_plain_text():
     content = 'a,b\n\n5" ring,c:\\\r\n"x\r\ny",lone\rreturn\n \n""\n' + "z" * 200_000
     assert list(decoders.csv_records(content.encode())) == [
@@ -39,7 +50,7 @@ def test_each_file_is_read_under_its_own_header(spark):
     exports = read(
         spark,
         {
-            "a.csv": csv_file([["數量", "extra", "訂單號碼", "數量", "顧客ID"], ["2", "x", " #1", "9", "c"], ["", "y"]]),
+            "a.csv": "數量,extra,訂單號碼,數量,顧客ID\r\n2,x, #1,9,c\r\n,y".encode("utf-8-sig"),
             "b.csv": "訂單號碼,顧客 ID\n#2,NA".encode(),
             "c.CSV": csv_file([["訂單號碼"], ["#3"]]),
             "d.xlsx": workbook_file([[None], ["顧客 ID", None, "數量"], [None], ["c", "x", "4"]]),
@@ -60,7 +71,8 @@ def test_workbook_cell_kinds(spark):
         '<row><c r="A3"><v>46143.999999</v></c><c r="B3"><v>2.50</v></c><c r="AB3" t="s"><v>1</v></c></row>'
         f'<row>{text_cell("46143")}</row><row><c r="A9"><v>1E+30</v></c></row>'
     )
-    assert tuples(read(spark, {"a.xlsx": workbook(rows, shared)}).rows, "row_id", "order_date", "quantity", "product_name") == [
+    exports = read(spark, {"a.xlsx": workbook(rows, shared)})
+    assert tuples(exports.rows, "row_id", "order_date", "quantity", "product_name") == [
         (1, "2026-05-02 00:00:00", "2.50", "Ring box"),
         (2, "46143", None, None),
         (3, "1E+30", None, None),

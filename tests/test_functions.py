@@ -149,7 +149,8 @@ def test_a_zero_divisor_never_fails(spark):
 
 def test_elapsed_time_ignores_daylight_saving(spark):
     start, end = (dates.wall_clock(datetime(2026, 3, day, 2, 30)) for day in (8, 9))
-    assert tuple(spark.range(1).select(dates.hours_between(start, end), dates.days_between(start, end)).first()) == (24, 1)
+    elapsed = spark.range(1).select(dates.hours_between(start, end), dates.days_between(start, end))
+    assert tuple(elapsed.first()) == (24, 1)
 
 
 def test_calendar_edges():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from orderloom.jobs import archive, load
+from orderloom.jobs.upsert import upsert_exports, upsert_lines, with_outcomes
 from orderloom.plans import exports, runs
 from orderloom.schema import ARCHIVE_SCHEMA
 from orderloom.sources.month_table import MonthTable
@@ -45,12 +46,13 @@ def data_files(stored: MonthTable, month: date) -> set[Path]:
 
 
 def content(stored: MonthTable) -> list[tuple]:
-    return [(int(order[-3:]), *rest) for order, *rest in tuples(stored.read(), "order_id", "order_month", "order_total")]
+    rows = tuples(stored.read(), "order_id", "order_month", "order_total")
+    return [(int(order[-3:]), month, total) for order, month, total in rows]
 
 
 def upsert(stored: MonthTable, **rows_by_file) -> list[str]:
-    merged = load.upsert_exports(inbox(stored.spark, **rows_by_file), stored, new_folder(stored.spark, "upsert"))
-    return [outcome for _, outcome in tuples(merged, "order_id", "outcome")]
+    taken_over = upsert_exports(inbox(stored.spark, **rows_by_file), stored, new_folder(stored.spark, "upsert"))
+    return [outcome for _, outcome in tuples(with_outcomes(stored.read(), taken_over), "order_id", "outcome")]
 
 
 @pytest.fixture
@@ -71,8 +73,9 @@ def test_loading_replaces_the_table_and_can_be_repeated(spark, lines):
 
 
 def test_loading_fails_without_a_readable_export_and_keeps_the_table(spark, lines):
+    useless = files({"a.xlsx": b"", "b.csv": b"x,y\n1,2", "c.txt": b""})
     with pytest.raises(load.NoUsableData):
-        load.load_exports(table(spark, "inbox_files", files({"a.xlsx": b"", "b.csv": b"x,y\n1,2", "c.txt": b""})), lines)
+        load.load_exports(table(spark, "inbox_files", useless), lines)
     assert len(content(lines)) == 4
 
 
@@ -125,21 +128,22 @@ def test_an_upsert_stopped_in_the_middle_of_its_swap_is_finished_by_the_next(lin
 def test_upserts_in_any_order_equal_one_merge(spark, tmp_path):
     pick = random.Random(0)
     rows = [
-        line(pick.randrange(12), f"2026-0{pick.randint(2, 5)}-01", position, source_file=pick.choice(["z.csv", "a.xlsx"]))
-        | {"row_id": position}
+        line(pick.randrange(12), f"2026-0{pick.randint(2, 5)}-01", position)
+        | {"source_file": pick.choice(["z.csv", "a.xlsx"]), "row_id": position}
         for position in range(40)
     ]
     pick.shuffle(rows)
     stored = MonthTable.of_lines(spark, str(tmp_path))
     for batch in (rows[:15], rows[15:30], rows[:15], rows[30:]):
-        load.upsert_lines(stored, shop_of(spark, batch).lines, new_folder(spark, "upsert"))
+        upsert_lines(stored, shop_of(spark, batch).lines, new_folder(spark, "upsert"))
     assert tuples(stored.read()) == tuples(shop_of(spark, rows).lines)
 
 
 def test_the_sample_inbox_loads_and_upserts_as_a_plain_merge_would(spark, sample_data, tmp_path):
     data_dir = str(sample_data / "sf0.001")
     raw = exports.read_csv_exports(spark, data_dir).union(exports.read_workbook_exports(spark, data_dir))
-    inbox_dir = write_data_folder(tmp_path, export_lines=raw.withColumnRenamed("row_no", "row_id").toArrow().to_pylist())
+    inbox_rows = raw.withColumnRenamed("row_no", "row_id").toArrow().to_pylist()
+    inbox_dir = write_data_folder(tmp_path, export_lines=inbox_rows)
 
     def by_key(rows):
         return {(row["order_id"], row["product_name"], row["variant"]): row for row in rows}
@@ -204,7 +208,8 @@ def test_restating_goes_on_after_months_that_fail(shop, old_archive, monkeypatch
     months = ["2026-04", "2026-02", "2026-03"]
     with monkeypatch.context() as patch:
         patch.setattr(MonthTable, "replace", fail_in_march)
-        assert [month.outcome for month in archive.restate_months(shop, old_archive, months)] == ["empty", "failed", "stored"]
+        results = archive.restate_months(shop, old_archive, months)
+        assert [month.outcome for month in results] == ["empty", "failed", "stored"]
     archive.restate_months(shop, old_archive, months)
     assert content(old_archive) == [(1, FEBRUARY, 1), (3, MARCH, 2), (4, APRIL, 2)]
     assert data_files(old_archive, FEBRUARY) == february

@@ -62,11 +62,13 @@ def test_the_review_holds_the_closed_months_of_every_section(spark, data_dir, tm
         part = "order_month IN ('2025-01-01', '2025-02-01')" if name in monthly.MONTH_METRICS else "true"
         assert_matches_definition(review.table(name).toArrow(), data_dir, name, part)
 
-    best = {row["order_month"]: row["campaign"] for row in defined_rows(data_dir, "agent_scorecard") if row["ranking"] == 1}
+    cards = defined_rows(data_dir, "agent_scorecard")
+    best = {card["order_month"]: card["campaign"] for card in cards if card["ranking"] == 1}
     months = [date(2025, 1, 1), date(2025, 2, 1)]
     assert tuples(monthly.headlines(spark, str(tmp_path)), "order_month", "top_agent") == [(m, best[m]) for m in months]
     winner = review.sections["previous_quarter_agents"]["rows"][0]
-    assert review.row("quarter_headline")["summary"].startswith(f"Top agent {winner['campaign']} earned {winner['rev']:,}")
+    summary = review.row("quarter_headline")["summary"]
+    assert summary.startswith(f"Top agent {winner['campaign']} earned {winner['rev']:,}")
 
 
 @pytest.mark.parametrize(
@@ -82,7 +84,8 @@ def test_which_months_are_closed(spark, days, closed):
 
 def test_nothing_is_published_without_a_closed_month_or_without_lines(spark, tmp_path):
     folder = str(tmp_path / "reports")
-    assert monthly.monthly_review(shop_of(spark, [line(1, "2025-12-01"), line(2, "2026-02-01")]), folder, SOME_TIME) is None
+    shop = shop_of(spark, [line(1, "2025-12-01"), line(2, "2026-02-01")])
+    assert monthly.monthly_review(shop, folder, SOME_TIME) is None
     assert monthly.headlines(spark, folder).isEmpty()
     with pytest.raises(NoUsableData):
         archive = MonthTable.of_archive(spark, str(tmp_path / "archive"))
@@ -91,7 +94,7 @@ def test_nothing_is_published_without_a_closed_month_or_without_lines(spark, tmp
 
 
 def test_a_large_section_becomes_an_attachment_and_stays_whole(spark, tmp_path):
-    rows = spark.range(30).selectExpr("id", "if(id % 2 = 0, NULL, 'x') AS note", "TIMESTAMP_NTZ '2026-03-08 02:30' AS at")
+    rows = spark.range(30).selectExpr("id", "nullif(id % 2, 0) AS odd", "TIMESTAMP_NTZ '2026-03-08 02:30' AS at")
     document = Document(spark, str(tmp_path), "v1")
     document.add({"small": lambda: rows.where("id < 20"), "large": lambda: rows}, embedded_rows=20)
     document.publish("report.json")

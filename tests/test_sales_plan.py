@@ -31,7 +31,10 @@ def test_which_amount_is_the_target(content, target):
     assert (plan.target(MAY), plan.is_broken) == (target, False)
 
 
-@pytest.mark.parametrize("content", ["", "[]", "5", '{"_default": 1} x', '{"_default": NaN}', "{'_default': 1}", "[" * 10**5])
+@pytest.mark.parametrize(
+    "content",
+    ["", "[]", "5", '{"_default": 1} x', '{"_default": NaN}', "{'_default': 1}", pytest.param("[" * 10**5, id="deep")],
+)
 def test_a_broken_plan_has_only_the_fallback(content):
     plan = SalesPlan.parse(content)
     assert plan.is_broken and plan.entries() == [{"kind": "default", "amount": FALLBACK_TARGET}]

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.plans.exports import LINE_SUMMARY
+from orderloom.schema import ORIGIN_COLUMNS
 from orderloom.sources.month_table import MonthTable
 from orderloom.streaming import arrivals, ingest, views
 from tests.messy_shop import messy_shop
@@ -45,12 +47,13 @@ def test_every_stream_equals_its_definition_after_each_delivery(spark, tmp_path)
         stream, folder = arrivals.arriving_rows(spark, str(inbox)), str(tmp_path / name)
         if name not in VIEWS:
             ingest.ingest_rows(stream, folder, f"{folder}-progress").awaitTermination()
-            return MonthTable.of_lines(spark, folder).read().toArrow()
+            lines = MonthTable.of_lines(spark, folder).read()
+            return lines.select(*LINE_SUMMARY, *ORIGIN_COLUMNS, "order_month").toArrow()
         view = VIEWS[name](spark, folder)
         view.follow(stream).awaitTermination()
         return view.read().toArrow()
 
-    names, cuts = [*VIEWS, "merge_exports"], [0, len(rows) // 2, len(rows) // 2, len(rows) - 60, len(rows)]
+    names, cuts = [*VIEWS, "incremental_ingest"], [0, len(rows) // 2, len(rows) // 2, len(rows) - 60, len(rows)]
     for number, (first, last) in enumerate(zip(cuts, cuts[1:])):
         deliver(inbox, f"delivery-{number}", rows[first:last])
         so_far = write_data_folder(tmp_path, export_lines=rows[:last])
@@ -103,7 +106,8 @@ def test_arriving_files_are_ingested_however_old_they_claim_to_be(spark, tmp_pat
     inbox.mkdir()
 
     def catch_up():
-        ingest.ingest_files(arrivals.arriving_files(spark, str(inbox)), table.path, str(tmp_path / "progress")).awaitTermination()
+        stream = arrivals.arriving_files(spark, str(inbox))
+        ingest.ingest_files(stream, table.path, str(tmp_path / "progress")).awaitTermination()
         return tuples(table.read(), "order_total", "source_file")
 
     (inbox / "new.xlsx").write_bytes(workbook_file(records_of([line(1, "2026-05-01", 1)])))

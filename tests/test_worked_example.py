@@ -66,8 +66,9 @@ def test_the_projection_can_count_today_as_still_open(shop):
 
 
 def test_the_gap_to_the_target(shop):
-    gap = tuples(targets.target_gap(shop), "remaining", "daily_needed", "on_track", "recovery_potential", "recovery_pct")
-    assert gap == [(85800, 4085, False, 3000, 3.5)]
+    gap = targets.target_gap(shop).first()
+    assert (gap.remaining, gap.daily_needed, gap.on_track) == (85800, 4085, False)
+    assert (gap.recovery_potential, gap.recovery_pct) == (3000, 3.5)
 
 
 def test_quotas(shop):
