@@ -59,5 +59,5 @@ def agent_label(rules: Rules) -> Column:
 
 def mentioned_orders() -> Column:
     """The order ids written in a line's notes, from left to right and with repeats."""
-    numbers = F.regexp_extract_all(F.concat_ws(" ", *NOTE_COLUMNS), F.lit(ORDER_NUMBER), 0)
-    return F.transform(numbers, lambda digits: F.concat(F.lit("#"), digits))
+    marked = F.regexp_replace(F.concat_ws(" ", *NOTE_COLUMNS), ORDER_NUMBER, "#$0")
+    return F.regexp_extract_all(marked, F.lit(f"#{ORDER_NUMBER}"), 0)

@@ -1,7 +1,7 @@
 """The monthly review: every closed month in full, with the quarter review and the plan."""
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators import agents, channels, customers, distributions, geography, products, revenue, targets
 from orderloom.operators.joins import side_by_side
-from orderloom.periods import Period, add_months, midnight
 from orderloom.shop import PreparedShop, Shop
 from orderloom.sources.documents import Document
 from orderloom.sources.storage import exists, no_rows, scratch_folder
@@ -43,14 +42,6 @@ MONTH_METRICS = {
 }
 
 
-def closed_months(shop: Shop) -> list[date]:
-    """This year's finished months that have sales; in January, last December."""
-    last = add_months(shop.clock.month, -1)
-    first = last if shop.clock.month.month == 1 else last.replace(month=1)
-    orders = shop.orders_in(Period(midnight(first), midnight(shop.clock.month)))
-    return sorted(orders.agg(F.collect_set("order_month")).first()[0])
-
-
 def quarter_headline(previous_quarter: DataFrame) -> DataFrame:
     """Last quarter in one sentence: its best agent, its revenue and its share of new customers."""
     best_agent = F.concat(F.lit("Top agent "), "top_agent", F.lit(" earned "), F.format_number("top_agent_rev", 0))
@@ -65,7 +56,7 @@ def quarter_headline(previous_quarter: DataFrame) -> DataFrame:
 
 def publish_review(shop: PreparedShop, folder: str, run_time: datetime) -> Document | None:
     """Replace the review in `folder`. If no month is closed yet, nothing is published."""
-    months = closed_months(shop)
+    months = sorted(row.order_month for row in revenue.closed_months(shop).collect())
     if not months:
         log.warning("No month is closed yet; there is no review to publish")
         return None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.gaps import unfold
 from orderloom.operators.joins import having_key, skew_join, stack
 from orderloom.operators.lines import merchandise_lines
-from orderloom.operators.pairs import ORDINARY_BASKET, PAIR, Baskets, count_pairs, pairs_within
+from orderloom.operators.pairs import BOTH_WAYS, ORDINARY_BASKET, PAIR, Baskets, count_pairs, pairs_within
 from orderloom.operators.ranking import top, top_within
 from orderloom.rules import Rules
 from orderloom.shop import Shop
@@ -56,7 +56,7 @@ def product_pairs(shop: Shop, count: int = 5) -> DataFrame:
 def add_on_rules(items: DataFrame, count: int, min_baskets: int, ordinary_size: int = ORDINARY_BASKET) -> DataFrame:
     """Each product's `count` most common companions, with the confidence and lift of suggesting them."""
     pairs = count_pairs(Baskets.split(items, ordinary_size).occurrences(min_baskets))
-    both_ways = unfold({"product_name": pairs[one], "add_on": pairs[other]} for one, other in (PAIR, PAIR[::-1]))
+    both_ways = unfold({"product_name": pairs[one], "add_on": pairs[other]} for one, other in BOTH_WAYS)
     rules = pairs.where(pairs.together >= min_baskets).select(both_ways, "together")
     best = top_within(rules, ["product_name"], [F.desc("together"), "add_on"], count)
 

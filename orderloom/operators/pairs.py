@@ -1,7 +1,7 @@
 """Which products share baskets, without the quadratic blow-up of bulk orders.
 
 Input is one row per `order_id` and `product_name`. An ordinary basket has a bounded number of pairs, which are
-simply listed. A bulk basket is never expanded: it is only asked whether it holds a pair that could matter.
+simply listed. The largest baskets are not expanded: they are only asked whether they hold a pair that can matter.
 """
 
 from dataclasses import dataclass
@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.gaps import unfold
 from orderloom.operators.joins import skew_join, stack
 from orderloom.operators.ranking import top_within
 from orderloom.sources.storage import checkpoint
 
 PAIR = ["product_a", "product_b"]
+BOTH_WAYS = (PAIR, PAIR[::-1])
 
 # The most products in a basket that still counts as ordinary. It moves work, never results.
 ORDINARY_BASKET = 100
@@ -52,39 +54,44 @@ class Baskets:
         return pairs_within(self.ordinary, ["order_id"])
 
     def occurrences(self, min_baskets: int, also: DataFrame | None = None) -> DataFrame:
-        """One row per basket and pair in it.
+        """One row per basket and pair in it: complete for pairs in `min_baskets` baskets, partial for rarer ones.
 
-        The rows are complete for every pair that appears at all. A pair is sure to appear if it is in an
-        ordinary basket, in `min_baskets` baskets of any kind, or in `also`.
+        Such a pair has a smallest basket, and `min_baskets - 1` larger ones that hold both products. So each
+        product can set aside that many of its largest baskets and the pair is still listed at least once
+        (prefix filtering). Only listed pairs are then looked up in what was set aside. `also` adds rows of bulk
+        baskets that the caller wants in any case.
         """
         ordinary = self.ordinary_pairs()
         if self.bulk is None:
             return ordinary
-        wanted = [ordinary, self._bulk_candidates(min_baskets), *([] if also is None else [also])]
-        candidates = stack(pairs.select(*PAIR) for pairs in wanted).distinct()
-        with_first = skew_join(candidates, self.bulk.selectExpr("order_id", "product_name AS product_a"), "product_a")
-        with_both = with_first.join(
-            self.bulk.selectExpr("order_id", "product_name AS product_b"), ["order_id", "product_b"], "left_semi"
-        )
-        return ordinary.unionByName(with_both)
-
-    def _bulk_candidates(self, min_baskets: int) -> DataFrame:
-        """A superset of the pairs that share `min_baskets` bulk baskets, by prefix filtering.
-
-        The smallest basket of such a pair has `min_baskets - 1` larger ones for both products. So each product
-        can ignore that many of its largest baskets, which removes a few giant orders altogether.
-        """
-        items = self.bulk
-        if min_baskets > 1:
-            largest = top_within(items, ["product_name"], [F.desc("size"), "order_id"], min_baskets - 1)
-            items = items.join(largest, ["order_id", "product_name"], "left_anti")
-        firsts = items.selectExpr(
-            "order_id", "product_name AS product_a", f"pmod(hash(product_name), {BULK_SHARDS}) AS shard"
-        )
-        seconds = items.selectExpr(
-            "order_id", "product_name AS product_b", f"explode(sequence(0, {BULK_SHARDS - 1})) AS shard"
-        )
-        return firsts.join(seconds, ["order_id", "shard"]).where("product_a < product_b")
+        aside = top_within(self.bulk, ["product_name"], [F.desc("size"), "order_id"], min_baskets - 1)
+        listed = _sharded_pairs(self.bulk.join(aside, ["order_id", "product_name"], "left_anti"))
+        hopeful = self._within_reach(count_pairs(ordinary.unionByName(listed)), min_baskets)
+
+        both_ways = unfold({"product_name": hopeful[one], "partner": hopeful[other]} for one, other in BOTH_WAYS)
+        asked = skew_join(hopeful.select(*PAIR, both_ways), aside, "product_name")
+        partners = self.bulk.selectExpr("order_id", "product_name AS partner")
+        found = asked.join(partners, ["order_id", "partner"], "left_semi")
+        in_bulk = stack(rows.select("order_id", *PAIR) for rows in (listed, found, also) if rows is not None)
+        return ordinary.unionByName(in_bulk.distinct())
+
+    def _within_reach(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
+        """The counted pairs that bulk baskets could lift to `min_baskets`."""
+        in_bulk = self.bulk.groupBy("product_name").count()
+        for product in PAIR:
+            pairs = skew_join(pairs, in_bulk.toDF(product, f"{product}_in_bulk"), product)
+        return pairs.where(F.expr("together + least(product_a_in_bulk, product_b_in_bulk)") >= min_baskets)
+
+
+def _sharded_pairs(items: DataFrame) -> DataFrame:
+    """The pairs among what is left of the bulk baskets, each basket being shared out among several tasks."""
+    firsts = items.selectExpr(
+        "order_id", "product_name AS product_a", f"pmod(hash(product_name), {BULK_SHARDS}) AS shard"
+    )
+    seconds = items.selectExpr(
+        "order_id", "product_name AS product_b", f"explode(sequence(0, {BULK_SHARDS - 1})) AS shard"
+    )
+    return firsts.join(seconds, ["order_id", "shard"]).where("product_a < product_b").drop("shard")
 
 
 def count_pairs(occurrences: DataFrame) -> DataFrame:

@@ -97,6 +97,14 @@ def monthly_revenue_series(shop: Shop) -> DataFrame:
     )
 
 
+def closed_months(shop: Shop) -> DataFrame:
+    """The months that are ready for review: this year's finished months with sales, or in January last December."""
+    this_month = shop.clock.month
+    count = max(1, this_month.month - 1)
+    orders = shop.orders_in(Period.months(add_months(this_month, -count), count))
+    return orders.groupBy("order_month").agg(measures.rev(), measures.orders())
+
+
 def month_growth(shop: Shop) -> DataFrame:
     """Each month's revenue against the month before and the same month a year earlier."""
     by_calendar = Window.orderBy(F.year("order_month") * 12 + F.month("order_month"))

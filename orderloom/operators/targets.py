@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.errors import PySparkException
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -226,9 +226,10 @@ def projection_backtest(shop: Shop) -> DataFrame:
 
 
 def _is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
+    """Ask the regex engine that will run the pattern; Python's accepts a different language."""
     try:
-        spark.sql("SELECT text RLIKE :pattern FROM VALUES ('') AS probe(text)", {"pattern": pattern}).collect()
-    except PySparkException:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
         log.warning("The quota keyword %r is not a valid pattern and matches nothing", pattern)
         return False
     return True

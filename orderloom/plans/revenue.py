@@ -62,6 +62,11 @@ def monthly_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_revenue_series(open_shop(spark, data_dir))
 
 
+def closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that the monthly review would cover."""
+    return revenue.closed_months(open_shop(spark, data_dir))
+
+
 def month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and year-on-year growth."""
     return revenue.month_growth(open_shop(spark, data_dir))

@@ -46,10 +46,14 @@ class Number(str):
 
 def csv_records(content: bytes) -> Iterator[Record]:
     """The records of a UTF-8 CSV file, header first. Raises if a quote stays open or a record is too long."""
-    text, lone_returns = re.subn("\r(?!\n)", _LONE_RETURN, content.decode("utf-8-sig"))
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
+    lone_returns = content.count(b"\r") > content.count(b"\r\n")
+    if lone_returns:
+        lines = (re.sub("\r(?!\n)", _LONE_RETURN, line) for line in lines)
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     width = None
-    for record in filter(None, csv.reader(itertools.chain(io.StringIO(text, newline="\n"), [_END_OF_FILE]))):
+    for record in filter(None, csv.reader(itertools.chain(lines, [_END_OF_FILE]))):
         if record == [_END_OF_FILE]:
             return
         width = width or len(record)

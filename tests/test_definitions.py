@@ -13,6 +13,7 @@ from tests.support import assert_matches_definition, line, numbered, write_data_
 DEFINED = [name for name in QUERIES if has_definition(name)]
 CALENDAR_BOUND = [
     "agent_leaderboards",
+    "closed_months",
     "last_7_days",
     "monthly_revenue_series",
     "previous_quarter",

@@ -83,6 +83,7 @@ def test_a_damaged_file_gives_no_rows_and_is_reported(spark, caplog):
     good = [["訂單號碼"], *([f"#{number}"] for number in range(ROWS_PER_BATCH + 1))]
     damaged = {
         "empty.csv": b"",
+        "cut-character.csv": csv_file(good) + "字".encode()[:2],
         "open-quote.csv": csv_file(good) + b'"cut',
         "long-record.csv": csv_file(good) + b"a,b",
         "utf16.csv": "訂單號碼\n#1".encode("utf-16"),

@@ -8,6 +8,7 @@ import pytest
 
 from orderloom.jobs import daily, monthly, refresh
 from orderloom.jobs.load import NoUsableData
+from orderloom.operators.revenue import closed_months
 from orderloom.plans.definitions import has_definition
 from orderloom.sources.documents import Document
 from orderloom.sources.month_table import MonthTable
@@ -79,7 +80,8 @@ def test_the_review_holds_the_closed_months_of_every_section(spark, data_dir, tm
     ],
 )
 def test_which_months_are_closed(spark, days, closed):
-    assert monthly.closed_months(shop_of(spark, [line(*order) for order in enumerate(days)])) == closed
+    shop = shop_of(spark, [line(*order) for order in enumerate(days)])
+    assert tuples(closed_months(shop)) == [(month, 1000, 1) for month in closed]
 
 
 def test_nothing_is_published_without_a_closed_month_or_without_lines(spark, tmp_path):
