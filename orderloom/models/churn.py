@@ -4,8 +4,8 @@ History is cut into 90-day windows counted back from the report day. Every windo
 one example: their history at its end, and whether the next window stayed empty.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +62,8 @@ def fit(history: DataFrame, window: int) -> Column:
     lost, kept = training.agg(F.count_if("churned"), F.count_if(~training.churned)).first()
     if min(lost, kept) < MIN_EXAMPLES:
         return F.lit((lost + 1) / (lost + kept + 2))
-    model = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-5).fit(
+    # With so few features, Newton steps need a tenth of the passes that gradient steps would.
+    model = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.005, tol=1e-5).fit(
         training.select(
             array_to_vector(training.features).alias("features"),
             training.churned.cast("double").alias("label"),

@@ -39,7 +39,8 @@ def recommend(purchases: DataFrame, count: int = 5, groups: int = 12, passes: in
 
     before_shelf = customers.taste * catalogue
     places = F.sequence(before_shelf + 1, before_shelf + F.least(customers.owned + count, F.lit(catalogue)))
-    candidates = skew_join(customers.select("customer_id", F.explode(places).alias("place")), shelves, "place")
+    browsed = customers.select("customer_id", F.explode(places).alias("place"))
+    candidates = skew_join(browsed, shelves, "place", "left")
     not_owned = candidates.join(purchases, ["customer_id", "product_name"], "left_anti")
     return top_within(not_owned, ["customer_id"], ["place"], count).select(
         "customer_id", "ranking", "product_name", "score"

@@ -10,12 +10,13 @@ from orderloom.functions.numeric import pct, ratio, whole, whole_quotient
 from orderloom.operators.customers import identified
 from orderloom.operators.distributions import time_profile
 from orderloom.operators.joins import side_by_side
-from orderloom.operators.lines import in_periods
 from orderloom.operators.quantiles import medians
 from orderloom.operators.ranking import rank_within, top_within
 from orderloom.operators.reorders import credit_agents
+from orderloom.operators.revenue import last_sale_day
 from orderloom.periods import DAY, Period
-from orderloom.shop import AGENT_COLUMNS, Shop
+from orderloom.shop import Shop
+from orderloom.sources.storage import checkpoint
 
 EARNED = "agent_revenue"
 AGENT_MONTH = ["order_month", "campaign"]
@@ -25,12 +26,12 @@ def _best_first() -> list:
     return [F.desc("exact_rev"), "campaign"]
 
 
-def rank_agents(agent_orders: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
+def rank_agents(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
     """All agents of each named period, ranked. Periods may overlap but not exceed a year."""
     periods_of_order = F.array_compact(F.array(*[F.when(span.holds(), name) for name, span in periods.items()]))
     month_bits = F.expr("bit_or(shiftleft(1, month(order_month)))")
     agents = (
-        in_periods(agent_orders, *periods.values())
+        credit_agents(shop.orders_in(*periods.values()), shop.deductions, shop.rules)
         .withColumn("period", F.explode(periods_of_order))
         .groupBy("period", "campaign")
         .agg(
@@ -49,26 +50,25 @@ def rank_agents(agent_orders: DataFrame, periods: Mapping[str, Period]) -> DataF
 
 def agent_leaderboards(shop: Shop, count: int = 10) -> DataFrame:
     """All agents of this month and of last week, and the best of the last 24 hours and of last quarter."""
-    shop = shop.pinned(*AGENT_COLUMNS)
     clock = shop.clock
     in_full = {"mtd": clock.this_month, "last_week": Period(clock.week_start - 7 * DAY, clock.week_start)}
     best_only = {"last_24h": clock.last_24_hours, "last_quarter": Period.quarter_before(clock.day)}
-    ranked = rank_agents(shop.agent_orders, in_full | best_only)
+    ranked = rank_agents(shop, in_full | best_only)
     return ranked.where(ranked.period.isin(*in_full) | (ranked.ranking <= count))
 
 
 def previous_quarter_agents(shop: Shop, count: int = 10) -> DataFrame:
     """The best agents of the quarter before the newest sale."""
-    shop = shop.pinned(*AGENT_COLUMNS)
-    ranked = rank_agents(shop.agent_orders, {"quarter": Period.quarter_before(shop.last_sale_day)})
+    anchor = last_sale_day(shop.order_summaries("order_ts")) or shop.clock.day
+    ranked = rank_agents(shop, {"quarter": Period.quarter_before(anchor)})
     return ranked.where(ranked.ranking <= count).drop("period")
 
 
 def agent_scorecard(shop: Shop) -> DataFrame:
     """Every agent's month: revenue, new customers, deal sizes, add-on selling and orders per working hour."""
-    shop = shop.pinned(*AGENT_COLUMNS)
-    orders = shop.reuse(shop.sized_orders("order_ts", *AGENT_MONTH, "customer_id", "order_total"))
-    credited = shop.reuse(credit_agents(orders, shop.deductions, shop.rules).drop("order_id", "order_total"))
+    orders = shop.reuse(shop.order_summaries("order_ts", *AGENT_MONTH, "customer_id", "order_total"))
+    credited = credit_agents(orders, shop.deductions, shop.rules)
+    credited = checkpoint(credited.select(*AGENT_MONTH, "order_ts", "customer_id", "product_lines", EARNED))
 
     deals = credited.groupBy(*AGENT_MONTH).agg(
         whole(F.max(EARNED)).alias("max_order"),
@@ -116,8 +116,7 @@ def agent_time_profile(shop: Shop, count: int = 12) -> DataFrame:
     """
     week_hour = [F.weekday("order_ts").alias("weekday"), F.hour("order_ts").alias("hour")]
     agents = (
-        shop.pinned(*AGENT_COLUMNS)
-        .agent_orders.groupBy(*AGENT_MONTH, *week_hour)
+        shop.agent_orders.groupBy(*AGENT_MONTH, *week_hour)
         .agg(measures.exact_rev(EARNED), measures.orders(EARNED))
         .groupBy(*AGENT_MONTH)
         .agg(measures.exact_rev("exact_rev"), F.collect_list(F.struct("weekday", "hour", "orders")).alias("week"))

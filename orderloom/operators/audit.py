@@ -15,7 +15,7 @@ from orderloom.operators.lines import validate_rows
 from orderloom.operators.ranking import first_within
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import EXPORT_COLUMNS
-from orderloom.shop import AGENT_COLUMNS, ExportShop, Shop
+from orderloom.shop import ExportShop, Shop
 from orderloom.sources.export_files import Exports
 
 
@@ -77,7 +77,7 @@ def inbox_audit(exports: Exports) -> DataFrame:
 
 def ingest_audit(exports: ExportShop, listing: DataFrame) -> DataFrame:
     """Per export file and in total: rows read, dropped and surviving, and the sales that they make up."""
-    shop = exports.pinned(*AGENT_COLUMNS)
+    shop = exports.pinned("customer_id")
     rows = validate_rows(exports.rows).rollup("source_file")
     parts = [
         listing.selectExpr("file_name AS source_file"),
@@ -93,7 +93,7 @@ def ingest_audit(exports: ExportShop, listing: DataFrame) -> DataFrame:
             F.min("order_ts").alias("first_sale_ts"),
             F.max("order_ts").alias("last_sale_ts"),
         ),
-        shop.deductions.agg(F.count("*").alias("adjusted_orders"), whole(F.sum("deduction")).alias("deducted")),
+        exports.deductions.agg(F.count("*").alias("adjusted_orders"), whole(F.sum("deduction")).alias("deducted")),
     ]
     counts = ["raw_rows", "dropped_rows", "line_count", "all_orders", "blank_payment_lines", "sale_orders", "customers"]
     return side_by_side(*parts, keys=["source_file"]).fillna(0, counts)

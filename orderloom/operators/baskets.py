@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.gaps import unfold
+from orderloom.functions.nested import unfold
 from orderloom.operators.joins import having_key, skew_join, stack
 from orderloom.operators.lines import merchandise_lines
 from orderloom.operators.pairs import BOTH_WAYS, ORDINARY_BASKET, PAIR, Baskets, count_pairs, pairs_within

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.dates import days_between, month_of, wall_clock
+from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import band_number, nearest_quotient, pct, whole, whole_pct, whole_quotient
 from orderloom.functions.text import contains_any, masked_name
-from orderloom.operators.gaps import fill_slots, unfold, with_fillers
+from orderloom.operators.gaps import fill_slots, with_fillers
 from orderloom.operators.joins import side_by_side
 from orderloom.operators.lines import in_periods, load_order
 from orderloom.operators.quantiles import medians

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
+from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import band_number, pct, whole
-from orderloom.operators.gaps import fill_slots, unfold, with_fillers
+from orderloom.operators.gaps import fill_slots, with_fillers
 from orderloom.operators.joins import side_by_side
 from orderloom.operators.quantiles import medians
 from orderloom.periods import DAY

@@ -1,17 +1,11 @@
 """Rows for the days, hours and bands in which nothing was sold, so that charts have no holes."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def unfold(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that yields one row per record; the values are constants or columns of the input row."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
-    return F.inline(F.array(*structs))
-
-
 def with_fillers(frame: DataFrame, key: str, values: Iterable[object]) -> DataFrame:
     """Add one row per value that is null but for `key`, so that grouping by `key` yields every value."""
     fillers = frame.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))

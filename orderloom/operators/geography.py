@@ -1,9 +1,12 @@
 """Sales by region, city and town."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures, places
+from orderloom.functions.nested import literal
 from orderloom.functions.text import is_blank
 from orderloom.operators.gaps import with_fillers
 from orderloom.operators.ranking import rank_within, top
@@ -23,14 +26,17 @@ def with_places(orders: DataFrame, rules: Rules = DEFAULT_RULES, address: str =
 
 def region_sales(shop: Shop) -> DataFrame:
     """This month's sales in each sales region. Orders from other places are left out."""
-    regions = dict(shop.rules.regions)
-    region = F.coalesce(*[F.when(F.col("clean_city").isin(*cities), name) for name, cities in regions.items()])
+    regions_of_city = defaultdict(list)
+    for region, cities in shop.rules.regions:
+        for city in cities:
+            regions_of_city[city].append(region)
+    regions = F.try_element_at(literal(regions_of_city, "map<string, array<string>>"), F.col("clean_city"))
     orders = with_places(shop.orders_in(shop.clock.this_month), shop.rules)
+    placed = orders.select(F.explode(regions).alias("sales_region"), "customer_id", "order_total")
     return (
-        with_fillers(orders.select(region.alias("sales_region"), "customer_id", "order_total"), "sales_region", regions)
+        with_fillers(placed, "sales_region", dict(shop.rules.regions))
         .groupBy("sales_region")
         .agg(measures.customers(), measures.orders(), measures.rev(), measures.aov())
-        .where("sales_region IS NOT NULL")
     )
 
 

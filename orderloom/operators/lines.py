@@ -20,6 +20,8 @@ from orderloom.periods import Period
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS
 
+LINE_FACTS = ("line_count", "product_lines", "last_line_ts")
+
 
 def file_order(source_file: str = "source_file") -> list[Column]:
     """Sort keys of export files: CSV history first, then all other files, each by name."""
@@ -115,8 +117,8 @@ def order_headers(lines: DataFrame) -> DataFrame:
     return first_within(lines, ["order_id"], load_order())
 
 
-def sized_order_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `columns` of `order_headers`, with each order's `line_count` and its named `product_lines`.
+def order_summaries(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of `order_headers`, with each order's `line_count`, named `product_lines` and `last_line_ts`.
 
     One aggregation does both. Spark cannot prune its columns afterwards, which is why they are listed.
     """
@@ -124,8 +126,9 @@ def sized_order_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min_by(F.struct(*columns), F.struct(*load_order())).alias("header"),
         F.count("*").alias("line_count"),
         F.count("product_name").alias("product_lines"),
+        F.max("order_ts").alias("last_line_ts"),
     )
-    return orders.select("order_id", "header.*", "line_count", "product_lines")
+    return orders.select("order_id", "header.*", *LINE_FACTS)
 
 
 def in_periods(frame: DataFrame, *periods: Period) -> DataFrame:

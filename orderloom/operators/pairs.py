@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.gaps import unfold
+from orderloom.functions.nested import unfold
 from orderloom.operators.joins import skew_join, stack
 from orderloom.operators.ranking import top_within
 from orderloom.sources.storage import checkpoint

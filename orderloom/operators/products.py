@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between, wall_clock
+from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import band_number, whole, whole_quotient
-from orderloom.operators.gaps import unfold
 from orderloom.operators.joins import skew_join
 from orderloom.operators.ranking import top, top_within
 from orderloom.rules import Rules

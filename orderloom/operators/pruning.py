@@ -1,8 +1,9 @@
 """Skipping the parts of a large table that cannot hold certain orders.
 
 Any row of an order can change it, whatever that row's date, so a date filter would be wrong. But order numbers
-begin with the year and month in which they were issued. The orders of a week or of a batch therefore fall into a
-few narrow ranges, which Parquet statistics can skip by. This only saves work: every wanted order is in a range.
+begin with the date on which they were issued. The orders of a week or of a batch therefore fall into one narrow
+range per year, which Parquet statistics can skip by. The ranges are measured from the data, so they only save work:
+every wanted order is in one, however the ids are formed.
 """
 
 from functools import cached_property
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import any_of
 from orderloom.operators.joins import having_key
 
-ISSUE_MONTH = len("#yyyyMM")
+ISSUE_YEAR = len("#yyyy")
 
-# Ids that need more ranges than this are too scattered for skipping to pay.
-MAX_RANGES = 64
+# Ids that need more ranges than this are too scattered for skipping to pay; they are joined instead.
+MAX_RANGES = 4
 
 
 class Orders:
@@ -28,8 +29,8 @@ class Orders:
     @cached_property
     def _within_ranges(self) -> Column | None:
         """A filter that all these orders pass, and usually few others; None if they are too scattered."""
-        by_issue_month = self.ids.groupBy(F.substring("order_id", 1, ISSUE_MONTH))
-        ranges = by_issue_month.agg(F.min("order_id"), F.max("order_id")).take(MAX_RANGES + 1)
+        by_issue_year = self.ids.groupBy(F.substring("order_id", 1, ISSUE_YEAR))
+        ranges = by_issue_year.agg(F.min("order_id"), F.max("order_id")).take(MAX_RANGES + 1)
         if len(ranges) > MAX_RANGES:
             return None
         return any_of(F.col("order_id").between(lowest, highest) for _, lowest, highest in sorted(ranges))

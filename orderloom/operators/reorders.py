@@ -7,6 +7,7 @@ from orderloom.functions.attribution import is_agent, is_service_rep, mentioned_
 from orderloom.functions.dates import days_between
 from orderloom.functions.numeric import or_zero, whole
 from orderloom.functions.status import is_cancelled
+from orderloom.functions.text import any_of
 from orderloom.operators.graphs import follow_to_roots
 from orderloom.operators.joins import skew_join
 from orderloom.operators.lines import load_order, order_headers
@@ -23,6 +24,15 @@ def _soon_after(old_ts: Column, new_ts: Column, rules: Rules) -> Column:
     return (old_ts <= new_ts) & (days_between(old_ts, new_ts) <= rules.reorder_days)
 
 
+def linked_orders(rows: DataFrame) -> DataFrame:
+    """The ids of the orders whose notes mention an order, and of those mentioned. `rows` may be raw or merged.
+
+    Few orders are linked, and mentions, deductions and chains depend on no others.
+    """
+    noted = rows.where(any_of(F.isnotnull(note) for note in NOTE_COLUMNS)).withColumn("mentions", mentioned_orders())
+    return noted.where("size(mentions) > 0").selectExpr("explode(array_append(mentions, order_id)) AS order_id")
+
+
 def referenced_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every order number that a service rep wrote into the notes of a standing order."""
     entered = order_headers(lines.where(is_service_rep(rules) & ~is_cancelled(rules)))

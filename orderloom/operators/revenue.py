@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.dates import day_of, day_range, month_of, wall_clock
+from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import or_zero, pct, pct_of_positive, pct_or_null, whole, whole_quotient
 from orderloom.operators.customers import customer_mix
-from orderloom.operators.gaps import fill_slots, unfold, with_fillers
+from orderloom.operators.gaps import fill_slots, with_fillers
 from orderloom.operators.joins import side_by_side
 from orderloom.operators.lines import in_periods
 from orderloom.operators.reorders import credit_agents
 from orderloom.periods import DAY, Period, add_months, quarter_start
-from orderloom.shop import AGENT_COLUMNS, Shop, needs_report_day
+from orderloom.shop import Shop, needs_report_day
 
 
 def _period_sums(periods: Mapping[str, Period]) -> list[Column]:
@@ -134,10 +135,17 @@ def daily_cumulative(shop: Shop) -> DataFrame:
     )
 
 
+def last_sale_day(summaries: DataFrame) -> date | None:
+    """The day of the newest sale line in some order summaries, on which quarter reviews are anchored."""
+    return summaries.agg(F.max(day_of("last_line_ts"))).first()[0]
+
+
 def quarter_to_date(shop: Shop) -> DataFrame:
     """The quarter up to the newest sale, against the same span and the whole quarter last year."""
-    shop = shop.pinned("order_total")
-    anchor = shop.last_sale_day
+    header = ("order_ts", "order_total")
+    orders = shop.reuse(shop.order_summaries(*header).select(*header, "last_line_ts"))
+    sold_on = last_sale_day(orders)
+    anchor = sold_on or shop.clock.day
     start = quarter_start(anchor)
     periods = {
         "so_far": Period.days(start, anchor),
@@ -145,8 +153,7 @@ def quarter_to_date(shop: Shop) -> DataFrame:
         "full": Period.months(add_months(start, -12), 3),
     }
     rev, same_span_rev, full_rev = (F.col(f"{name}.rev") for name in periods)
-    review = shop.orders_in(periods["so_far"], periods["full"]).agg(*_period_sums(periods))
-    review = review.select(
+    review = orders.agg(*_period_sums(periods)).select(
         F.lit(anchor).alias("anchor_day"),
         F.lit(start).alias("quarter_start"),
         F.lit((anchor - start).days + 1).alias("days_into"),
@@ -160,16 +167,15 @@ def quarter_to_date(shop: Shop) -> DataFrame:
         pct_of_positive(rev - same_span_rev, same_span_rev).alias("yoy_pct"),
         pct_of_positive(rev, full_rev).alias("progress_pct"),
     )
-    return review if shop.newest_sale_ts else review.limit(0)
+    return review if sold_on else review.limit(0)
 
 
 def previous_quarter(shop: Shop) -> DataFrame:
     """The quarter before the newest sale: its three months, and a total with customer mix and best agent."""
-    shop = shop.pinned(*AGENT_COLUMNS)
-    quarter = Period.quarter_before(shop.last_sale_day)
+    orders = shop.reuse(shop.order_summaries("order_ts", "order_month", "order_total", "customer_id", "campaign"))
+    sold_on = last_sale_day(orders)
+    quarter = Period.quarter_before(sold_on or shop.clock.day)
     months = [add_months(quarter.start.date(), offset) for offset in range(3)]
-    header = ("order_id", "order_ts", "order_month", "order_total", "customer_id", "campaign")
-    orders = shop.reuse(shop.orders.select(*header))
 
     months_and_total = (
         with_fillers(in_periods(orders, quarter), "order_month", months)
@@ -190,4 +196,4 @@ def previous_quarter(shop: Shop) -> DataFrame:
         .select(F.col("campaign").alias("top_agent"), whole("exact_rev").alias("top_agent_rev"))
     )
     review = side_by_side(months_and_total, mix, best_agent, keys=["order_month"])
-    return review if shop.newest_sale_ts else review.limit(0)
+    return review if sold_on else review.limit(0)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import days_between, end_of_day, seconds_between, wall_clock
+from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import whole
 from orderloom.operators.customers import identified
-from orderloom.operators.gaps import unfold
 from orderloom.operators.quantiles import order_statistics, percentile_position
 from orderloom.periods import DAY
 from orderloom.rules import Rules

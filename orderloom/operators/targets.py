@@ -1,7 +1,6 @@
 """Revenue against the sales plan: achievement, projection to month end, and quotas."""
 
 import logging
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.errors import IllegalArgumentException
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.dates import month_length
+from orderloom.functions.nested import literal
 from orderloom.functions.numeric import or_zero, pct, pct_of_positive, pct_or_null, ratio, whole, whole_quotient
 from orderloom.operators.channels import with_source
 from orderloom.operators.customers import (
@@ -43,14 +43,10 @@ def _amount_of_month(amounts: Column) -> Column:
     return F.try_element_at(amounts, F.substring(F.col("order_month").cast("string"), 1, 7))
 
 
-def _amount_map(amounts: Mapping[str, int]) -> Column:
-    entries = ", ".join(f"'{month}', {amount:d}L" for month, amount in amounts.items())
-    return F.expr(f"CAST(map({entries}) AS map<string, bigint>)")
-
-
 def with_targets(months: DataFrame, plan: SalesPlan) -> DataFrame:
     """Add `target` and `achievement_pct` to rows that have an order_month and its rev."""
-    target = F.coalesce(_amount_of_month(_amount_map(plan.targets_in_force)), F.lit(plan.default_in_force))
+    own_target = _amount_of_month(literal(plan.targets_in_force, "map<string, bigint>"))
+    target = F.coalesce(own_target, F.lit(plan.default_in_force))
     return months.withColumn("target", target).withColumn("achievement_pct", pct_or_null("rev", "target"))
 
 
@@ -252,7 +248,7 @@ def quota_attainment(shop: Shop) -> DataFrame:
     The holders' rules become predicates on the orders, so no join is needed. Orders without a holder go to
     number 0, which keeps the months in which nobody matched.
     """
-    holders, quotas = shop.plan.holders, shop.plan.quotas
+    holders = shop.plan.holders
     matches = [
         F.when(_counts_for(shop.spark, holder.match_type, holder.match_value), number)
         for number, holder in enumerate(holders, 1)
@@ -265,24 +261,14 @@ def quota_attainment(shop: Shop) -> DataFrame:
         .agg(measures.rev(), measures.orders(), measures.customers())
     )
     filled = fill_slots(totals, ["order_month"], "holder", F.sequence(F.lit(0), F.lit(len(holders))))
-
-    def of_holder(values: list[Column], kind: str) -> Column:
-        return F.element_at(F.array(*values).cast(f"array<{kind}>"), filled.holder)
-
-    def quotas_of(holder_id: str) -> Column:
-        return _amount_map({month: amounts[holder_id] for month, amounts in quotas.items() if holder_id in amounts})
-
-    quota = or_zero(of_holder([_amount_of_month(quotas_of(holder.holder_id)) for holder in holders], "bigint"))
+    details = literal(
+        [holder._asdict() | {"quotas": shop.plan.quotas_of(holder.holder_id)} for holder in holders],
+        "array<struct<holder_id: string, holder_name: string, quotas: map<string, bigint>>>",
+    )
+    quota = or_zero(_amount_of_month(F.col("details.quotas"))).alias("quota")
     return (
         filled.where("holder > 0")
-        .select(
-            "order_month",
-            of_holder([F.lit(holder.holder_id) for holder in holders], "string").alias("holder_id"),
-            of_holder([F.lit(holder.holder_name) for holder in holders], "string").alias("holder_name"),
-            quota.alias("quota"),
-            "rev",
-            "orders",
-            "customers",
-        )
+        .withColumn("details", F.element_at(details, filled.holder))
+        .select("order_month", "details.holder_id", "details.holder_name", quota, "rev", "orders", "customers")
         .withColumn("achievement_pct", pct_of_positive("rev", F.col("quota")))
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import agents, channels, geography, reorders
-from orderloom.shop import AGENT_COLUMNS
 from orderloom.sources.tables import open_shop
 
 
@@ -20,22 +19,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referenced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order numbers that service reps wrote into notes."""
-    return reorders.referenced_orders(open_shop(spark, data_dir).lines).drop("order_ts")
+    return reorders.referenced_orders(open_shop(spark, data_dir).linked_lines).drop("order_ts")
 
 
 def reorder_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each re-entered order that is not the rep's doing."""
-    return open_shop(spark, data_dir).pinned(*reorders.DEDUCTION_COLUMNS).deductions
+    return open_shop(spark, data_dir).deductions
 
 
 def reorder_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-entered orders traced back to their original."""
-    return reorders.reorder_chains(open_shop(spark, data_dir).lines)
+    return reorders.reorder_chains(open_shop(spark, data_dir).linked_lines)
 
 
 def agent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders credited to a person, and what the person earned on each."""
-    orders = open_shop(spark, data_dir).pinned(*AGENT_COLUMNS).agent_orders
+    orders = open_shop(spark, data_dir).agent_orders
     return orders.select("order_id", "campaign", "order_ts", "customer_id", "order_total", "deduction", "agent_revenue")
 
 

@@ -46,7 +46,8 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with sales, with its number of lines."""
-    return lines.sized_order_headers(open_shop(spark, data_dir).sales, HEADER_COLUMNS).drop("product_lines")
+    orders = open_shop(spark, data_dir).order_summaries(*HEADER_COLUMNS)
+    return orders.select("order_id", *HEADER_COLUMNS, "line_count")
 
 
 def order_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """The day's work lists."""
 
+import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import agents, baskets, follow_up, products, segments
 from orderloom.session import run_together
-from orderloom.shop import AGENT_COLUMNS
+from orderloom.shop import Shop
 from orderloom.sources.tables import open_shop
 
+log = logging.getLogger(__name__)
+
 
 def recent_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's orders."""
@@ -22,14 +26,16 @@ def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers at risk, orders to chase and pairs to promote."""
-    shop = open_shop(spark, data_dir).pinned("order_total", "customer_id", "customer_name", "product_name", "quantity")
-    metrics = (segments.rfm_grid, follow_up.unpaid_orders, baskets.product_pairs)
-    return follow_up.action_focus(*run_together(spark, *(partial(metric, shop) for metric in metrics)))
+    parts = (segments.rfm_grid, follow_up.unpaid_orders, baskets.product_pairs)
+    return follow_up.action_focus(*_evaluate(open_shop(spark, data_dir), *parts))
 
 
 def strategy_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products to keep, products to drop and the best agents."""
-    shop = open_shop(spark, data_dir).pinned(*AGENT_COLUMNS, "quantity")
-    return follow_up.strategy_shortlist(
-        products.top_products_mtd(shop), products.dormant_products(shop), agents.agent_leaderboards(shop)
-    )
+    parts = (products.top_products_mtd, products.dormant_products, agents.agent_leaderboards)
+    return follow_up.strategy_shortlist(*_evaluate(open_shop(spark, data_dir), *parts))
+
+
+def _evaluate(shop: Shop, *metrics: Callable[[Shop], DataFrame]) -> list[DataFrame]:
+    log.info("Evaluating %d metrics for %s", len(metrics), shop.clock.day)
+    return run_together(shop.spark, *(partial(metric, shop) for metric in metrics))

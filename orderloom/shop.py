@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of
+from orderloom.functions.status import is_sale
+from orderloom.operators.joins import having_key
 from orderloom.operators.lines import (
+    LINE_FACTS,
     in_periods,
     merge_exports,
     newest_merged_ts,
     newest_order_ts,
     order_headers,
+    order_summaries,
     raw_rows_in,
-    sized_order_headers,
     valid_lines,
 )
 from orderloom.operators.pruning import Orders
-from orderloom.operators.reorders import DEDUCTION_COLUMNS, credit_agents, reorder_deductions
+from orderloom.operators.reorders import DEDUCTION_COLUMNS, credit_agents, linked_orders, reorder_deductions
 from orderloom.periods import Period, ReportClock
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import HEADER_COLUMNS, ORIGIN_COLUMNS, STATUS_COLUMNS
@@ -29,8 +32,9 @@ from orderloom.sources.storage import checkpoint, store
 
 # What it takes to tell sales from other lines and to find the header of an order.
 CORE_COLUMNS = ("order_id", "order_ts", "order_month", *STATUS_COLUMNS, *ORIGIN_COLUMNS)
-AGENT_COLUMNS = ("order_total", "customer_id", "product_name", *DEDUCTION_COLUMNS)
-REPORT_COLUMNS = (*AGENT_COLUMNS, "quantity", "customer_name", "member_level", "order_source", "city", "full_address")
+REPORT_COLUMNS = (
+    *(name for name in HEADER_COLUMNS if name not in CORE_COLUMNS), "product_name", "line_price", "quantity",
+)
 
 # Stands in for the newest order of a shop without any, so that its empty results still have a schema.
 _NO_ORDER_YET = datetime(1970, 1, 1)
@@ -71,22 +75,12 @@ class Shop:
         """The time of the newest line of any status; None if there is no line."""
         return newest_order_ts(self.lines)
 
-    @cached_property
-    def newest_sale_ts(self) -> datetime | None:
-        """The time of the newest sale; None if there is none."""
-        return newest_order_ts(self.sales)
-
     @property
     def clock(self) -> ReportClock:
         """The report day and its periods. The data decides them, never the wall clock."""
         newest = self.newest_line_ts or _NO_ORDER_YET
         return ReportClock(self.as_of or newest.date(), newest)
 
-    @property
-    def last_sale_day(self) -> date:
-        """The day of the newest sale, on which quarter reviews are anchored; the report day without sales."""
-        return self.newest_sale_ts.date() if self.newest_sale_ts else self.clock.day
-
     @cached_property
     def sales(self) -> DataFrame:
         """The lines that count as revenue."""
@@ -97,19 +91,24 @@ class Shop:
         """One row per order with sales."""
         return order_headers(self.sales)
 
+    @property
+    def linked_lines(self) -> DataFrame:
+        """All lines of the orders that mention another order or are mentioned."""
+        return self._lines_of(having_key(self.rows, linked_orders(self.rows), "order_id"))
+
     @cached_property
     def deductions(self) -> DataFrame:
         """What service reps do not earn of the orders that they re-entered."""
-        return reorder_deductions(self.lines, self.rules)
+        return reorder_deductions(checkpoint(self.linked_lines.select(*CORE_COLUMNS, *DEDUCTION_COLUMNS)), self.rules)
 
     @property
     def agent_orders(self) -> DataFrame:
         """The orders credited to a person, with the revenue that the person earned."""
         return credit_agents(self.orders, self.deductions, self.rules)
 
-    def sized_orders(self, *columns: str) -> DataFrame:
-        """Some columns of `orders`, with each order's numbers of lines."""
-        return sized_order_headers(self.sales, columns)
+    def order_summaries(self, *columns: str) -> DataFrame:
+        """Some columns of `orders`, with the number and the latest time of each order's lines."""
+        return order_summaries(self.sales, columns)
 
     def lines_around(self, *periods: Period) -> DataFrame:
         """All lines of at least those orders that have a line in one of `periods`."""
@@ -156,16 +155,16 @@ class PreparedShop(Shop):
     """A shop whose lines, orders and deductions were worked out once, for the many sections of a report."""
 
     def __init__(self, shop: Shop, folder: str):
-        lines = store(shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS), folder)
-        super().__init__(lines, shop.plan, shop.rules, shop.as_of)
-        self.orders, self.deductions = run_together(
-            self.spark,
-            lambda: store(sized_order_headers(self.sales, HEADER_COLUMNS), folder),
-            lambda: store(self.deductions, folder),
+        flagged = shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS, is_sale(shop.rules).alias("is_sale"))
+        lines, self.deductions = run_together(
+            shop.spark, lambda: store(flagged, folder), lambda: store(shop.deductions, folder)
         )
+        super().__init__(lines, shop.plan, shop.rules, shop.as_of)
+        self.sales = lines.where("is_sale")
+        self.orders = store(order_summaries(self.sales, HEADER_COLUMNS), folder)
 
-    def sized_orders(self, *columns: str) -> DataFrame:
-        return self.orders.select("order_id", *columns, "line_count", "product_lines")
+    def order_summaries(self, *columns: str) -> DataFrame:
+        return self.orders.select("order_id", *columns, *LINE_FACTS)
 
     def orders_in(self, *periods: Period) -> DataFrame:
         return in_periods(self.orders, *periods)

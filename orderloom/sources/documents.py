@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.nested import literal
 from orderloom.session import run_together
 from orderloom.sources import storage
 
@@ -63,7 +64,7 @@ class Document:
         section = self.sections[name]
         if "attachment" in section:
             return self.spark.read.schema(section["schema"]).json(f"{self.folder}/{section['attachment']}")
-        rows = F.from_json(F.lit(json.dumps(section["rows"])), f"array<struct<{section['schema']}>>")
+        rows = literal(section["rows"], f"array<struct<{section['schema']}>>")
         return self.spark.range(1, numPartitions=1).select(F.inline(rows))
 
     def row(self, name: str) -> dict:

@@ -74,6 +74,10 @@ class SalesPlan:
         """The revenue target of a month."""
         return self.targets_in_force.get(f"{month:%Y-%m}", self.default_in_force)
 
+    def quotas_of(self, holder_id: str) -> dict[str, int]:
+        """One holder's quotas by month."""
+        return {month: quotas[holder_id] for month, quotas in self.quotas.items() if holder_id in quotas}
+
     def entries(self) -> list[dict]:
         """The plan as flat records of the kinds default, target, holder and quota, read by its own layout."""
         defaults, targets = (self.default_target, self.legacy_default_target), self.targets

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.lines import latest_versions, merge_exports
+from orderloom.operators.lines import latest_versions, merge_exports, order_headers, valid_lines
 from orderloom.operators.pruning import Orders
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.shop import CORE_COLUMNS
@@ -80,8 +80,11 @@ class LiveView(ABC):
         self.result = BatchTable(spark, f"{folder}/result")
 
     @abstractmethod
-    def contributions(self, lines: DataFrame) -> DataFrame:
-        """What the orders in `lines` add to the result: rows of order_id, `keys` and `amounts`."""
+    def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
+        """What some orders add to the result, as rows of order_id, `keys` and `amounts`.
+
+        `own` has every version of their lines, and `versions` those of all orders.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -93,30 +96,33 @@ class LiveView(ABC):
 
     def absorb(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw rows. Batches are numbered from 0 without gaps."""
-        arrived = self.versions.write(batch_id, self.kept_columns(merge_exports(raw)))
-        entries = self._entries(arrived, batch_id) if batch_id > 0 else _credited(self.contributions(arrived))
-        self.result.write(batch_id, self.apply(self.ledger.write(batch_id, entries), batch_id))
+        lines = merge_exports(raw).selectExpr(*CORE_COLUMNS, "product_name", "variant", *self.columns)
+        arrived = self.versions.write(batch_id, lines)
+        entries = self.ledger.write(batch_id, self._entries(arrived, batch_id))
+        self.result.write(batch_id, self.apply(entries, batch_id))
 
     def _entries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """What the affected orders contribute now, less what is booked for them; equal entries cancel out."""
-        affected, current = self.reassess(arrived, self.versions.through(batch_id, like=arrived))
-        credits = _credited(current)
+        if batch_id == 0:
+            return _credited(self.contributions(arrived, arrived))
+        versions = self.versions.through(batch_id, like=arrived)
+        affected = self.affected(arrived, versions)
+        credits = _credited(self.contributions(affected.pick(versions), versions))
         booked = affected.pick(self.ledger.through(batch_id - 1, like=credits))
         return (
             credits.unionByName(booked.withColumn("weight", -booked.weight))
-            .groupBy(*current.columns)
+            .groupBy("order_id", *self.keys, *self.amounts)
             .agg(F.sum("weight").alias("weight"))
             .where("weight <> 0")
         )
 
-    def kept_columns(self, lines: DataFrame) -> DataFrame:
-        """What the view remembers of merged lines."""
-        return lines.selectExpr(*CORE_COLUMNS, "product_name", "variant", *self.columns)
+    def affected(self, arrived: DataFrame, versions: DataFrame) -> Orders:
+        """The orders whose contribution the `arrived` lines may change."""
+        return Orders(arrived)
 
-    def reassess(self, arrived: DataFrame, versions: DataFrame) -> tuple[Orders, DataFrame]:
-        """The orders that the `arrived` lines may change, and what they contribute given all `versions` so far."""
-        affected = Orders(arrived)
-        return affected, self.contributions(latest_versions(affected.pick(versions)))
+    def orders(self, versions: DataFrame) -> DataFrame:
+        """The orders with sales that some line versions add up to."""
+        return order_headers(valid_lines(latest_versions(versions), self.rules))
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """The result part of a batch, given its ledger entries. A group left without orders disappears."""

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.attribution import is_service_rep, mentioned_orders
+from orderloom.functions.attribution import mentioned_orders
 from orderloom.functions.dates import day_of, end_of_day, hours_between, seconds_between
 from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_unpaid
@@ -13,11 +13,11 @@ from orderloom.operators.channels import with_source
 from orderloom.operators.customers import identified
 from orderloom.operators.joins import having_key, side_by_side
 from orderloom.operators.lines import latest_versions, load_order
+from orderloom.operators.pruning import Orders
 from orderloom.operators.ranking import first_within, top_within
-from orderloom.operators.reorders import DEDUCTION_COLUMNS
-from orderloom.shop import Shop
+from orderloom.operators.reorders import DEDUCTION_COLUMNS, credit_agents, linked_orders, reorder_deductions
 from orderloom.sources.storage import checkpoint
-from orderloom.streaming.live_view import LiveView, Orders
+from orderloom.streaming.live_view import LiveView
 
 
 class DailyRevenue(LiveView):
@@ -27,8 +27,8 @@ class DailyRevenue(LiveView):
     keys = ("order_day", "source_label")
     amounts = ("order_total",)
 
-    def contributions(self, lines: DataFrame) -> DataFrame:
-        orders = with_source(Shop(lines, rules=self.rules).orders, self.rules)
+    def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
+        orders = with_source(self.orders(own), self.rules)
         return orders.select("order_id", day_of().alias("order_day"), "source_label", "order_total")
 
     def read(self) -> DataFrame:
@@ -45,10 +45,10 @@ class UnpaidWatch(LiveView):
     columns = ("order_total", "customer_id")
     keys = ("newest_day", "unpaid")
 
-    def contributions(self, lines: DataFrame) -> DataFrame:
+    def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
         details = F.struct("order_id", "order_ts", "customer_id", whole("order_total").alias("amount"))
         position_if_unpaid = F.when(is_unpaid(self.rules), F.struct(*load_order()))
-        return lines.groupBy("order_id").agg(
+        return latest_versions(own).groupBy("order_id").agg(
             F.max(day_of()).alias("newest_day"), F.min_by(details, position_if_unpaid).alias("unpaid")
         )
 
@@ -72,21 +72,16 @@ class AgentRevenue(LiveView):
     keys = ("order_month", "campaign")
     amounts = ("adjusted_orders", "deducted", "rev")
 
-    def kept_columns(self, lines: DataFrame) -> DataFrame:
-        mentions = F.when(is_service_rep(self.rules), F.array_distinct(mentioned_orders()))
-        return super().kept_columns(lines).withColumn("mentions", mentions)
-
-    def reassess(self, arrived: DataFrame, versions: DataFrame) -> tuple[Orders, DataFrame]:
-        """A change also affects the orders that mention its order, and each needs the orders that it mentions."""
-        links = versions.selectExpr("order_id", "explode(mentions) AS mentioned")
+    def affected(self, arrived: DataFrame, versions: DataFrame) -> Orders:
+        """A change to an order also affects every order that mentions it."""
+        links = versions.select("order_id", F.explode(mentioned_orders()).alias("mentioned"))
         dependants = having_key(links, arrived.selectExpr("order_id AS mentioned"), "mentioned")
-        affected = Orders(checkpoint(arrived.select("order_id").union(dependants.select("order_id")).distinct()))
-        needed = Orders(checkpoint(affected.ids.union(affected.pick(links).select("mentioned"))))
-        lines = checkpoint(latest_versions(needed.pick(versions.drop("mentions"))))
-        return affected, affected.pick(self.contributions(lines))
+        return Orders(arrived.select("order_id").union(checkpoint(dependants.select("order_id"))))
 
-    def contributions(self, lines: DataFrame) -> DataFrame:
-        return Shop(lines, rules=self.rules).agent_orders.selectExpr(
+    def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
+        linked = having_key(versions, linked_orders(own), "order_id")
+        deductions = reorder_deductions(checkpoint(latest_versions(linked)), self.rules)
+        return credit_agents(self.orders(own), deductions, self.rules).selectExpr(
             "order_id",
             *self.keys,
             "CAST(deduction > 0 AS int) AS adjusted_orders",
@@ -109,8 +104,8 @@ class CustomerHistory(LiveView):
     keys = ("customer_id", "order_ts")
     amounts = ("order_total",)
 
-    def contributions(self, lines: DataFrame) -> DataFrame:
-        return identified(Shop(lines, rules=self.rules).orders).select("order_id", *self.keys, *self.amounts)
+    def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
+        return identified(self.orders(own)).select("order_id", *self.keys, *self.amounts)
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
         moments = checkpoint(

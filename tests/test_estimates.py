@@ -143,6 +143,14 @@ def test_held_out_predictions_cannot_see_the_held_out_time(spark, model, columns
     assert before == after and len({prediction for _, prediction in before}) > 1
 
 
+def test_churn_is_learned_from_constant_features_and_clear_cut_outcomes(spark):
+    visits = [(f"regular {n}", month) for n in range(30) for month in range(1, 13)]
+    visits += [(f"passer-by {n}", n % 12 + 1) for n in range(120)]
+    rows = [line(number, date(2025, month, 15), customer_id=name) for number, (name, month) in enumerate(visits)]
+    for row in churn.churn_prediction(shop_of(spark, rows)).collect():
+        assert (row.churn_probability < 0.5) == row.customer_id.startswith("regular")
+
+
 def test_clusters_fit_better_than_the_grid(shop, exact):
     found = clusters.customer_clusters(shop).toPandas().merge(exact("rfm_scores"), how="outer")
     spend = found.monetary.astype(float).clip(0)

@@ -8,11 +8,12 @@ import pytest
 from orderloom import Shop
 from orderloom.operators import customers, products, revenue
 from orderloom.operators.joins import skew_join
+from orderloom.operators.pruning import MAX_RANGES, Orders
 from orderloom.operators.ranking import first_within
 from orderloom.sources import storage
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.tables import open_shop
-from tests.support import line, settings, shop_of
+from tests.support import line, raw_rows, settings, shop_of
 
 
 def final_plan(frame) -> str:
@@ -47,6 +48,18 @@ def test_a_stored_table_is_pruned_by_month(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*>= 2026-05-01", plan)
 
 
+@pytest.mark.parametrize("prefixes", [["#2026"], ["#2025", "#2026"], list("abcdefg")], ids=["one", "two", "scattered"])
+def test_orders_are_picked_whole_however_their_ids_are_spread(spark, tmp_path, prefixes):
+    ids = [f"{prefix}{number}" for prefix in prefixes for number in range(5)]
+    rows = storage.store(raw_rows(spark, [line(None, None) | {"order_id": name} for name in ids * 2]), str(tmp_path))
+    wanted = [name for name in ids if name[-1] in "13"]
+    orders = Orders(rows.where(rows.order_id.isin(wanted) & (rows.row_id <= len(ids))))
+    assert dict(orders.pick(rows).groupBy("order_id").count().collect()) == dict.fromkeys(wanted, 2)
+    nearby = dict(orders.around(rows).groupBy("order_id").count().collect())
+    assert set(wanted) <= set(nearby) < set(ids) and set(nearby.values()) == {2}
+    assert ("GreaterThanOrEqual(order_id" in final_plan(orders.around(rows))) == (len(prefixes) <= MAX_RANGES)
+
+
 def test_a_hot_join_key_is_split_even_between_steps_on_the_same_key(spark):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
