@@ -152,12 +152,17 @@ class ExportShop(Shop):
 
 
 class PreparedShop(Shop):
-    """A shop whose lines, orders and deductions were worked out once, for the many sections of a report."""
+    """A shop whose merge, orders and deductions were worked out once, for the many sections of a report.
+
+    They are kept as tables in `folder`, in the columns that reports read.
+    """
 
     def __init__(self, shop: Shop, folder: str):
         flagged = shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS, is_sale(shop.rules).alias("is_sale"))
         lines, self.deductions = run_together(
-            shop.spark, lambda: store(flagged, folder), lambda: store(shop.deductions, folder)
+            shop.spark,
+            lambda: store(flagged, folder) if isinstance(shop, ExportShop) else flagged,
+            lambda: store(shop.deductions, folder),
         )
         super().__init__(lines, shop.plan, shop.rules, shop.as_of)
         self.sales = lines.where("is_sale")

@@ -45,6 +45,7 @@ class SalesPlan:
         """Read a plan; content that is not one JSON object gives an empty plan marked as broken."""
         try:
             root = json.loads(content, parse_float=Decimal, parse_int=Decimal, parse_constant=_reject_constant)
+            _reject_half_characters(root)
         except (ValueError, ArithmeticError, RecursionError):
             root = None
         if not isinstance(root, dict):
@@ -102,6 +103,11 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not a JSON value")
 
 
+def _reject_half_characters(root: object) -> None:
+    """JSON can escape half of a surrogate pair, which no table can store."""
+    json.dumps(root, default=str, ensure_ascii=False).encode("utf-8")
+
+
 def _first_amount(*amounts: int | None) -> int:
     return next((amount for amount in amounts if amount is not None), FALLBACK_TARGET)
 

@@ -4,6 +4,7 @@ Values come from short lists, so ties are everywhere. Times sit on and one secon
 the lines of an order disagree, and later exports change, redate and cancel them.
 """
 
+import itertools
 import json
 import random
 from datetime import date, datetime, time, timedelta
@@ -148,3 +149,20 @@ def messy_shop(report_day: date, seed: int = 0, orders: int = 450) -> dict[str,
         "archived_lines": archived,
         "plan_files": files(_plans(month)),
     }
+
+
+def lopsided_shop(report_day: date) -> dict[str, list[dict]]:
+    """The messy shop with two bulk orders of the whole catalogue, which many notes mention."""
+    tables = messy_shop(report_day, seed=6)
+    rows = tables["export_lines"]
+    catalogue = sorted({row.get("product_name") for row in rows} - {None}) + [f"Bead {n}" for n in range(250)]
+    for row in rows[::3]:
+        row["admin_note"] = order_id(9000)
+    for number, days_ago in ((9000, 10), (9001, 0)):
+        for product, status in itertools.product(catalogue, ["done", "取消"]):
+            header = {"order_id": order_id(number), "order_date": f"{report_day - timedelta(days_ago)}"}
+            buyer = {"customer_id": "big", "campaign": "客服/R1/台北", "order_note": order_id(9000), "order_total": "9"}
+            goods = {"product_name": product, "variant": status, "sku": "S", "line_price": "1.5", "quantity": "1"}
+            origin = {"source_file": "b.csv", "row_id": -len(rows), "order_status": status}
+            rows.append(header | buyer | goods | origin)
+    return tables

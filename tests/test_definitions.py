@@ -7,7 +7,7 @@ import pytest
 
 from orderloom.plans.catalogue import QUERIES
 from orderloom.plans.definitions import has_definition
-from tests.messy_shop import messy_shop
+from tests.messy_shop import lopsided_shop, messy_shop
 from tests.support import assert_matches_definition, line, numbered, write_data_folder
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
@@ -24,6 +24,16 @@ CALENDAR_BOUND = [
     "trailing_24h",
     "week_comparison",
 ]
+BASKET_BOUND = [
+    "agent_scorecard",
+    "cross_sell_rules",
+    "frequent_bundles",
+    "product_pairs",
+    "recent_order_feed",
+    "reorder_chains",
+    "reorder_deductions",
+    "spend_band_products",
+]
 
 # Each shop's tables, or None for the sample data, and the queries that run on it.
 SHOPS = {
@@ -31,6 +41,7 @@ SHOPS = {
     "messy": (messy_shop(date(2025, 3, 19)), DEFINED),
     "leap-day": (messy_shop(date(2024, 2, 29), seed=1), CALENDAR_BOUND),
     "new-year": (messy_shop(date(2025, 1, 1), seed=2), CALENDAR_BOUND),
+    "lopsided": (lopsided_shop(date(2025, 3, 19)), BASKET_BOUND),
     "no-sales": ({"export_lines": numbered([line(1, "2026-05-02", order_status="取消")])}, DEFINED),
 }
 

@@ -33,7 +33,16 @@ def test_which_amount_is_the_target(content, target):
 
 @pytest.mark.parametrize(
     "content",
-    ["", "[]", "5", '{"_default": 1} x', '{"_default": NaN}', "{'_default': 1}", pytest.param("[" * 10**5, id="deep")],
+    [
+        "",
+        "[]",
+        "5",
+        '{"_default": 1} x',
+        '{"_default": NaN}',
+        "{'_default': 1}",
+        '{"quota_holders": [{"id": "\\ud800"}]}',
+        pytest.param("[" * 10**5, id="deep"),
+    ],
 )
 def test_a_broken_plan_has_only_the_fallback(content):
     plan = SalesPlan.parse(content)
