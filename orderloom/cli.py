@@ -15,12 +15,11 @@ from orderloom.plans.catalogue import QUERIES
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.session import build_session
 from orderloom.shop import Shop
-from orderloom.sources.downloads import judge_downloads, without_superseded
-from orderloom.sources.export_files import list_export_folder, read_exports
+from orderloom.sources.export_files import list_export_folder
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.plan_files import read_plan
 from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
-from orderloom.sources.storage import scratch_folder
+from orderloom.sources.storage import own_checkpoints, shared_folder
 from orderloom.streaming import arrivals, ingest, views
 
 log = logging.getLogger(__name__)
@@ -85,8 +84,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of new exports into the line table."""
-    with scratch_folder(spark) as folder:
-        upsert.upsert_exports(list_export_folder(spark, args.exports), MonthTable.of_lines(spark, args.table), folder)
+    table = MonthTable.of_lines(spark, args.table)
+    upsert.upsert_exports(list_export_folder(spark, args.exports), table, shared_folder(spark))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,13 +126,8 @@ def _review(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go all the way from a folder of exports to the archive and the reports."""
-    files = list_export_folder(spark, args.exports)
-    listing = files.drop("content")
-    with scratch_folder(spark) as folder:
-        exports = read_exports(without_superseded(files, judge_downloads(listing), "file_name"), folder=folder)
-        table = MonthTable.of_archive(spark, args.archive)
-        refresh = Refresh(exports.identified_rows(), listing, _plan(spark, args), table, args.reports, args.rules)
-        refresh.run(args.run_time, args.catch_up)
+    refresh = Refresh(MonthTable.of_archive(spark, args.archive), args.reports, _plan(spark, args), args.rules)
+    refresh.run_on_files(list_export_folder(spark, args.exports), args.run_time, args.catch_up)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,8 +174,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        return 1 if args.action(build_session(), args) else 0
+        with own_checkpoints(spark):
+            return 1 if args.action(spark, args) else 0
     except load.NoUsableData as problem:
         log.error("%s", problem)
         return 1

@@ -14,8 +14,9 @@ from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.shop import ExportShop
 from orderloom.sources import storage
 from orderloom.sources.downloads import judge_downloads, without_superseded
+from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
-from orderloom.sources.sales_plan import SalesPlan
+from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
 
 log = logging.getLogger(__name__)
 
@@ -27,33 +28,46 @@ RUN_LOG_SCHEMA = """
 
 @dataclass(frozen=True)
 class Refresh:
-    """The inputs of a refresh, and the archive and report `folder` that it maintains."""
+    """The run that maintains an archive and a `folder` of reports."""
 
-    raw: DataFrame
-    listing: DataFrame
-    plan: SalesPlan
     archive: MonthTable
     folder: str
+    plan: SalesPlan = NO_PLAN
     rules: Rules = DEFAULT_RULES
 
     @property
     def spark(self) -> SparkSession:
-        """The session that the inputs belong to."""
-        return self.raw.sparkSession
+        """The session that the archive belongs to."""
+        return self.archive.spark
 
-    def run(self, run_time: datetime, catch_up: bool = False) -> bool:
-        """Refresh the archive and the reports, and return whether anything was done.
+    def _log_entry(self, run_time: datetime) -> str:
+        return f"{self.folder}/runs/{run_time.date()}.json"
+
+    def _is_due(self, run_time: datetime, catch_up: bool) -> bool:
+        if catch_up and storage.exists(self.spark, self._log_entry(run_time)):
+            log.info("The run of %s has finished already", run_time.date())
+            return False
+        return True
+
+    def run_on_files(self, files: DataFrame, run_time: datetime, catch_up: bool = False) -> bool:
+        """`run` on export files that have not been read yet. Superseded downloads are not even decoded."""
+        if not self._is_due(run_time, catch_up):
+            return False
+        listing = files.select("file_name", "modified_at")
+        with storage.scratch_folder(self.spark) as scratch:
+            exports = read_exports(without_superseded(files, judge_downloads(listing), "file_name"), folder=scratch)
+            return self.run(exports.identified_rows(), listing, run_time)
+
+    def run(self, raw: DataFrame, listing: DataFrame, run_time: datetime, catch_up: bool = False) -> bool:
+        """Refresh the archive and the reports from raw rows and their files' listing; say whether it was due.
 
         A `catch_up` start does nothing if the day already has a finished run. A run is logged as its very last
         step, so one that was stopped is simply done again.
         """
-        entry = f"{self.folder}/runs/{run_time.date()}.json"
-        if catch_up and storage.exists(self.spark, entry):
-            log.info("The run of %s has finished already", run_time.date())
+        if not self._is_due(run_time, catch_up):
             return False
-
-        judged = storage.checkpoint(judge_downloads(self.listing))
-        shop = ExportShop(without_superseded(self.raw, judged), self.plan, self.rules)
+        judged = storage.checkpoint(judge_downloads(listing))
+        shop = ExportShop(without_superseded(raw, judged), self.plan, self.rules)
         with storage.scratch_folder(self.spark) as scratch:
             prepared, archived = prepare_and_archive(shop, self.archive, scratch)
             dashboard = publish_dashboard(prepared, self.folder, run_time)
@@ -70,7 +84,7 @@ class Refresh:
             "lines_archived": archived.lines,
             "is_stale": dashboard.about["is_stale"],
         }
-        storage.write_text(self.spark, entry, json.dumps(summary))
+        storage.write_text(self.spark, self._log_entry(run_time), json.dumps(summary))
         return True
 
     def finished_runs(self) -> DataFrame:

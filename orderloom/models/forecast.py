@@ -35,11 +35,11 @@ def _history(daily: DataFrame, until: date) -> DataFrame:
 def fit_weekdays(daily: DataFrame, until: date) -> DataFrame:
     """One row: `by_weekday`, the expected revenue from Monday to Sunday, from the days before `until`.
 
-    A weekday's factor compares its days with the average of the week around each. The level is the recent
+    A weekday's factor compares its days with the average of their own weeks. The level is the recent
     revenue once those factors are taken out.
     """
-    week_around = F.avg("rev").over(Window.orderBy("order_day").rowsBetween(-3, 3))
-    days = _history(daily, until).withColumn("relative", F.when(week_around > 0, F.col("rev") / week_around))
+    week_mean = F.avg("rev").over(Window.partitionBy(F.expr("(age - 1) DIV 7")))
+    days = _history(daily, until).withColumn("relative", F.when(week_mean > 0, F.col("rev") / week_mean))
     slow, fast = (F.pow(0.5, days.age / half_life) for half_life in (RHYTHM_HALF_LIFE, LEVEL_HALF_LIFE))
     evidence = or_zero(F.sum(F.when(days.relative.isNotNull(), slow)))
     factor = (or_zero(F.sum(slow * days.relative)) + NEUTRAL_DAYS) / (evidence + NEUTRAL_DAYS)

@@ -13,6 +13,7 @@ from orderloom.functions.text import is_blank
 from orderloom.operators.joins import side_by_side, skew_join, stack
 from orderloom.operators.lines import validate_rows
 from orderloom.operators.ranking import first_within
+from orderloom.periods import Period, midnight
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import EXPORT_COLUMNS
 from orderloom.shop import ExportShop, Shop
@@ -101,8 +102,9 @@ def ingest_audit(exports: ExportShop, listing: DataFrame) -> DataFrame:
 
 def restatement_delta(shop: Shop, archive: DataFrame) -> DataFrame:
     """The archived orders that a restatement would change, and by how much revenue."""
-    archived_months = archive.agg(F.collect_set("order_month")).scalar()
-    sides = {"old": archive, "new": shop.lines.where(F.array_contains(archived_months, F.col("order_month")))}
+    months = sorted(archive.agg(F.collect_set("order_month")).first()[0])
+    span = [Period(midnight(months[0]), Period.months(months[-1]).end)] if months else []
+    sides = {"old": archive, "new": shop.lines_around(*span).where(F.col("order_month").isin(months))}
     sale_total = F.when(is_sale(shop.rules), or_zero("order_total")).alias("sale_total")
     cancelled = is_cancelled(shop.rules).alias("cancelled")
     lines = stack(

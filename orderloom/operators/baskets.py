@@ -35,14 +35,13 @@ def top_pairs(items: DataFrame, count: int, ordinary_size: int = ORDINARY_BASKET
     a single basket can win only by their names, so they are among the first products of that basket.
     """
     baskets = Baskets.split(items, ordinary_size)
-    order = [F.desc("together"), *PAIR]
-    best = top(count_pairs(baskets.ordinary_pairs()), order, count)
+    best = top(count_pairs(baskets.ordinary_pairs()), "together", PAIR, count)
     if baskets.bulk is None:
         return best
     last_place = best.where(best.ranking == count).first()
     mark = max(2, last_place.together if last_place else 0)
     first_named = pairs_within(top_within(baskets.bulk, ["order_id"], ["product_name"], count + 1), ["order_id"])
-    return top(count_pairs(baskets.occurrences(mark, also=first_named)), order, count)
+    return top(count_pairs(baskets.occurrences(mark, also=first_named)), "together", PAIR, count)
 
 
 def product_pairs(shop: Shop, count: int = 5) -> DataFrame:

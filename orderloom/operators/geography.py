@@ -47,7 +47,7 @@ def top_cities(shop: Shop, count: int = 10) -> DataFrame:
         .groupBy("clean_city")
         .agg(measures.customers(), measures.orders(), measures.rev(), measures.aov(), measures.exact_rev())
     )
-    best = top(cities, [F.desc("exact_rev"), "clean_city"], count)
+    best = top(cities, "exact_rev", ["clean_city"], count)
     return best.select("ranking", "clean_city", "customers", "orders", "rev", "aov")
 
 

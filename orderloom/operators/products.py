@@ -93,6 +93,5 @@ def dormant_products(shop: Shop, count: int = 10) -> DataFrame:
         .withColumn("idle_days", days_between(F.col("last_sold_ts"), wall_clock(shop.clock.eod)))
         .where(F.col("idle_days") >= shop.rules.dormant_days)
     )
-    return top(dormant, [F.desc("idle_days"), "product_name"], count).select(
-        "ranking", *dormant.columns, dormant.agg(F.count("*")).scalar().alias("dormant_count")
-    )
+    dormant_count = dormant.agg(F.count("*")).scalar()
+    return top(dormant, "idle_days", ["product_name"], count).withColumn("dormant_count", dormant_count)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.nested import literal
 from orderloom.sources.storage import checkpoint
 
 Ordering = Sequence[Column | str]
@@ -29,9 +30,11 @@ def first_within(frame: DataFrame, keys: Sequence[str], order: Ordering) -> Data
     return top_within(frame, keys, order, 1).drop("ranking")
 
 
-def top(frame: DataFrame, order: Ordering, count: int) -> DataFrame:
-    """The first `count` rows of all, with their `ranking`."""
-    return rank_within(frame.orderBy(*order).limit(count), [], order)
+def top(frame: DataFrame, measure: str, ties: Sequence[str], count: int) -> DataFrame:
+    """The `count` rows of all with the greatest `measure`, after their `ranking`."""
+    entry = F.struct(-frame[measure], *ties, F.struct("*").alias("row"))
+    best = frame.orderBy(F.desc(measure), *ties).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.select(F.posexplode("best.row").alias("index", "row")).selectExpr("index + 1 AS ranking", "row.*")
 
 
 def rank_all(frame: DataFrame, order: Ordering) -> DataFrame:
@@ -45,9 +48,10 @@ def rank_all(frame: DataFrame, order: Ordering) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    parts = placed.groupBy("part").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
-    last_rank = F.sum("rows").over(Window.orderBy("part"))
-    one_shift_per_part = parts.select("part", (last_rank - F.col("last_place")).alias("shift"))
-    return placed.join(F.broadcast(one_shift_per_part), "part").select(
-        *frame.columns, F.expr("place + shift").alias("ranking")
-    )
+    one_row_per_part = placed.groupBy("part").agg(F.count("*"), F.max("place")).collect()
+    shifts, last_rank = {}, 0
+    for part, rows, last_place in sorted(one_row_per_part):
+        last_rank += rows
+        shifts[part] = last_rank - last_place
+    shift_of_part = literal([shifts.get(part) for part in range(max(shifts, default=0) + 1)], "array<bigint>")
+    return placed.select(*frame.columns, (placed.place + shift_of_part[placed.part]).alias("ranking"))

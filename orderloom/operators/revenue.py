@@ -108,12 +108,24 @@ def closed_months(shop: Shop) -> DataFrame:
 
 def month_growth(shop: Shop) -> DataFrame:
     """Each month's revenue against the month before and the same month a year earlier."""
-    by_calendar = Window.orderBy(F.year("order_month") * 12 + F.month("order_month"))
-    comparisons = {}
-    for name, months_back in (("mom", 1), ("yoy", 12)):
-        base = or_zero(F.max("rev").over(by_calendar.rangeBetween(-months_back, -months_back)))
-        comparisons |= {f"{name}_rev": base, f"{name}_pct": pct_or_null(F.col("rev") - base, base)}
-    return shop.orders.groupBy("order_month").agg(measures.rev()).withColumns(comparisons)
+    months_later = {"rev": 0, "mom_rev": 1, "yoy_rev": 12}
+    roles = unfold(
+        {"order_month": F.add_months("order_month", later), "role": role} for role, later in months_later.items()
+    )
+    months = (
+        shop.orders.groupBy("order_month")
+        .agg(measures.rev())
+        .select(roles, "rev")
+        .groupBy("order_month")
+        .pivot("role", list(months_later))
+        .max("rev")
+        .where("rev IS NOT NULL")
+    )
+    comparisons = []
+    for name in ("mom", "yoy"):
+        base = or_zero(f"{name}_rev")
+        comparisons += [base.alias(f"{name}_rev"), pct_or_null(months.rev - base, base).alias(f"{name}_pct")]
+    return months.select("order_month", "rev", *comparisons)
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:

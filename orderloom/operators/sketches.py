@@ -1,6 +1,6 @@
 """Estimates for when exact distinct counts and quantiles cost too much. Sketches have a fixed size per group."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of, day_range
@@ -35,17 +35,20 @@ def approx_customer_counts(shop: Shop) -> DataFrame:
 def approx_active_customers(shop: Shop) -> DataFrame:
     """For every day, the customers of the last 30 and 90 days. A day's sketch serves all windows that hold it."""
     today = F.lit(shop.clock.day)
-    days = shop.orders.groupBy(day_of().alias("sold_on")).agg(F.count("*").alias("orders"), _customer_sketch())
-    # Each day also reaches up to the next day with orders, so that long pauses have rows too.
-    day_before_next = F.coalesce(F.date_sub(F.lead("sold_on").over(Window.orderBy("sold_on")), 1), today)
-    reach = F.least(F.greatest(F.date_add("sold_on", 89), day_before_next), today)
+    days = checkpoint(
+        shop.orders.groupBy(day_of().alias("sold_on")).agg(F.count("*").alias("orders"), _customer_sketch())
+    )
+    reach = F.least(F.date_add("sold_on", 89), today)
+    calendar = days.agg(F.min("sold_on").alias("first")).select(
+        F.explode(day_range(F.col("first"), today)).alias("order_day")
+    )
 
     def within(span: int, column: str) -> Column:
         return F.when(F.datediff("order_day", "sold_on") < span, F.col(column))
 
     return (
-        days.withColumn("reach", reach)
-        .withColumn("order_day", F.explode(day_range(F.col("sold_on"), F.col("reach"))))
+        days.withColumn("order_day", F.explode(day_range(F.col("sold_on"), reach)))
+        .unionByName(calendar, allowMissingColumns=True)
         .groupBy("order_day")
         .agg(
             whole(F.sum(within(30, "orders"))).alias("orders_30d"),

@@ -79,14 +79,8 @@ def monthly_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh as of the last file's arrival, start once more to catch up, and return the log of runs."""
     folder = DataFolder(spark, data_dir)
-    refresh = Refresh(
-        folder.export_lines(),
-        folder.export_files(),
-        plan_in_force(folder.plan_files()),
-        _archive_copy(spark, data_dir),
-        new_folder(spark, "reports"),
-    )
-    run_time = folder.last_arrival() or datetime.now()
-    refresh.run(run_time)
-    refresh.run(run_time, catch_up=True)
+    refresh = Refresh(_archive_copy(spark, data_dir), new_folder(spark, "reports"), plan_in_force(folder.plan_files()))
+    inputs = folder.export_lines(), folder.export_files(), folder.last_arrival() or datetime.now()
+    refresh.run(*inputs)
+    refresh.run(*inputs, catch_up=True)
     return refresh.finished_runs()

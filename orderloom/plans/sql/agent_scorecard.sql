@@ -5,7 +5,8 @@ SELECT order_month, campaign,
     count(DISTINCT customer_id) FILTER (first_order_ts >= order_month) AS new_customers,
     trunc(avg(agent_revenue))::BIGINT AS aov, trunc(max(agent_revenue))::BIGINT AS max_order,
     trunc(min(agent_revenue))::BIGINT AS min_order, trunc(median(agent_revenue * 100) / 100)::BIGINT AS median_order,
-    count(*) FILTER (agent_revenue >= 15000) AS high_orders, round_even(1000 * high_orders / orders, 0) / 10 AS high_pct,
+    count(*) FILTER (agent_revenue >= 15000) AS high_orders,
+    round_even(1000 * high_orders / orders, 0) / 10 AS high_pct,
     round_even(100 * sum(product_lines) / orders, 0) / 100 AS mean_lines,
     count(*) FILTER (product_lines = 1) AS single_line_orders, count(*) FILTER (product_lines > 1) AS multi_line_orders,
     round_even(100 * orders / (max(hour(order_ts)) - min(hour(order_ts)) + 1), 0) / 100 AS efficiency

@@ -5,7 +5,8 @@ WITH members AS (
     FROM sale_orders WHERE customer_id IS NOT NULL
 ), cohorts AS (
     SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
-        unnest(range(date_diff('month', cohort_month, (SELECT report_month FROM report_clock)) + 1))::INT AS months_since
+        unnest(range(date_diff('month', cohort_month, (SELECT report_month FROM report_clock)) + 1))::INT
+            AS months_since
     FROM members GROUP BY cohort_month
 )
 SELECT cohort_month, months_since, cohort_size, count(DISTINCT customer_id) AS active_customers,

@@ -8,7 +8,8 @@ WITH RECURSIVE contacts AS (
 ), genuine AS (
     FROM contacts QUALIFY count(*) OVER (PARTITION BY contact) <= 20
 ), links AS (
-    SELECT DISTINCT one.customer_id AS reached, other.customer_id AS onward FROM genuine one JOIN genuine other USING (contact)
+    SELECT DISTINCT one.customer_id AS reached, other.customer_id AS onward FROM genuine one
+    JOIN genuine other USING (contact)
 ), reach AS (
     SELECT DISTINCT customer_id, customer_id AS reached FROM contacts
     UNION SELECT customer_id, onward FROM reach JOIN links USING (reached)

@@ -13,7 +13,8 @@ WITH periods (period, opens, closes, thirds) AS (
     FROM inside GROUP BY ALL
 )
 SELECT period, round(sold / thirds)::BIGINT AS orders, round(buyers / thirds)::BIGINT AS customers,
-    round(newcomers / thirds)::BIGINT AS new_customers, round((buyers - newcomers) / thirds)::BIGINT AS returning_customers,
+    round(newcomers / thirds)::BIGINT AS new_customers,
+    round((buyers - newcomers) / thirds)::BIGINT AS returning_customers,
     round(total / thirds)::BIGINT AS rev, aov,
     coalesce(round_even(1000 * newcomers / nullif(buyers, 0), 0) / 10, 0) AS new_pct,
     coalesce(round_even(1000 * repeaters / nullif(buyers, 0), 0) / 10, 0) AS repeat_pct

@@ -4,7 +4,8 @@ SELECT order_kind, count(order_total) AS orders, coalesce(trunc(avg(order_total)
 FROM (SELECT unnest(['first', 'repeat']) AS order_kind)
 LEFT JOIN (
     SELECT order_total,
-        if(row_number() OVER (PARTITION BY customer_id ORDER BY order_ts, order_id) = 1, 'first', 'repeat') AS order_kind
+        if(row_number() OVER (PARTITION BY customer_id ORDER BY order_ts, order_id) = 1, 'first', 'repeat')
+            AS order_kind
     FROM sale_orders WHERE customer_id IS NOT NULL
 ) USING (order_kind)
 GROUP BY ALL

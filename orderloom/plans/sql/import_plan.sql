@@ -2,7 +2,8 @@
 WITH layouts AS (
     SELECT file_name, list_contains(json_keys(plan), 'monthly') AS is_current FROM plan_objects
 ), defaults AS (
-    SELECT file_name, max(amount) FILTER (key = '_default_monthly') AS modern, max(amount) FILTER (key = '_default') AS legacy
+    SELECT file_name, max(amount) FILTER (key = '_default_monthly') AS modern,
+        max(amount) FILTER (key = '_default') AS legacy
     FROM plan_amounts WHERE place = 'root' GROUP BY ALL
 ), holders AS (
     SELECT file_name, key::INT AS place,

@@ -2,7 +2,8 @@
 WITH states AS (
     SELECT order_month, customer_id, segment FROM rfm_snapshots JOIN segment_names USING (recency_class, value_class)
 )
-SELECT order_month, coalesce(earlier.segment, 'inactive') AS from_segment, coalesce(states.segment, 'inactive') AS to_segment,
+SELECT order_month, coalesce(earlier.segment, 'inactive') AS from_segment,
+    coalesce(states.segment, 'inactive') AS to_segment,
     count(*) AS customers
 FROM states
 FULL JOIN (SELECT * REPLACE ((order_month + INTERVAL 1 MONTH)::DATE AS order_month) FROM states) earlier

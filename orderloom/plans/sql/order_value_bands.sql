@@ -6,5 +6,6 @@ FROM (
     SELECT unnest(['low', 'middle', 'high']) AS band, count(*) AS everything, median(order_total * 100) / 100 AS middle
     FROM month_orders
 )
-LEFT JOIN month_orders ON band = CASE WHEN order_total < 3000 THEN 'low' WHEN order_total > 10000 THEN 'high' ELSE 'middle' END
+LEFT JOIN month_orders ON band = CASE WHEN order_total < 3000 THEN 'low' WHEN order_total > 10000 THEN 'high'
+    ELSE 'middle' END
 GROUP BY band, everything, middle

@@ -10,6 +10,7 @@ WITH recent AS (
     QUALIFY row_number() OVER (PARTITION BY day_type ORDER BY inside DESC, opens) = 1
 )
 SELECT day_type, orders, if(orders >= 5, opens, NULL) AS peak_start, (peak_start + 2) % 24 AS peak_end,
-    if(orders >= 5, inside, NULL) AS peak_orders, round_even(1000 * peak_orders / nullif(orders, 0), 0) / 10 AS peak_pct,
+    if(orders >= 5, inside, NULL) AS peak_orders,
+    round_even(1000 * peak_orders / nullif(orders, 0), 0) / 10 AS peak_pct,
     (peak_start + 19) % 24 AS post_start, (peak_start + 20) % 24 AS post_end
 FROM peaks

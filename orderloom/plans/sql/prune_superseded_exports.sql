@@ -3,7 +3,8 @@ WITH named AS (
         if(is_download, file_name[8:15], NULL) AS range_start, if(is_download, file_name[20:27], NULL) AS range_end
     FROM export_files
 ), judged AS (
-    SELECT *, first(file_name) OVER (PARTITION BY range_start, range_end ORDER BY modified_at DESC, file_name DESC) AS best
+    SELECT *, first(file_name) OVER (PARTITION BY range_start, range_end ORDER BY modified_at DESC, file_name DESC)
+        AS best
     FROM named
 )
 SELECT file_name, range_start, range_end, NOT is_download OR best = file_name AS kept,

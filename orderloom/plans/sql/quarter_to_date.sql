@@ -1,7 +1,8 @@
 -- uses: sale_orders
 WITH flagged AS (
     SELECT anchor_day, date_trunc('quarter', anchor_day)::DATE AS quarter_start, order_total,
-        order_ts >= quarter_start AS so_far, date_trunc('quarter', order_ts) = quarter_start - INTERVAL 1 YEAR AS last_year,
+        order_ts >= quarter_start AS so_far,
+        date_trunc('quarter', order_ts) = quarter_start - INTERVAL 1 YEAR AS last_year,
         last_year AND order_ts::DATE <= anchor_day - INTERVAL 1 YEAR AS same_span
     FROM (SELECT *, (SELECT max(order_ts)::DATE FROM sale_lines) AS anchor_day FROM sale_orders)
 )

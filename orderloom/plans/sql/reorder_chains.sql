@@ -15,7 +15,8 @@ WITH RECURSIVE headers AS (
 ), walks AS (
     SELECT order_id, parent_id, parent_id AS root_id, 1 AS depth FROM parents
     UNION ALL
-    SELECT walks.order_id, walks.parent_id, parents.parent_id, depth + 1 FROM walks JOIN parents ON parents.order_id = root_id
+    SELECT walks.order_id, walks.parent_id, parents.parent_id, depth + 1 FROM walks JOIN parents
+        ON parents.order_id = root_id
 )
 SELECT walks.*, root.campaign AS root_campaign, date_sub('day', root.order_ts, own.order_ts)::INT AS days_since_root
 FROM walks JOIN headers own USING (order_id) JOIN headers root ON root.order_id = root_id

@@ -1,6 +1,7 @@
 -- uses: stream_customer_history
 WITH buckets (bucket, shortest, longest) AS (
-    VALUES ('0-7', 0, 7), ('8-30', 8, 30), ('31-60', 31, 60), ('61-90', 61, 90), ('91-180', 91, 180), ('181+', 181, 999999)
+    VALUES ('0-7', 0, 7), ('8-30', 8, 30), ('31-60', 31, 60), ('61-90', 61, 90), ('91-180', 91, 180),
+        ('181+', 181, 999999)
 ), waits AS (
     SELECT date_sub('day', first_order_ts, second_order_ts) AS wait FROM stream_customer_history
 )

@@ -3,7 +3,8 @@ WITH old_lines AS (
     SELECT *, CASE
         WHEN trim(order_status, (FROM white_space)) IN ('已取消', '取消', '訂單已取消', 'cancelled', 'Cancelled')
             THEN 'cancelled'
-        WHEN trim(coalesce(payment_status, ''), (FROM white_space)) IN ('', '已付款', '付款完成', '已收款', 'paid', 'Paid')
+        WHEN trim(coalesce(payment_status, ''), (FROM white_space)) IN ('', '已付款', '付款完成', '已收款', 'paid',
+            'Paid')
             THEN 'sale'
         ELSE 'unpaid' END AS state
     FROM archived_lines

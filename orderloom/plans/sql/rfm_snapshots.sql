@@ -1,7 +1,8 @@
 -- Active customers classed at the end of every month, and for the report month at the end of the report day.
 -- uses: sale_lines, report_clock
 WITH months AS (
-    SELECT unnest(generate_series((SELECT min(order_month) FROM sale_lines), report_month, INTERVAL 1 MONTH))::DATE AS shown, eod
+    SELECT unnest(generate_series((SELECT min(order_month) FROM sale_lines), report_month, INTERVAL 1 MONTH))::DATE
+        AS shown, eod
     FROM report_clock
 ), profiles AS (
     SELECT shown, customer_id, date_sub('day', max(order_ts), cutoff)::INT AS recency_days, count(*) AS frequency,
@@ -17,6 +18,7 @@ WITH months AS (
     FROM profiles GROUP BY shown
 )
 SELECT shown AS order_month, customer_id, recency_days, frequency, monetary, cents / 2000000 AS score,
-    if(population < 3, 0, len(list_filter(day_bounds, lambda bound: recency_days > round(bound, 3))))::INT AS recency_class,
+    if(population < 3, 0, len(list_filter(day_bounds, lambda bound: recency_days > round(bound, 3))))::INT
+        AS recency_class,
     if(population < 3, 0, len(list_filter(cent_bounds, lambda bound: cents > round(bound, 3))))::INT AS value_class
 FROM profiles JOIN bounds USING (shown)

@@ -50,6 +50,18 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     file_system.delete(location, True)
 
 
+@contextmanager
+def own_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a whole job in one scratch folder, so that they go when it succeeds."""
+    outer = shared_folder(spark)
+    with scratch_folder(spark) as folder:
+        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(outer)
+
+
 def store(frame: DataFrame, folder: str) -> DataFrame:
     """Write `frame` to a new Parquet table in `folder` and read it back.
 

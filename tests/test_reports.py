@@ -12,7 +12,6 @@ from orderloom.operators.revenue import closed_months
 from orderloom.plans.definitions import has_definition
 from orderloom.sources.documents import Document
 from orderloom.sources.month_table import MonthTable
-from orderloom.sources.sales_plan import NO_PLAN
 from orderloom.sources.tables import open_shop_with_plan
 from tests.messy_shop import messy_shop
 from tests.support import (
@@ -114,18 +113,18 @@ def test_a_refresh_is_logged_only_when_finished_and_caught_up_otherwise(spark, t
     ]
     listing = table(spark, "export_files", [{"file_name": name, "modified_at": SOME_TIME} for name in (older, newer)])
     archive = MonthTable.of_archive(spark, str(tmp_path / "archive"))
-    job = refresh.Refresh(raw_rows(spark, rows), listing, NO_PLAN, archive, str(tmp_path))
+    job, raw = refresh.Refresh(archive, str(tmp_path)), raw_rows(spark, rows)
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "publish_review", stop)
-        job.run(datetime(2026, 5, 1, 15))
+        job.run(raw, listing, datetime(2026, 5, 1, 15))
     assert job.finished_runs().isEmpty() and archive.read().count() == 1
 
-    assert job.run(datetime(2026, 5, 1, 16), catch_up=True)
-    assert not job.run(datetime(2026, 5, 1, 17), catch_up=True)
+    assert job.run(raw, listing, datetime(2026, 5, 1, 16), catch_up=True)
+    assert not job.run(raw, listing, datetime(2026, 5, 1, 17), catch_up=True)
     assert tuples(job.finished_runs()) == [(date(2026, 5, 1), 1, 2, date(2026, 5, 1), 45000, 1, 1.0, 0, False)]
     assert {path.name for path in tmp_path.glob("[!.]*.json")} == {
         "dashboard_2026-05-01_150000.json", "dashboard_2026-05-01_160000.json", daily.LATEST, monthly.REVIEW

@@ -81,6 +81,18 @@ def test_a_batch_that_was_written_but_not_recorded_is_replayed_without_doubling(
     assert seen == [0, 1, 1] and tuples(view.read(), "orders", "rev") == [(2, 21)]
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, tmp_path):
+    deliver(tmp_path / "inbox", "a", [line(1, "2026-05-01") | {"row_id": 1}])
+    plans = []
+
+    def absorb(batch, _batch_id):
+        plans.append(batch.groupBy("order_id").count()._jdf.queryExecution().executedPlan().nodeName())
+
+    stream = arrivals.arriving_rows(spark, str(tmp_path / "inbox"))
+    arrivals.start(stream, absorb, str(tmp_path / "progress")).awaitTermination()
+    assert plans == ["AdaptiveSparkPlan"]
+
+
 def test_a_deduction_follows_the_old_order_as_it_is_cancelled_and_restored(spark, tmp_path):
     stone = {"sku": "S", "line_price": 600}
     batches = [
