@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import seconds_between, wall_clock
-from orderloom.operators.customers import identified
+from orderloom.operators.lines import identified
 from orderloom.session import run_together
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint

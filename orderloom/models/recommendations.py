@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.models.tastes import POPULAR_SHARE, taste_groups
-from orderloom.operators.customers import identified
 from orderloom.operators.joins import skew_join
-from orderloom.operators.lines import merchandise_lines
+from orderloom.operators.lines import identified, merchandise_lines
 from orderloom.operators.ranking import rank_all, top_within
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.numeric import pct, ratio, whole, whole_quotient
-from orderloom.operators.customers import identified
 from orderloom.operators.distributions import time_profile
 from orderloom.operators.joins import side_by_side
+from orderloom.operators.lines import identified
 from orderloom.operators.quantiles import medians
 from orderloom.operators.ranking import rank_within, top_within
 from orderloom.operators.reorders import credit_agents

@@ -1,10 +1,11 @@
 """The customer life cycle: who is new, who returns, who has gone quiet.
 
 A marketplace account can hold a large share of all orders. Orders are therefore always reduced per customer
-before any window or join on the customer, and guests, who have no account, count in no customer figure.
+before any window or join on the customer.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +17,14 @@ from orderloom.functions.numeric import band_number, nearest_quotient, pct, whol
 from orderloom.functions.text import contains_any, masked_name
 from orderloom.operators.gaps import fill_slots, with_fillers
 from orderloom.operators.joins import side_by_side
-from orderloom.operators.lines import in_periods, load_order
+from orderloom.operators.lines import identified, in_periods, load_order
 from orderloom.operators.quantiles import medians
-from orderloom.operators.ranking import first_within, top_within
+from orderloom.operators.ranking import top_within
 from orderloom.periods import DAY, Period
 from orderloom.rules import Rules
 from orderloom.shop import Shop, needs_report_day
 
 
-def identified(rows: DataFrame) -> DataFrame:
-    """The rows that belong to an account."""
-    return rows.where("customer_id IS NOT NULL")
-
-
 def customer_months(orders: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Orders summed per customer and month, with the customer's `first_order_ts` and whether they are new.
 
@@ -58,6 +54,12 @@ def customer_mix(orders: DataFrame, period: Period) -> DataFrame:
     return identified(orders).groupBy("customer_id").agg(is_new.alias("is_new")).agg(*mix_counts())
 
 
+def customer_mix_since(customers: DataFrame, start: datetime) -> DataFrame:
+    """`customer_mix` for a period that runs to the report day, for which first and last orders are enough."""
+    active = customers.where(customers.last_order_ts >= wall_clock(start))
+    return active.withColumn("is_new", active.first_order_ts >= wall_clock(start)).agg(*mix_counts())
+
+
 def customer_month_status(shop: Shop) -> DataFrame:
     """Each customer as new or returning, in every month in which they bought."""
     return customer_months(identified(shop.orders)).select(
@@ -114,8 +116,8 @@ def customer_trend(shop: Shop) -> DataFrame:
 def activity_tiers(shop: Shop) -> DataFrame:
     """All customers in tiers from active to lost, by the days since their last order."""
     names, starts = zip(*shop.rules.activity_tiers)
-    idle_days = days_between(F.max("order_ts"), wall_clock(shop.clock.eod))
-    customers = identified(shop.orders).groupBy("customer_id").agg(band_number(idle_days, starts).alias("band"))
+    idle_days = days_between(F.col("last_order_ts"), wall_clock(shop.clock.eod))
+    customers = shop.customers.select(band_number(idle_days, starts).alias("band"))
     counts = customers.agg(F.count("*").alias("everyone"), _band_counts(len(starts)))
     tiers = unfold(
         {"tier": tier, "tier_name": name, "customers": counts.per_band[tier]} for tier, name in enumerate(names)
@@ -135,10 +137,10 @@ def first_vs_repeat_order(shop: Shop) -> DataFrame:
 
     Repeat orders are all orders less the first ones, which saves numbering each customer's orders.
     """
-    orders = shop.reuse(identified(shop.orders).select("customer_id", "order_ts", "order_id", "order_total"))
+    orders, customers = shop.history()
+    all_as_repeat = identified(orders).selectExpr("order_total", "'repeat' AS order_kind", "1 AS weight")
     moved_to_first = unfold([{"order_kind": "first", "weight": 1}, {"order_kind": "repeat", "weight": -1}])
-    weighted = first_orders(orders).select("order_total", moved_to_first)
-    weighted = weighted.unionByName(orders.selectExpr("order_total", "'repeat' AS order_kind", "1 AS weight"))
+    weighted = all_as_repeat.unionByName(customers.select(customers.first_total.alias("order_total"), moved_to_first))
     kinds = with_fillers(medians(weighted, ["order_kind"], "order_total", "weight"), "order_kind", ["first", "repeat"])
     return side_by_side(kinds, keys=["order_kind"]).select(
         "order_kind",
@@ -148,18 +150,10 @@ def first_vs_repeat_order(shop: Shop) -> DataFrame:
     )
 
 
-def first_orders(orders: DataFrame) -> DataFrame:
-    """Each customer's earliest order."""
-    return first_within(identified(orders), ["customer_id"], ["order_ts", "order_id"])
-
-
-def repeat_order_value(orders: DataFrame) -> DataFrame:
+def repeat_order_value(customers: DataFrame) -> DataFrame:
     """One row: `repeat_aov`, the average value of all orders but each customer's first."""
-    first_total = F.min_by("order_total", F.struct("order_ts", "order_id"))
-    later = identified(orders).groupBy("customer_id").agg(
-        (F.sum("order_total") - first_total).alias("spend"), (F.count("*") - 1).alias("orders")
-    )
-    return later.agg(whole_quotient(F.sum("spend"), F.sum("orders")).alias("repeat_aov"))
+    spend, orders = F.expr("sum(spend - first_total)"), F.expr("sum(orders - 1)")
+    return customers.agg(whole_quotient(spend, orders).alias("repeat_aov"))
 
 
 def repurchase_intervals(shop: Shop) -> DataFrame:
@@ -308,10 +302,10 @@ def top_member_sales(orders: DataFrame, rules: Rules) -> DataFrame:
 
 def customer_health(shop: Shop) -> DataFrame:
     """This month's balance of new and returning customers, and what the top loyalty levels bring in."""
-    this_month = shop.clock.this_month
     new_pct = pct("new_customers", "customers")
-    orders = shop.reuse(shop.orders.select("order_ts", "order_month", "order_total", "customer_id", "member_level"))
-    mix = customer_mix(orders, this_month).select(
+    this_month = shop.clock.this_month
+    orders, customers = shop.history("member_level")
+    mix = customer_mix_since(customers, this_month.start).select(
         "new_customers",
         "returning_customers",
         new_pct.alias("new_pct"),

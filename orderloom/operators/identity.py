@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.nested import unfold
 from orderloom.functions.text import trimmed
-from orderloom.operators.customers import identified
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import skew_join
+from orderloom.operators.lines import identified
 from orderloom.operators.ranking import top_within
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint

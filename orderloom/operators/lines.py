@@ -1,4 +1,4 @@
-"""From raw export rows to merged lines, sales and orders: the base of every report.
+"""From raw export rows to merged lines, sales, orders and customers: the base of every report.
 
 An export has one row per order line, with the order's header repeated on each. Exports overlap, and the
 version of a line that comes last in load order is the one that holds.
@@ -39,10 +39,15 @@ def _newest_first() -> list[Column]:
 
 
 def _dated(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
-    """Raw rows with null for empty text and with their `order_ts`: all that merging has to know."""
-    parsed_later = {"order_date", "member_since", *AMOUNT_COLUMNS}
-    cells = [name if name in parsed_later else f"if({name} = '', NULL, {name}) AS {name}" for name in columns]
-    return raw.selectExpr(*ORIGIN_COLUMNS, *cells).withColumn("order_ts", parse_time(F.col("order_date")))
+    """Raw rows with their `order_ts`, and with null for empty text and for columns that `raw` lacks."""
+    present, parsed_later = set(raw.columns), {"order_date", "member_since", *AMOUNT_COLUMNS}
+
+    def cell(name: str) -> str:
+        if name not in present:
+            return f"CAST(NULL AS string) AS {name}"
+        return name if name in parsed_later else f"if({name} = '', NULL, {name}) AS {name}"
+
+    return raw.selectExpr(*ORIGIN_COLUMNS, *map(cell, columns)).withColumn("order_ts", parse_time(F.col("order_date")))
 
 
 def _typed_values() -> dict[str, Column]:
@@ -131,6 +136,26 @@ def order_summaries(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return orders.select("order_id", "header.*", *LINE_FACTS)
 
 
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows that belong to an account. Guests have none, and count in no customer figure."""
+    return rows.where("customer_id IS NOT NULL")
+
+
+def customer_lifetimes(orders: DataFrame) -> DataFrame:
+    """One row per account: its first and last order time, its orders and spend, and the total of its first order."""
+    return (
+        identified(orders)
+        .groupBy("customer_id")
+        .agg(
+            F.min("order_ts").alias("first_order_ts"),
+            F.max("order_ts").alias("last_order_ts"),
+            F.count("*").alias("orders"),
+            F.sum("order_total").alias("spend"),
+            F.min_by("order_total", F.struct("order_ts", "order_id")).alias("first_total"),
+        )
+    )
+
+
 def in_periods(frame: DataFrame, *periods: Period) -> DataFrame:
     """The rows dated in any of `periods`. The test on order_month lets a stored table skip other months."""
     month = F.col("order_month")

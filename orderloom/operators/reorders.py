@@ -24,13 +24,15 @@ def _soon_after(old_ts: Column, new_ts: Column, rules: Rules) -> Column:
     return (old_ts <= new_ts) & (days_between(old_ts, new_ts) <= rules.reorder_days)
 
 
-def linked_orders(rows: DataFrame) -> DataFrame:
-    """The ids of the orders whose notes mention an order, and of those mentioned. `rows` may be raw or merged.
+def order_links(rows: DataFrame) -> DataFrame:
+    """One (order_id, mentioned) for every order number in the notes of `rows`, which may be raw or merged."""
+    noted = rows.where(any_of(F.isnotnull(note) for note in NOTE_COLUMNS))
+    return noted.select("order_id", F.explode(mentioned_orders()).alias("mentioned"))
 
-    Few orders are linked, and mentions, deductions and chains depend on no others.
-    """
-    noted = rows.where(any_of(F.isnotnull(note) for note in NOTE_COLUMNS)).withColumn("mentions", mentioned_orders())
-    return noted.where("size(mentions) > 0").selectExpr("explode(array_append(mentions, order_id)) AS order_id")
+
+def linked_orders(rows: DataFrame) -> DataFrame:
+    """The ids at either end of a link. They are few, and mentions, deductions and chains depend on no others."""
+    return order_links(rows).selectExpr("explode(array(order_id, mentioned)) AS order_id")
 
 
 def referenced_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import days_between, end_of_day, seconds_between, wall_clock
 from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import whole
-from orderloom.operators.customers import identified
+from orderloom.operators.lines import customer_lifetimes, identified
 from orderloom.operators.quantiles import order_statistics, percentile_position
 from orderloom.periods import DAY
 from orderloom.rules import Rules
@@ -41,21 +41,13 @@ def active_profiles(shop: Shop, grain: Grain = "line") -> DataFrame:
 
     At line grain every line is a purchase and adds its order's total, which favours large baskets.
     """
-    purchases = shop.sales if grain == "line" else shop.orders
+    customers = customer_lifetimes(shop.sales) if grain == "line" else shop.customers
     active_since = shop.clock.look_back(shop.rules.active_days * DAY).start
-    return (
-        identified(purchases)
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_ts").alias("last_ts"), F.count("*").alias("frequency"), F.sum("order_total").alias("monetary")
-        )
-        .where(F.col("last_ts") >= wall_clock(active_since))
-        .select(
-            "customer_id",
-            days_between(F.col("last_ts"), wall_clock(shop.clock.eod)).alias("recency_days"),
-            "frequency",
-            "monetary",
-        )
+    return customers.where(customers.last_order_ts >= wall_clock(active_since)).select(
+        "customer_id",
+        days_between(customers.last_order_ts, wall_clock(shop.clock.eod)).alias("recency_days"),
+        customers.orders.alias("frequency"),
+        customers.spend.alias("monetary"),
     )
 
 

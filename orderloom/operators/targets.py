@@ -13,7 +13,7 @@ from orderloom.functions.nested import literal
 from orderloom.functions.numeric import or_zero, pct, pct_of_positive, pct_or_null, ratio, whole, whole_quotient
 from orderloom.operators.channels import with_source
 from orderloom.operators.customers import (
-    customer_mix,
+    customer_mix_since,
     customer_months,
     mix_counts,
     repeat_order_value,
@@ -73,12 +73,12 @@ def _target(shop: Shop) -> Column:
 @needs_report_day
 def mtd_kpi(shop: Shop) -> DataFrame:
     """How the report month is going: revenue against target, order values and customer mix."""
-    this_month = shop.clock.this_month
-    orders = shop.reuse(shop.orders.select("order_ts", "order_month", "order_total", "customer_id"))
+    this_month, last_year = shop.clock.this_month, shop.clock.this_month.year_earlier()
+    orders, customers = shop.history()
     figures = side_by_side(
-        medians(in_periods(orders, this_month), [], "order_total"),
-        customer_mix(orders, this_month),
-        in_periods(orders, this_month.year_earlier()).agg(whole(F.sum("order_total")).alias("last_year_rev")),
+        customer_mix_since(customers, this_month.start),
+        medians(orders.where(this_month.holds()), [], "order_total"),
+        orders.where(last_year.holds()).agg(whole(F.sum("order_total")).alias("last_year_rev")),
     )
     return figures.select(
         F.lit(shop.clock.day).alias("report_day"),
@@ -168,12 +168,11 @@ def target_gap(shop: Shop) -> DataFrame:
     """What is missing to this month's target, and how much of it a campaign to top members could win."""
     clock = shop.clock
     days_left = F.lit(max(1, clock.days_in_month - clock.day.day))
-    header = ("order_id", "order_ts", "order_month", "order_total", "customer_id", "member_level")
-    orders = shop.reuse(shop.orders.select(*header))
+    orders, customers = shop.history("member_level")
     figures = side_by_side(
         _run_rate(shop, orders).select("rev", "target", "projected_rev"),
         top_member_sales(in_periods(orders, clock.this_month), shop.rules).select("champion_customers", "champion_rev"),
-        repeat_order_value(orders),
+        repeat_order_value(customers),
     )
     remaining = F.expr("greatest(target - rev, 0)")
     on_track = F.expr("projected_rev >= target")

@@ -12,6 +12,7 @@ from orderloom.functions.status import is_sale
 from orderloom.operators.joins import having_key
 from orderloom.operators.lines import (
     LINE_FACTS,
+    customer_lifetimes,
     in_periods,
     merge_exports,
     newest_merged_ts,
@@ -32,6 +33,7 @@ from orderloom.sources.storage import checkpoint, store
 
 # What it takes to tell sales from other lines and to find the header of an order.
 CORE_COLUMNS = ("order_id", "order_ts", "order_month", *STATUS_COLUMNS, *ORIGIN_COLUMNS)
+HISTORY_COLUMNS = ("order_id", "order_ts", "order_month", "order_total", "customer_id")
 REPORT_COLUMNS = (
     *(name for name in HEADER_COLUMNS if name not in CORE_COLUMNS), "product_name", "line_price", "quantity",
 )
@@ -91,6 +93,11 @@ class Shop:
         """One row per order with sales."""
         return order_headers(self.sales)
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        """One row per account with orders, summing up its whole history."""
+        return customer_lifetimes(self.orders)
+
     @property
     def linked_lines(self) -> DataFrame:
         """All lines of the orders that mention another order or are mentioned."""
@@ -130,6 +137,11 @@ class Shop:
         """This shop with lines that are cheap to read more than once. They keep at least `columns`."""
         return self
 
+    def history(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """All orders, with at least `columns`, and all customers; for metrics that need both from one pass."""
+        orders = checkpoint(self.orders.select(*HISTORY_COLUMNS, *columns))
+        return orders, customer_lifetimes(orders)
+
 
 class ExportShop(Shop):
     """A shop whose `rows` are raw export rows, which it merges as far as each metric needs them."""
@@ -152,7 +164,7 @@ class ExportShop(Shop):
 
 
 class PreparedShop(Shop):
-    """A shop whose merge, orders and deductions were worked out once, for the many sections of a report.
+    """A shop whose base tables were all worked out once, for the many sections of a report.
 
     They are kept as tables in `folder`, in the columns that reports read.
     """
@@ -167,6 +179,7 @@ class PreparedShop(Shop):
         super().__init__(lines, shop.plan, shop.rules, shop.as_of)
         self.sales = lines.where("is_sale")
         self.orders = store(order_summaries(self.sales, HEADER_COLUMNS), folder)
+        self.customers = store(customer_lifetimes(self.orders), folder)
 
     def order_summaries(self, *columns: str) -> DataFrame:
         return self.orders.select("order_id", *columns, *LINE_FACTS)
@@ -177,6 +190,9 @@ class PreparedShop(Shop):
     def reuse(self, frame: DataFrame) -> DataFrame:
         return frame
 
+    def history(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        return self.orders, self.customers
+
 
 def needs_report_day(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark a metric that shows dates counted from the report day: a shop without lines gets no rows."""

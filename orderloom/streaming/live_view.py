@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.operators.lines import latest_versions, merge_exports, order_headers, valid_lines
 from orderloom.operators.pruning import Orders
 from orderloom.rules import DEFAULT_RULES, Rules
+from orderloom.schema import LINE_KEY, ORIGIN_COLUMNS, STATUS_COLUMNS
 from orderloom.shop import CORE_COLUMNS
 from orderloom.sources import storage
 from orderloom.streaming import arrivals
@@ -66,7 +67,10 @@ def _credited(contributions: DataFrame) -> DataFrame:
 
 
 class LiveView(ABC):
-    """A result kept in `folder`. By default it is the sums of `amounts` and the number of orders per `keys`."""
+    """A result kept in `folder`. By default it is the sums of `amounts` and the number of orders per `keys`.
+
+    `columns` are those that a view needs of a line beyond its key, time and status.
+    """
 
     columns: ClassVar[tuple[str, ...]]
     keys: ClassVar[tuple[str, ...]]
@@ -90,9 +94,14 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    @property
+    def raw_columns(self) -> tuple[str, ...]:
+        """The export columns that the view reads. Spark cannot prune a stream by what a batch step uses."""
+        return (*ORIGIN_COLUMNS, *LINE_KEY, "order_date", *STATUS_COLUMNS, *self.columns)
+
     def follow(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume updating the view from a stream of raw export rows."""
-        return arrivals.start(rows, self.absorb, f"{self.folder}/progress", interval)
+        return arrivals.start(rows.select(*self.raw_columns), self.absorb, f"{self.folder}/progress", interval)
 
     def absorb(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw rows. Batches are numbered from 0 without gaps."""

@@ -5,17 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.attribution import mentioned_orders
 from orderloom.functions.dates import day_of, end_of_day, hours_between, seconds_between
 from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_unpaid
 from orderloom.operators.channels import with_source
-from orderloom.operators.customers import identified
 from orderloom.operators.joins import having_key, side_by_side
-from orderloom.operators.lines import latest_versions, load_order
+from orderloom.operators.lines import identified, latest_versions, load_order
 from orderloom.operators.pruning import Orders
 from orderloom.operators.ranking import first_within, top_within
-from orderloom.operators.reorders import DEDUCTION_COLUMNS, credit_agents, linked_orders, reorder_deductions
+from orderloom.operators.reorders import (
+    DEDUCTION_COLUMNS,
+    credit_agents,
+    linked_orders,
+    order_links,
+    reorder_deductions,
+)
 from orderloom.sources.storage import checkpoint
 from orderloom.streaming.live_view import LiveView
 
@@ -74,8 +78,7 @@ class AgentRevenue(LiveView):
 
     def affected(self, arrived: DataFrame, versions: DataFrame) -> Orders:
         """A change to an order also affects every order that mentions it."""
-        links = versions.select("order_id", F.explode(mentioned_orders()).alias("mentioned"))
-        dependants = having_key(links, arrived.selectExpr("order_id AS mentioned"), "mentioned")
+        dependants = having_key(order_links(versions), arrived.selectExpr("order_id AS mentioned"), "mentioned")
         return Orders(arrived.select("order_id").union(checkpoint(dependants.select("order_id"))))
 
     def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
