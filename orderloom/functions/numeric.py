@@ -9,30 +9,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_zero(value: Column | str) -> Column:
-    """`value`, or 0 where it is null."""
-    return F.coalesce(value, F.lit(0))
-
-
 def whole(amount: Column | str) -> Column:
     """An amount truncated toward zero; 0 for null."""
-    return or_zero(amount).cast("long")
+    return F.zeroifnull(amount).cast("long")
 
 
 def whole_quotient(dividend: Column | str, divisor: Column | str) -> Column:
     """The exact quotient truncated toward zero; 0 if the divisor is 0."""
-    return or_zero(F.call_function("div", dividend, F.nullif(divisor, F.lit(0))))
+    return F.zeroifnull(F.call_function("div", dividend, F.nullifzero(divisor)))
 
 
 def _rounded(dividend: Column | str, divisor: Column | str, decimals: int) -> Column:
     """A ratio of whole numbers, rounded half-even from 19 decimals so that true ties are recognised."""
-    dividend, divisor = (or_zero(value).cast("decimal(19,0)") for value in (dividend, divisor))
+    dividend, divisor = (F.zeroifnull(value).cast("decimal(19,0)") for value in (dividend, divisor))
     return F.bround(F.try_divide(dividend, divisor), decimals)
 
 
 def ratio(dividend: Column | str, divisor: Column | str, decimals: int = 2) -> Column:
     """A ratio of whole numbers, rounded half-even; 0 if the divisor is 0."""
-    return or_zero(_rounded(dividend, divisor, decimals).cast("double"))
+    return F.zeroifnull(_rounded(dividend, divisor, decimals).cast("double"))
 
 
 def nearest_quotient(dividend: Column | str, divisor: Column | str) -> Column:
@@ -47,7 +42,7 @@ def pct_or_null(part: Column | str, base: Column | str, decimals: int = 1) -> Co
 
 def pct(part: Column | str, base: Column | str, decimals: int = 1) -> Column:
     """`part` as a percentage of `base`, rounded half-even; 0 if the base is 0."""
-    return or_zero(pct_or_null(part, base, decimals))
+    return F.zeroifnull(pct_or_null(part, base, decimals))
 
 
 def pct_of_positive(part: Column | str, base: Column) -> Column:

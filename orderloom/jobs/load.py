@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numeric import or_zero
 from orderloom.operators.lines import merge_exports
 from orderloom.schema import RAW_SCHEMA
 from orderloom.session import run_together
@@ -62,7 +61,7 @@ def prune_exports(raw: DataFrame, listing: DataFrame, path: str) -> DataFrame:
     judged = checkpoint(judge_downloads(listing))
     without_superseded(raw, judged).selectExpr(*RAW_SCHEMA.names).write.parquet(path)
     sizes = raw.groupBy(raw.source_file.alias("file_name")).agg(F.count("*").alias("row_count"))
-    return judged.join(sizes, "file_name", "left").withColumn("row_count", or_zero("row_count"))
+    return judged.join(sizes, "file_name", "left").withColumn("row_count", F.zeroifnull("row_count"))
 
 
 def import_plans(plan_files: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.dates import day_of, day_range
-from orderloom.functions.numeric import or_zero
 from orderloom.operators.joins import stack
 from orderloom.periods import DAY, add_months
 from orderloom.shop import Shop, needs_report_day
@@ -28,7 +27,7 @@ def _history(daily: DataFrame, until: date) -> DataFrame:
         F.explode(day_range(F.col("first"), F.lit(until - DAY))).alias("order_day")
     )
     return calendar.join(known, "order_day", "left").select(
-        "order_day", or_zero("rev").alias("rev"), F.datediff(F.lit(until), "order_day").alias("age")
+        "order_day", F.zeroifnull("rev").alias("rev"), F.datediff(F.lit(until), "order_day").alias("age")
     )
 
 
@@ -41,12 +40,12 @@ def fit_weekdays(daily: DataFrame, until: date) -> DataFrame:
     week_mean = F.avg("rev").over(Window.partitionBy(F.expr("(age - 1) DIV 7")))
     days = _history(daily, until).withColumn("relative", F.when(week_mean > 0, F.col("rev") / week_mean))
     slow, fast = (F.pow(0.5, days.age / half_life) for half_life in (RHYTHM_HALF_LIFE, LEVEL_HALF_LIFE))
-    evidence = or_zero(F.sum(F.when(days.relative.isNotNull(), slow)))
-    factor = (or_zero(F.sum(slow * days.relative)) + NEUTRAL_DAYS) / (evidence + NEUTRAL_DAYS)
+    evidence = F.zeroifnull(F.sum(F.when(days.relative.isNotNull(), slow)))
+    factor = (F.zeroifnull(F.sum(slow * days.relative)) + NEUTRAL_DAYS) / (evidence + NEUTRAL_DAYS)
     weekdays = days.groupBy(F.weekday("order_day").alias("weekday")).agg(
         factor.alias("factor"), F.sum(fast * days.rev).alias("earned"), (F.sum(fast) * factor).alias("exposure")
     )
-    level = or_zero(F.try_divide(F.sum("earned"), F.sum("exposure")))
+    level = F.zeroifnull(F.try_divide(F.sum("earned"), F.sum("exposure")))
     factors = (F.coalesce(F.max(F.when(weekdays.weekday == day, weekdays.factor)), F.lit(1)) for day in range(7))
     expected = [F.round(F.greatest(level * factor, F.lit(0)), 2) for factor in factors]
     return weekdays.agg(F.array(*expected).alias("by_weekday"))

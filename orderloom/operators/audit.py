@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.dates import days_between, end_of_day, month_length, month_of, seconds_between, wall_clock
-from orderloom.functions.numeric import or_zero, whole
+from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_cancelled, is_sale, line_state
 from orderloom.functions.text import is_blank
 from orderloom.operators.joins import side_by_side, skew_join, stack
@@ -69,7 +69,7 @@ def inbox_audit(exports: Exports) -> DataFrame:
     return exports.files.join(usable, "source_file", "left").select(
         "source_file",
         "row_count",
-        or_zero("usable").alias("usable_rows"),
+        F.zeroifnull("usable").alias("usable_rows"),
         F.array_contains("known_columns", "payment_status").alias("has_payment_status"),
         F.when(F.isnull("problem"), missing).alias("missing_columns"),
         "problem",
@@ -105,7 +105,7 @@ def restatement_delta(shop: Shop, archive: DataFrame) -> DataFrame:
     months = sorted(archive.agg(F.collect_set("order_month")).first()[0])
     span = [Period(midnight(months[0]), Period.months(months[-1]).end)] if months else []
     sides = {"old": archive, "new": shop.lines_around(*span).where(F.col("order_month").isin(months))}
-    sale_total = F.when(is_sale(shop.rules), or_zero("order_total")).alias("sale_total")
+    sale_total = F.when(is_sale(shop.rules), F.zeroifnull("order_total")).alias("sale_total")
     cancelled = is_cancelled(shop.rules).alias("cancelled")
     lines = stack(
         rows.select("order_month", "order_id", F.lit(side).alias("side"), sale_total, cancelled)
@@ -119,7 +119,7 @@ def restatement_delta(shop: Shop, archive: DataFrame) -> DataFrame:
         )
         state = F.when(size == 0, "absent").when(total.isNotNull(), "sale").when(any_cancelled, "cancelled")
         states.append(state.otherwise("unpaid").alias(f"{side}_state"))
-        revs.append(or_zero(total).alias(f"{side}_rev"))
+        revs.append(F.zeroifnull(total).alias(f"{side}_rev"))
         sizes.append(size.alias(f"{side}_lines"))
     return (
         lines.groupBy("order_month", "order_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.attribution import agent_label
 from orderloom.functions.dates import days_between, hours_between, wall_clock
-from orderloom.functions.numeric import or_zero, whole
+from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_unpaid
 from orderloom.functions.text import masked_name
 from orderloom.operators.joins import skew_join, stack
@@ -68,7 +68,7 @@ def unpaid_summary(unpaid: DataFrame) -> DataFrame:
     return unpaid.agg(
         F.count("*").alias("item_count"),
         whole(F.sum("amount")).alias("amount"),
-        or_zero(F.max("days_waiting")).alias("max_days"),
+        F.zeroifnull(F.max("days_waiting")).alias("max_days"),
     )
 
 

@@ -21,4 +21,4 @@ def fill_slots(totals: DataFrame, keys: Sequence[str], slot: str, all_slots: Col
     by_slot = F.map_from_entries(F.collect_list(F.struct(slot, F.struct(*figures))))
     slots = totals.groupBy(*keys).agg(by_slot.alias("by_slot")).withColumn(slot, F.explode(all_slots))
     found = F.try_element_at("by_slot", F.col(slot))
-    return slots.select(*keys, slot, *[F.coalesce(found[name], F.lit(0)).alias(name) for name in figures])
+    return slots.select(*keys, slot, *[F.zeroifnull(found[name]).alias(name) for name in figures])

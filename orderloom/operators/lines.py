@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_length, month_of
-from orderloom.functions.numeric import or_zero
 from orderloom.functions.parsing import parse_amount, parse_time
 from orderloom.functions.status import is_sale
 from orderloom.functions.text import alternatives, any_of, contains_any
@@ -52,7 +51,7 @@ def _dated(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame
 
 def _typed_values() -> dict[str, Column]:
     return {
-        **{name: or_zero(parse_amount(F.col(name))) for name in AMOUNT_COLUMNS},
+        **{name: F.zeroifnull(parse_amount(F.col(name))) for name in AMOUNT_COLUMNS},
         "member_since": parse_time(F.col("member_since")),
         "order_month": month_of(),
     }

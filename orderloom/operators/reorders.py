@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.attribution import is_agent, is_service_rep, mentioned_orders
 from orderloom.functions.dates import days_between
-from orderloom.functions.numeric import or_zero, whole
+from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_cancelled
 from orderloom.functions.text import any_of
 from orderloom.operators.graphs import follow_to_roots
@@ -78,7 +78,7 @@ def reorder_deductions(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def credit_agents(orders: DataFrame, deductions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The orders credited to a person, with the `deduction` and the `agent_revenue` that is left."""
     credited = orders.where(is_agent(rules)).join(deductions, "order_id", "left")
-    deduction = or_zero("deduction")
+    deduction = F.zeroifnull("deduction")
     return credited.withColumns(
         {"deduction": deduction, "agent_revenue": (F.col("order_total") - deduction).cast(MONEY)}
     )

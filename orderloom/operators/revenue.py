@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import measures
 from orderloom.functions.dates import day_of, day_range, month_of, wall_clock
 from orderloom.functions.nested import unfold
-from orderloom.functions.numeric import or_zero, pct, pct_of_positive, pct_or_null, whole, whole_quotient
+from orderloom.functions.numeric import pct, pct_of_positive, pct_or_null, whole, whole_quotient
 from orderloom.operators.customers import customer_mix
 from orderloom.operators.gaps import fill_slots, with_fillers
 from orderloom.operators.joins import side_by_side
@@ -123,7 +123,7 @@ def month_growth(shop: Shop) -> DataFrame:
     )
     comparisons = []
     for name in ("mom", "yoy"):
-        base = or_zero(f"{name}_rev")
+        base = F.zeroifnull(f"{name}_rev")
         comparisons += [base.alias(f"{name}_rev"), pct_or_null(months.rev - base, base).alias(f"{name}_pct")]
     return months.select("order_month", "rev", *comparisons)
 
@@ -165,7 +165,8 @@ def quarter_to_date(shop: Shop) -> DataFrame:
         "full": Period.months(add_months(start, -12), 3),
     }
     rev, same_span_rev, full_rev = (F.col(f"{name}.rev") for name in periods)
-    review = orders.agg(*_period_sums(periods)).select(
+    compared = orders.where(periods["so_far"].holds() | periods["full"].holds())
+    review = compared.agg(*_period_sums(periods)).select(
         F.lit(anchor).alias("anchor_day"),
         F.lit(start).alias("quarter_start"),
         F.lit((anchor - start).days + 1).alias("days_into"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import measures
 from orderloom.functions.dates import month_length
 from orderloom.functions.nested import literal
-from orderloom.functions.numeric import or_zero, pct, pct_of_positive, pct_or_null, ratio, whole, whole_quotient
+from orderloom.functions.numeric import pct, pct_of_positive, pct_or_null, ratio, whole, whole_quotient
 from orderloom.operators.channels import with_source
 from orderloom.operators.customers import (
     customer_mix_since,
@@ -143,8 +143,9 @@ def _run_rate(shop: Shop, orders: DataFrame, today: date | None = None) -> DataF
         "recent": Period.days(clock.day - (pace_days - 1) * DAY, clock.day),
         "last_month": Period.months(add_months(clock.month, -1)),
     }
-    sums = orders.agg(
-        *[or_zero(F.sum(F.when(span.holds(), F.col("order_total")))).alias(name) for name, span in periods.items()]
+    amounts = {name: F.when(span.holds(), F.col("order_total")) for name, span in periods.items()}
+    sums = in_periods(orders, periods["last_month"], periods["so_far"]).agg(
+        *[F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()]
     )
     rev, last_month = whole("so_far"), whole("last_month")
     projected = _projection(sums.so_far, sums.recent, F.lit(pace_days), F.lit(days_left))
@@ -158,7 +159,7 @@ def _run_rate(shop: Shop, orders: DataFrame, today: date | None = None) -> DataF
         F.lit(days_left).alias("days_left"),
         projected.alias("projected_rev"),
         pct_or_null(projected, _target(shop)).alias("projected_pct"),
-        or_zero(pct_of_positive(projected - last_month, last_month)).alias("vs_last_month_pct"),
+        F.zeroifnull(pct_of_positive(projected - last_month, last_month)).alias("vs_last_month_pct"),
         confidence.alias("confidence"),
     )
 
@@ -256,7 +257,7 @@ def quota_attainment(shop: Shop) -> DataFrame:
         with_source(shop.orders, shop.rules)
         .withColumn("keywords", F.lower("campaign"))
         .withColumn("holder", F.explode_outer(F.array_compact(F.array(*matches).cast("array<int>"))))
-        .groupBy("order_month", or_zero("holder").alias("holder"))
+        .groupBy("order_month", F.zeroifnull("holder").alias("holder"))
         .agg(measures.rev(), measures.orders(), measures.customers())
     )
     filled = fill_slots(totals, ["order_month"], "holder", F.sequence(F.lit(0), F.lit(len(holders))))
@@ -264,7 +265,7 @@ def quota_attainment(shop: Shop) -> DataFrame:
         [holder._asdict() | {"quotas": shop.plan.quotas_of(holder.holder_id)} for holder in holders],
         "array<struct<holder_id: string, holder_name: string, quotas: map<string, bigint>>>",
     )
-    quota = or_zero(_amount_of_month(F.col("details.quotas"))).alias("quota")
+    quota = F.zeroifnull(_amount_of_month(F.col("details.quotas"))).alias("quota")
     return (
         filled.where("holder > 0")
         .withColumn("details", F.element_at(details, filled.holder))

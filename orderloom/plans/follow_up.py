@@ -37,5 +37,6 @@ def strategy_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluate(shop: Shop, *metrics: Callable[[Shop], DataFrame]) -> list[DataFrame]:
+    """Work out metrics side by side. The report day is found first, so that they share it."""
     log.info("Evaluating %d metrics for %s", len(metrics), shop.clock.day)
     return run_together(shop.spark, *(partial(metric, shop) for metric in metrics))

@@ -74,6 +74,11 @@ def tuples(frame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def executed_plan(frame) -> str:
+    """The physical plan with which `frame` was last run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

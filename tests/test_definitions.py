@@ -1,5 +1,6 @@
 """Every query with an exact result against its SQL definition, on sample data and on awkward data."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -8,7 +9,7 @@ import pytest
 from orderloom.plans.catalogue import QUERIES
 from orderloom.plans.definitions import has_definition
 from tests.messy_shop import lopsided_shop, messy_shop
-from tests.support import assert_matches_definition, line, numbered, write_data_folder
+from tests.support import assert_matches_definition, executed_plan, line, numbered, write_data_folder
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 CALENDAR_BOUND = [
@@ -48,7 +49,7 @@ SHOPS = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_data, tmp_path_factory):
-    """The data folder and future result of every selected case. They run side by side to save time."""
+    """The future rows, plan and data folder of every selected case. They run side by side to save time."""
     folders = {
         shop: write_data_folder(tmp_path_factory.mktemp(shop), **tables) if tables else str(sample_data / "sf0.001")
         for shop, (tables, _) in SHOPS.items()
@@ -56,7 +57,8 @@ def results(request, spark, sample_data, tmp_path_factory):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(shop: str, name: str):
-        return QUERIES[name](spark, folders[shop]).toArrow(), folders[shop]
+        result = QUERIES[name](spark, folders[shop])
+        return result.toArrow(), executed_plan(result), folders[shop]
 
     pool = ThreadPoolExecutor(6)
     yield {(case["shop"], case["name"]): pool.submit(run, **case) for case in cases}
@@ -65,6 +67,7 @@ def results(request, spark, sample_data, tmp_path_factory):
 
 @pytest.mark.parametrize(("shop", "name"), [(shop, name) for shop, (_, names) in SHOPS.items() for name in names])
 def test_query_equals_its_definition(results, shop, name):
-    result, folder = results[shop, name].result()
+    result, plan, folder = results[shop, name].result()
     assert_matches_definition(result, folder, name)
     assert shop != "messy" or result.num_rows > 0, "the awkward data should give every query something to do"
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -13,12 +13,12 @@ from orderloom.operators.ranking import first_within
 from orderloom.sources import storage
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.tables import open_shop
-from tests.support import line, raw_rows, settings, shop_of
+from tests.support import executed_plan, line, raw_rows, settings, shop_of
 
 
 def final_plan(frame) -> str:
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(frame).split("== Initial Plan ==")[0]
 
 
 @pytest.fixture
