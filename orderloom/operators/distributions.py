@@ -70,10 +70,10 @@ def order_value_bands(shop: Shop) -> DataFrame:
     low, high = shop.rules.middle_order_range
     total = F.col("order_total")
     bands = {"low": total < low, "middle": total.between(low, high), "high": total > high}
-    orders = shop.reuse(shop.orders_in(shop.clock.this_month).select("order_total"))
+    orders = shop.reuse(shop.orders_in(shop.clock.this_month).select("order_month", "order_total"))
     month = side_by_side(
         orders.agg(*[F.count_if(inside).alias(band) for band, inside in bands.items()]),
-        medians(orders, [], "order_total"),
+        medians(orders, ["order_month"], "order_total"),
     )
     return month.select("size", "median", unfold({"band": band, "orders": month[band]} for band in bands)).select(
         "band", "orders", pct("orders", "size").alias("order_pct"), whole("median").alias("median_order")

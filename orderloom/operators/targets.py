@@ -77,7 +77,7 @@ def mtd_kpi(shop: Shop) -> DataFrame:
     orders, customers = shop.history()
     figures = side_by_side(
         customer_mix_since(customers, this_month.start),
-        medians(orders.where(this_month.holds()), [], "order_total"),
+        medians(orders.where(this_month.holds()), ["order_month"], "order_total"),
         orders.where(last_year.holds()).agg(whole(F.sum("order_total")).alias("last_year_rev")),
     )
     return figures.select(
