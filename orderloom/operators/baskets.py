@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.nested import unfold
 from orderloom.operators.joins import having_key, skew_join, stack
 from orderloom.operators.lines import merchandise_lines
-from orderloom.operators.pairs import BOTH_WAYS, ORDINARY_BASKET, PAIR, Baskets, count_pairs, pairs_within
+from orderloom.operators.pairs import BASKET, BOTH_WAYS, ORDINARY_BASKET, PAIR, Baskets, count_pairs, pairs_within
 from orderloom.operators.ranking import top, top_within
 from orderloom.rules import Rules
 from orderloom.shop import Shop
@@ -85,21 +85,21 @@ def frequent_sets(items: DataFrame, min_baskets: int, ordinary_size: int = ORDIN
     """
     items = checkpoint(having_key(items, _popular(items, min_baskets), "product_name"))
     pairs = Baskets.split(items, ordinary_size).occurrences(min_baskets)
-    candidates = pairs.select("order_id", F.array(*PAIR).alias("bundle"))
+    candidates = pairs.select(*BASKET, F.array(*PAIR).alias("bundle"))
     levels = []
     while True:
         candidates = checkpoint(candidates)
-        counted = candidates.groupBy("bundle").agg(F.count("*").alias("baskets"))
+        counted = candidates.groupBy("bundle").agg(F.sum("copies").alias("baskets"))
         levels.append(checkpoint(counted.where(counted.baskets >= min_baskets)))
         size = len(levels) + 1
         # A frequent set of size + 1 products has that many frequent subsets at this level.
         if len(levels[-1].take(size + 1)) <= size:
             return stack(levels)
         frequent = skew_join(candidates, levels[-1], "bundle", "left_semi").selectExpr(
-            "order_id", f"slice(bundle, 1, {size - 1}) AS stem", "element_at(bundle, -1) AS product_name"
+            *BASKET, f"slice(bundle, 1, {size - 1}) AS stem", "element_at(bundle, -1) AS product_name"
         )
-        candidates = pairs_within(frequent, ["order_id", "stem"]).select(
-            "order_id", F.concat("stem", F.array(*PAIR)).alias("bundle")
+        candidates = pairs_within(frequent, [*BASKET, "stem"]).select(
+            *BASKET, F.concat("stem", F.array(*PAIR)).alias("bundle")
         )
 
 

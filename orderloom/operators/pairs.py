@@ -14,6 +14,7 @@ from orderloom.operators.joins import skew_join, stack
 from orderloom.operators.ranking import top_within
 from orderloom.sources.storage import checkpoint
 
+BASKET = ["order_id", "copies"]
 PAIR = ["product_a", "product_b"]
 BOTH_WAYS = (PAIR, PAIR[::-1])
 
@@ -24,11 +25,19 @@ ORDINARY_BASKET = 100
 BULK_SHARDS = 32
 
 
+def _product_lists(items: DataFrame, keys: list[str]) -> DataFrame:
+    lists = items.groupBy(*keys).agg(F.sort_array(F.collect_list("product_name")).alias("products"))
+    return lists.where("size(products) > 1")
+
+
+def _pairs_of(lists: DataFrame, keys: list[str]) -> DataFrame:
+    firsts = lists.select("*", F.posexplode("products").alias("index", "product_a"))
+    return firsts.selectExpr(*keys, "product_a", "explode(slice(products, index + 2, size(products))) AS product_b")
+
+
 def pairs_within(items: DataFrame, keys: list[str]) -> DataFrame:
     """Each pair of products, in name order, of every group. The caller must bound the groups' size."""
-    groups = items.groupBy(*keys).agg(F.sort_array(F.collect_list("product_name")).alias("products"))
-    firsts = groups.where("size(products) > 1").select("*", F.posexplode("products").alias("index", "product_a"))
-    return firsts.selectExpr(*keys, "product_a", "explode(slice(products, index + 2, size(products))) AS product_b")
+    return _pairs_of(_product_lists(items, keys), keys)
 
 
 @dataclass(frozen=True)
@@ -50,8 +59,9 @@ class Baskets:
         )
 
     def ordinary_pairs(self) -> DataFrame:
-        """One row per ordinary basket and pair in it."""
-        return pairs_within(self.ordinary, ["order_id"])
+        """One row per ordinary basket and pair in it. Identical baskets are expanded once, as so many `copies`."""
+        identical = _product_lists(self.ordinary, ["order_id"]).groupBy("products")
+        return _pairs_of(identical.agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies")), BASKET)
 
     def occurrences(self, min_baskets: int, also: DataFrame | None = None) -> DataFrame:
         """One row per basket and pair in it: complete for pairs in `min_baskets` baskets, partial for rarer ones.
@@ -66,14 +76,14 @@ class Baskets:
             return ordinary
         aside = top_within(self.bulk, ["product_name"], [F.desc("size"), "order_id"], min_baskets - 1)
         listed = _sharded_pairs(self.bulk.join(aside, ["order_id", "product_name"], "left_anti"))
-        hopeful = self._within_reach(count_pairs(ordinary.unionByName(listed)), min_baskets)
+        hopeful = self._within_reach(count_pairs(_with_bulk(ordinary, listed)), min_baskets)
 
         both_ways = unfold({"product_name": hopeful[one], "partner": hopeful[other]} for one, other in BOTH_WAYS)
         asked = skew_join(hopeful.select(*PAIR, both_ways), aside, "product_name")
         partners = self.bulk.selectExpr("order_id", "product_name AS partner")
         found = asked.join(partners, ["order_id", "partner"], "left_semi")
         in_bulk = stack(rows.select("order_id", *PAIR) for rows in (listed, found, also) if rows is not None)
-        return ordinary.unionByName(in_bulk.distinct())
+        return _with_bulk(ordinary, in_bulk.distinct())
 
     def _within_reach(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
         """The counted pairs that bulk baskets could lift to `min_baskets`."""
@@ -83,6 +93,10 @@ class Baskets:
         return pairs.where(F.expr("together + least(product_a_in_bulk, product_b_in_bulk)") >= min_baskets)
 
 
+def _with_bulk(ordinary_pairs: DataFrame, bulk_pairs: DataFrame) -> DataFrame:
+    return ordinary_pairs.unionByName(bulk_pairs.withColumn("copies", F.lit(1)))
+
+
 def _sharded_pairs(items: DataFrame) -> DataFrame:
     """The pairs among what is left of the bulk baskets, each basket being shared out among several tasks."""
     firsts = items.selectExpr(
@@ -96,4 +110,4 @@ def _sharded_pairs(items: DataFrame) -> DataFrame:
 
 def count_pairs(occurrences: DataFrame) -> DataFrame:
     """The number of baskets with each pair, as `together`."""
-    return occurrences.groupBy(*PAIR).agg(F.count("*").alias("together"))
+    return occurrences.groupBy(*PAIR).agg(F.sum("copies").alias("together"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.jobs.upsert import upsert_exports, upsert_lines
+from orderloom.jobs.upsert import upsert_lines
 from orderloom.operators.lines import merge_exports
+from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.storage import scratch_folder
 from orderloom.streaming import arrivals
@@ -22,11 +23,15 @@ def ingest_rows(rows: DataFrame, table_path: str, progress: str, interval: str |
 
 
 def ingest_files(files: DataFrame, table_path: str, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert a stream of export files into the line table, skipping unreadable ones."""
+    """Upsert a stream of export files into the line table, skipping unreadable ones.
+
+    Nothing stands in for a missing customer id column, as that would depend on which files share a batch.
+    """
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch_folder(spark) as folder:
-            upsert_exports(batch, MonthTable.of_lines(spark, table_path), folder)
+            lines = merge_exports(read_exports(batch, folder=folder).rows)
+            upsert_lines(MonthTable.of_lines(spark, table_path), lines, folder, whole_files=True)
 
     return arrivals.start(files, absorb, progress, interval)

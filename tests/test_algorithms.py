@@ -116,4 +116,11 @@ def test_add_on_rules_do_not_depend_on_what_counts_as_bulk(spark):
 def test_giant_orders_are_never_expanded_into_pairs(spark):
     catalogue = {f"p{number}" for number in range(3000)}
     split = Baskets.split(items_of(spark, [catalogue] * 4 + [{"p1", "p2"}]))
-    assert tuples(split.occurrences(min_baskets=5)) == [(order, "p1", "p2") for order in range(5)]
+    assert tuples(split.occurrences(min_baskets=5)) == [(order, 1, "p1", "p2") for order in range(5)]
+
+
+def test_copies_of_a_basket_are_expanded_once_and_all_counted(spark):
+    items = items_of(spark, [set("abcde")] * 500 + [set("ab")])
+    assert Baskets.split(items).ordinary_pairs().count() == 11
+    expected = dict.fromkeys(subsets([set("abcde")], range(2, 6)), 500) | {("a", "b"): 501}
+    assert {tuple(bundle): count for bundle, count in baskets.frequent_sets(items, 5).collect()} == expected

@@ -127,3 +127,4 @@ def test_arriving_files_are_ingested_however_old_they_claim_to_be(spark, tmp_pat
     (inbox / "old.csv").write_bytes(csv_file(records_of([line(1, "2026-04-01", 2), line(2, "2026-04-01", 3)])))
     os.utime(inbox / "old.csv", (10**9, 10**9))
     assert catch_up() == [(1, "new.xlsx"), (3, "old.csv")]
+    assert table.read().where("customer_id IS NOT NULL").isEmpty()
