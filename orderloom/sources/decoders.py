@@ -1,9 +1,10 @@
 """The records of one CSV or workbook file.
 
 Spark's CSV reader maps all files by the positions of one header and cannot reject a damaged file as a whole,
-and Spark has no workbook reader. These two helpers fill that gap inside the tasks that read the files.
+and Spark has no workbook reader. These helpers fill that gap inside the tasks that read the files.
 """
 
+import codecs
 import csv
 import io
 import itertools
@@ -46,7 +47,24 @@ class Number(str):
 
 def csv_records(content: bytes) -> Iterator[Record]:
     """The records of a UTF-8 CSV file, header first. Raises if a quote stays open or a record is too long."""
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    return _csv_records(content, io.BytesIO(content))
+
+
+def csv_pieces(content: bytes, size: int) -> Iterator[tuple[int, bytes]]:
+    """A CSV file cut into files of `size` records with its header, and their record counts. Raises on damage."""
+    stream = io.BytesIO(content)
+    records = _csv_records(content, stream)
+    next(records)
+    start = header_end = stream.tell()
+    while count := sum(1 for _ in itertools.islice(records, size)):
+        yield count, content[:header_end] + content[start : stream.tell()]
+        start = stream.tell()
+
+
+def _csv_records(content: bytes, stream: io.BytesIO) -> Iterator[Record]:
+    """Read `content` through `stream`, which is never ahead of the last record given out."""
+    stream.seek(len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0)
+    lines = map(bytes.decode, stream)
     # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
     lone_returns = content.count(b"\r") > content.count(b"\r\n")
     if lone_returns:

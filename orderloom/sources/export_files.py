@@ -3,7 +3,7 @@
 import itertools
 import logging
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,7 +29,10 @@ TIME_COLUMNS = ("order_date", "member_since")
 ROWS_PER_BATCH = 10_000
 LOGGED_FILES = 20
 
-# Raw rows and, with a null row_id, one report row per file.
+# The task that reads a larger CSV file only checks it and cuts it into pieces, which all tasks then share.
+LARGE_CSV_BYTES = 8 * 2**20
+
+# Three kinds of row: raw rows, one report per file, and the pieces of large files.
 _DECODED = pa.schema(
     [
         ("source_file", pa.string()),
@@ -38,6 +41,8 @@ _DECODED = pa.schema(
         ("row_count", pa.int64()),
         ("known_columns", pa.list_(pa.string())),
         ("problem", pa.string()),
+        ("piece", pa.binary()),
+        ("rows_before", pa.int64()),
     ]
 )
 
@@ -57,30 +62,56 @@ def _column(records: list[decoders.Record], name: str, position: int) -> list[st
     return cells
 
 
+def _positions(records: Iterator[decoders.Record]) -> dict[str, int]:
+    """Read the header, and say where in a record each known column stands."""
+    header = next(records, None)
+    if header is None:
+        raise ValueError("the file is empty")
+    return {name: header.index(text) for text, name in EXPORT_HEADERS.items() if text in header}
+
+
+def _rows(file_name: str, records: list, positions: dict[str, int], rows_before: int) -> pa.RecordBatch:
+    size = len(records)
+    origin = {"source_file": [file_name] * size, "row_id": range(rows_before + 1, rows_before + size + 1)}
+    return _batch(size, origin | {name: _column(records, name, position) for name, position in positions.items()})
+
+
 def _decode_file(file_name: str, content: bytes) -> list[pa.RecordBatch]:
-    """The rows of one file followed by its report, or only the report if the file is damaged."""
-    batches, rows, positions, problem = [], 0, {}, None
+    """The rows or pieces of one file followed by its report, or only the report if the file is damaged."""
+    batches, rows, problem = [], 0, None
+    is_csv = file_name.endswith(CSV)
     try:
-        records = (decoders.csv_records if file_name.endswith(CSV) else decoders.workbook_records)(content)
-        header = next(records, None)
-        if header is None:
-            raise ValueError("the file is empty")
-        positions = {name: header.index(text) for text, name in EXPORT_HEADERS.items() if text in header}
-        while chunk := list(itertools.islice(records, ROWS_PER_BATCH)):
-            values = {name: _column(chunk, name, position) for name, position in positions.items()}
-            origin = {"source_file": [file_name] * len(chunk), "row_id": range(rows + 1, rows + len(chunk) + 1)}
-            batches.append(_batch(len(chunk), origin | values))
-            rows += len(chunk)
+        records = decoders.csv_records(content) if is_csv else decoders.workbook_records(content)
+        positions = _positions(records)
+        if is_csv and len(content) > LARGE_CSV_BYTES:
+            for size, piece in decoders.csv_pieces(content, ROWS_PER_BATCH):
+                batches.append(_batch(1, {"source_file": [file_name], "piece": [piece], "rows_before": [rows]}))
+                rows += size
+        else:
+            while chunk := list(itertools.islice(records, ROWS_PER_BATCH)):
+                batches.append(_rows(file_name, chunk, positions, rows))
+                rows += len(chunk)
     except decoders.DAMAGE as error:
         batches, rows, positions, problem = [], 0, {}, f"{type(error).__name__}: {error}"
     report = {"source_file": [file_name], "row_count": [rows], "known_columns": [list(positions)], "problem": [problem]}
     return [*batches, _batch(1, report)]
 
 
-def _decode(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in file_batches:
-        for file_name, content in zip(files["file_name"], files["content"]):
-            yield from _decode_file(file_name.as_py(), content.as_py())
+def _decode_piece(file_name: str, piece: bytes, rows_before: int) -> list[pa.RecordBatch]:
+    records = decoders.csv_records(piece)
+    positions = _positions(records)
+    return [_rows(file_name, list(records), positions, rows_before)]
+
+
+def _decode_each(inputs: DataFrame, decode: Callable[..., list[pa.RecordBatch]], folder: str) -> DataFrame:
+    """Call `decode` with the values of every input row, and store what it gives."""
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                yield from decode(*(value.as_py() for value in values))
+
+    return store(inputs.mapInArrow(decode_all, from_arrow_schema(_DECODED)), folder)
 
 
 @dataclass(frozen=True)
@@ -121,14 +152,19 @@ def read_exports(files: DataFrame, suffixes: tuple[str, ...] = (CSV, WORKBOOK),
     Files are decoded once, in parallel, into a new table in `folder`, by default the shared folder.
     """
     spark = files.sparkSession
+    folder = folder or shared_folder(spark)
     is_export = any_of(files.file_name.endswith(suffix) for suffix in suffixes)
     exports = files.where(is_export).select("file_name", "content")
     cores = spark.sparkContext.defaultParallelism
     if len(files.inputFiles()) < cores:
         # Many exports packed into few table files would otherwise keep only a few tasks busy.
         exports = exports.repartition(cores)
-    decoded = store(exports.mapInArrow(_decode, from_arrow_schema(_DECODED)), folder or shared_folder(spark))
-    reports = decoded.where("row_id IS NULL").select("source_file", "row_count", "known_columns", "problem")
+    decoded = _decode_each(exports, _decode_file, folder)
+    reports = decoded.where("row_count IS NOT NULL").select("source_file", "row_count", "known_columns", "problem")
     for skipped in reports.where("problem IS NOT NULL").orderBy("source_file").take(LOGGED_FILES):
         log.warning("Skipped %s (%s)", skipped.source_file, skipped.problem)
+
+    pieces = decoded.where("rows_before IS NOT NULL").select("source_file", "piece", "rows_before")
+    if not pieces.isEmpty():
+        decoded = decoded.union(_decode_each(pieces.hint("rebalance"), _decode_piece, folder))
     return Exports(decoded.where("row_id IS NOT NULL").selectExpr(*RAW_SCHEMA.names), reports)

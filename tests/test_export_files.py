@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from orderloom.operators.audit import inbox_audit
 from orderloom.sources import decoders
-from orderloom.sources.export_files import ROWS_PER_BATCH, list_export_folder, read_exports
+from orderloom.sources.export_files import LARGE_CSV_BYTES, ROWS_PER_BATCH, list_export_folder, read_exports
 from tests.support import csv_file, files, line, records_of, table, text_cell, tuples, workbook, workbook_file
 
 CELLS = st.text(st.sampled_from(list('a ,"\\\r\n<&𠮷\N{LINE SEPARATOR}')), max_size=6)
@@ -24,6 +24,14 @@ def test_csv_round_trip(records):
     assert list(decoders.csv_records(csv_file(records))) == records
 
 
+@given(RECORDS, st.integers(1, 4))
+def test_csv_pieces_hold_every_record_once(records, size):
+    cut = decoders.csv_pieces(csv_file(records), size)
+    pieces = [(count, list(decoders.csv_records(piece))) for count, piece in cut]
+    assert all(piece[0] == records[0] and len(piece) - 1 == count <= size for count, piece in pieces)
+    assert [record for _, piece in pieces for record in piece[1:]] == records[1:]
+
+
 @given(RECORDS)
 def test_workbook_round_trip(records):
     expected = [[cell or None for cell in record] for record in records if any(record)]
@@ -99,6 +107,15 @@ def test_a_damaged_file_gives_no_rows_and_is_reported(spark, caplog):
     assert all(name in caplog.text for name in damaged)
 
 
+def test_a_large_csv_file_is_read_in_pieces_but_still_rejected_whole(spark):
+    size, note = 2 * ROWS_PER_BATCH + 5, 'a "long",\r\n' + "x" * 450
+    large = csv_file([["訂單號碼", "訂單備註"], *([str(number), note] for number in range(1, size + 1))])
+    assert len(large) > LARGE_CSV_BYTES
+    exports = read(spark, {"large.csv": large, "cut.csv": large[:-5]})
+    assert tuples(exports.rows, "row_id", "order_id", "order_note") == [(n, str(n), note) for n in range(1, size + 1)]
+    assert tuples(exports.files, "source_file", "row_count") == [("cut.csv", 0), ("large.csv", size)]
+
+
 def test_the_inbox_audit(spark):
     rows = [line(1, "2026-05-01"), line(2, "soon")]
     contents = {"old.csv": csv_file(records_of(rows)), "header.csv": csv_file([["付款狀態"]]), "bad.xlsx": b""}
