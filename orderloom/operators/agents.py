@@ -11,7 +11,7 @@ from orderloom.operators.distributions import time_profile
 from orderloom.operators.joins import side_by_side
 from orderloom.operators.lines import identified
 from orderloom.operators.quantiles import medians
-from orderloom.operators.ranking import rank_within, top_within
+from orderloom.operators.ranking import Ordering, rank_within, top_within
 from orderloom.operators.reorders import credit_agents
 from orderloom.operators.revenue import last_sale_day
 from orderloom.periods import DAY, Period
@@ -22,7 +22,7 @@ EARNED = "agent_revenue"
 AGENT_MONTH = ["order_month", "campaign"]
 
 
-def _best_first() -> list:
+def _best_first() -> Ordering:
     return [F.desc("exact_rev"), "campaign"]
 
 

@@ -49,6 +49,11 @@ class BatchTable:
         """The rows of one batch."""
         return self.spark.read.parquet(self._part(batch_id))
 
+    def finished_parts(self) -> DataFrame:
+        """The rows of all complete parts, each with its `batch`."""
+        newest = self.last_finished()
+        return self.through(newest, like=self.of(newest).withColumn("batch", F.lit(newest)))
+
     def last_finished(self) -> int:
         """The newest batch whose part is complete."""
         names = storage.list_folder(self.spark, self.path)

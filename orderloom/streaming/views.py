@@ -99,39 +99,46 @@ class AgentRevenue(LiveView):
 class CustomerHistory(LiveView):
     """Each customer's first, second and last order and lifetime spend.
 
-    A first or last order cannot be taken back by subtraction, so the customers in a batch's entries are worked
-    out afresh from the ledger. A result part holds only them, and the newest part of a customer counts.
+    A first or last order cannot be taken back by subtraction, so it is worked out afresh from the ledger. To keep
+    that small even for a huge account, the result is stored by customer and month: a part holds only those that
+    its batch touched, and the newest part of each counts.
     """
 
     columns = ("order_total", "customer_id")
-    keys = ("customer_id", "order_ts")
+    cell = ("customer_id", "order_month")
+    keys = (*cell, "order_ts")
     amounts = ("order_total",)
 
     def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
         return identified(self.orders(own)).select("order_id", *self.keys, *self.amounts)
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        months = entries.agg(F.collect_set("order_month")).first()[0]
+        booked = self.ledger.through(batch_id, like=entries).where(F.col("order_month").isin(months))
         moments = checkpoint(
-            having_key(self.ledger.through(batch_id, like=entries), entries, "customer_id")
+            having_key(booked, entries, "customer_id")
             .groupBy(*self.keys)
             .agg(F.sum("weight").alias("orders"), F.expr("sum(order_total * CAST(weight AS int))").alias("spend"))
         )
-        standing = F.when(moments.orders > 0, moments.order_ts)
-        lifetime = moments.groupBy("customer_id").agg(
-            F.max(standing).alias("last_order_ts"), F.sum("orders").alias("orders"), whole(F.sum("spend")).alias("rev")
+        last = F.max(F.when(moments.orders > 0, moments.order_ts))
+        totals = moments.groupBy(*self.cell).agg(
+            last.alias("last_ts"), F.sum("orders").alias("orders"), F.sum("spend").alias("spend")
         )
-        is_second = F.expr("ranking = 2 OR orders > 1")
+        second = F.min(F.when(F.expr("ranking = 2 OR orders > 1"), F.col("order_ts")))
         beginnings = (
-            top_within(moments.where("orders > 0"), ["customer_id"], ["order_ts"], 2)
-            .groupBy("customer_id")
-            .agg(
-                F.min("order_ts").alias("first_order_ts"),
-                F.min(F.when(is_second, F.col("order_ts"))).alias("second_order_ts"),
-            )
+            top_within(moments.where("orders > 0"), self.cell, ["order_ts"], 2)
+            .groupBy(*self.cell)
+            .agg(F.min("order_ts").alias("first_ts"), second.alias("second_ts"))
         )
-        return side_by_side(beginnings, lifetime, keys=["customer_id"])
+        return side_by_side(beginnings, totals, keys=self.cell)
 
     def read(self) -> DataFrame:
-        newest = self.result.last_finished()
-        parts = self.result.through(newest, like=self.result.of(newest).withColumn("batch", F.lit(newest)))
-        return first_within(parts, ["customer_id"], [F.desc("batch")]).where("orders > 0").drop("batch")
+        cells = first_within(self.result.finished_parts(), self.cell, [F.desc("batch")]).where("orders > 0")
+        earliest = F.sort_array(F.concat(F.collect_list("first_ts"), F.collect_list("second_ts")))
+        return cells.groupBy("customer_id").agg(
+            F.min("first_ts").alias("first_order_ts"),
+            F.get(earliest, 1).alias("second_order_ts"),
+            F.max("last_ts").alias("last_order_ts"),
+            F.sum("orders").alias("orders"),
+            whole(F.sum("spend")).alias("rev"),
+        )
