@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import broadcast_if_few, shuffled
 from orderloom.operators.lines import file_order, merge_exports
 from orderloom.operators.pruning import Orders
 from orderloom.schema import LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS
@@ -26,17 +27,17 @@ def _match(lines: DataFrame, others: DataFrame, how: str, on: Sequence[str] = LI
     return lines.join(others, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in on)), how)
 
 
-def _winners(table: MonthTable, incoming: DataFrame, whole_files: bool) -> DataFrame:
+def _winners(table: MonthTable, incoming: DataFrame, orders: Orders, whole_files: bool) -> DataFrame:
     """The keys of incoming lines that are new or outrank the stored version, with the months of both."""
-    nearby = Orders(incoming).prune(table.read()).select(*PLACE)
-    stored = _match(nearby, incoming.select(*LINE_KEY), "left_semi")
+    keys = broadcast_if_few(incoming.select(*LINE_KEY), orders.occurrences)
+    stored = _match(orders.prune(table.read()).select(*PLACE), keys, "left_semi")
     rank, stored_rank = file_order(), file_order("other_source_file")
     if whole_files:
         outranks = F.struct(*rank) >= F.struct(*stored_rank)
     else:
         outranks = F.struct(*rank, "row_id") > F.struct(*stored_rank, "other_row_id")
     return (
-        _match(incoming.select(*PLACE), stored, "left")
+        _match(incoming.select(*PLACE), broadcast_if_few(stored, orders.occurrences), "left")
         .where(F.isnull("other_order_month") | outranks)
         .selectExpr(
             *LINE_KEY, "order_month", "other_order_month AS old_month", "source_file = other_source_file AS resent"
@@ -57,12 +58,14 @@ def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_file
     """
     table.recover()
     incoming = store(incoming, folder)
-    changes = winners = store(_winners(table, incoming, whole_files), folder)
+    orders = Orders(incoming)
+    changes = winners = store(_winners(table, incoming, orders, whole_files), folder)
     if whole_files and (resent_months := _months_of(winners.where("resent"))):
-        unchanged = _match(incoming, table.read(resent_months), "left_semi", on=LINE_SCHEMA.names)
-        changes = store(_match(winners, unchanged.select(*LINE_KEY), "left_anti"), folder)
+        unchanged = _match(incoming, shuffled(table.read(resent_months)), "left_semi", on=LINE_SCHEMA.names)
+        changes = store(_match(winners, shuffled(unchanged.select(*LINE_KEY)), "left_anti"), folder)
 
     months = _months_of(changes)
+    changes = broadcast_if_few(changes, orders.occurrences)
     new_lines = _match(incoming, changes, "left_semi")
     if months & set(table.months()):
         kept = _match(table.read(months), changes.where("old_month IS NOT NULL"), "left_anti")
@@ -70,7 +73,8 @@ def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_file
     elif months:
         table.replace(new_lines)
     log.info("Rewrote %d months of %s", len(months), table.path)
-    return winners.selectExpr(*LINE_KEY, "if(old_month IS NULL, 'inserted', 'replaced') AS outcome")
+    outcomes = winners.selectExpr(*LINE_KEY, "if(old_month IS NULL, 'inserted', 'replaced') AS outcome")
+    return broadcast_if_few(outcomes, orders.occurrences)
 
 
 def upsert_exports(files: DataFrame, table: MonthTable, folder: str) -> DataFrame:

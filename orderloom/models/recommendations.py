@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.models.tastes import POPULAR_SHARE, taste_groups
-from orderloom.operators.joins import skew_join
+from orderloom.operators.joins import shuffled, skew_join
 from orderloom.operators.lines import identified, merchandise_lines
 from orderloom.operators.ranking import rank_all, top_within
 from orderloom.shop import Shop
@@ -20,7 +20,8 @@ def _shelves(purchases: DataFrame, customers: DataFrame, groups: int) -> DataFra
     members = [max(1, size) for size in customers.agg(*per_taste).first()]
     overall = POPULAR_SHARE * F.count("*") / sum(members)
     scores = F.array(*[(1 - POPULAR_SHARE) * owners / size + overall for owners, size in zip(per_taste, members)])
-    products = skew_join(purchases, customers, "customer_id").groupBy("product_name").agg(scores.alias("scores"))
+    by_taste = skew_join(purchases, shuffled(customers), "customer_id")
+    products = by_taste.groupBy("product_name").agg(scores.alias("scores"))
     shelves = products.select("product_name", F.posexplode("scores").alias("taste", "score"))
     return rank_all(shelves, ["taste", F.desc("score"), "product_name"]).withColumnRenamed("ranking", "place")
 
@@ -40,7 +41,7 @@ def recommend(purchases: DataFrame, count: int = 5, groups: int = 12, passes: in
     places = F.sequence(before_shelf + 1, before_shelf + F.least(customers.owned + count, F.lit(catalogue)))
     browsed = customers.select("customer_id", F.explode(places).alias("place"))
     candidates = skew_join(browsed, shelves, "place", "left")
-    not_owned = candidates.join(purchases, ["customer_id", "product_name"], "left_anti")
+    not_owned = candidates.join(shuffled(purchases), ["customer_id", "product_name"], "left_anti")
     return top_within(not_owned, ["customer_id"], ["place"], count).select(
         "customer_id", "ranking", "product_name", "score"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import measures
 from orderloom.functions.numeric import pct, ratio, whole, whole_quotient
 from orderloom.operators.distributions import time_profile
-from orderloom.operators.joins import side_by_side
+from orderloom.operators.joins import shuffled, side_by_side
 from orderloom.operators.lines import identified
 from orderloom.operators.quantiles import medians
 from orderloom.operators.ranking import Ordering, rank_within, top_within
@@ -83,7 +83,7 @@ def agent_scorecard(shop: Shop) -> DataFrame:
     served = (
         credited.select(*AGENT_MONTH, "customer_id")
         .distinct()
-        .join(first_months, "customer_id")
+        .join(shuffled(first_months), "customer_id")
         .groupBy(*AGENT_MONTH)
         .agg(F.count("*").alias("customers"), F.expr("count_if(first_month = order_month)").alias("new_customers"))
     )

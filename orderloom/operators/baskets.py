@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import unfold
-from orderloom.operators.joins import having_key, skew_join, stack
+from orderloom.operators.joins import having_key, shuffled, skew_join, stack
 from orderloom.operators.lines import merchandise_lines
 from orderloom.operators.pairs import BASKET, BOTH_WAYS, ORDINARY_BASKET, PAIR, Baskets, count_pairs, pairs_within
 from orderloom.operators.ranking import top, top_within
@@ -48,7 +48,7 @@ def product_pairs(shop: Shop, count: int = 5) -> DataFrame:
     """The pairs of products most often bought together this month, in orders of more than one unit."""
     sales = shop.reuse(shop.sales_in(shop.clock.this_month).select("order_id", "product_name", "quantity"))
     several_units = sales.groupBy("order_id").agg(F.sum("quantity").alias("units")).where("units > 1")
-    items = checkpoint(skew_join(_basket_items(sales, shop.rules), several_units, "order_id", "left_semi"))
+    items = checkpoint(skew_join(_basket_items(sales, shop.rules), shuffled(several_units), "order_id", "left_semi"))
     return top_pairs(items, count).selectExpr("ranking", *PAIR, "together AS orders")
 
 

@@ -6,14 +6,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that are sent to every executor. Spark's own check goes by compressed file sizes, which can
+# understate a table of keys many times over.
+BROADCAST_KEYS = 250_000
+
+
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the data, so that neither is broadcast."""
+    return frame.hint("merge")
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast a narrow table that is known to have `at_most` so many rows if that is few; else shuffle it."""
+    return F.broadcast(keys) if at_most <= BROADCAST_KEYS else shuffled(keys)
+
 
 def skew_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key that may hold a large share of `facts`.
 
-    Spark broadcasts `lookup` if it measures it as small, and otherwise splits oversized partitions of the
-    join. It declines that split when a neighbouring aggregation or window shares the join's shuffle, which is
-    the rule here, as most lookups are grouped by the same key. Joining on the key's hash as well gives the
-    join a shuffle of its own, so the split always applies.
+    Unless `lookup` is broadcast, adaptive execution splits a join's oversized partitions. It declines to when a
+    neighbouring aggregation or window shares the join's shuffle, which is the rule here, as most lookups are
+    grouped by the same key. Joining on the key's hash as well gives the join a shuffle of its own, so the split
+    always applies.
     """
     key_hash = F.xxhash64(key)
     joined = facts.withColumn("key_hash", key_hash).join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import days_between, wall_clock
 from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import band_number, whole, whole_quotient
-from orderloom.operators.joins import skew_join
+from orderloom.operators.joins import shuffled, skew_join
 from orderloom.operators.ranking import top, top_within
 from orderloom.rules import Rules
 from orderloom.shop import Shop
@@ -75,7 +75,7 @@ def spend_band_products(shop: Shop, count: int = 25, price_basis: PriceBasis = "
     """What sells in small, medium and large orders: the best products per month and spend band."""
     shop = shop.pinned("order_total", "product_name", "line_price", "quantity")
     band = band_number(F.col("order_total"), shop.rules.spend_bands)
-    orders = shop.orders.select("order_id", "order_month", band.alias("band")).where("band > 0")
+    orders = shuffled(shop.orders.select("order_id", "order_month", band.alias("band")).where("band > 0"))
     sales = skew_join(shop.sales.select("order_id", "product_name", "line_price", "quantity"), orders, "order_id")
     keys = ["order_month", "band"]
     best = top_within(product_totals(sales, keys, price_basis), keys, [F.desc("exact_rev"), "product_name"], count)

@@ -8,11 +8,11 @@ every wanted order is in one, however the ids are formed.
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import any_of
-from orderloom.operators.joins import having_key
+from orderloom.operators.joins import broadcast_if_few, having_key
 
 ISSUE_YEAR = len("#yyyy")
 
@@ -27,22 +27,28 @@ class Orders:
         self.ids = rows.select("order_id").where("order_id IS NOT NULL")
 
     @cached_property
-    def _within_ranges(self) -> Column | None:
-        """A filter that all these orders pass, and usually few others; None if they are too scattered."""
+    def _ranges(self) -> list[Row] | None:
+        """The lowest id, highest id and number of ids of each issue year; None if the ids are too scattered."""
         by_issue_year = self.ids.groupBy(F.substring("order_id", 1, ISSUE_YEAR))
-        ranges = by_issue_year.agg(F.min("order_id"), F.max("order_id")).take(MAX_RANGES + 1)
-        if len(ranges) > MAX_RANGES:
-            return None
-        return any_of(F.col("order_id").between(lowest, highest) for _, lowest, highest in sorted(ranges))
+        bounds = F.min("order_id").alias("lowest"), F.max("order_id").alias("highest"), F.count("*").alias("ids")
+        ranges = by_issue_year.agg(*bounds).take(MAX_RANGES + 1)
+        return sorted(ranges) if len(ranges) <= MAX_RANGES else None
+
+    @cached_property
+    def occurrences(self) -> int:
+        """The number of rows in which these orders occur, and so a bound on their own number."""
+        return self.ids.count() if self._ranges is None else sum(year.ids for year in self._ranges)
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """`rows` without those that a scan can rule out."""
-        return rows if self._within_ranges is None else rows.where(self._within_ranges)
+        if self._ranges is None:
+            return rows
+        return rows.where(any_of(F.col("order_id").between(year.lowest, year.highest) for year in self._ranges))
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """Exactly the `rows` of these orders."""
-        return having_key(self.prune(rows), self.ids, "order_id")
+        return having_key(self.prune(rows), broadcast_if_few(self.ids, self.occurrences), "order_id")
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The `rows` of these orders and perhaps of some others, by the cheaper way. No order comes in part."""
-        return self.pick(rows) if self._within_ranges is None else self.prune(rows)
+        return self.pick(rows) if self._ranges is None else self.prune(rows)

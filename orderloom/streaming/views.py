@@ -9,7 +9,7 @@ from orderloom.functions.dates import day_of, end_of_day, hours_between, seconds
 from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_unpaid
 from orderloom.operators.channels import with_source
-from orderloom.operators.joins import having_key, side_by_side
+from orderloom.operators.joins import broadcast_if_few, having_key, side_by_side
 from orderloom.operators.lines import identified, latest_versions, load_order
 from orderloom.operators.pruning import Orders
 from orderloom.operators.ranking import first_within, top_within
@@ -113,10 +113,10 @@ class CustomerHistory(LiveView):
         return identified(self.orders(own)).select("order_id", *self.keys, *self.amounts)
 
     def apply(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        months = entries.agg(F.collect_set("order_month")).first()[0]
+        months, size = entries.agg(F.collect_set("order_month"), F.count("*")).first()
         booked = self.ledger.through(batch_id, like=entries).where(F.col("order_month").isin(months))
         moments = checkpoint(
-            having_key(booked, entries, "customer_id")
+            having_key(booked, broadcast_if_few(entries, size), "customer_id")
             .groupBy(*self.keys)
             .agg(F.sum("weight").alias("orders"), F.expr("sum(order_total * CAST(weight AS int))").alias("spend"))
         )

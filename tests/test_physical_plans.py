@@ -6,8 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from orderloom import Shop
-from orderloom.operators import customers, products, revenue
-from orderloom.operators.joins import skew_join
+from orderloom.operators import customers, joins, products, revenue
 from orderloom.operators.pruning import MAX_RANGES, Orders
 from orderloom.operators.ranking import first_within
 from orderloom.sources import storage
@@ -60,6 +59,14 @@ def test_orders_are_picked_whole_however_their_ids_are_spread(spark, tmp_path, p
     assert ("GreaterThanOrEqual(order_id" in final_plan(orders.around(rows))) == (len(prefixes) <= MAX_RANGES)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_a_batch_of_orders_is_broadcast_only_up_to_a_counted_size(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    rows = raw_rows(spark, [line(number, None) for number in range(9)])
+    picked = Orders(rows.where("row_id IN (2, 4, 6)")).pick(rows)
+    assert join in final_plan(picked) and picked.count() == 3
+
+
 def test_a_hot_join_key_is_split_even_between_steps_on_the_same_key(spark):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,7 +76,7 @@ def test_a_hot_join_key_is_split_even_between_steps_on_the_same_key(spark):
     }
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
     with settings(spark, tiny_limits):
-        joined = skew_join(facts, facts.groupBy("key").count(), "key")
+        joined = joins.skew_join(facts, facts.groupBy("key").count(), "key")
         assert "skew=true" in final_plan(first_within(joined, ["key"], ["value"]))
 
 
