@@ -37,15 +37,15 @@ def top(frame: DataFrame, measure: str, ties: Sequence[str], count: int) -> Data
     return best.select(F.posexplode("best.row").alias("index", "row")).selectExpr("index + 1 AS ranking", "row.*")
 
 
-def rank_all(frame: DataFrame, order: Ordering) -> DataFrame:
-    """Add `ranking`, from 1 over any number of rows.
+def rank_all(frame: DataFrame, order: Ordering, ties: Ordering = ()) -> DataFrame:
+    """Add `ranking`, from 1 over any number of rows. Wide columns go into `ties`, from which no range is made.
 
     After a distributed sort, each partition holds one range with consecutive ids. Adding the sizes of the
     earlier partitions turns those ids into ranks. The checkpoint fixes the ranges, which are sampled.
     """
     placed = checkpoint(
         frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(*order, *ties)
         .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
     one_row_per_part = placed.groupBy("part").agg(F.count("*"), F.max("place")).collect()
