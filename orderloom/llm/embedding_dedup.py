@@ -63,14 +63,20 @@ def spherical_k_means(vectors: Vectors, cells: int, steps: int) -> np.ndarray:
     return centroids
 
 
-def _placed(vectors: Vectors, centroids: np.ndarray, margin: float) -> DataFrame:
-    """Add each vector's `home` cell, and as `visits` that and all cells whose border with it is within `margin`."""
+def _placed(vectors: Vectors, centroids: np.ndarray, threshold: float, reach: float) -> DataFrame:
+    """Add each vector's `home` cell, and as `visits` that and all cells whose border with it is near.
+
+    A vector's lead in cosine over another cell is its distance from their border times that of the centroids. Close
+    centroids divide one crowd, whose pairs lie right across the border, so there the full margin applies.
+    """
+    margin = math.sqrt((1 - threshold) / 2)
+    max_lead = margin * reach * math.sqrt(2 / vectors.width)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, cosines in _against(centroids, batches):
             home = cosines.argmax(axis=1)
             apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-            near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart + 1e-7
+            near = cosines.max(axis=1, keepdims=True) - cosines <= np.minimum(margin * apart, max_lead) + 1e-7
             visits = as_lists(np.nonzero(near)[1], near.sum(axis=1))
             yield rows.append_column("home", pa.array(home)).append_column("visits", visits)
 
@@ -109,8 +115,7 @@ def _links(vectors: Vectors, threshold: float, cells: int, steps: int, reach: fl
     if not vectors.count:
         return vectors.rows.selectExpr("id", "0L AS links", "id AS lowest")
     width = vectors.width
-    margin = math.sqrt((1 - threshold) / 2) * min(reach / math.sqrt(width), 1)
-    placed = checkpoint(_placed(vectors, spherical_k_means(vectors, cells, steps), margin))
+    placed = checkpoint(_placed(vectors, spherical_k_means(vectors, cells, steps), threshold, reach))
     found = compare_in_tiles(
         placed.selectExpr("id", "vector", "copies", "home", "explode(visits) AS group"),
         placed.selectExpr("id", "vector", "copies", "visits", "home AS group"),
@@ -137,9 +142,9 @@ def group_near_vectors(
     names the component and is the one kept. The number of `cells` follows the square root of the number of
     vectors, up to `max_cells`. A crowded cell is compared in blocks of about `block_rows`, and equal vectors once.
 
-    `reach` sets how far from a border vectors still visit the other side, in standard deviations of a randomly
-    turned pair at the threshold. At 4, fewer than one in 10,000 such pairs is missed, and closer pairs more rarely
-    still. From the square root of the vectors' length on, or with `math.inf`, none can be missed.
+    No link is missed between cells with close centroids. Between others, `reach` sets how far from the border
+    vectors still visit, in standard deviations of a randomly turned pair at the threshold. At 4, fewer than one in
+    10,000 such pairs is missed, and closer pairs more rarely still. With `math.inf`, none can be missed.
 
     Vectors that are null, zero, not of the usual length, or have a null or non-finite component link with nothing
     and are kept. A repeated id counts once, and rows without an id are left out. Other columns are ignored, and an
