@@ -4,8 +4,9 @@ The documents of each source wait in a shuffled queue. Deficit round-robin (Shre
 queues in cycles. A visit credits a queue with its fractional quantum, takes as many whole tokens as the credit
 covers, and leaves the rest as the deficit for the next visit. The resulting stream is cut into sequences.
 
-After c cycles a queue has given floor(c * quantum) tokens, or all that it had. Any task can therefore work out all
-deficits at any point from the queues' sizes alone, and the result equals that of one sequential pass.
+A queue has always given the whole part of all its credit so far, and quanta change only when a queue runs dry. Any
+task can therefore work out all deficits at any point from the queues' sizes alone, and the result equals that of one
+sequential pass.
 """
 
 from collections.abc import Iterator, Mapping
@@ -24,36 +25,67 @@ from orderloom.sources.storage import new_folder, read_text
 # Sources that are due fewer tokens per sequence share one queue. That also bounds the number of queues.
 MIN_QUANTUM = 8
 
+# Credit is counted in whole numbers, so that it is exact. This much of it buys one token.
+TOKEN = 2**16
+
 _DOCUMENT = ["doc_id", "copy", "source", "doc_tokens"]
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """The queues' sizes and quanta in tokens, in the order of their visits, and the length of a sequence."""
+    """The visits to queues of `sizes` tokens, in phases that end when a queue runs dry.
+
+    `starts` has each phase's first cycle. Per queue and phase, `credits` is all credit given before the phase and
+    `quanta` that of each visit in it.
+    """
 
     sizes: np.ndarray
-    quanta: np.ndarray
     length: int
+    starts: np.ndarray
+    credits: np.ndarray
+    quanta: np.ndarray
 
-    def given(self, queue: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
-        """How many tokens a queue has given after so many cycles."""
-        return np.minimum((cycles * self.quanta[queue]).astype(np.int64), self.sizes[queue])
+    @classmethod
+    def of(cls, sizes: list[int], weights: list[float], length: int) -> "Schedule":
+        """In every cycle the waiting queues share `length` tokens by weight, though each gets at least one."""
+        sizes, weights = np.array(sizes, np.int64), np.array(weights, float)
+        starts, credits, quanta = [0], [np.zeros_like(sizes)], []
+        while (waiting := credits[-1] < sizes * TOKEN).any():
+            shares = np.rint(weights * length * TOKEN / weights[waiting].sum()).astype(np.int64)
+            quanta.append(np.maximum(shares, TOKEN) * waiting)
+            cycles = ((sizes * TOKEN - credits[-1] - 1)[waiting] // quanta[-1][waiting]).min() + 1
+            starts.append(starts[-1] + cycles)
+            credits.append(credits[-1] + cycles * quanta[-1])
+        quanta.append(np.zeros_like(sizes))
+        return cls(sizes, length, np.array(starts), np.column_stack(credits), np.column_stack(quanta))
+
+    def _cycle_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The cycle in which each queue gives the token with that number."""
+        price = (tokens + 1) * TOKEN
+        phase = (self.credits[queues] < price[:, None]).sum(axis=1) - 1
+        return self.starts[phase] + (price - self.credits[queues, phase] - 1) // self.quanta[queues, phase]
 
     def pieces(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, dict]:
         """Cut documents that hold `counts` tokens from `firsts` on in their `queues`, at visits and sequence ends.
 
         Returns each piece's document, and its start, length, sequence_id and offset.
         """
-        ends = firsts + counts
-        earliest = np.maximum(firsts // self.quanta[queues] - 1, 0).astype(np.int64)
-        document, visit = spread((ends // self.quanta[queues]).astype(np.int64) + 2 - earliest)
+        ends, earliest = firsts + counts, self._cycle_of(queues, firsts)
+        document, visit = spread(self._cycle_of(queues, ends - 1) - earliest + 1)
         queue, cycle = queues[document], earliest[document] + visit
-        opening = self.given(queue, cycle)
+        phase = np.searchsorted(self.starts, cycle, side="right") - 1
+        elapsed = cycle - self.starts[phase]
+
+        def given(giver: np.ndarray | int, visited: np.ndarray | bool) -> np.ndarray:
+            credit = self.credits[giver, phase] + (elapsed + visited) * self.quanta[giver, phase]
+            return np.minimum(credit // TOKEN, self.sizes[giver])
+
+        opening = given(queue, False)
         first = np.maximum(opening, firsts[document])
-        count = np.minimum(self.given(queue, cycle + 1), ends[document]) - first
-        place = first - opening + sum(self.given(other, cycle + (other < queue)) for other in range(len(self.sizes)))
+        count = np.minimum(given(queue, True), ends[document]) - first
+        place = first - opening + sum(given(other, other < queue) for other in range(len(self.sizes)))
 
-        run, part = spread(np.where(count > 0, (place + count - 1) // self.length - place // self.length + 1, 0))
+        run, part = spread((place + count - 1) // self.length - place // self.length + 1)
         sequence = place[run] // self.length + part
         begin = np.maximum(place[run], sequence * self.length)
         return document[run], {
@@ -91,8 +123,7 @@ def _queues(tokens: DataFrame, length: int, weights: Mapping[str | None, float]
     sizes = dict(sorted(sources.where(has_queue).collect(), key=lambda row: (row.source is None, row.source)))
     pooled = total - sum(sizes.values())
     shares = [*map(weights.get, sizes), pooled and min(weights.values())] if weights else [*sizes.values(), pooled]
-    quanta = np.maximum(np.array(shares) * (length / (sum(shares) or 1)), 1)
-    return _queue_of(list(sizes)), Schedule(np.array([*sizes.values(), pooled]), quanta, length)
+    return _queue_of(list(sizes)), Schedule.of([*sizes.values(), pooled], shares, length)
 
 
 def _queue_of(sources: list[str | None]) -> Column:
