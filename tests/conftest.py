@@ -28,5 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
-    """The folder that holds the sample shop in three sizes."""
+    """The folder that holds the sample shop in three sizes. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])

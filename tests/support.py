@@ -4,6 +4,7 @@ import csv
 import io
 import zipfile
 from collections import Counter
+from configparser import ConfigParser
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,7 +13,7 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from orderloom import ExportShop
 from orderloom.plans.definitions import definition
@@ -29,6 +30,9 @@ TABLES = {
 HEADER_OF = {name: header for header, name in EXPORT_HEADERS.items()}
 SOME_TIME = datetime(2026, 5, 10, 15)
 
+RESULT_COLUMNS = ConfigParser()
+RESULT_COLUMNS.read(Path(__file__).with_name("result_columns.ini"))
+
 
 def order_id(number: int) -> str:
     return f"#{20260000000000000 + number}"
@@ -46,7 +50,7 @@ def numbered(rows: list[dict]) -> list[dict]:
 
 
 def table(spark, name: str, rows: list[dict]):
-    return spark.createDataFrame(pa.Table.from_pylist(rows, TABLES[name]))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, TABLES[name]), from_arrow_schema(TABLES[name], True))
 
 
 def raw_rows(spark, rows: list[dict]):
@@ -90,6 +94,11 @@ def defined_rows(data_dir: str | Path, name: str) -> list[dict]:
     return run_sql(data_dir, definition(name)).to_pylist()
 
 
+def assert_has_its_columns(result: pa.Table, name: str) -> None:
+    found = (f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(result.schema, True))
+    assert ", ".join(found) == " ".join(RESULT_COLUMNS["columns"][name].split())
+
+
 def assert_matches_definition(result: pa.Table, data_dir: str | Path, name: str, part: str = "true") -> None:
     def counted(rows: pa.Table) -> Counter:
         return Counter(
@@ -98,6 +107,7 @@ def assert_matches_definition(result: pa.Table, data_dir: str | Path, name: str,
         )
 
     expected = run_sql(data_dir, f"{definition(name)} WHERE {part}")
+    assert_has_its_columns(result, name)
     assert result.column_names == expected.column_names
     surplus, missing = counted(result) - counted(expected), counted(expected) - counted(result)
     assert not surplus and not missing, f"unexpected {list(surplus)[:3]}, missing {list(missing)[:3]}"

@@ -1,5 +1,6 @@
-"""Every query with an exact result against its SQL definition, on sample data and on awkward data."""
+"""Every query's columns and, if it is exact, its rows against its SQL definition, on sample and awkward data."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -9,8 +10,16 @@ import pytest
 from orderloom.plans.catalogue import QUERIES
 from orderloom.plans.definitions import has_definition
 from tests.messy_shop import lopsided_shop, messy_shop
-from tests.support import assert_matches_definition, executed_plan, line, numbered, write_data_folder
+from tests.support import (
+    assert_has_its_columns,
+    assert_matches_definition,
+    executed_plan,
+    line,
+    numbered,
+    write_data_folder,
+)
 
+SAMPLES = os.environ.get("TEST_DATA_DIR")
 DEFINED = [name for name in QUERIES if has_definition(name)]
 CALENDAR_BOUND = [
     "agent_leaderboards",
@@ -38,7 +47,7 @@ BASKET_BOUND = [
 
 # Each shop's tables, or None for the sample data, and the queries that run on it.
 SHOPS = {
-    "sample": (None, DEFINED),
+    "sample": (None, list(QUERIES) if SAMPLES else []),
     "messy": (messy_shop(date(2025, 3, 19)), DEFINED),
     "leap-day": (messy_shop(date(2024, 2, 29), seed=1), CALENDAR_BOUND),
     "new-year": (messy_shop(date(2025, 1, 1), seed=2), CALENDAR_BOUND),
@@ -48,10 +57,10 @@ SHOPS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_data, tmp_path_factory):
+def results(request, spark, tmp_path_factory):
     """The future rows, plan and data folder of every selected case. They run side by side to save time."""
     folders = {
-        shop: write_data_folder(tmp_path_factory.mktemp(shop), **tables) if tables else str(sample_data / "sf0.001")
+        shop: write_data_folder(tmp_path_factory.mktemp(shop), **tables) if tables else f"{SAMPLES}/sf0.001"
         for shop, (tables, _) in SHOPS.items()
     }
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -68,6 +77,8 @@ def results(request, spark, sample_data, tmp_path_factory):
 @pytest.mark.parametrize(("shop", "name"), [(shop, name) for shop, (_, names) in SHOPS.items() for name in names])
 def test_query_equals_its_definition(results, shop, name):
     result, plan, folder = results[shop, name].result()
-    assert_matches_definition(result, folder, name)
+    assert_has_its_columns(result, name)
+    if has_definition(name):
+        assert_matches_definition(result, folder, name)
     assert shop != "messy" or result.num_rows > 0, "the awkward data should give every query something to do"
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
