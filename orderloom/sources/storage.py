@@ -1,9 +1,13 @@
 """Files on the cluster's shared storage, and intermediate results that survive a lost executor."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +20,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder, which goes when
+    the program ends.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if configured and urlparse(configured).path.strip("./") not in (current or ""):
         context.setCheckpointDir(configured)
-    elif current is None and context.master.startswith("local"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    elif current is None and re.fullmatch(r"local(\[.*\])?", context.master):
+        temporary = tempfile.mkdtemp(prefix="orderloom-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     elif current is None:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return context.getCheckpointDir()
@@ -40,14 +47,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def claim_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Make a folder, and return the only means of removing it. A folder that is there already is never removed."""
+    file_system, location = _resolve(spark, path)
+    made = not file_system.exists(location) and file_system.mkdirs(location)
+    return lambda: made and file_system.delete(location, True)
+
+
 @contextmanager
-def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder, removed when the block succeeds. After a failure it stays, for recovery."""
-    folder = f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
+    folder = new_folder(spark, "scratch")
+    remove = claim_folder(spark, folder)
     yield folder
-    file_system.delete(location, True)
+    remove()
 
 
 @contextmanager
@@ -62,13 +75,13 @@ def own_checkpoints(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.setCheckpointDir(outer)
 
 
-def store(frame: DataFrame, folder: str) -> DataFrame:
-    """Write `frame` to a new Parquet table in `folder` and read it back.
+def store(frame: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+    """Write `frame` to a new Parquet table in `folder`, perhaps partitioned `by` a column, and read it back.
 
     Unlike with a checkpoint, readers can prune its columns and rows, and Spark knows its true size.
     """
     path = f"{folder}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    (frame.hint("rebalance", by) if by else frame).write.parquet(path, partitionBy=by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -91,28 +104,53 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the files in which Spark wrote any rows to `folder`, in the order of its partitions."""
+    paths = (f"{folder}/{name}" for name in list_folder(spark, folder) if name.startswith("part-"))
+    return [path for path in paths if file_size(spark, path)]
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+
+
+class FileTail(NamedTuple):
+    """The content of a file after its first `skip` bytes."""
+
+    path: str
+    skip: int = 0
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file under a hidden name and rename it, so that nobody reads half of it."""
+    """Write a small UTF-8 file in one step."""
+    write_pieces(spark, path, [text])
+
+
+def write_pieces(spark: SparkSession, path: str, pieces: Iterable[str | FileTail]) -> None:
+    """Stream texts and other files into one, under a hidden name at first so that nobody reads half of it."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
-    stream = file_system.create(location)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
+    with closing(file_system.create(location)) as stream:
+        for piece in pieces:
+            if isinstance(piece, str):
+                stream.write(piece.encode("utf-8"))
+            else:
+                other_system, other = _resolve(spark, piece.path)
+                with closing(other_system.open(other)) as source:
+                    source.seek(piece.skip)
+                    source.transferTo(stream)
     rename(spark, draft, path)
 
 
