@@ -27,27 +27,21 @@ def _match(lines: DataFrame, others: DataFrame, how: str, on: Sequence[str] = LI
     return lines.join(others, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in on)), how)
 
 
-def _winners(table: MonthTable, incoming: DataFrame, orders: Orders, whole_files: bool) -> DataFrame:
-    """The keys of incoming lines that are new or outrank the stored version, with the months of both."""
-    keys = broadcast_if_few(incoming.select(*LINE_KEY), orders.occurrences)
-    stored = _match(orders.prune(table.read()).select(*PLACE), keys, "left_semi")
-    rank, stored_rank = file_order(), file_order("other_source_file")
+def _contests(table: MonthTable, incoming: DataFrame, orders: Orders, whole_files: bool) -> DataFrame:
+    """The keys and months of the stored lines that arrive again, and whether the incoming version `wins`."""
+    rank, stored_rank = file_order("other_source_file"), file_order()
     if whole_files:
-        outranks = F.struct(*rank) >= F.struct(*stored_rank)
+        wins = F.struct(*rank) >= F.struct(*stored_rank)
     else:
-        outranks = F.struct(*rank, "row_id") > F.struct(*stored_rank, "other_row_id")
-    return (
-        _match(incoming.select(*PLACE), broadcast_if_few(stored, orders.occurrences), "left")
-        .where(F.isnull("other_order_month") | outranks)
-        .selectExpr(
-            *LINE_KEY, "order_month", "other_order_month AS old_month", "source_file = other_source_file AS resent"
-        )
+        wins = F.struct(*rank, "other_row_id") > F.struct(*stored_rank, "row_id")
+    challengers = broadcast_if_few(incoming.select(*PLACE), orders.occurrences)
+    return _match(orders.prune(table.read()).select(*PLACE), challengers, "inner").select(
+        *LINE_KEY, "order_month", wins.alias("wins"), F.expr("source_file = other_source_file AS resent")
     )
 
 
-def _months_of(changes: DataFrame) -> set[date]:
-    gaining, losing = changes.agg(F.collect_set("order_month"), F.collect_set("old_month")).first()
-    return {*gaining, *losing}
+def _months_of(rows: DataFrame) -> set[date]:
+    return set(rows.agg(F.collect_set("order_month")).first()[0])
 
 
 def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_files: bool = False) -> DataFrame:
@@ -57,29 +51,32 @@ def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_file
     is sent again replaces its earlier lines wherever they stood in it. Working tables go into `folder`.
     """
     table.recover()
+    if not table.months():
+        table.replace(incoming)
+        return table.read().selectExpr(*LINE_KEY, "'inserted' AS outcome")
     incoming = store(incoming, folder)
     orders = Orders(incoming)
-    changes = winners = store(_winners(table, incoming, orders, whole_files), folder)
-    if whole_files and (resent_months := _months_of(winners.where("resent"))):
+    contests = store(_contests(table, incoming, orders, whole_files), folder)
+    replaced, ignored = contests.where("wins"), contests.where("NOT wins").select(*LINE_KEY)
+    if whole_files and (resent_months := _months_of(replaced.where("resent"))):
         unchanged = _match(incoming, shuffled(table.read(resent_months)), "left_semi", on=LINE_SCHEMA.names)
-        changes = store(_match(winners, shuffled(unchanged.select(*LINE_KEY)), "left_anti"), folder)
-
-    months = _months_of(changes)
-    changes = broadcast_if_few(changes, orders.occurrences)
-    new_lines = _match(incoming, changes, "left_semi")
-    if months & set(table.months()):
-        kept = _match(table.read(months), changes.where("old_month IS NOT NULL"), "left_anti")
-        table.rewrite(kept.unionByName(new_lines), months)
-    elif months:
-        table.replace(new_lines)
+        unchanged = store(unchanged.select(*LINE_KEY), folder)
+        replaced, ignored = _match(replaced, shuffled(unchanged), "left_anti"), ignored.union(unchanged)
+
+    def few(keys: DataFrame) -> DataFrame:
+        return broadcast_if_few(keys, orders.occurrences)
+
+    new_lines = _match(incoming, few(ignored), "left_anti")
+    if months := _months_of(new_lines.select("order_month").union(replaced.select("order_month"))):
+        table.rewrite(_match(table.read(months), few(replaced), "left_anti").unionByName(new_lines), months)
     log.info("Rewrote %d months of %s", len(months), table.path)
-    outcomes = winners.selectExpr(*LINE_KEY, "if(old_month IS NULL, 'inserted', 'replaced') AS outcome")
-    return broadcast_if_few(outcomes, orders.occurrences)
+    taken_over = _match(incoming, few(contests), "left").where("other_wins IS NOT FALSE")
+    return few(taken_over.selectExpr(*LINE_KEY, "if(other_wins, 'replaced', 'inserted') AS outcome"))
 
 
 def upsert_exports(files: DataFrame, table: MonthTable, folder: str) -> DataFrame:
-    """Merge newly arrived export `files` into `table`, as `upsert_lines` does, skipping unreadable ones."""
-    incoming = merge_exports(read_exports(files, folder=folder).identified_rows())
+    """Merge newly arrived export `files` into `table`, as `upsert_lines` does, and add them to its file report."""
+    incoming = merge_exports(read_exports(files, folder=folder, report=table.report("files")).identified_rows())
     return upsert_lines(table, incoming, folder, whole_files=True)
 
 

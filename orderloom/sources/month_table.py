@@ -1,6 +1,7 @@
 """A plain Parquet table partitioned by order_month, in which whole months are replaced. One writer at a time."""
 
 import json
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -45,16 +46,26 @@ class MonthTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if months is None else rows.where(F.col("order_month").isin(*months))
 
+    def holds(self, month: date) -> bool:
+        """Whether the table has any row of a month."""
+        return month in self.months() and not self.read([month]).isEmpty()
+
     def size(self, months: Collection[date] | None = None) -> tuple[int, int]:
         """The numbers of lines and of orders in the table, or in some of its months."""
         return tuple(self.read(months).agg(F.count("*"), F.count_distinct("order_id")).first())
 
+    def report(self, name: str) -> str:
+        """Where jobs keep a table of their own beside the months, which readers of the months do not see."""
+        return f"{self.path}/_reports/{name}"
+
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).hint("rebalance", "order_month")
+
     def replace(self, rows: DataFrame, months: Collection[date] = ()) -> set[date]:
         """Replace the months that occur in `rows` and return them. Any other of `months` is left without rows."""
         seen = Observation()
         (
-            rows.selectExpr(*self.schema.names)
-            .hint("rebalance", "order_month")
+            self._by_month(rows)
             .observe(seen, F.collect_set("order_month").alias("months"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy="order_month")
@@ -62,28 +73,39 @@ class MonthTable:
         written = set(seen.get["months"])
         for month in set(months) - written:
             nothing = storage.no_rows(self.spark, self.schema).drop("order_month")
-            nothing.write.parquet(f"{self.path}/{PARTITION_PREFIX}{month}", mode="overwrite")
+            nothing.write.parquet(self._folder(month), mode="overwrite")
         return written
 
     def rewrite(self, rows: DataFrame, months: Collection[date]) -> None:
         """Replace `months` by rows that derive from their present content.
 
-        A stop in the middle of the swap would lose that content. So the new months are staged and noted as
-        pending first, and `recover` can finish the swap.
+        The new months are written once, beside the table, and noted as pending. They then change places with the
+        old ones by renaming, which `recover` can finish after a stop. The old months stay under `_swaps`.
         """
-        with storage.scratch_folder(self.spark, f"{self.path}/_staging") as folder:
-            pending = {"staged": f"{folder}/rows", "months": sorted(map(str, months))}
-            rows.write.parquet(pending["staged"])
-            storage.write_text(self.spark, self._pending_note, json.dumps(pending))
-            self.recover()
+        swap = f"_swaps/{uuid.uuid4().hex}"
+        staged = MonthTable(self.spark, f"{self.path}/{swap}", self.schema)
+        self._by_month(rows).write.parquet(staged.path, partitionBy="order_month")
+        emptied = set(months) - set(staged.months())
+        pending = {"swap": swap, "emptied": sorted(map(str, emptied))}
+        storage.write_text(self.spark, self._pending_note, json.dumps(pending))
+        self.recover()
 
     def recover(self) -> None:
-        """Finish a rewrite that was staged but not completed."""
+        """Finish a rewrite that was staged but not completed. Every step can be repeated."""
         pending = json.loads(storage.read_text(self.spark, self._pending_note) or "{}")
-        if pending:
-            staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
-            self.replace(staged, [date.fromisoformat(month) for month in pending["months"]])
-            storage.write_text(self.spark, self._pending_note, "{}")
+        if not pending:
+            return
+        staged = MonthTable(self.spark, f"{self.path}/{pending['swap']}", self.schema)
+        present, arriving = self.months(), staged.months()
+        for month in (*arriving, *map(date.fromisoformat, pending["emptied"])):
+            if month in present:
+                storage.rename(self.spark, self._folder(month), f"{staged.path}/replaced-{month}")
+            if month in arriving:
+                storage.rename(self.spark, staged._folder(month), self._folder(month))
+        storage.write_text(self.spark, self._pending_note, "{}")
+
+    def _folder(self, month: date) -> str:
+        return f"{self.path}/{PARTITION_PREFIX}{month}"
 
     @property
     def _pending_note(self) -> str:

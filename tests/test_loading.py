@@ -11,6 +11,7 @@ from orderloom.jobs import archive, load
 from orderloom.jobs.upsert import upsert_exports, upsert_lines, with_outcomes
 from orderloom.plans import exports, runs
 from orderloom.schema import ARCHIVE_SCHEMA
+from orderloom.sources import storage
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.storage import new_folder
 from tests.support import (
@@ -70,6 +71,7 @@ def test_loading_replaces_the_table_and_can_be_repeated(spark, lines):
         assert content(lines) == [(1, MAY, 1), (9, APRIL, 3)]
     assert (loaded.lines, loaded.orders) == (2, 2)
     assert tuples(loaded.files, "source_file", "row_count") == [("a.xlsx", 1), ("z.csv", 2)]
+    assert tuples(spark.read.parquet(lines.report("files")), "row_count") == [(1,), (1,), (2,), (2,)]
 
 
 def test_loading_fails_without_a_readable_export_and_keeps_the_table(spark, lines):
@@ -109,20 +111,22 @@ def test_a_file_sent_again_replaces_its_lines_from_any_position(lines):
     assert content(lines)[3] == (4, APRIL, 5)
 
 
-def test_an_upsert_stopped_in_the_middle_of_its_swap_is_finished_by_the_next(lines, monkeypatch):
-    swap = MonthTable.replace
+@pytest.mark.parametrize(("renames", "visible"), [(0, 4), (2, 2), (3, 3), (5, 4)])
+def test_an_upsert_stopped_in_the_middle_of_its_swap_is_finished_by_the_next(lines, monkeypatch, renames, visible):
+    rename, done = storage.rename, []
 
-    def lose_the_months_and_stop(self, rows, months=()):
-        swap(self, rows.limit(0), months)
-        raise InterruptedError
+    def rename_or_stop(*paths):
+        if len(done) == renames:
+            raise InterruptedError
+        done.append(rename(*paths))
 
-    moved = {"n_xlsx": [line(3, "2026-05-01", 9)]}
+    moved = {"n_xlsx": [line(3, "2026-05-01", 9), line(1, "2026-05-01", 8)]}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MonthTable, "replace", lose_the_months_and_stop)
+        patch.setattr(storage, "rename", rename_or_stop)
         upsert(lines, **moved)
-    assert len(content(lines)) == 2
+    assert len(content(lines)) == visible
     upsert(lines, **moved)
-    assert content(lines) == [(1, FEBRUARY, 1000), (2, MARCH, 1000), (3, MAY, 9), (4, APRIL, 1000)]
+    assert content(lines) == [(1, MAY, 8), (2, MARCH, 1000), (3, MAY, 9), (4, APRIL, 1000)]
 
 
 def test_upserts_in_any_order_equal_one_merge(spark, tmp_path):
