@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.lines import merge_exports
+from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import RAW_SCHEMA
 from orderloom.session import run_together
-from orderloom.sources.downloads import judge_downloads, without_superseded
-from orderloom.sources.export_files import LOGGED_FILES, read_exports
+from orderloom.sources.downloads import count_superseded, judge_downloads, without_superseded
+from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.plan_files import parse_plans
 from orderloom.sources.storage import checkpoint, scratch_folder
@@ -41,34 +42,38 @@ class Loaded:
 
 
 def load_exports(files: DataFrame, table: MonthTable) -> Loaded:
-    """Make `table` hold exactly the merged lines of the export `files`."""
+    """Make `table` hold exactly the merged lines of the export `files`, and add them all to its file report."""
     with scratch_folder(table.spark) as folder:
-        exports = read_exports(files, folder=folder)
+        exports = read_exports(files, folder=folder, report=table.report("files"))
         if not {"order_id", "order_date"} <= exports.columns:
             raise NoUsableData("there is no readable order export among the files")
         table.recover()
         table.replace(merge_exports(exports.identified_rows()), table.months())
         per_file = checkpoint(exports.files)
     loaded = Loaded(*table.size(), per_file)
-    for file in per_file.where("problem IS NULL").orderBy(F.desc("row_count")).take(LOGGED_FILES):
-        log.info("Read %d rows from %s", file.row_count, file.source_file)
     log.info("Loaded %d lines of %d orders into %s", loaded.lines, loaded.orders, table.path)
     return loaded
 
 
-def prune_exports(raw: DataFrame, listing: DataFrame, path: str) -> DataFrame:
+def prune_exports(raw: DataFrame, listing: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write `raw` without the rows of superseded downloads to a new table. Returns the verdict on each file."""
-    judged = checkpoint(judge_downloads(listing))
+    judged = checkpoint(judge_downloads(listing, rules))
     without_superseded(raw, judged).selectExpr(*RAW_SCHEMA.names).write.parquet(path)
+    log.info("Left %d superseded downloads out of %s", count_superseded(judged), path)
     sizes = raw.groupBy(raw.source_file.alias("file_name")).agg(F.count("*").alias("row_count"))
     return judged.join(sizes, "file_name", "left").withColumn("row_count", F.zeroifnull("row_count"))
 
 
 def import_plans(plan_files: DataFrame, folder: str) -> DataFrame:
-    """Write the defaults, targets, holders and quotas of all plan files as new tables. Returns all entries."""
+    """Write the defaults, targets, holders and quotas of all plan files as new tables. Returns all entries.
+
+    A file that is no JSON object gives only a default target, and is listed in the table `broken`.
+    """
     plans = checkpoint(parse_plans(plan_files))
-    for broken in plans.where("is_broken").select("file_name").orderBy("file_name").take(LOGGED_FILES):
-        log.warning("%s is not a JSON object; only its default target is imported", broken.file_name)
+    broken = plans.where("is_broken").select("file_name")
+    broken.write.parquet(f"{folder}/broken")
+    if count := broken.count():
+        log.warning("%d plan files are broken; each is listed in %s/broken", count, folder)
     entries = plans.select("file_name", F.inline("entries"))
 
     def write(table: str) -> None:

@@ -10,6 +10,10 @@ LabelledWords = tuple[tuple[str, Words], ...]
 class Rules:
     """Everything that the metrics know about one shop. Override fields to serve another."""
 
+    # A download's name: the prefix, then a pattern with groups for the first and last day that the file covers.
+    download_prefix: str = "export"
+    download_name: str = r"_([0-9]{8})_to_([0-9]{8})_[0-9]{8}_[0-9]{6}\.xlsx"
+
     # Statuses, compared exactly once trimmed.
     paid_statuses: Words = ("已付款", "付款完成", "已收款", "paid", "Paid")
     cancelled_statuses: Words = ("已取消", "取消", "訂單已取消", "cancelled", "Cancelled")

@@ -71,8 +71,9 @@ def _csv_records(content: bytes, stream: io.BytesIO) -> Iterator[Record]:
         lines = (re.sub("\r(?!\n)", _LONE_RETURN, line) for line in lines)
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     width = None
-    for record in filter(None, csv.reader(itertools.chain(lines, [_END_OF_FILE]))):
-        if record == [_END_OF_FILE]:
+    # The closing record has two cells, which an open quote would swallow into one.
+    for record in filter(None, csv.reader(itertools.chain(lines, [f"{_END_OF_FILE},{_END_OF_FILE}"]))):
+        if record == [_END_OF_FILE, _END_OF_FILE]:
             return
         width = width or len(record)
         if len(record) > width:

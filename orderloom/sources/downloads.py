@@ -1,25 +1,31 @@
 """Repeated downloads of one date range, of which only the newest should be read."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import skew_join
+from orderloom.rules import DEFAULT_RULES, Rules
 
-# A download's name: the first and last day that it covers, and the date and time at which it was made.
-DOWNLOAD_NAME = r"^export_([0-9]{8})_to_([0-9]{8})_[0-9]{8}_[0-9]{6}\.xlsx\z"
+log = logging.getLogger(__name__)
 
 
-def judge_downloads(listing: DataFrame, pattern: str = DOWNLOAD_NAME) -> DataFrame:
+def judge_downloads(listing: DataFrame, rules: Rules = DEFAULT_RULES, prefix: Column | None = None) -> DataFrame:
     """For each file of a listing: its date range, whether it is `kept`, and else what it is `superseded_by`.
 
-    The modification time decides, not the time in the name. Files with other names are always kept.
+    The modification time decides, not the time in the name. Files with other names are always kept. With a `prefix`
+    per file in place of that in the rules, only downloads with the same prefix compete.
     """
-    start, end = (F.nullif(F.regexp_extract("file_name", pattern, group), F.lit("")) for group in (1, 2))
-    files = listing.select("file_name", "modified_at", start.alias("range_start"), end.alias("range_end"))
-    newest = files.groupBy("range_start", "range_end").agg(
-        F.max_by("file_name", F.struct("modified_at", "file_name")).alias("newest")
-    )
-    return files.join(newest, ["range_start", "range_end"], "left").selectExpr(
+    prefix = F.lit(rules.download_prefix) if prefix is None else prefix
+    name = F.col("file_name")
+    rest = F.when(name.startswith(prefix), F.substr(name, F.length(prefix) + 1))
+    pattern = rf"^(?:{rules.download_name})\z"
+    start, end = (F.nullif(F.regexp_extract(rest, pattern, group), F.lit("")) for group in (1, 2))
+    rivals = {"prefix": prefix, "range_start": start, "range_end": end}
+    files = listing.select("file_name", "modified_at").withColumns(rivals)
+    newest = files.groupBy(*rivals).agg(F.max_by("file_name", F.struct("modified_at", "file_name")).alias("newest"))
+    return files.join(newest, list(rivals), "left").selectExpr(
         "file_name",
         "range_start",
         "range_end",
@@ -28,6 +34,19 @@ def judge_downloads(listing: DataFrame, pattern: str = DOWNLOAD_NAME) -> DataFra
     )
 
 
+def is_misnamed() -> Column:
+    """Whether a judged file is a workbook whose name is not that of a download, so that nothing can supersede it."""
+    return F.col("file_name").endswith(".xlsx") & F.isnull("range_start")
+
+
+def count_superseded(judged: DataFrame) -> int:
+    """The number of superseded files. Misnamed workbooks, a sign of wrong rules, are counted in a warning."""
+    superseded, misnamed = judged.agg(F.count_if(~judged.kept), F.count_if(is_misnamed())).first()
+    if misnamed:
+        log.warning("%d workbooks are not named like downloads, and are all kept", misnamed)
+    return superseded
+
+
 def without_superseded(raw: DataFrame, judged: DataFrame, name: str = "source_file") -> DataFrame:
     """`raw` less the rows of superseded files. Rows of unlisted files stay."""
     return skew_join(raw, judged.where("NOT kept").select(F.col("file_name").alias(name)), name, "left_anti")

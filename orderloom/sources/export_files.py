@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orderloom.functions.text import any_of
 from orderloom.schema import EXPORT_COLUMNS, EXPORT_HEADERS, RAW_SCHEMA
 from orderloom.sources import decoders
-from orderloom.sources.storage import shared_folder, store
+from orderloom.sources.storage import checkpoint, file_size, new_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CSV, WORKBOOK = ".csv", ".xlsx"
 TIME_COLUMNS = ("order_date", "member_since")
 ROWS_PER_BATCH = 10_000
-LOGGED_FILES = 20
+
+# What identifies a customer: the first of these columns that any of a shop's files has.
+IDENTITIES = ("customer_id", "customer_name", "order_id")
+
+# Below this size per core, a table of packed exports is too small for its scan to keep all cores busy.
+SMALL_SCAN_BYTES = 32 * 2**20
 
 # The task that reads a larger CSV file only checks it and cuts it into pieces, which all tasks then share.
 LARGE_CSV_BYTES = 8 * 2**20
@@ -103,7 +109,7 @@ def _decode_piece(file_name: str, piece: bytes, rows_before: int) -> list[pa.Rec
     return [_rows(file_name, list(records), positions, rows_before)]
 
 
-def _decode_each(inputs: DataFrame, decode: Callable[..., list[pa.RecordBatch]], folder: str) -> DataFrame:
+def _decode_each(inputs: DataFrame, decode: Callable[..., list[pa.RecordBatch]], folder: str | None) -> DataFrame:
     """Call `decode` with the values of every input row, and store what it gives."""
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +117,25 @@ def _decode_each(inputs: DataFrame, decode: Callable[..., list[pa.RecordBatch]],
             for values in zip(*batch.columns):
                 yield from decode(*(value.as_py() for value in values))
 
-    return store(inputs.mapInArrow(decode_all, from_arrow_schema(_DECODED)), folder)
+    decoded = inputs.mapInArrow(decode_all, from_arrow_schema(_DECODED))
+    return store(decoded, folder) if folder else checkpoint(decoded)
+
+
+def _spread(exports: DataFrame) -> DataFrame:
+    """Deal out the exports of a small table to all cores. A larger one is split by its scan, without a shuffle."""
+    spark, paths = exports.sparkSession, exports.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) < cores and sum(file_size(spark, unquote(path)) for path in paths) < cores * SMALL_SCAN_BYTES:
+        return exports.repartition(cores)
+    return exports
+
+
+def _report(files: DataFrame, path: str) -> None:
+    """Add every file to the table at `path`, and log the totals."""
+    files.withColumn("read_at", F.current_timestamp()).hint("rebalance").write.parquet(path, mode="append")
+    count, rows, skipped = files.agg(F.count("*"), F.zeroifnull(F.sum("row_count")), F.count("problem")).first()
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "Read %d rows and skipped %d of %d files; each is listed in %s", rows, skipped, count, path)
 
 
 @dataclass(frozen=True)
@@ -128,7 +152,7 @@ class Exports:
 
     def identified_rows(self) -> DataFrame:
         """`rows`, in which names stand in for customer ids if no file has any, or else order ids."""
-        identity = next((name for name in ("customer_id", "customer_name") if name in self.columns), "order_id")
+        identity = next((name for name in IDENTITIES if name in self.columns), IDENTITIES[-1])
         return self.rows.withColumn("customer_id", F.col(identity))
 
 
@@ -146,23 +170,18 @@ def as_export_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_exports(files: DataFrame, suffixes: tuple[str, ...] = (CSV, WORKBOOK), folder: str | None = None) -> Exports:
-    """Read the `files` (file_name, content) with one of `suffixes`, skipping and logging unreadable ones.
+def read_exports(
+    files: DataFrame, suffixes: tuple[str, ...] = (CSV, WORKBOOK), folder: str | None = None, report: str | None = None
+) -> Exports:
+    """Read the `files` (file_name, content) with one of `suffixes`, skipping unreadable ones.
 
-    Files are decoded once, in parallel, into a new table in `folder`, by default the shared folder.
+    Files are decoded once, in parallel, into a new table in the scratch `folder`, or else into a checkpoint. Every
+    file is added, with its rows or its problem, to the table `report`, by default a new one in the shared folder.
     """
-    spark = files.sparkSession
-    folder = folder or shared_folder(spark)
     is_export = any_of(files.file_name.endswith(suffix) for suffix in suffixes)
-    exports = files.where(is_export).select("file_name", "content")
-    cores = spark.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        # Many exports packed into few table files would otherwise keep only a few tasks busy.
-        exports = exports.repartition(cores)
-    decoded = _decode_each(exports, _decode_file, folder)
+    decoded = _decode_each(_spread(files.where(is_export).select("file_name", "content")), _decode_file, folder)
     reports = decoded.where("row_count IS NOT NULL").select("source_file", "row_count", "known_columns", "problem")
-    for skipped in reports.where("problem IS NOT NULL").orderBy("source_file").take(LOGGED_FILES):
-        log.warning("Skipped %s (%s)", skipped.source_file, skipped.problem)
+    _report(reports, report or new_folder(files.sparkSession, "file-report"))
 
     pieces = decoded.where("rows_before IS NOT NULL").select("source_file", "piece", "rows_before")
     if not pieces.isEmpty():

@@ -45,7 +45,6 @@ class SalesPlan:
         """Read a plan; content that is not one JSON object gives an empty plan marked as broken."""
         try:
             root = json.loads(content, parse_float=Decimal, parse_int=Decimal, parse_constant=_reject_constant)
-            _reject_half_characters(root)
         except (ValueError, ArithmeticError, RecursionError):
             root = None
         if not isinstance(root, dict):
@@ -103,9 +102,9 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not a JSON value")
 
 
-def _reject_half_characters(root: object) -> None:
-    """JSON can escape half of a surrogate pair, which no table can store."""
-    json.dumps(root, default=str, ensure_ascii=False).encode("utf-8")
+def _storable(text: str) -> str:
+    """JSON can escape half of a surrogate pair, which no table can store. It becomes the replacement character."""
+    return re.sub(r"[\ud800-\udfff]", "\N{REPLACEMENT CHARACTER}", text)
 
 
 def _first_amount(*amounts: int | None) -> int:
@@ -123,7 +122,7 @@ def _months(node: object) -> dict:
 def _amounts(node: object) -> dict[str, int]:
     """The members that are numbers and fit a bigint, truncated toward zero."""
     return {
-        key: int(value)
+        _storable(key): int(value)
         for key, value in _members(node).items()
         if isinstance(value, Decimal) and -(2**63) <= value < 2**63
     }
@@ -133,7 +132,7 @@ def _holders(node: object) -> tuple[Holder, ...]:
     """The listed holders that have an id; of a repeated id the last counts."""
     by_id = {}
     for entry in map(_members, node if isinstance(node, list) else []):
-        texts = {key: value for key, value in entry.items() if isinstance(value, str)}
+        texts = {key: _storable(value) for key, value in entry.items() if isinstance(value, str)}
         if "id" in texts:
             by_id[texts["id"]] = Holder(*map(texts.get, ("id", "name", "match_type", "match_value", "note")))
     return tuple(by_id.values())

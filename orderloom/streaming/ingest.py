@@ -23,15 +23,15 @@ def ingest_rows(rows: DataFrame, table_path: str, progress: str, interval: str |
 
 
 def ingest_files(files: DataFrame, table_path: str, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert a stream of export files into the line table, skipping unreadable ones.
+    """Upsert a stream of export files into the line table, and add them all to its file report.
 
     Nothing stands in for a missing customer id column, as that would depend on which files share a batch.
     """
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        with scratch_folder(spark) as folder:
-            lines = merge_exports(read_exports(batch, folder=folder).rows)
-            upsert_lines(MonthTable.of_lines(spark, table_path), lines, folder, whole_files=True)
+        table = MonthTable.of_lines(batch.sparkSession, table_path)
+        with scratch_folder(table.spark) as folder:
+            lines = merge_exports(read_exports(batch, folder=folder, report=table.report("files")).rows)
+            upsert_lines(table, lines, folder, whole_files=True)
 
     return arrivals.start(files, absorb, progress, interval)

@@ -1,6 +1,6 @@
 """Reading CSV and workbook files. The damaged files here are corrupted on purpose."""
 
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 
 import pytest
 from hypothesis import given
@@ -15,8 +15,8 @@ CELLS = st.text(st.sampled_from(list('a ,"\\\r\n<&𠮷\N{LINE SEPARATOR}')), max
 RECORDS = st.lists(st.lists(CELLS, min_size=3, max_size=3), min_size=1, max_size=6)
 
 
-def read(spark, contents: dict[str, bytes]):
-    return read_exports(table(spark, "inbox_files", files(contents)))
+def read(spark, contents: dict[str, bytes], **options):
+    return read_exports(table(spark, "inbox_files", files(contents)), **options)
 
 
 @given(RECORDS)
@@ -47,6 +47,13 @@ def test_any_corruption_of_a_workbook_counts_as_damage(changes):
         list(decoders.workbook_records(bytes(content)))
 
 
+def test_a_fully_quoted_file_is_rejected_wherever_a_cut_leaves_a_quote_open():
+    content = b'"a","b"\r\n"1","x ""y""\nz"\r\n"",","\r\n'
+    for cut in (content[:length] for length in range(len(content))):
+        with pytest.raises(ValueError) if cut.count(b'"') % 2 else nullcontext():
+            list(decoders.csv_records(cut))
+
+
 def test_csv_oddities_are_plain_text():
     content = 'a,b\n\n5" ring,c:\\\r\n"x\r\ny",lone\rreturn\n \n""\n' + "z" * 200_000
     assert list(decoders.csv_records(content.encode())) == [
@@ -87,12 +94,13 @@ def test_workbook_cell_kinds(spark):
     ]
 
 
-def test_a_damaged_file_gives_no_rows_and_is_reported(spark, caplog):
+def test_every_damaged_file_gives_no_rows_and_is_reported(spark, tmp_path, caplog):
     good = [["訂單號碼"], *([f"#{number}"] for number in range(ROWS_PER_BATCH + 1))]
     damaged = {
         "empty.csv": b"",
         "cut-character.csv": csv_file(good) + "字".encode()[:2],
         "open-quote.csv": csv_file(good) + b'"cut',
+        **{f"just-opened-{number}.csv": b'a,b\n1,2\n"' for number in range(30)},
         "long-record.csv": csv_file(good) + b"a,b",
         "utf16.csv": "訂單號碼\n#1".encode("utf-16"),
         "cut.xlsx": workbook_file(good)[:-40],
@@ -101,10 +109,11 @@ def test_a_damaged_file_gives_no_rows_and_is_reported(spark, caplog):
         "bad-xml.xlsx": workbook(f"<row>{text_cell('訂單號碼')}</row><row>{text_cell('#1')}</row><row>"),
         "bad-index.xlsx": workbook('<row><c t="s"><v>3</v></c></row>'),
     }
-    exports = read(spark, damaged | {"good.csv": csv_file(good)})
+    exports = read(spark, damaged | {"good.csv": csv_file(good)}, report=str(tmp_path))
     assert tuples(exports.rows.groupBy("source_file").agg({"row_id": "max"})) == [("good.csv", ROWS_PER_BATCH + 1)]
-    assert {row.source_file for row in exports.files.collect() if row.problem} == set(damaged)
-    assert all(name in caplog.text for name in damaged)
+    for report in (exports.files, spark.read.parquet(str(tmp_path))):
+        assert {row.source_file for row in report.collect() if row.problem} == set(damaged)
+    assert f"skipped 40 of 41 files; each is listed in {tmp_path}" in caplog.text
 
 
 def test_a_large_csv_file_is_read_in_pieces_but_still_rejected_whole(spark):

@@ -40,7 +40,6 @@ def test_which_amount_is_the_target(content, target):
         '{"_default": 1} x',
         '{"_default": NaN}',
         "{'_default': 1}",
-        '{"quota_holders": [{"id": "\\ud800"}]}',
         pytest.param("[" * 10**5, id="deep"),
     ],
 )
@@ -49,6 +48,19 @@ def test_a_broken_plan_has_only_the_fallback(content):
     assert plan.is_broken and plan.entries() == [{"kind": "default", "amount": FALLBACK_TARGET}]
 
 
+def test_half_a_character_is_repaired_and_costs_no_amount():
+    plan = SalesPlan.parse(
+        r'{"_default": 7, "_c": "\ud83d", "quota_holders": [{"id": "a\ud800"}], "quotas": {"2026-05": {"a\ud800": 3}}}'
+    )
+    assert (plan.target(MAY), plan.holders[0].holder_id, plan.quotas_of("a�")) == (7, "a�", {"2026-05": 3})
+
+
+def test_every_broken_plan_is_listed(spark, tmp_path):
+    names = [f"torn-{number:02}" for number in range(30)]
+    import_plans(table(spark, "plan_files", files(dict.fromkeys(names, "{"))), str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path / "broken"))) == [(name,) for name in names]
+
+
 def test_a_missing_or_undecodable_file_means_defaults(spark, tmp_path):
     (tmp_path / "utf16.json").write_text('{"_default": 1}', encoding="utf-16")
     (tmp_path / "plan.json").write_text('{"_default": 1}', encoding="utf-8")
@@ -73,4 +85,4 @@ def test_import_writes_four_tables_and_reports_broken_files(spark, tmp_path, cap
     assert written("targets") == [("new", "2026-05", 3), ("old", "2026-04", 9)]
     assert written("holders") == [("new", "a", "New", None, None, None)]
     assert written("quotas") == [("new", "2026-05", "b", 6)]
-    assert "torn" in caplog.text
+    assert written("broken") == [("torn",)] and f"{tmp_path}/broken" in caplog.text
