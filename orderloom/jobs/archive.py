@@ -52,10 +52,10 @@ def archive_month(shop: Shop, archive: MonthTable, month: str | None = None, for
     A month that is in the archive already is left alone unless `force` is set.
     """
     first_day = last_month(shop) if month is None else parse_month(month)
-    if not force and first_day in archive.months() and not archive.read([first_day]).isEmpty():
+    if not force and archive.holds(first_day):
         log.info("%s is archived already", f"{first_day:%Y-%m}")
         return Archived(first_day, "skipped")
-    return _store(shop.lines_around(Period.months(first_day)), archive, first_day)
+    return _store(shop.whole_lines_around(Period.months(first_day)), archive, first_day)
 
 
 def restate_months(shop: Shop, archive: MonthTable, months: Sequence[str] = ()) -> list[Archived]:
@@ -64,7 +64,7 @@ def restate_months(shop: Shop, archive: MonthTable, months: Sequence[str] = ())
     A month without lines, or whose write fails, keeps its old rows and does not stop the others.
     """
     first_days = sorted(set(map(parse_month, months))) or [last_month(shop)]
-    lines = checkpoint(shop.lines_around(*map(Period.months, first_days)))
+    lines = checkpoint(shop.whole_lines_around(*map(Period.months, first_days)))
     results = []
     for month in first_days:
         try:

@@ -5,9 +5,8 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderloom.jobs.archive import SPARK_FAILURES, Archived, archive_month, last_month
+from orderloom.jobs.archive import SPARK_FAILURES, archive_month
 from orderloom.jobs.load import NoUsableData
 from orderloom.operators import (
     agents,
@@ -26,7 +25,7 @@ from orderloom.operators import (
 from orderloom.operators.joins import side_by_side
 from orderloom.session import run_together
 from orderloom.shop import PreparedShop, Shop
-from orderloom.sources.documents import Document
+from orderloom.sources.documents import Document, Draft
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.storage import scratch_folder
 
@@ -35,6 +34,9 @@ log = logging.getLogger(__name__)
 LATEST = "dashboard_latest.json"
 FOLLOW_UP_ORDERS = 10
 
+# The sections whose length no definition bounds.
+GROWING = ("recent_order_feed", "agent_leaderboards", "member_level_sales")
+
 # The sections that are a metric as it stands, the slowest first so that they start early.
 METRICS = {
     "rfm_grid": segments.rfm_grid,
@@ -67,45 +69,36 @@ METRICS = {
 }
 
 
-def _archive_if_missing(shop: Shop, archive: MonthTable) -> Archived:
+def _archive_if_missing(shop: Shop, archive: MonthTable) -> None:
     """Archive last month unless it is there. A failure is only logged: it must not cost the day's report."""
     try:
-        return archive_month(shop, archive)
+        archive_month(shop, archive)
     except SPARK_FAILURES:
         log.exception("Could not archive last month; going on without")
-        return Archived(last_month(shop), "failed")
-
-
-def prepare_and_archive(shop: Shop, archive: MonthTable, scratch: str) -> tuple[PreparedShop, Archived]:
-    """Work out the tables that reports share and, meanwhile, archive last month if it is missing."""
-    prepared, archived = run_together(
-        shop.spark, partial(PreparedShop, shop, scratch), partial(_archive_if_missing, shop, archive)
-    )
-    return prepared, archived
 
 
 def publish_dashboard(shop: PreparedShop, folder: str, run_time: datetime) -> Document:
     """Compute all sections and publish them in `folder`, under the run time and as the latest."""
     if shop.newest_line_ts is None:
         raise NoUsableData("no export row has both an order id and a valid date")
-    this_month = F.col("order_month") == shop.clock.month
+    this_month = shop.focused_on(shop.clock.this_month)
     unpaid, freshness = run_together(
         shop.spark, partial(follow_up.unpaid_orders, shop), lambda: audit.data_freshness(shop, run_time).first()
     )
     if freshness.is_stale:
         log.warning("The newest sale is %.0f hours old; downloads may be failing", freshness.stale_hours)
     about = {"run_time": run_time.isoformat(), "stale_hours": freshness.stale_hours, "is_stale": freshness.is_stale}
-    document = Document(shop.spark, folder, about)
-    document.add(
+    draft = Draft(shop.spark, shop.folder, about, GROWING)
+    draft.add(
         {name: partial(metric, shop) for name, metric in METRICS.items()}
         | {
-            "source_mix": lambda: channels.source_mix(shop).where(this_month),
-            "time_distribution": lambda: distributions.time_distribution(shop).where(this_month),
+            "source_mix": partial(channels.source_mix, this_month),
+            "time_distribution": partial(distributions.time_distribution, this_month),
             "unpaid_orders": lambda: unpaid.where(unpaid.ranking <= FOLLOW_UP_ORDERS),
         }
     )
-    table = document.table
-    document.add(
+    table = draft.table
+    draft.add(
         {
             "action_focus": lambda: follow_up.action_focus(table("rfm_grid"), unpaid, table("product_pairs")),
             "strategy_shortlist": lambda: follow_up.strategy_shortlist(
@@ -113,16 +106,21 @@ def publish_dashboard(shop: PreparedShop, folder: str, run_time: datetime) -> Do
             ),
         }
     )
-    document.publish(f"dashboard_{run_time:%Y-%m-%d_%H%M%S}.json")
-    document.publish(LATEST)
-    return document
+    dashboard = draft.publish(f"{folder}/dashboard_{run_time:%Y-%m-%d_%H%M%S}.json")
+    draft.publish(f"{folder}/{LATEST}")
+    return dashboard
+
+
+def publish_and_archive(shop: PreparedShop, archive: MonthTable, folder: str, run_time: datetime) -> Document:
+    """Publish the dashboard and, meanwhile, archive last month if it is missing."""
+    steps = partial(publish_dashboard, shop, folder, run_time), partial(_archive_if_missing, shop, archive)
+    return run_together(shop.spark, *steps)[0]
 
 
 def daily_report(shop: Shop, archive: MonthTable, folder: str, run_time: datetime) -> Document:
-    """The daily run: archive last month if it is missing, then publish the dashboard."""
+    """The daily run: merge once, then publish the dashboard and archive last month if it is missing."""
     with scratch_folder(shop.spark) as scratch:
-        prepared, _ = prepare_and_archive(shop, archive, scratch)
-        return publish_dashboard(prepared, folder, run_time)
+        return publish_and_archive(PreparedShop(shop, scratch), archive, folder, run_time)
 
 
 def headline(dashboard: Document) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators import agents, channels, customers, distributions, geography, products, revenue, targets
 from orderloom.operators.joins import side_by_side
+from orderloom.periods import Period
 from orderloom.shop import PreparedShop, Shop
-from orderloom.sources.documents import Document
+from orderloom.sources.documents import Document, Draft
 from orderloom.sources.storage import exists, no_rows, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,9 @@ HEADLINE_SCHEMA = """
     achievement_pct double, mom_pct double, yoy_pct double, top10_pct double, top_agent string
 """
 
+# The sections whose length no definition bounds.
+GROWING = ("agent_scorecard", "city_town_drilldown")
+
 # The sections with rows per month, the slowest first so that they start early.
 MONTH_METRICS = {
     "agent_scorecard": agents.agent_scorecard,
@@ -61,12 +65,14 @@ def publish_review(shop: PreparedShop, folder: str, run_time: datetime) -> Docum
         log.warning("No month is closed yet; there is no review to publish")
         return None
 
+    closed = shop.focused_on(Period.months(months[0], months[-1].month - months[0].month + 1))
+
     def of_closed_months(metric) -> DataFrame:
-        return metric(shop).where(F.col("order_month").between(months[0], months[-1]))
+        return metric(closed).where(F.col("order_month").between(months[0], months[-1]))
 
     about = {"run_time": run_time.isoformat(), "months": list(map(str, months)), "plan": shop.plan.entries()}
-    document = Document(shop.spark, folder, about)
-    document.add(
+    draft = Draft(shop.spark, shop.folder, about, GROWING)
+    draft.add(
         {
             "previous_quarter": partial(revenue.previous_quarter, shop),
             "previous_quarter_agents": partial(agents.previous_quarter_agents, shop),
@@ -74,9 +80,8 @@ def publish_review(shop: PreparedShop, folder: str, run_time: datetime) -> Docum
         }
         | {name: partial(of_closed_months, metric) for name, metric in MONTH_METRICS.items()}
     )
-    document.add({"quarter_headline": lambda: quarter_headline(document.table("previous_quarter"))})
-    document.publish(REVIEW)
-    return document
+    draft.add({"quarter_headline": lambda: quarter_headline(draft.table("previous_quarter"))})
+    return draft.publish(f"{folder}/{REVIEW}")
 
 
 def monthly_review(shop: Shop, folder: str, run_time: datetime) -> Document | None:
@@ -90,7 +95,7 @@ def headlines(spark: SparkSession, folder: str) -> DataFrame:
     columns = StructType.fromDDL(HEADLINE_SCHEMA)
     if not exists(spark, f"{folder}/{REVIEW}"):
         return no_rows(spark, columns)
-    table = Document.load(spark, folder, REVIEW).table
+    table = Document.load(spark, f"{folder}/{REVIEW}").table
     return side_by_side(
         table("month_summary"),
         table("month_growth").select("order_month", "mom_pct", "yoy_pct"),

@@ -3,17 +3,18 @@
 import json
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.jobs.daily import prepare_and_archive, publish_dashboard
+from orderloom.jobs.archive import last_month
+from orderloom.jobs.daily import publish_and_archive
 from orderloom.jobs.monthly import publish_review
 from orderloom.rules import DEFAULT_RULES, Rules
-from orderloom.shop import ExportShop
+from orderloom.shop import ExportShop, PreparedShop
 from orderloom.sources import storage
-from orderloom.sources.downloads import judge_downloads, without_superseded
+from orderloom.sources.downloads import count_superseded, judge_downloads, without_superseded
 from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
@@ -49,13 +50,24 @@ class Refresh:
             return False
         return True
 
+    def _archives_today(self, month: date, run_time: datetime) -> bool:
+        """Whether `month` is for this day's runs to archive. A note keeps the answer for the day's later starts."""
+        note = f"{self.folder}/archiving/{run_time.date()}-{month:%Y-%m}"
+        if not self.archive.holds(month):
+            storage.write_text(self.spark, note, "")
+        return storage.exists(self.spark, note)
+
     def run_on_files(self, files: DataFrame, run_time: datetime, catch_up: bool = False) -> bool:
-        """`run` on export files that have not been read yet. Superseded downloads are not even decoded."""
+        """`run` on export files that have not been read yet, each of which is added to the report table `files`.
+
+        Superseded downloads are not even decoded.
+        """
         if not self._is_due(run_time, catch_up):
             return False
         listing = files.select("file_name", "modified_at")
+        current = without_superseded(files, judge_downloads(listing, self.rules), "file_name")
         with storage.scratch_folder(self.spark) as scratch:
-            exports = read_exports(without_superseded(files, judge_downloads(listing), "file_name"), folder=scratch)
+            exports = read_exports(current, folder=scratch, report=f"{self.folder}/files")
             return self.run(exports.identified_rows(), listing, run_time)
 
     def run(self, raw: DataFrame, listing: DataFrame, run_time: datetime, catch_up: bool = False) -> bool:
@@ -66,25 +78,26 @@ class Refresh:
         """
         if not self._is_due(run_time, catch_up):
             return False
-        judged = storage.checkpoint(judge_downloads(listing))
+        judged = storage.checkpoint(judge_downloads(listing, self.rules))
         shop = ExportShop(without_superseded(raw, judged), self.plan, self.rules)
         with storage.scratch_folder(self.spark) as scratch:
-            prepared, archived = prepare_and_archive(shop, self.archive, scratch)
-            dashboard = publish_dashboard(prepared, self.folder, run_time)
+            prepared = PreparedShop(shop, scratch)
+            month = last_month(prepared)
+            archives_today = self._archives_today(month, run_time)
+            dashboard = publish_and_archive(prepared, self.archive, self.folder, run_time)
             if run_time.day == 1:
                 publish_review(prepared, self.folder, run_time)
-            line_count = prepared.lines.count()
 
-        kpi = dashboard.row("mtd_kpi")
+        kpi = dashboard.table("mtd_kpi").first()
         summary = {
-            "run_day": str(run_time.date()),
-            "files_dropped": judged.where("NOT kept").count(),
-            "line_count": line_count,
+            "run_day": run_time.date(),
+            "files_dropped": count_superseded(judged),
+            "line_count": prepared.line_count,
             **{name: kpi[name] for name in ("report_day", "rev", "orders", "achievement_pct")},
-            "lines_archived": archived.lines,
+            "lines_archived": self.archive.read([month]).count() if archives_today else 0,
             "is_stale": dashboard.about["is_stale"],
         }
-        storage.write_text(self.spark, self._log_entry(run_time), json.dumps(summary))
+        storage.write_text(self.spark, self._log_entry(run_time), json.dumps(summary, default=str))
         return True
 
     def finished_runs(self) -> DataFrame:

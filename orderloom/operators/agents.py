@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
+from orderloom.functions.dates import month_of
 from orderloom.functions.numeric import pct, ratio, whole, whole_quotient
 from orderloom.operators.distributions import time_profile
 from orderloom.operators.joins import shuffled, side_by_side
-from orderloom.operators.lines import identified
 from orderloom.operators.quantiles import medians
 from orderloom.operators.ranking import Ordering, rank_within, top_within
 from orderloom.operators.reorders import credit_agents
-from orderloom.operators.revenue import last_sale_day
 from orderloom.periods import DAY, Period
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint
@@ -26,11 +25,11 @@ def _best_first() -> Ordering:
     return [F.desc("exact_rev"), "campaign"]
 
 
-def rank_agents(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
-    """All agents of each named period, ranked. Periods may overlap but not exceed a year."""
+def agent_totals(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
+    """The figures of all agents in each named period. Periods may overlap but not exceed a year."""
     periods_of_order = F.array_compact(F.array(*[F.when(span.holds(), name) for name, span in periods.items()]))
     month_bits = F.expr("bit_or(shiftleft(1, month(order_month)))")
-    agents = (
+    return (
         credit_agents(shop.orders_in(*periods.values()), shop.deductions, shop.rules)
         .withColumn("period", F.explode(periods_of_order))
         .groupBy("period", "campaign")
@@ -43,9 +42,6 @@ def rank_agents(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
             F.bit_count(month_bits).alias("active_months"),
         )
     )
-    return rank_within(agents, ["period"], _best_first()).select(
-        "period", "campaign", "ranking", "rev", "orders", "customers", "aov", "active_months"
-    )
 
 
 def agent_leaderboards(shop: Shop, count: int = 10) -> DataFrame:
@@ -53,15 +49,19 @@ def agent_leaderboards(shop: Shop, count: int = 10) -> DataFrame:
     clock = shop.clock
     in_full = {"mtd": clock.this_month, "last_week": Period(clock.week_start - 7 * DAY, clock.week_start)}
     best_only = {"last_24h": clock.last_24_hours, "last_quarter": Period.quarter_before(clock.day)}
-    ranked = rank_agents(shop, in_full | best_only)
-    return ranked.where(ranked.period.isin(*in_full) | (ranked.ranking <= count))
+    agents = checkpoint(agent_totals(shop, in_full | best_only))
+    everyone = rank_within(agents.where(agents.period.isin(*in_full)), ["period"], _best_first())
+    best = top_within(agents.where(agents.period.isin(*best_only)), ["period"], _best_first(), count)
+    shown = ("period", "campaign", "ranking", "rev", "orders", "customers", "aov", "active_months")
+    return everyone.union(best).select(*shown)
 
 
 def previous_quarter_agents(shop: Shop, count: int = 10) -> DataFrame:
     """The best agents of the quarter before the newest sale."""
-    anchor = last_sale_day(shop.order_summaries("order_ts")) or shop.clock.day
-    ranked = rank_agents(shop, {"quarter": Period.quarter_before(anchor)})
-    return ranked.where(ranked.ranking <= count).drop("period")
+    quarter = Period.quarter_before(shop.last_sale_day() or shop.clock.day)
+    best = top_within(agent_totals(shop, {"quarter": quarter}), ["period"], _best_first(), count)
+    start = F.lit(quarter.start.date()).alias("quarter_start")
+    return best.select(start, "ranking", "campaign", "rev", "orders", "active_months")
 
 
 def agent_scorecard(shop: Shop) -> DataFrame:
@@ -79,7 +79,7 @@ def agent_scorecard(shop: Shop) -> DataFrame:
         F.expr("count_if(product_lines > 1)").alias("multi_line_orders"),
         F.expr("max(hour(order_ts)) - min(hour(order_ts)) + 1").alias("working_hours"),
     )
-    first_months = identified(orders).groupBy("customer_id").agg(F.min("order_month").alias("first_month"))
+    first_months = shop.first_orders(orders).select("customer_id", month_of("first_order_ts").alias("first_month"))
     served = (
         credited.select(*AGENT_MONTH, "customer_id")
         .distinct()

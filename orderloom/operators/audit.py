@@ -23,7 +23,7 @@ from orderloom.sources.export_files import Exports
 def _newest_times(shop: Shop) -> DataFrame:
     """One row: the report day, and the times of the newest line and the newest sale."""
     sold_at = F.when(is_sale(shop.rules), F.col("order_ts"))
-    newest = shop.lines.agg(F.max("order_ts").alias("newest_line_ts"), F.max(sold_at).alias("sale_ts"))
+    newest = shop.newest_lines().agg(F.max("order_ts").alias("newest_line_ts"), F.max(sold_at).alias("sale_ts"))
     day = F.lit(shop.as_of) if shop.as_of else newest.newest_line_ts.cast("date")
     return newest.select(
         day.alias("report_day"), "newest_line_ts", F.coalesce("sale_ts", end_of_day(day)).alias("newest_sale_ts")

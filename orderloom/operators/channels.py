@@ -27,7 +27,7 @@ def with_source(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def source_mix(shop: Shop) -> DataFrame:
     """Revenue share, order value and new customers by source, for every month."""
     sources = (
-        customer_months(with_source(shop.orders, shop.rules), also_by=["source_label"])
+        customer_months(shop, with_source(shop.orders, shop.rules), also_by=["source_label"])
         .groupBy("order_month", "source_label")
         .agg(F.sum("orders").alias("orders"), measures.exact_rev("exact_rev"), *mix_counts())
     )

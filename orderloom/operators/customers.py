@@ -25,8 +25,8 @@ from orderloom.rules import Rules
 from orderloom.shop import Shop, needs_report_day
 
 
-def customer_months(orders: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """Orders summed per customer and month, with the customer's `first_order_ts` and whether they are new.
+def customer_months(shop: Shop, orders: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """A shop's orders summed per customer and month, with the customer's `first_order_ts` and whether they are new.
 
     Guests share one row per month, whose `is_new` is null. `also_by` splits the rows further and must take
     few values, since a customer's rows meet in one window.
@@ -35,8 +35,7 @@ def customer_months(orders: DataFrame, also_by: Sequence[str] = ()) -> DataFrame
         measures.orders(), measures.exact_rev(), F.min("order_ts").alias("first_order_ts")
     )
     is_new = F.when(F.isnotnull("customer_id"), month_of("first_order_ts") == F.col("order_month"))
-    first_ever = F.min("first_order_ts").over(Window.partitionBy("customer_id"))
-    return months.withColumn("first_order_ts", first_ever).withColumn("is_new", is_new)
+    return shop.with_first_orders(months).withColumn("is_new", is_new)
 
 
 def mix_counts() -> list[Column]:
@@ -62,7 +61,7 @@ def customer_mix_since(customers: DataFrame, start: datetime) -> DataFrame:
 
 def customer_month_status(shop: Shop) -> DataFrame:
     """Each customer as new or returning, in every month in which they bought."""
-    return customer_months(identified(shop.orders)).select(
+    return customer_months(shop, identified(shop.orders)).select(
         "order_month", "customer_id", "first_order_ts", "is_new", "orders", whole("exact_rev").alias("rev")
     )
 
@@ -71,7 +70,8 @@ def customer_month_status(shop: Shop) -> DataFrame:
 def new_customer_trend(shop: Shop, months: int = 6) -> DataFrame:
     """New and returning customers of the last months."""
     shown = shop.clock.last_months(months)
-    active = customer_months(identified(shop.orders)).where(F.col("order_month") >= shown[0])
+    shop = shop.focused_on(Period.months(shown[0], months))
+    active = customer_months(shop, identified(shop.orders)).where(F.col("order_month") >= shown[0])
     return (
         with_fillers(active.select("order_month", "is_new"), "order_month", shown)
         .groupBy("order_month")
@@ -87,10 +87,13 @@ def customer_trend(shop: Shop) -> DataFrame:
     recent = shop.clock.look_back(29 * DAY)
     prior = Period(recent.start - 90 * DAY, recent.start)
     age = F.when(recent.holds(), 0).when(prior.holds(), 1).otherwise(2)
-    per_customer = shop.orders.groupBy("customer_id", age.alias("age")).agg(measures.orders(), measures.exact_rev())
-
-    is_new = F.col("age") == F.max("age").over(Window.partitionBy("customer_id"))
-    flagged = per_customer.withColumn("is_new", F.when(F.isnotnull("customer_id"), is_new)).where("age < 2")
+    shop = shop.focused_on(Period(prior.start, recent.end))
+    per_customer = shop.orders.groupBy("customer_id", age.alias("age")).agg(
+        measures.orders(), measures.exact_rev(), F.min("order_ts").alias("first_order_ts")
+    )
+    start = F.when(F.col("age") == 0, wall_clock(recent.start)).otherwise(wall_clock(prior.start))
+    is_new = F.when(F.isnotnull("customer_id"), F.col("first_order_ts") >= start)
+    flagged = shop.with_first_orders(per_customer).withColumn("is_new", is_new).where("age < 2")
     periods = (
         with_fillers(flagged, "age", [0, 1])
         .groupBy("age")
@@ -258,7 +261,7 @@ def cohort_retention(shop: Shop) -> DataFrame:
     """Each month's new customers followed through every later month: how many buy, and for how much."""
     cohort = month_of("first_order_ts")
     activity = (
-        customer_months(identified(shop.orders))
+        customer_months(shop, identified(shop.orders))
         .groupBy(
             cohort.alias("cohort_month"), F.months_between("order_month", cohort).cast("int").alias("months_since")
         )

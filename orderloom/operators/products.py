@@ -76,7 +76,8 @@ def spend_band_products(shop: Shop, count: int = 25, price_basis: PriceBasis = "
     shop = shop.pinned("order_total", "product_name", "line_price", "quantity")
     band = band_number(F.col("order_total"), shop.rules.spend_bands)
     orders = shuffled(shop.orders.select("order_id", "order_month", band.alias("band")).where("band > 0"))
-    sales = skew_join(shop.sales.select("order_id", "product_name", "line_price", "quantity"), orders, "order_id")
+    goods = shop.sales_of_orders().select("order_id", "product_name", "line_price", "quantity")
+    sales = skew_join(goods, orders, "order_id")
     keys = ["order_month", "band"]
     best = top_within(product_totals(sales, keys, price_basis), keys, [F.desc("exact_rev"), "product_name"], count)
     return best.select(

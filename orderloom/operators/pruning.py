@@ -46,9 +46,5 @@ class Orders:
         return rows.where(any_of(F.col("order_id").between(year.lowest, year.highest) for year in self._ranges))
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """Exactly the `rows` of these orders."""
+        """Exactly the `rows` of these orders, even where one stray id has stretched a range."""
         return having_key(self.prune(rows), broadcast_if_few(self.ids, self.occurrences), "order_id")
-
-    def around(self, rows: DataFrame) -> DataFrame:
-        """The `rows` of these orders and perhaps of some others, by the cheaper way. No order comes in part."""
-        return self.pick(rows) if self._ranges is None else self.prune(rows)

@@ -147,16 +147,11 @@ def daily_cumulative(shop: Shop) -> DataFrame:
     )
 
 
-def last_sale_day(summaries: DataFrame) -> date | None:
-    """The day of the newest sale line in some order summaries, on which quarter reviews are anchored."""
-    return summaries.agg(F.max(day_of("last_line_ts"))).first()[0]
-
-
 def quarter_to_date(shop: Shop) -> DataFrame:
     """The quarter up to the newest sale, against the same span and the whole quarter last year."""
-    header = ("order_ts", "order_total")
+    header = ("order_ts", "order_month", "order_total")
     orders = shop.reuse(shop.order_summaries(*header).select(*header, "last_line_ts"))
-    sold_on = last_sale_day(orders)
+    sold_on = shop.last_sale_day(orders)
     anchor = sold_on or shop.clock.day
     start = quarter_start(anchor)
     periods = {
@@ -165,7 +160,7 @@ def quarter_to_date(shop: Shop) -> DataFrame:
         "full": Period.months(add_months(start, -12), 3),
     }
     rev, same_span_rev, full_rev = (F.col(f"{name}.rev") for name in periods)
-    compared = orders.where(periods["so_far"].holds() | periods["full"].holds())
+    compared = in_periods(orders, periods["so_far"], periods["full"])
     review = compared.agg(*_period_sums(periods)).select(
         F.lit(anchor).alias("anchor_day"),
         F.lit(start).alias("quarter_start"),
@@ -186,7 +181,7 @@ def quarter_to_date(shop: Shop) -> DataFrame:
 def previous_quarter(shop: Shop) -> DataFrame:
     """The quarter before the newest sale: its three months, and a total with customer mix and best agent."""
     orders = shop.reuse(shop.order_summaries("order_ts", "order_month", "order_total", "customer_id", "campaign"))
-    sold_on = last_sale_day(orders)
+    sold_on = shop.last_sale_day(orders)
     quarter = Period.quarter_before(sold_on or shop.clock.day)
     months = [add_months(quarter.start.date(), offset) for offset in range(3)]
 

@@ -1,6 +1,7 @@
 """Revenue against the sales plan: achievement, projection to month end, and quotas."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import IllegalArgumentException
@@ -24,7 +25,7 @@ from orderloom.operators.joins import side_by_side
 from orderloom.operators.lines import in_periods
 from orderloom.operators.quantiles import medians
 from orderloom.operators.revenue import daily_revenue
-from orderloom.periods import DAY, Period, add_months
+from orderloom.periods import DAY, Period, ReportClock, add_months
 from orderloom.shop import Shop, needs_report_day
 from orderloom.sources.sales_plan import SalesPlan
 
@@ -77,8 +78,8 @@ def mtd_kpi(shop: Shop) -> DataFrame:
     orders, customers = shop.history()
     figures = side_by_side(
         customer_mix_since(customers, this_month.start),
-        medians(orders.where(this_month.holds()), ["order_month"], "order_total"),
-        orders.where(last_year.holds()).agg(whole(F.sum("order_total")).alias("last_year_rev")),
+        medians(in_periods(orders, this_month), ["order_month"], "order_total"),
+        in_periods(orders, last_year).agg(whole(F.sum("order_total")).alias("last_year_rev")),
     )
     return figures.select(
         F.lit(shop.clock.day).alias("report_day"),
@@ -102,7 +103,7 @@ def month_summary(shop: Shop) -> DataFrame:
         return whole_quotient(spend, orders)
 
     months = (
-        customer_months(shop.orders)
+        customer_months(shop, shop.orders)
         .groupBy("order_month")
         .agg(
             month_length("order_month").alias("days_in_month"),
@@ -130,14 +131,36 @@ def run_rate_projection(shop: Shop, today: date | None = None) -> DataFrame:
 
     The days left follow the report day. If `today` lies in the report month they start with it instead.
     """
-    return _run_rate(shop, shop.orders_in(Period.months(add_months(shop.clock.month, -1), 2)), today)
+    return _run_rate(shop, _since_last_month(shop), [today]).drop("run_day")
 
 
-def _run_rate(shop: Shop, orders: DataFrame, today: date | None = None) -> DataFrame:
+@needs_report_day
+def open_day_projection(shop: Shop, run_days: Sequence[date] | None = None) -> DataFrame:
+    """The projection as a live run makes it on each of `run_days`, for which that day is still open for sales.
+
+    By default they run from the report day through the first day of the next month.
+    """
+    clock = shop.clock
+    if run_days is None:
+        run_days = [clock.day + later * DAY for later in range(clock.days_in_month - clock.day.day + 2)]
+    projections = _run_rate(shop, _since_last_month(shop), sorted(set(run_days)))
+    return projections.drop("confidence").withColumn("on_track", F.expr("projected_rev >= target"))
+
+
+def _since_last_month(shop: Shop) -> DataFrame:
+    return shop.orders_in(Period.months(add_months(shop.clock.month, -1), 2))
+
+
+def _days_left(clock: ReportClock, run_day: date | None) -> int:
+    is_open = run_day is not None and run_day.replace(day=1) == clock.month
+    return clock.days_in_month - (run_day.day - 1 if is_open else clock.day.day)
+
+
+def _run_rate(shop: Shop, orders: DataFrame, run_days: Sequence[date | None] = (None,)) -> DataFrame:
     clock, target = shop.clock, shop.plan.target(shop.clock.month)
     day, length = clock.day.day, clock.days_in_month
     pace_days = min(PACE_DAYS, day)
-    days_left = length - today.day + 1 if today and today.replace(day=1) == clock.month else length - day
+    runs = [{"run_day": run_day and str(run_day), "days_left": _days_left(clock, run_day)} for run_day in run_days]
     periods = {
         "so_far": clock.this_month,
         "recent": Period.days(clock.day - (pace_days - 1) * DAY, clock.day),
@@ -148,15 +171,16 @@ def _run_rate(shop: Shop, orders: DataFrame, today: date | None = None) -> DataF
         *[F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()]
     )
     rev, last_month = whole("so_far"), whole("last_month")
-    projected = _projection(sums.so_far, sums.recent, F.lit(pace_days), F.lit(days_left))
+    projected = _projection(sums.so_far, sums.recent, F.lit(pace_days), F.col("days_left"))
     pace_pct = whole_quotient(rev.cast("decimal(19,0)") * (100 * length), F.lit(target).cast("decimal(19,0)") * day)
     confidence = F.when(pace_pct >= 100, "high").when(pace_pct >= MEDIUM_PACE_PCT, "medium").otherwise("low")
-    return sums.select(
+    return sums.select("*", F.inline(literal(runs, "array<struct<run_day: date, days_left: int>>"))).select(
+        "run_day",
         F.lit(clock.day).alias("report_day"),
         rev.alias("rev"),
         _target(shop).alias("target"),
         whole("recent").alias("recent_rev"),
-        F.lit(days_left).alias("days_left"),
+        "days_left",
         projected.alias("projected_rev"),
         pct_or_null(projected, _target(shop)).alias("projected_pct"),
         F.zeroifnull(pct_of_positive(projected - last_month, last_month)).alias("vs_last_month_pct"),

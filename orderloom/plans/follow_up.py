@@ -7,12 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import agents, baskets, follow_up, products, segments
+from orderloom.operators.reorders import DEDUCTION_COLUMNS
 from orderloom.session import run_together
 from orderloom.shop import Shop
 from orderloom.sources.tables import open_shop
 
 log = logging.getLogger(__name__)
 
+_SHARED_COLUMNS = ("order_total", "customer_id", "product_name", "quantity")
+
 
 def recent_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's orders."""
@@ -26,14 +29,15 @@ def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers at risk, orders to chase and pairs to promote."""
-    parts = (segments.rfm_grid, follow_up.unpaid_orders, baskets.product_pairs)
-    return follow_up.action_focus(*_evaluate(open_shop(spark, data_dir), *parts))
+    shop = open_shop(spark, data_dir).pinned(*_SHARED_COLUMNS, "customer_name")
+    return follow_up.action_focus(*_evaluate(shop, segments.rfm_grid, follow_up.unpaid_orders, baskets.product_pairs))
 
 
 def strategy_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products to keep, products to drop and the best agents."""
+    shop = open_shop(spark, data_dir).pinned(*_SHARED_COLUMNS, *DEDUCTION_COLUMNS)
     parts = (products.top_products_mtd, products.dormant_products, agents.agent_leaderboards)
-    return follow_up.strategy_shortlist(*_evaluate(open_shop(spark, data_dir), *parts))
+    return follow_up.strategy_shortlist(*_evaluate(shop, *parts))
 
 
 def _evaluate(shop: Shop, *metrics: Callable[[Shop], DataFrame]) -> list[DataFrame]:

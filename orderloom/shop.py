@@ -1,18 +1,20 @@
 """The tables that all metrics start from, together with the shop's rules, plan and report day."""
 
 from collections.abc import Callable
+from copy import copy
 from datetime import date, datetime
 from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of
 from orderloom.functions.status import is_sale
-from orderloom.operators.joins import having_key
+from orderloom.operators.joins import having_key, shuffled
 from orderloom.operators.lines import (
     LINE_FACTS,
     customer_lifetimes,
+    identified,
     in_periods,
     merge_exports,
     newest_merged_ts,
@@ -118,8 +120,15 @@ class Shop:
         return order_summaries(self.sales, columns)
 
     def lines_around(self, *periods: Period) -> DataFrame:
-        """All lines of at least those orders that have a line in one of `periods`."""
-        return self._lines_of(Orders(self._dated_in(*periods)).around(self.rows))
+        """All lines of the orders that have a line in one of `periods`."""
+        return self._lines_of(self._orders_touching(*periods).pick(self.rows))
+
+    def _orders_touching(self, *periods: Period) -> Orders:
+        return Orders(self.reuse(self._dated_in(*periods).select("order_id")))
+
+    def whole_lines_around(self, *periods: Period) -> DataFrame:
+        """`lines_around` with every export column."""
+        return self.lines_around(*periods)
 
     def sales_in(self, *periods: Period) -> DataFrame:
         """The sale lines whose own time is in one of `periods`."""
@@ -129,6 +138,32 @@ class Shop:
         """The orders of `periods`, found without working out the headers of all other orders."""
         return in_periods(order_headers(valid_lines(self.lines_around(*periods), self.rules)), *periods)
 
+    def focused_on(self, period: Period) -> "Shop":
+        """This shop for figures about `period` alone. Its `orders` may lack those of other times."""
+        return self
+
+    def sales_of_orders(self) -> DataFrame:
+        """At least the sale lines of this shop's `orders`, whatever their own times."""
+        return self.sales
+
+    def newest_lines(self) -> DataFrame:
+        """Lines among which are the newest of all and the newest sale."""
+        return self.lines
+
+    def last_sale_day(self, summaries: DataFrame | None = None) -> date | None:
+        """The day of the newest sale line, on which quarter reviews are anchored; from order `summaries` at hand."""
+        if summaries is None:
+            return self.sales.agg(F.max(day_of())).first()[0]
+        return summaries.agg(F.max(day_of("last_line_ts"))).first()[0]
+
+    def first_orders(self, orders: DataFrame) -> DataFrame:
+        """Every customer's `first_order_ts` of all time, given this shop's `orders` in any columns."""
+        return identified(orders).groupBy("customer_id").agg(F.min("order_ts").alias("first_order_ts"))
+
+    def with_first_orders(self, sums: DataFrame) -> DataFrame:
+        """Widen the `first_order_ts` of a few `sums` per customer, which cover this shop's orders, to all time."""
+        return sums.withColumn("first_order_ts", F.min("first_order_ts").over(Window.partitionBy("customer_id")))
+
     def reuse(self, frame: DataFrame) -> DataFrame:
         """Make a selection from this shop's tables cheap to read more than once."""
         return checkpoint(frame)
@@ -166,21 +201,51 @@ class ExportShop(Shop):
 class PreparedShop(Shop):
     """A shop whose base tables were all worked out once, for the many sections of a report.
 
-    They are kept as tables in `folder`, in the columns that reports read.
+    They are kept as tables in `folder`, in the columns that reports read. Lines and orders are stored by month, so
+    a section reads only its own months and looks up earlier history in the table of customers.
     """
 
     def __init__(self, shop: Shop, folder: str):
         flagged = shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS, is_sale(shop.rules).alias("is_sale"))
         lines, self.deductions = run_together(
             shop.spark,
-            lambda: store(flagged, folder) if isinstance(shop, ExportShop) else flagged,
+            lambda: store(flagged, folder, by="order_month") if isinstance(shop, ExportShop) else flagged,
             lambda: store(shop.deductions, folder),
         )
         super().__init__(lines, shop.plan, shop.rules, shop.as_of)
-        self.sales = lines.where("is_sale")
-        self.orders = store(order_summaries(self.sales, HEADER_COLUMNS), folder)
+        self.folder, self._source, self.sales = folder, shop, lines.where("is_sale")
+        self.orders, (self.newest_line_ts, self._last_sale_day, self.line_count) = run_together(
+            shop.spark,
+            lambda: store(order_summaries(self.sales, HEADER_COLUMNS), folder, by="order_month"),
+            lines.agg(F.max("order_ts"), F.max(F.when(lines.is_sale, day_of())), F.count("*")).first,
+        )
         self.customers = store(customer_lifetimes(self.orders), folder)
 
+    def whole_lines_around(self, *periods: Period) -> DataFrame:
+        return self._source._lines_of(self._orders_touching(*periods).pick(self._source.rows))
+
+    def focused_on(self, period: Period) -> Shop:
+        focused = copy(self)
+        focused.orders = self.orders_in(period)
+        return focused
+
+    def sales_of_orders(self) -> DataFrame:
+        return Orders(self.orders).prune(self.sales)
+
+    def newest_lines(self) -> DataFrame:
+        if self._last_sale_day is None:
+            return self.lines
+        return self.lines.where(F.col("order_month") >= self._last_sale_day.replace(day=1))
+
+    def last_sale_day(self, summaries: DataFrame | None = None) -> date | None:
+        return self._last_sale_day
+
+    def first_orders(self, orders: DataFrame) -> DataFrame:
+        return self.customers.select("customer_id", "first_order_ts")
+
+    def with_first_orders(self, sums: DataFrame) -> DataFrame:
+        return sums.drop("first_order_ts").join(shuffled(self.first_orders(self.orders)), "customer_id", "left")
+
     def order_summaries(self, *columns: str) -> DataFrame:
         return self.orders.select("order_id", *columns, *LINE_FACTS)
 

@@ -1,12 +1,13 @@
 """Reports as JSON documents made of named sections, each the rows of one metric.
 
-Most sections have a fixed size and are embedded. One that outgrows `EMBEDDED_ROWS` is written by Spark as JSON
-lines beside the document, which then points to it. No section is ever cut short.
+A document has one layout at every size: `about` the run, the sections' `schemas`, and their rows under `sections`.
+Every row stands on a line of its own and names its section. So a section that grows with the shop can be streamed
+into the file, and read back by Spark, without ever being held in memory.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -17,62 +18,98 @@ from orderloom.functions.nested import literal
 from orderloom.session import run_together
 from orderloom.sources import storage
 
-EMBEDDED_ROWS = 10_000
-
 # Rows are sorted by these columns where a section has them, then by all others.
 LEADING_COLUMNS = ("order_month", "period", "ranked_by", "band", "topic", "shortlist", "ranking")
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
 
+def _as_lines(rows: DataFrame, name: str) -> DataFrame:
+    """The sorted rows as lines of a document. Each opens with a comma, which the first of a section drops."""
+    order = dict.fromkeys(column for column in (*LEADING_COLUMNS, *rows.columns) if column in rows.columns)
+    row = F.to_json(F.struct(F.lit(name).alias("section"), "*"), {"ignoreNullFields": "false"})
+    return rows.orderBy(*order).select(F.concat(F.lit(","), row).alias("value"))
 
-@dataclass
+
+def _as_rows(lines: DataFrame, name: str, schema: str) -> DataFrame:
+    row = F.expr("trim(LEADING ',' FROM value)")
+    own = lines.where(row.startswith(f'{{"section":{json.dumps(name, ensure_ascii=False)},'))
+    return own.select(F.inline(F.array(F.from_json(row, schema))))
+
+
+@dataclass(frozen=True)
 class Document:
-    """A report in `folder`: its sections, which depend only on the data, and facts `about` the run."""
+    """A published report: facts `about` its run, and the `schemas` of its sections."""
 
     spark: SparkSession
-    folder: str
-    about: dict = field(default_factory=dict)
-    sections: dict[str, dict] = field(default_factory=dict)
+    path: str
+    about: dict
+    schemas: dict[str, str]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, name: str) -> "Document":
-        """Read the document that was published as `name`."""
-        text = storage.read_text(spark, f"{folder}/{name}")
-        if text is None:
-            raise FileNotFoundError(f"{folder}/{name} has not been published")
-        return cls(spark, folder, **json.loads(text))
-
-    def add(self, metrics: Mapping[str, Callable[[], DataFrame]], embedded_rows: int = EMBEDDED_ROWS) -> None:
+    def load(cls, spark: SparkSession, path: str) -> "Document":
+        """Open a published document. Only its first line is read."""
+        if not storage.exists(spark, path):
+            raise FileNotFoundError(f"{path} has not been published")
+        head = json.loads(spark.read.text(path).first().value + "}}")
+        return cls(spark, path, head["about"], head["schemas"])
+
+    def table(self, name: str) -> DataFrame:
+        """A section's rows with their types."""
+        return _as_rows(self.spark.read.text(self.path), name, self.schemas[name])
+
+
+@dataclass
+class Draft:
+    """A report in the making. Its sections depend only on the data, and each is computed once.
+
+    Those named in `growing` wait as files in the `scratch` folder. All others must be bounded by their definition,
+    as a top ten or the days of a month are, and wait in memory.
+    """
+
+    spark: SparkSession
+    scratch: str
+    about: dict
+    growing: Collection[str] = ()
+    schemas: dict[str, str] = field(default_factory=dict, init=False)
+    _lines: dict[str, list[str]] = field(default_factory=dict, init=False)
+    _folders: dict[str, str] = field(default_factory=dict, init=False)
+
+    def add(self, metrics: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Compute sections side by side."""
-        builders = (partial(self._section, name, metric, embedded_rows) for name, metric in metrics.items())
-        self.sections.update(zip(metrics, run_together(self.spark, *builders)))
+        schemas = run_together(self.spark, *(partial(self._compute, *entry) for entry in metrics.items()))
+        self.schemas.update(zip(metrics, schemas))
 
-    def _section(self, name: str, metric: Callable[[], DataFrame], embedded_rows: int) -> dict:
+    def _compute(self, name: str, metric: Callable[[], DataFrame]) -> str:
         rows = metric()
-        order = dict.fromkeys(column for column in (*LEADING_COLUMNS, *rows.columns) if column in rows.columns)
-        rows = rows.orderBy(*order)
-        section = {"schema": ", ".join(map(" ".join, rows.dtypes))}
-        head = rows.limit(embedded_rows + 1).select(F.to_json(F.struct("*"), _KEEP_NULLS)).collect()
-        if len(head) <= embedded_rows:
-            return section | {"rows": [json.loads(text) for (text,) in head]}
-        attachment = f"attachments/{name}-{uuid.uuid4().hex}"
-        rows.write.options(**_KEEP_NULLS).json(f"{self.folder}/{attachment}")
-        return section | {"attachment": attachment}
+        if name in self.growing:
+            self._folders[name] = f"{self.scratch}/section-{uuid.uuid4().hex}"
+            _as_lines(storage.checkpoint(rows), name).write.text(self._folders[name])
+        else:
+            self._lines[name] = [line for (line,) in _as_lines(rows.repartition(1), name).collect()]
+        return ", ".join(map(" ".join, rows.dtypes))
 
     def table(self, name: str) -> DataFrame:
-        """A section's rows with their types, whether embedded or attached."""
-        section = self.sections[name]
-        if "attachment" in section:
-            return self.spark.read.schema(section["schema"]).json(f"{self.folder}/{section['attachment']}")
-        rows = literal(section["rows"], f"array<struct<{section['schema']}>>")
-        return self.spark.range(1, numPartitions=1).select(F.inline(rows))
-
-    def row(self, name: str) -> dict:
-        """The JSON values of a section that has exactly one row."""
-        (only,) = self.sections[name]["rows"]
-        return only
-
-    def publish(self, name: str) -> None:
-        """Write the document as `name`, replacing an earlier one in a single step."""
-        content = {"about": self.about, "sections": self.sections}
-        storage.write_text(self.spark, f"{self.folder}/{name}", json.dumps(content, ensure_ascii=False))
+        """The rows of a section that has been added, for sections that build on it."""
+        if name in self.growing:
+            lines = self.spark.read.text(self._folders[name])
+        else:
+            in_memory = F.explode(literal(self._lines[name], "array<string>")).alias("value")
+            lines = self.spark.range(1, numPartitions=1).select(in_memory)
+        return _as_rows(lines, name, self.schemas[name])
+
+    def publish(self, path: str) -> Document:
+        """Write the document, replacing an earlier one in a single step."""
+        storage.write_pieces(self.spark, path, self._pieces())
+        return Document(self.spark, path, self.about, self.schemas)
+
+    def _pieces(self) -> Iterator[str | storage.FileTail]:
+        head = {"about": self.about, "schemas": self.schemas, "sections": {}}
+        yield json.dumps(head, ensure_ascii=False).removesuffix("}}")
+        for number, name in enumerate(self.schemas):
+            yield f"{',' if number else ''}\n{json.dumps(name)}: [\n"
+            if name in self.growing:
+                parts = storage.data_files(self.spark, self._folders[name])
+                yield from (storage.FileTail(part, skip=int(part == parts[0])) for part in parts)
+            else:
+                yield "".join(f"{line}\n" for line in self._lines[name]).removeprefix(",")
+            yield "]"
+        yield "\n}}\n"

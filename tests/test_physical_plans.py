@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from orderloom import Shop
-from orderloom.operators import customers, joins, products, revenue
+from orderloom.operators import channels, customers, joins, products, revenue
 from orderloom.operators.pruning import MAX_RANGES, Orders
 from orderloom.operators.ranking import first_within
+from orderloom.shop import PreparedShop
 from orderloom.sources import storage
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.tables import open_shop
@@ -47,6 +48,20 @@ def test_a_stored_table_is_pruned_by_month(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*>= 2026-05-01", plan)
 
 
+def test_report_sections_read_only_their_own_months(shop, tmp_path):
+    prepared = PreparedShop(shop, str(tmp_path))
+    sections = (
+        channels.source_mix(prepared.focused_on(prepared.clock.this_month)),
+        customers.new_customer_trend(prepared),
+        customers.customer_trend(prepared),
+        products.top_products_mtd(prepared),
+        revenue.week_comparison(prepared),
+    )
+    for section in sections:
+        scans = [scan for scan in re.findall("FileScan .*", final_plan(section)) if "order_month" in scan]
+        assert scans and not any("PartitionFilters: []" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("prefixes", [["#2026"], ["#2025", "#2026"], list("abcdefg")], ids=["one", "two", "scattered"])
 def test_orders_are_picked_whole_however_their_ids_are_spread(spark, tmp_path, prefixes):
     ids = [f"{prefix}{number}" for prefix in prefixes for number in range(5)]
@@ -54,9 +69,7 @@ def test_orders_are_picked_whole_however_their_ids_are_spread(spark, tmp_path, p
     wanted = [name for name in ids if name[-1] in "13"]
     orders = Orders(rows.where(rows.order_id.isin(wanted) & (rows.row_id <= len(ids))))
     assert dict(orders.pick(rows).groupBy("order_id").count().collect()) == dict.fromkeys(wanted, 2)
-    nearby = dict(orders.around(rows).groupBy("order_id").count().collect())
-    assert set(wanted) <= set(nearby) < set(ids) and set(nearby.values()) == {2}
-    assert ("GreaterThanOrEqual(order_id" in final_plan(orders.around(rows))) == (len(prefixes) <= MAX_RANGES)
+    assert ("GreaterThanOrEqual(order_id" in final_plan(orders.pick(rows))) == (len(prefixes) <= MAX_RANGES)
 
 
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])

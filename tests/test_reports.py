@@ -9,9 +9,11 @@ import pytest
 from orderloom.jobs import daily, monthly, refresh
 from orderloom.jobs.load import NoUsableData
 from orderloom.operators.revenue import closed_months
+from orderloom.plans import runs
 from orderloom.plans.definitions import has_definition
-from orderloom.sources.documents import Document
+from orderloom.sources.documents import Document, Draft
 from orderloom.sources.month_table import MonthTable
+from orderloom.sources.storage import scratch_folder
 from orderloom.sources.tables import open_shop_with_plan
 from tests.messy_shop import messy_shop
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     defined_rows,
     line,
     raw_rows,
+    settings,
     shop_of,
     table,
     tuples,
@@ -40,11 +43,11 @@ def test_the_dashboard_holds_every_section_even_if_archiving_fails(spark, data_d
     daily.daily_report(open_shop_with_plan(spark, data_dir), unwritable, str(tmp_path), SOME_TIME)
 
     assert (tmp_path / daily.LATEST).read_bytes() == (tmp_path / "dashboard_2026-05-10_150000.json").read_bytes()
-    dashboard = Document.load(spark, str(tmp_path), daily.LATEST)
+    dashboard = Document.load(spark, str(tmp_path / daily.LATEST))
     this_month = "order_month = '2025-03-01'"
     parts = {"source_mix": this_month, "time_distribution": this_month, "unpaid_orders": "ranking <= 10"}
-    assert len(dashboard.sections) == 32 and dashboard.about["is_stale"]
-    for name in dashboard.sections:
+    assert len(dashboard.schemas) == 32 and dashboard.about["is_stale"]
+    for name in dashboard.schemas:
         assert_matches_definition(dashboard.table(name).toArrow(), data_dir, name, parts.get(name, "true"))
 
     headline = daily.headline(dashboard).first()
@@ -56,9 +59,9 @@ def test_the_dashboard_holds_every_section_even_if_archiving_fails(spark, data_d
 
 def test_the_review_holds_the_closed_months_of_every_section(spark, data_dir, tmp_path):
     monthly.monthly_review(open_shop_with_plan(spark, data_dir), str(tmp_path), SOME_TIME)
-    review = Document.load(spark, str(tmp_path), monthly.REVIEW)
+    review = Document.load(spark, str(tmp_path / monthly.REVIEW))
     assert review.about["months"] == ["2025-01-01", "2025-02-01"] and review.about["plan"][0]["amount"] == 400_000
-    for name in filter(has_definition, review.sections):
+    for name in filter(has_definition, review.schemas):
         part = "order_month IN ('2025-01-01', '2025-02-01')" if name in monthly.MONTH_METRICS else "true"
         assert_matches_definition(review.table(name).toArrow(), data_dir, name, part)
 
@@ -66,8 +69,8 @@ def test_the_review_holds_the_closed_months_of_every_section(spark, data_dir, tm
     best = {card["order_month"]: card["campaign"] for card in cards if card["ranking"] == 1}
     months = [date(2025, 1, 1), date(2025, 2, 1)]
     assert tuples(monthly.headlines(spark, str(tmp_path)), "order_month", "top_agent") == [(m, best[m]) for m in months]
-    winner = review.sections["previous_quarter_agents"]["rows"][0]
-    summary = review.row("quarter_headline")["summary"]
+    winner = review.table("previous_quarter_agents").first()
+    summary = review.table("quarter_headline").first().summary
     assert summary.startswith(f"Top agent {winner['campaign']} earned {winner['rev']:,}")
 
 
@@ -94,14 +97,40 @@ def test_nothing_is_published_without_a_closed_month_or_without_lines(spark, tmp
     assert not Path(folder).exists()
 
 
-def test_a_large_section_becomes_an_attachment_and_stays_whole(spark, tmp_path):
-    rows = spark.range(30).selectExpr("id", "nullif(id % 2, 0) AS odd", "TIMESTAMP_NTZ '2026-03-08 02:30' AS at")
-    document = Document(spark, str(tmp_path), "v1")
-    document.add({"small": lambda: rows.where("id < 20"), "large": lambda: rows}, embedded_rows=20)
-    document.publish("report.json")
-    sections = json.loads((tmp_path / "report.json").read_text())["sections"]
-    assert [row["id"] for row in sections["small"]["rows"]] == list(range(20)) and "rows" not in sections["large"]
-    assert tuples(Document.load(spark, str(tmp_path), "report.json").table("large")) == tuples(rows)
+@pytest.mark.parametrize("size", [0, 3, 12_000])
+def test_a_section_of_any_size_has_one_layout_and_leaves_nothing_behind(spark, tmp_path, size):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(size).mapInArrow(counted, "id long")
+    rows = rows.selectExpr(
+        "-id AS id", r"if(id % 2 = 0, '字\n]', NULL) AS note", "TIMESTAMP_NTZ '2026-03-08 02:30' AS at"
+    )
+    path, versions = tmp_path / "report.json", set()
+    for growing in (["rows"], ["rows"], []):
+        with scratch_folder(spark) as scratch, settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            draft = Draft(spark, scratch, {"version": 1}, growing)
+            draft.add({"rows": lambda: rows, "row": lambda: spark.range(1)})
+            draft.publish(str(path))
+        versions.add(path.read_text())
+
+    (text,) = versions
+    assert [row["id"] for row in json.loads(text)["sections"]["rows"]] == list(range(1 - size, 1))
+    assert computed.value == 3 * size and list(tmp_path.glob("[!.]*")) == [path]
+    assert tuples(Document.load(spark, str(path)).table("rows")) == tuples(rows)
+
+
+def test_the_ready_made_runs_return_what_they_published(spark, data_dir):
+    (kpi,), (dashboard,) = defined_rows(data_dir, "mtd_kpi"), runs.daily_report(spark, data_dir).collect()
+    assert all(dashboard[name] == kpi[name] for name in dashboard.asDict().keys() & kpi)
+    months = {month["order_month"]: month["rev"] for month in defined_rows(data_dir, "closed_months")}
+    assert dict(tuples(runs.monthly_review(spark, data_dir), "order_month", "rev")) == months
+    dropped = sum(not file["kept"] for file in defined_rows(data_dir, "prune_superseded_exports"))
+    assert tuples(runs.scheduled_refresh(spark, data_dir), "files_dropped") == [(dropped,)]
 
 
 def test_a_refresh_is_logged_only_when_finished_and_caught_up_otherwise(spark, tmp_path, monkeypatch):
@@ -125,7 +154,9 @@ def test_a_refresh_is_logged_only_when_finished_and_caught_up_otherwise(spark, t
 
     assert job.run(raw, listing, datetime(2026, 5, 1, 16), catch_up=True)
     assert not job.run(raw, listing, datetime(2026, 5, 1, 17), catch_up=True)
-    assert tuples(job.finished_runs()) == [(date(2026, 5, 1), 1, 2, date(2026, 5, 1), 45000, 1, 1.0, 0, False)]
+    assert tuples(job.finished_runs()) == [(date(2026, 5, 1), 1, 2, date(2026, 5, 1), 45000, 1, 1.0, 1, False)]
     assert {path.name for path in tmp_path.glob("[!.]*.json")} == {
         "dashboard_2026-05-01_150000.json", "dashboard_2026-05-01_160000.json", daily.LATEST, monthly.REVIEW
     }
+    job.run(raw, listing, datetime(2026, 5, 2, 15))
+    assert tuples(job.finished_runs(), "run_day", "lines_archived") == [(date(2026, 5, 1), 1), (date(2026, 5, 2), 0)]
