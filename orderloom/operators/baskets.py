@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from orderloom.functions.nested import unfold
 from orderloom.operators.joins import having_key, shuffled, skew_join, stack
 from orderloom.operators.lines import merchandise_lines
-from orderloom.operators.pairs import BASKET, BOTH_WAYS, ORDINARY_BASKET, PAIR, Baskets, count_pairs, pairs_within
+from orderloom.operators.pairs import (
+    BASKET,
+    BOTH_WAYS,
+    ORDINARY_BASKET,
+    PAIR,
+    Baskets,
+    count_pairs,
+    pairs_within,
+    sharded_pairs_within,
+    spare_twins,
+)
 from orderloom.operators.ranking import top, top_within
 from orderloom.rules import Rules
 from orderloom.shop import Shop
@@ -28,19 +38,28 @@ def _popular(items: DataFrame, min_baskets: int) -> DataFrame:
     return products.where(products.baskets >= min_baskets)
 
 
+def contending_baskets(items: DataFrame, count: int, ordinary_size: int) -> tuple[Baskets, DataFrame | None]:
+    """The baskets that decide a top `count`. If some are bulk, they lose their spare twins, which are returned too."""
+    baskets = Baskets.split(items, ordinary_size)
+    if baskets.bulk is None:
+        return baskets, None
+    spare = spare_twins(items, keep=count + 1)
+    return Baskets.split(checkpoint(skew_join(items, spare, "product_name", "left_anti")), ordinary_size), spare
+
+
 def top_pairs(items: DataFrame, count: int, ordinary_size: int = ORDINARY_BASKET) -> DataFrame:
     """The `count` pairs that share the most baskets; ties go to the first names.
 
     With bulk baskets around, the ordinary ones first set the mark that any winner must reach. Pairs that share
     a single basket can win only by their names, so they are among the first products of that basket.
     """
-    baskets = Baskets.split(items, ordinary_size)
+    baskets, _ = contending_baskets(items, count, ordinary_size)
     best = top(count_pairs(baskets.ordinary_pairs()), "together", PAIR, count)
     if baskets.bulk is None:
         return best
     last_place = best.where(best.ranking == count).first()
     mark = max(2, last_place.together if last_place else 0)
-    first_named = pairs_within(top_within(baskets.bulk, ["order_id"], ["product_name"], count + 1), ["order_id"])
+    first_named = pairs_within(top_within(baskets.bulk, ["order_id"], ["product_name"], count + 1), BASKET)
     return top(count_pairs(baskets.occurrences(mark, also=first_named)), "together", PAIR, count)
 
 
@@ -54,12 +73,18 @@ def product_pairs(shop: Shop, count: int = 5) -> DataFrame:
 
 def add_on_rules(items: DataFrame, count: int, min_baskets: int, ordinary_size: int = ORDINARY_BASKET) -> DataFrame:
     """Each product's `count` most common companions, with the confidence and lift of suggesting them."""
-    pairs = count_pairs(Baskets.split(items, ordinary_size).occurrences(min_baskets))
+    products = checkpoint(_popular(items, min_baskets))
+    popular_items = checkpoint(skew_join(items, products, "product_name", "left_semi"))
+    baskets, spare = contending_baskets(popular_items, count, ordinary_size)
+    pairs = count_pairs(baskets.occurrences(min_baskets))
     both_ways = unfold({"product_name": pairs[one], "add_on": pairs[other]} for one, other in BOTH_WAYS)
     rules = pairs.where(pairs.together >= min_baskets).select(both_ways, "together")
     best = top_within(rules, ["product_name"], [F.desc("together"), "add_on"], count)
+    if spare is not None:
+        # The last kept twin has `count` twins before it, so it is in no list, and the spare ones can share its own.
+        best = checkpoint(best)
+        best = best.unionByName(skew_join(spare, best.withColumnRenamed("product_name", "twin"), "twin").drop("twin"))
 
-    products = _popular(items, min_baskets)
     add_ons = products.selectExpr("product_name AS add_on", "baskets AS add_on_baskets")
     confidence = F.expr("together / baskets")
     return skew_join(best.join(products, "product_name"), add_ons, "add_on").select(
@@ -84,8 +109,8 @@ def frequent_sets(items: DataFrame, min_baskets: int, ordinary_size: int = ORDIN
     make a candidate, so a basket's work is bounded by the frequent sets and not by its own size.
     """
     items = checkpoint(having_key(items, _popular(items, min_baskets), "product_name"))
-    pairs = Baskets.split(items, ordinary_size).occurrences(min_baskets)
-    candidates = pairs.select(*BASKET, F.array(*PAIR).alias("bundle"))
+    baskets = Baskets.split(items, ordinary_size)
+    candidates = baskets.occurrences(min_baskets).select(*BASKET, F.array(*PAIR).alias("bundle"))
     levels = []
     while True:
         candidates = checkpoint(candidates)
@@ -98,9 +123,10 @@ def frequent_sets(items: DataFrame, min_baskets: int, ordinary_size: int = ORDIN
         frequent = skew_join(candidates, levels[-1], "bundle", "left_semi").selectExpr(
             *BASKET, f"slice(bundle, 1, {size - 1}) AS stem", "element_at(bundle, -1) AS product_name"
         )
-        candidates = pairs_within(frequent, [*BASKET, "stem"]).select(
-            *BASKET, F.concat("stem", F.array(*PAIR)).alias("bundle")
-        )
+        pairs = pairs_within(frequent.where("NOT is_bulk"), [*BASKET, "stem"])
+        if baskets.bulk is not None:
+            pairs = pairs.unionByName(sharded_pairs_within(frequent.where("is_bulk"), [*BASKET, "stem"]))
+        candidates = pairs.select(*BASKET, F.concat("stem", F.array(*PAIR)).alias("bundle"))
 
 
 def frequent_bundles(shop: Shop, min_baskets: int = 5, one_in: int = 5_000) -> DataFrame:

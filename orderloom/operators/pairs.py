@@ -2,11 +2,12 @@
 
 Input is one row per `order_id` and `product_name`. An ordinary basket has a bounded number of pairs, which are
 simply listed. The largest baskets are not expanded: they are only asked whether they hold a pair that can matter.
+Identical baskets of either kind are handled once, as so many `copies`.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import unfold
@@ -14,7 +15,7 @@ from orderloom.operators.joins import skew_join, stack
 from orderloom.operators.ranking import top_within
 from orderloom.sources.storage import checkpoint
 
-BASKET = ["order_id", "copies"]
+BASKET = ["order_id", "copies", "is_bulk"]
 PAIR = ["product_a", "product_b"]
 BOTH_WAYS = (PAIR, PAIR[::-1])
 
@@ -25,6 +26,12 @@ ORDINARY_BASKET = 100
 BULK_SHARDS = 32
 
 
+def _digest(member: str) -> Column:
+    """An aggregate that identifies a set of any size without gathering it: its size and a 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), member)) for half in range(2)]
+    return F.struct(F.count("*").alias("size"), *halves).alias("digest")
+
+
 def _product_lists(items: DataFrame, keys: list[str]) -> DataFrame:
     lists = items.groupBy(*keys).agg(F.sort_array(F.collect_list("product_name")).alias("products"))
     return lists.where("size(products) > 1")
@@ -40,9 +47,16 @@ def pairs_within(items: DataFrame, keys: list[str]) -> DataFrame:
     return _pairs_of(_product_lists(items, keys), keys)
 
 
+def sharded_pairs_within(items: DataFrame, keys: list[str]) -> DataFrame:
+    """`pairs_within` for groups of any size, each of which is shared out among several tasks."""
+    firsts = items.selectExpr(*keys, "product_name AS product_a", f"pmod(hash(product_name), {BULK_SHARDS}) AS shard")
+    seconds = items.selectExpr(*keys, "product_name AS product_b", f"explode(sequence(0, {BULK_SHARDS - 1})) AS shard")
+    return firsts.join(seconds, [*keys, "shard"]).where("product_a < product_b").drop("shard")
+
+
 @dataclass(frozen=True)
 class Baskets:
-    """Basket items split by basket size. `bulk` also has each basket's `size`, and is None if there is none."""
+    """Basket items split by basket size. `bulk` also has each basket's `size` and `copies`, and may be None."""
 
     ordinary: DataFrame
     bulk: DataFrame | None
@@ -50,18 +64,19 @@ class Baskets:
     @classmethod
     def split(cls, items: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> "Baskets":
         """Sort `items`, which must be cheap to read again, into ordinary and bulk baskets."""
-        sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-        bulk_sizes = checkpoint(sizes.where(sizes["size"] > ordinary_size))
-        if bulk_sizes.isEmpty():
+        contents = items.groupBy("order_id").agg(_digest("product_name"))
+        large = checkpoint(contents.where(contents.digest["size"] > ordinary_size))
+        if large.isEmpty():
             return cls(items, None)
-        return cls(
-            skew_join(items, bulk_sizes, "order_id", "left_anti"), checkpoint(skew_join(items, bulk_sizes, "order_id"))
-        )
+        distinct = large.groupBy("digest").agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
+        bulk = skew_join(items, distinct.selectExpr("order_id", "copies", "true AS is_bulk", "digest.size"), "order_id")
+        return cls(skew_join(items, large, "order_id", "left_anti"), checkpoint(bulk))
 
     def ordinary_pairs(self) -> DataFrame:
-        """One row per ordinary basket and pair in it. Identical baskets are expanded once, as so many `copies`."""
+        """One row per distinct ordinary basket and pair in it."""
         identical = _product_lists(self.ordinary, ["order_id"]).groupBy("products")
-        return _pairs_of(identical.agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies")), BASKET)
+        distinct = identical.agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
+        return _pairs_of(distinct.withColumn("is_bulk", F.lit(False)), BASKET)
 
     def occurrences(self, min_baskets: int, also: DataFrame | None = None) -> DataFrame:
         """One row per basket and pair in it: complete for pairs in `min_baskets` baskets, partial for rarer ones.
@@ -71,41 +86,41 @@ class Baskets:
         (prefix filtering). Only listed pairs are then looked up in what was set aside. `also` adds rows of bulk
         baskets that the caller wants in any case.
         """
-        ordinary = self.ordinary_pairs()
         if self.bulk is None:
-            return ordinary
-        aside = top_within(self.bulk, ["product_name"], [F.desc("size"), "order_id"], min_baskets - 1)
-        listed = _sharded_pairs(self.bulk.join(aside, ["order_id", "product_name"], "left_anti"))
-        hopeful = self._within_reach(count_pairs(_with_bulk(ordinary, listed)), min_baskets)
+            return self.ordinary_pairs()
+        largest_first = [F.desc("size"), "order_id"]
+        so_far = F.sum("copies").over(Window.partitionBy("product_name").orderBy(*largest_first))
+        largest = top_within(self.bulk, ["product_name"], largest_first, min_baskets - 1).withColumn("so_far", so_far)
+        aside = checkpoint(largest.where(largest.so_far < min_baskets))
+        expanded = self.bulk.join(aside, ["order_id", "product_name"], "left_anti")
+        listed = checkpoint(self.ordinary_pairs().unionByName(sharded_pairs_within(expanded, BASKET)))
+        hopeful = self._within_reach(count_pairs(listed), min_baskets)
 
         both_ways = unfold({"product_name": hopeful[one], "partner": hopeful[other]} for one, other in BOTH_WAYS)
         asked = skew_join(hopeful.select(*PAIR, both_ways), aside, "product_name")
         partners = self.bulk.selectExpr("order_id", "product_name AS partner")
         found = asked.join(partners, ["order_id", "partner"], "left_semi")
-        in_bulk = stack(rows.select("order_id", *PAIR) for rows in (listed, found, also) if rows is not None)
-        return _with_bulk(ordinary, in_bulk.distinct())
+        in_bulk = (rows.select(*BASKET, *PAIR) for rows in (listed.where("is_bulk"), found, also) if rows is not None)
+        return listed.where("NOT is_bulk").unionByName(stack(in_bulk).distinct())
 
     def _within_reach(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
         """The counted pairs that bulk baskets could lift to `min_baskets`."""
-        in_bulk = self.bulk.groupBy("product_name").count()
+        in_bulk = self.bulk.groupBy("product_name").agg(F.sum("copies"))
         for product in PAIR:
             pairs = skew_join(pairs, in_bulk.toDF(product, f"{product}_in_bulk"), product)
         return pairs.where(F.expr("together + least(product_a_in_bulk, product_b_in_bulk)") >= min_baskets)
 
 
-def _with_bulk(ordinary_pairs: DataFrame, bulk_pairs: DataFrame) -> DataFrame:
-    return ordinary_pairs.unionByName(bulk_pairs.withColumn("copies", F.lit(1)))
-
+def spare_twins(items: DataFrame, keep: int) -> DataFrame:
+    """Of products that are in exactly the same baskets, all but the first `keep` names, with the last kept as `twin`.
 
-def _sharded_pairs(items: DataFrame) -> DataFrame:
-    """The pairs among what is left of the bulk baskets, each basket being shared out among several tasks."""
-    firsts = items.selectExpr(
-        "order_id", "product_name AS product_a", f"pmod(hash(product_name), {BULK_SHARDS}) AS shard"
-    )
-    seconds = items.selectExpr(
-        "order_id", "product_name AS product_b", f"explode(sequence(0, {BULK_SHARDS - 1})) AS shard"
-    )
-    return firsts.join(seconds, ["order_id", "shard"]).where("product_a < product_b").drop("shard")
+    Twins have the same count with every other product, so only the first names can win a tie. Bulk orders are
+    mostly made of twins.
+    """
+    products = checkpoint(items.groupBy("product_name").agg(_digest("order_id")))
+    kept = top_within(products, ["digest"], ["product_name"], keep)
+    last_kept = kept.where(kept.ranking == keep).selectExpr("digest", "product_name AS twin")
+    return checkpoint(skew_join(products, last_kept, "digest").where("product_name > twin").drop("digest"))
 
 
 def count_pairs(occurrences: DataFrame) -> DataFrame:

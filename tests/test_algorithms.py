@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
 
@@ -116,7 +116,21 @@ def test_add_on_rules_do_not_depend_on_what_counts_as_bulk(spark):
 def test_giant_orders_are_never_expanded_into_pairs(spark):
     catalogue = {f"p{number}" for number in range(3000)}
     split = Baskets.split(items_of(spark, [catalogue] * 4 + [{"p1", "p2"}]))
-    assert tuples(split.occurrences(min_baskets=5)) == [(order, 1, "p1", "p2") for order in range(5)]
+    assert tuples(split.occurrences(min_baskets=5)) == [(0, 4, True, "p1", "p2"), (4, 1, False, "p1", "p2")]
+
+
+def test_equal_giant_orders_yield_their_best_pairs_from_a_handful(spark):
+    catalogue = [f"p{number:04}" for number in range(3000)]
+    items = items_of(spark, [set(catalogue)] * 6 + [{"p2000", "p2999"}])
+    assert baskets.contending_baskets(items, 5, ordinary_size=100)[0].occurrences(min_baskets=2).count() == 29
+    assert tuples(baskets.top_pairs(items, 5), "ranking", "product_a", "product_b", "together") == [
+        (1, "p2000", "p2999", 7), *((rank, "p0000", catalogue[rank - 1], 6) for rank in range(2, 6))
+    ]
+    add_ons = defaultdict(list)
+    for product, _, add_on in tuples(baskets.add_on_rules(items, 5, 5), "product_name", "ranking", "add_on"):
+        add_ons[product].append(add_on)
+    expected = {product: [other for other in catalogue[:6] if other != product][:5] for product in catalogue}
+    assert add_ons == expected | {"p2000": ["p2999", *catalogue[:4]], "p2999": ["p2000", *catalogue[:4]]}
 
 
 def test_copies_of_a_basket_are_expanded_once_and_all_counted(spark):
