@@ -4,6 +4,9 @@ History is cut into 90-day windows counted back from the report day. Every windo
 one example: their history at its end, and whether the next window stayed empty.
 """
 
+import logging
+from functools import partial
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +18,9 @@ from orderloom.session import run_together
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint
 
-CURRENT, HOLDOUT = 0, 1
+log = logging.getLogger(__name__)
 
-# With fewer examples of either outcome there is nothing to learn but the overall rate.
-MIN_EXAMPLES = 20
+CURRENT, HOLDOUT = 0, 1
 
 # Weights are rounded so that the order in which tasks finish cannot show in the probabilities.
 WEIGHT_DECIMALS = 4
@@ -56,11 +58,12 @@ def examples(shop: Shop) -> DataFrame:
     return windows.select("customer_id", "window", features.alias("features"), churned.alias("churned"))
 
 
-def fit(history: DataFrame, window: int) -> Column:
+def fit(history: DataFrame, window: int, min_examples: int) -> Column:
     """The churn probability of a row, learned from the windows before `window`; each counts half of the next."""
     training = history.where(history.window > window)
     lost, kept = training.agg(F.count_if("churned"), F.count_if(~training.churned)).first()
-    if min(lost, kept) < MIN_EXAMPLES:
+    if min(lost, kept) < min_examples:
+        log.warning("Only %d lost and %d kept customers to learn from; everyone gets the overall rate", lost, kept)
         return F.lit((lost + 1) / (lost + kept + 2))
     # With so few features, Newton steps need a tenth of the passes that gradient steps would.
     model = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.005, tol=1e-5).fit(
@@ -75,10 +78,14 @@ def fit(history: DataFrame, window: int) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def churn_prediction(shop: Shop) -> DataFrame:
-    """Churn probabilities for the customers of the last window, and for those of the one before with the truth."""
+def churn_prediction(shop: Shop, min_examples: int = 20) -> DataFrame:
+    """Churn probabilities for the customers of the last window, and for those of the one before with the truth.
+
+    With fewer than `min_examples` of either outcome there is nothing to learn but the overall rate, which is logged.
+    """
     history = checkpoint(examples(shop))
-    current, holdout = run_together(shop.spark, lambda: fit(history, CURRENT), lambda: fit(history, HOLDOUT))
+    fits = (partial(fit, history, window, min_examples) for window in (CURRENT, HOLDOUT))
+    current, holdout = run_together(shop.spark, *fits)
     is_current = history.window == CURRENT
     return history.where(history.window <= HOLDOUT).select(
         F.when(is_current, "current").otherwise("holdout").alias("phase"),

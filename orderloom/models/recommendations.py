@@ -3,51 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.tastes import POPULAR_SHARE, taste_groups
+from orderloom.models.tastes import TasteModel
 from orderloom.operators.joins import shuffled, skew_join
 from orderloom.operators.lines import identified, merchandise_lines
 from orderloom.operators.ranking import rank_all, top_within
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint
 
+# A customer's places on the shelf are shared out among the tasks in stretches of this length.
+STRETCH = 256
 
-def _shelves(purchases: DataFrame, customers: DataFrame, groups: int) -> DataFrame:
+
+def _shelves(purchases: DataFrame, customers: DataFrame, model: TasteModel) -> DataFrame:
     """The whole catalogue once per taste, best first, numbered through all tastes as `place`.
 
     A product's score is the share of the group that owns it, leaning a little on its share of all customers.
     """
-    per_taste = [F.count_if(F.col("taste") == taste) for taste in range(groups)]
+    per_taste = [F.count_if(F.col("taste") == taste) for taste in range(model.groups)]
     members = [max(1, size) for size in customers.agg(*per_taste).first()]
-    overall = POPULAR_SHARE * F.count("*") / sum(members)
-    scores = F.array(*[(1 - POPULAR_SHARE) * owners / size + overall for owners, size in zip(per_taste, members)])
+    own_share, overall = 1 - model.popular_share, model.popular_share * F.count("*") / sum(members)
+    scores = F.array(*[own_share * owners / size + overall for owners, size in zip(per_taste, members)])
     by_taste = skew_join(purchases, shuffled(customers), "customer_id")
     products = by_taste.groupBy("product_name").agg(scores.alias("scores"))
     shelves = products.select("product_name", F.posexplode("scores").alias("taste", "score"))
     return rank_all(shelves, ["taste", F.desc("score"), "product_name"]).withColumnRenamed("ranking", "place")
 
 
-def recommend(purchases: DataFrame, count: int = 5, groups: int = 12, passes: int = 8, seed: int = 1) -> DataFrame:
+def _browsed(customers: DataFrame, catalogue: int, count: int) -> DataFrame:
+    """Each customer with every `place` at which their suggestions can stand."""
+    reach, before_shelf = F.least(customers.owned + count, F.lit(catalogue)), customers.taste * catalogue
+    stretches = customers.select(
+        "customer_id",
+        F.explode(F.sequence(before_shelf + 1, before_shelf + reach, F.lit(STRETCH))).alias("first"),
+        (before_shelf + reach).alias("last"),
+    )
+    spread = stretches.hint("rebalance", "customer_id", "first")
+    return spread.selectExpr("customer_id", f"explode(sequence(first, least(first + {STRETCH - 1}, last))) AS place")
+
+
+def recommend(purchases: DataFrame, count: int = 5, model: TasteModel = TasteModel()) -> DataFrame:
     """The `count` best-scored products that each customer of `purchases` does not own.
 
     Someone who owns n products finds them among the first n + `count` of their shelf. So the result is that of
     scoring every product for every customer, while the work grows only with the purchases.
     """
     purchases = checkpoint(purchases.select("customer_id", "product_name").distinct())
-    customers = taste_groups(purchases, groups, passes, seed)
-    shelves = _shelves(purchases, customers, groups)
-    catalogue = shelves.count() // groups
-
-    before_shelf = customers.taste * catalogue
-    places = F.sequence(before_shelf + 1, before_shelf + F.least(customers.owned + count, F.lit(catalogue)))
-    browsed = customers.select("customer_id", F.explode(places).alias("place"))
-    candidates = skew_join(browsed, shelves, "place", "left")
+    customers = model.group_customers(purchases)
+    shelves = _shelves(purchases, customers, model)
+    candidates = skew_join(_browsed(customers, shelves.count() // model.groups, count), shelves, "place", "left")
     not_owned = candidates.join(shuffled(purchases), ["customer_id", "product_name"], "left_anti")
     return top_within(not_owned, ["customer_id"], ["place"], count).select(
         "customer_id", "ranking", "product_name", "score"
     )
 
 
-def product_recommendations(shop: Shop, count: int = 5) -> DataFrame:
+def product_recommendations(shop: Shop, count: int = 5, model: TasteModel = TasteModel()) -> DataFrame:
     """Suggestions learned from the months before the report month, so that this month can test them."""
     earlier = shop.sales.where(F.col("order_month") < shop.clock.month)
-    return recommend(identified(merchandise_lines(earlier, shop.rules)), count)
+    return recommend(identified(merchandise_lines(earlier, shop.rules)), count, model)

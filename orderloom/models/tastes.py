@@ -1,77 +1,68 @@
 """Groups of customers with a similar taste: a mixture of multinomials, fitted by expectation maximisation.
 
-Products are hashed into a fixed number of slots. That bounds the model and any one customer's row, whatever the
-size of the catalogue, and each pass over the customers needs no shuffle but that of the slot totals.
+The model is a table with one row per product, so it grows with the catalogue. Each pass sums along the purchases,
+from products to customers and back. A customer's or product's purchases only ever meet in partial sums.
 """
 
-from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.storage import checkpoint
-
-SLOTS = 2**15
-
-# The share of every taste that follows overall popularity, so that no product is impossible in any group.
-POPULAR_SHARE = 0.1
-
-# A customer weighs at most as much as this many purchases, so that a reseller cannot take over a group.
-FULL_WEIGHT_PURCHASES = 10
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def _membership(log_tastes: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function from a batch of customers to their slots, their numbers of slots and their share in each group."""
-
-    def of_batch(customers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        slots, sizes = customers["slots"].flatten().to_numpy(), customers["slots"].value_lengths().to_numpy()
-        fit = np.add.reduceat(log_tastes[slots], np.cumsum(sizes) - sizes, dtype=np.float64)
-        shares = np.exp(fit - fit.max(axis=1, keepdims=True))
-        return slots, sizes, shares / shares.sum(axis=1, keepdims=True)
-
-    return of_batch
-
-
-def _refit(customers: DataFrame, log_tastes: np.ndarray) -> np.ndarray:
-    """One pass: spread every purchase over the groups by its buyer's shares, and read new tastes off the totals."""
-    membership = _membership(log_tastes)
-    names = [f"group_{group}" for group in range(log_tastes.shape[1])]
-
-    def tally(batches: Batches) -> Batches:
-        totals = np.zeros((len(names), SLOTS))
-        for slots, sizes, shares in map(membership, batches):
-            for total, share in zip(totals, shares.T * np.minimum(1, FULL_WEIGHT_PURCHASES / sizes)):
-                total += np.bincount(slots, np.repeat(share, sizes), SLOTS)
-        used = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([used, *totals[:, used]], names=["slot", *names])
-
-    schema = ", ".join(["slot bigint", *(f"{name} double" for name in names)])
-    partial_totals = customers.select("slots").mapInArrow(tally, schema)
-    one_row_per_slot = partial_totals.groupBy("slot").sum(*names).toArrow()
-    slots, *totals = (column.to_numpy() for column in one_row_per_slot.columns)
-
-    bought = np.full(log_tastes.shape, 1e-6)
-    bought[slots] += np.column_stack(totals)
-    popular = bought.sum(axis=1, keepdims=True) / bought.sum()
-    return np.log((1 - POPULAR_SHARE) * bought / bought.sum(axis=0) + POPULAR_SHARE * popular).astype(np.float32)
-
-
-def taste_groups(purchases: DataFrame, groups: int, passes: int, seed: int) -> DataFrame:
-    """Each customer of `purchases` (customer_id, product_name) with their `taste` and number of products `owned`."""
-    slots = F.sort_array(F.collect_set(F.pmod(F.hash("product_name"), SLOTS)))
-    customers = checkpoint(purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), slots.alias("slots")))
-    log_tastes = np.log(np.random.default_rng(seed).dirichlet([0.3] * groups, SLOTS) + 1e-9).astype(np.float32)
-    for _ in range(passes):
-        log_tastes = _refit(customers, log_tastes)
-    membership = _membership(log_tastes)
-
-    def assign(batches: Batches) -> Batches:
-        for batch in batches:
-            _, _, shares = membership(batch)
-            yield batch.drop_columns("slots").append_column("taste", pa.array(shares.argmax(axis=1)))
-
-    return checkpoint(customers.mapInArrow(assign, "customer_id string, owned bigint, taste bigint"))
+from orderloom.operators.joins import broadcast_if_few, skew_join
+from orderloom.sources.storage import checkpoint, scratch_folder, store
+
+
+@dataclass(frozen=True)
+class TasteModel:
+    """The settings of the fit.
+
+    `popular_share` of every taste follows overall popularity, so that no product is impossible in any group. A
+    customer weighs at most as much as `full_weight_purchases`, so that a reseller cannot take over a group.
+    """
+
+    groups: int = 12
+    passes: int = 8
+    seed: int = 1
+    popular_share: float = 0.1
+    full_weight_purchases: int = 10
+
+    def _each(self, template: str) -> list[str]:
+        return [template.format(group=group) for group in range(self.groups)]
+
+    def _fits(self, purchases: DataFrame, tastes: DataFrame) -> DataFrame:
+        """Per customer: the products `owned`, and as `fit` the log likelihood of owning them in each group."""
+        fit = F.array(*map(F.expr, self._each("sum(taste_{group})")))
+        by_customer = skew_join(purchases, tastes, "product_name").groupBy("customer_id")
+        return by_customer.agg(F.count("*").alias("owned"), fit.alias("fit"))
+
+    def _shares(self, fits: DataFrame) -> DataFrame:
+        """Per customer: what each of their purchases adds to each group."""
+        odds = fits.selectExpr("*", *self._each("exp(fit[{group}] - array_max(fit)) AS odds_{group}"))
+        weight = f"least(1, {self.full_weight_purchases} / owned) / ({' + '.join(self._each('odds_{group}'))})"
+        weighed = odds.withColumn("weight", F.expr(weight))
+        return weighed.selectExpr("customer_id", *self._each("odds_{group} * weight AS share_{group}"))
+
+    def _tastes(self, bought: DataFrame) -> DataFrame:
+        """Per product: its log probability in each group, from how much of it each group `bought`."""
+        names = self._each("bought_{group}")
+        totals = bought.agg(*[F.coalesce(F.sum(name), F.lit(1.0)) for name in names]).first()
+        popular = f"({' + '.join(names)}) * {self.popular_share / sum(totals)!r}D"
+        own = (f"{name} * {(1 - self.popular_share) / total!r}D" for name, total in zip(names, totals))
+        tastes = (f"ln({share} + popular) AS taste_{group}" for group, share in enumerate(own))
+        return bought.withColumn("popular", F.expr(popular)).selectExpr("product_name", *tastes)
+
+    def group_customers(self, purchases: DataFrame) -> DataFrame:
+        """Each customer of the stored `purchases` (customer_id, product_name), with `taste` and products `owned`."""
+        customers, products = purchases.agg(*map(F.count_distinct, ("customer_id", "product_name"))).first()
+        draw = f"(pmod(xxhash64(product_name, {self.seed:d}, {{group}}), 1000000) + 1) / 1e6"
+        tastes = purchases.select("product_name").distinct()
+        tastes = tastes.selectExpr("product_name", *self._each(f"3 * ln({draw}) AS taste_{{group}}"))
+        bought = [F.expr(total) for total in self._each("sum(share_{group}) + 1e-6 AS bought_{group}")]
+        with scratch_folder(purchases.sparkSession) as folder:
+            for _ in range(self.passes):
+                shares = self._shares(self._fits(purchases, broadcast_if_few(tastes, products)))
+                spread = skew_join(purchases, broadcast_if_few(shares, customers), "customer_id")
+                tastes = self._tastes(store(spread.groupBy("product_name").agg(*bought), folder))
+            fits = self._fits(purchases, broadcast_if_few(tastes, products))
+            return checkpoint(fits.withColumn("taste", F.expr("array_position(fit, array_max(fit)) - 1")).drop("fit"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_of, day_range
 from orderloom.functions.numeric import whole
 from orderloom.operators.channels import with_source
+from orderloom.operators.joins import stack
 from orderloom.operators.segments import active_profiles, class_of, score, worth
 from orderloom.shop import Shop
 from orderloom.sources.storage import checkpoint
@@ -29,7 +30,9 @@ def approx_customer_counts(shop: Shop) -> DataFrame:
     """Distinct customers by month and source with all subtotals, which merge the sketches of their cells."""
     keys = ["order_month", "source_label"]
     cells = with_source(shop.orders, shop.rules).groupBy(*keys).agg(F.count("*").alias("orders"), _customer_sketch())
-    return cells.cube(*keys).agg(F.sum("orders").alias("orders"), _estimate("sketch").alias("approx_customers"))
+    figures = whole(F.sum("orders")).alias("orders"), _estimate("sketch").alias("approx_customers")
+    # A cube would lack the overall row if there is no order.
+    return stack([cells.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*figures), cells.agg(*figures)])
 
 
 def approx_active_customers(shop: Shop) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from orderloom.models import churn, clusters, forecast, recommendations
+from orderloom.models.tastes import TasteModel
 from orderloom.operators import sketches
 from orderloom.plans.definitions import definition
 from orderloom.shop import REPORT_COLUMNS
@@ -195,6 +196,20 @@ def test_suggestions_run_out_only_when_the_products_do(spark):
     assert tuples(found, "customer_id", "product_name") == expected
 
 
+def test_an_account_that_owns_most_of_a_large_catalogue_gets_the_rest(spark):
+    products = spark.range(40_000).selectExpr("id", "string(id) AS product_name")
+    reseller = products.where("id >= 7").selectExpr("'reseller' AS customer_id", "product_name")
+    others = products.selectExpr("string(id % 2000) AS customer_id", "product_name")
+    found = recommendations.recommend(reseller.union(others), model=TasteModel(groups=3, passes=2)).toPandas()
+    assert found.groupby("customer_id").size().tolist() == [5] * 2001
+    assert set(found[found.customer_id == "reseller"].product_name) < set("0123456")
+
+
+def test_the_overall_customer_count_is_there_without_any_order(spark):
+    shop = shop_of(spark, [line(1, "2026-05-01", customer_id="a", order_status="取消")])
+    assert tuples(sketches.approx_customer_counts(shop)) == [(None, None, 0, 0)]
+
+
 @pytest.mark.parametrize("estimate", ESTIMATES)
 @pytest.mark.parametrize("status", ["done", "取消"])
 def test_estimates_cope_with_one_order_or_none(spark, estimate, status):
