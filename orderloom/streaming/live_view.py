@@ -8,11 +8,13 @@ in bookkeeping. Three folders each gain one part per batch:
   do (weight -1);
 - `result`: the result after applying those entries.
 
-A part depends only on the batch and on earlier parts, so a replayed batch rewrites it with the same rows.
+A part depends only on the batch and on earlier parts, so a replayed batch rewrites it with the same rows. Where
+each result part is complete in itself, a run removes the parts that it wrote once no replay can need them.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +36,19 @@ class BatchTable:
 
     spark: SparkSession
     path: str
+    _removers: dict[int, Callable[[], object]] = field(default_factory=dict, init=False, compare=False)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the part of one batch and read it back."""
+        self._removers.setdefault(batch_id, storage.claim_folder(self.spark, self._part(batch_id)))
         rows.write.parquet(self._part(batch_id), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self._part(batch_id))
 
+    def drop_own_parts(self, before: int) -> None:
+        """Remove the parts of earlier batches that this object made. Those of earlier runs stay."""
+        for batch_id in [batch_id for batch_id in self._removers if batch_id < before]:
+            self._removers.pop(batch_id)()
+
     def through(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The rows of all batches up to and including one, with the columns of `like`."""
         rows = self.spark.read.schema(like.schema).parquet(self.path)
@@ -80,6 +89,7 @@ class LiveView(ABC):
     columns: ClassVar[tuple[str, ...]]
     keys: ClassVar[tuple[str, ...]]
     amounts: ClassVar[tuple[str, ...]] = ()
+    parts_are_complete: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.folder = folder
@@ -111,16 +121,22 @@ class LiveView(ABC):
     def absorb(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw rows. Batches are numbered from 0 without gaps."""
         lines = merge_exports(raw).selectExpr(*CORE_COLUMNS, "product_name", "variant", *self.columns)
-        arrived = self.versions.write(batch_id, lines)
+        arrived = self.record(lines, batch_id)
         entries = self.ledger.write(batch_id, self._entries(arrived, batch_id))
         self.result.write(batch_id, self.apply(entries, batch_id))
+        if self.parts_are_complete:
+            self.result.drop_own_parts(before=batch_id - 1)
+
+    def record(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Store the merged lines of a batch and read them back."""
+        return self.versions.write(batch_id, lines)
 
     def _entries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """What the affected orders contribute now, less what is booked for them; equal entries cancel out."""
         if batch_id == 0:
             return _credited(self.contributions(arrived, arrived))
         versions = self.versions.through(batch_id, like=arrived)
-        affected = self.affected(arrived, versions)
+        affected = self.affected(arrived, batch_id)
         credits = _credited(self.contributions(affected.pick(versions), versions))
         booked = affected.pick(self.ledger.through(batch_id - 1, like=credits))
         return (
@@ -130,7 +146,7 @@ class LiveView(ABC):
             .where("weight <> 0")
         )
 
-    def affected(self, arrived: DataFrame, versions: DataFrame) -> Orders:
+    def affected(self, arrived: DataFrame, batch_id: int) -> Orders:
         """The orders whose contribution the `arrived` lines may change."""
         return Orders(arrived)
 

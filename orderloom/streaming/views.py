@@ -1,10 +1,12 @@
 """The live views. Each equals its batch counterpart over all rows so far, however they were batched."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.attribution import mentioned_orders
 from orderloom.functions.dates import day_of, end_of_day, hours_between, seconds_between
 from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_unpaid
@@ -21,7 +23,7 @@ from orderloom.operators.reorders import (
     reorder_deductions,
 )
 from orderloom.sources.storage import checkpoint
-from orderloom.streaming.live_view import LiveView
+from orderloom.streaming.live_view import BatchTable, LiveView
 
 
 class DailyRevenue(LiveView):
@@ -69,20 +71,40 @@ class UnpaidWatch(LiveView):
         return unpaid.withColumns(waits).drop("eod")
 
 
+def _mentions(lines: DataFrame) -> DataFrame:
+    return order_links(lines).toDF("dependant", "order_id")
+
+
 class AgentRevenue(LiveView):
-    """Each agent's monthly earnings after reorder deductions."""
+    """Each agent's monthly earnings after reorder deductions.
+
+    Notes are searched once, as they arrive, and only the order numbers in them are kept. The few `links` between
+    orders have a table of their own, so a batch reads only its own orders and those linked with them.
+    """
 
     columns = ("order_total", *DEDUCTION_COLUMNS)
     keys = ("order_month", "campaign")
     amounts = ("adjusted_orders", "deducted", "rev")
 
-    def affected(self, arrived: DataFrame, versions: DataFrame) -> Orders:
+    @cached_property
+    def links(self) -> BatchTable:
+        """Every mentioned `order_id`, with the `dependant` order that mentions it."""
+        return BatchTable(self.versions.spark, f"{self.folder}/links")
+
+    def record(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        numbers = F.nullif(F.array_join(mentioned_orders(), " "), F.lit(""))
+        notes = {"order_note": numbers, "admin_note": F.lit(None).cast("string")}
+        arrived = super().record(lines.withColumns(notes), batch_id)
+        self.links.write(batch_id, _mentions(arrived))
+        return arrived
+
+    def affected(self, arrived: DataFrame, batch_id: int) -> Orders:
         """A change to an order also affects every order that mentions it."""
-        dependants = having_key(order_links(versions), arrived.selectExpr("order_id AS mentioned"), "mentioned")
-        return Orders(arrived.select("order_id").union(checkpoint(dependants.select("order_id"))))
+        dependants = Orders(arrived).pick(self.links.through(batch_id, like=_mentions(arrived)))
+        return Orders(arrived.select("order_id").union(checkpoint(dependants.select("dependant"))))
 
     def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
-        linked = having_key(versions, linked_orders(own), "order_id")
+        linked = Orders(checkpoint(linked_orders(own))).pick(versions)
         deductions = reorder_deductions(checkpoint(latest_versions(linked)), self.rules)
         return credit_agents(self.orders(own), deductions, self.rules).selectExpr(
             "order_id",
@@ -108,6 +130,7 @@ class CustomerHistory(LiveView):
     cell = ("customer_id", "order_month")
     keys = (*cell, "order_ts")
     amounts = ("order_total",)
+    parts_are_complete = False
 
     def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
         return identified(self.orders(own)).select("order_id", *self.keys, *self.amounts)

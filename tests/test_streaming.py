@@ -106,6 +106,39 @@ def test_a_deduction_follows_the_old_order_as_it_is_cancelled_and_restored(spark
         assert tuples(view.read(), "rev") == [(earned,)]
 
 
+def test_ten_batches_keep_no_notes_and_no_superseded_results_and_can_be_replayed(spark, tmp_path):
+    def batch(number: int):
+        stone = {"sku": "S", "line_price": 600, "campaign": "客服"}
+        note = f"replaces {order_id(number + 101)}, call first"
+        reentered = line(number, "2026-05-02", 900, admin_note=note, **stone)
+        return raw_rows(spark, [reentered, line(number + 100, "2026-05-01", order_status="取消", **stone)])
+
+    view = views.AgentRevenue(spark, str(tmp_path))
+    for number in range(10):
+        view.absorb(batch(number), number)
+    views.AgentRevenue(spark, str(tmp_path)).absorb(batch(9), 9)
+    assert tuples(view.read(), "orders", "adjusted_orders", "rev") == [(10, 9, 9000 - 9 * 600)]
+    assert {part.name for part in (tmp_path / "result").iterdir()} == {"batch=8", "batch=9"}
+    notes = set(tuples(spark.read.parquet(str(tmp_path / "versions")), "order_note", "admin_note"))
+    assert notes == {(None, None), *((order_id(number), None) for number in range(101, 111))}
+
+
+def test_a_replayed_ingest_batch_rewrites_nothing(spark, tmp_path):
+    table = MonthTable.of_lines(spark, str(tmp_path / "lines"))
+
+    def catch_up() -> list[str]:
+        stream = arrivals.arriving_rows(spark, str(tmp_path / "inbox"))
+        ingest.ingest_rows(stream, table.path, str(tmp_path / "progress")).awaitTermination()
+        return table.read().inputFiles()
+
+    for number, day in enumerate(["2026-04-01", "2026-05-01"]):
+        deliver(tmp_path / "inbox", str(number), [line(1, day) | {"row_id": number}])
+        written = catch_up()
+    for record in (tmp_path / "progress" / "commits").glob("*1*"):
+        record.unlink()
+    assert catch_up() == written and tuples(table.read(), "order_month") == [(date(2026, 5, 1),)]
+
+
 def test_a_customer_who_loses_the_only_order_disappears(spark, tmp_path):
     view = views.CustomerHistory(spark, str(tmp_path))
     view.absorb(raw_rows(spark, [line(1, "2026-05-01", customer_id="a"), line(2, "2026-05-01", customer_id="b")]), 0)
