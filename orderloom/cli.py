@@ -8,14 +8,14 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from orderloom.jobs import archive, daily, load, monthly, upsert
+from orderloom.jobs import archive, compaction, daily, load, monthly, stores, upsert
 from orderloom.jobs.refresh import Refresh
 from orderloom.periods import parse_month
 from orderloom.plans.catalogue import QUERIES
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.session import build_session
-from orderloom.shop import Shop
-from orderloom.sources.export_files import list_export_folder
+from orderloom.shop import ExportShop, Shop
+from orderloom.sources.export_files import list_export_folder, read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.plan_files import read_plan
 from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
@@ -113,6 +113,20 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> bool:
     return any(result.outcome != "stored" for result in results)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fold a month's exports into the archive, and rebuild the line table without them."""
+    table = MonthTable.of_lines(spark, args.table)
+    exports = read_exports(list_export_folder(spark, args.exports), report=table.report("files"))
+    shop = ExportShop(exports.identified_rows(), rules=args.rules)
+    compacted = compaction.compact_month(shop, MonthTable.of_archive(spark, args.archive), table, args.month)
+    return compacted.archived.outcome != "stored"
+
+
+def _stores(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the month so far for every store with files in one folder."""
+    stores.refresh_stores(list_export_folder(spark, args.exports), args.reports, args.rules).table("stores").show()
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard from the line table, archiving last month on the way."""
     table = MonthTable.of_archive(spark, args.archive)
@@ -147,6 +161,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], bool | No
     "view": (_view, "view --rows --folder --interval --rules"),
     "archive": (_archive, "--table --archive --month --force"),
     "restate": (_restate, "--table --archive --months"),
+    "compact": (_compact, "--exports --archive --table --month --rules"),
+    "stores": (_stores, "--exports --reports --rules"),
     "daily": (_daily, "--table --archive --reports --plan --rules --as-of --run-time"),
     "review": (_review, "--table --reports --plan --rules --as-of --run-time"),
     "refresh": (_refresh, "--exports --archive --reports --plan --rules --run-time --catch-up"),

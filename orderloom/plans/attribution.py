@@ -43,6 +43,12 @@ def agent_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.agent_leaderboards(open_shop(spark, data_dir))
 
 
+def previous_quarter_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best agents of the quarter before the newest sale."""
+    shop = open_shop(spark, data_dir).pinned("order_total", "customer_id", *reorders.DEDUCTION_COLUMNS)
+    return agents.previous_quarter_agents(shop)
+
+
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly scorecard for every agent."""
     return agents.agent_scorecard(open_shop(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import audit, lines
+from orderloom.operators import audit, lines, revisions
 from orderloom.schema import AMOUNT_COLUMNS, HEADER_COLUMNS, LINE_KEY, ORIGIN_COLUMNS, STATUS_COLUMNS
 from orderloom.sources.export_files import CSV, WORKBOOK, read_exports
 from orderloom.sources.tables import DataFolder, open_shop
@@ -79,3 +79,9 @@ def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of payments, refunds and late cancellations."""
     folder = DataFolder(spark, data_dir)
     return audit.order_status_changes(folder.export_lines(), folder.export_files())
+
+
+def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's figures as known on each day on which exports arrived."""
+    folder = DataFolder(spark, data_dir)
+    return revisions.revenue_revisions(folder.export_lines(), folder.export_files())

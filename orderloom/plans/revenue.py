@@ -1,5 +1,7 @@
 """Revenue over time and against the plan."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import distributions, revenue, targets
@@ -12,6 +14,11 @@ def mtd_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.mtd_kpi(open_shop_with_plan(spark, data_dir))
 
 
+def backdated_kpi(spark: SparkSession, data_dir: str, report_day: date = date(2026, 3, 15)) -> DataFrame:
+    """How the month stood on an earlier `report_day`, with all that has been cancelled or refunded since."""
+    return targets.mtd_kpi(open_shop_with_plan(spark, data_dir, report_day).pinned("order_total", "customer_id"))
+
+
 def month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of every month."""
     return targets.month_summary(open_shop_with_plan(spark, data_dir))
@@ -27,6 +34,11 @@ def run_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.run_rate_projection(open_shop_with_plan(spark, data_dir))
 
 
+def open_day_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end revenue as a live run would project it on each day until the month is over."""
+    return targets.open_day_projection(open_shop_with_plan(spark, data_dir))
+
+
 def target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing to this month's target, and what a campaign could recover."""
     return targets.target_gap(open_shop_with_plan(spark, data_dir))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs import archive, daily, load, monthly, upsert
+from orderloom.jobs import archive, compaction, daily, load, monthly, stores, upsert
 from orderloom.jobs.refresh import Refresh
 from orderloom.plans.exports import LINE_SUMMARY
 from orderloom.sources.documents import Document
@@ -62,11 +62,24 @@ def restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("order_month", *LINE_SUMMARY)
 
 
+def compact_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold last month's files into the archive, and return the line table as rebuilt without them."""
+    table = MonthTable.of_lines(spark, new_folder(spark, "lines"))
+    compaction.compact_month(open_shop(spark, data_dir), _archive_copy(spark, data_dir), table)
+    return table.read().select(*LINE_SUMMARY, "source_file", "order_month")
+
+
+def multi_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the month-to-date figures of all stores in the inbox, and return them."""
+    summary = stores.refresh_stores(DataFolder(spark, data_dir).inbox_files(), new_folder(spark, "reports"))
+    return summary.table("stores")
+
+
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard, and return its headline figures."""
     reports = new_folder(spark, "reports")
     daily.daily_report(open_shop_with_plan(spark, data_dir), _archive_copy(spark, data_dir), reports, datetime.now())
-    return daily.headline(Document.load(spark, reports, daily.LATEST))
+    return daily.headline(Document.load(spark, f"{reports}/{daily.LATEST}"))
 
 
 def monthly_review(spark: SparkSession, data_dir: str) -> DataFrame:

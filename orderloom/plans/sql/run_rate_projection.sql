@@ -1,12 +1,4 @@
--- uses: mtd_kpi
-WITH sums AS (
-    SELECT days_elapsed, days_in_month, least(7, days_elapsed) AS pace_days,
-        coalesce(sum(order_total) FILTER (order_month = report_month), 0) AS so_far,
-        coalesce(sum(order_total) FILTER (order_ts::DATE > report_day - least(7, days_elapsed)), 0) AS recent,
-        trunc(sum(order_total) FILTER (order_month = report_month - INTERVAL 1 MONTH)) AS last_month
-    FROM report_clock LEFT JOIN sale_orders ON true
-    GROUP BY days_elapsed, days_in_month
-)
+-- uses: mtd_kpi, pace_sums
 SELECT report_day, rev, target, trunc(recent)::BIGINT AS recent_rev, days_in_month - days_elapsed AS days_left,
     trunc((so_far * pace_days + recent * days_left) / pace_days)::BIGINT AS projected_rev,
     round_even(1000 * projected_rev / nullif(target, 0), 0) / 10 AS projected_pct,
@@ -14,4 +6,4 @@ SELECT report_day, rev, target, trunc(recent)::BIGINT AS recent_rev, days_in_mon
     CASE WHEN rev / nullif(target, 0) >= days_elapsed / days_in_month THEN 'high'
         WHEN rev / nullif(target, 0) >= 85 * days_elapsed / (100 * days_in_month) THEN 'medium'
         ELSE 'low' END AS confidence
-FROM mtd_kpi, sums
+FROM mtd_kpi, pace_sums

@@ -1,7 +1,7 @@
 """A data folder: the shop's five input tables, each stored as `<name>.parquet`."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,7 +53,7 @@ def open_shop(spark: SparkSession, data_dir: str) -> ExportShop:
     return ExportShop(DataFolder(spark, data_dir).export_lines())
 
 
-def open_shop_with_plan(spark: SparkSession, data_dir: str) -> ExportShop:
+def open_shop_with_plan(spark: SparkSession, data_dir: str, as_of: date | None = None) -> ExportShop:
     """The shop in a data folder, with the sales plan in force."""
     folder = DataFolder(spark, data_dir)
-    return ExportShop(folder.export_lines(), plan_in_force(folder.plan_files()))
+    return ExportShop(folder.export_lines(), plan_in_force(folder.plan_files()), as_of=as_of)
