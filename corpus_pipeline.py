@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or new_folder(spark, "sequences")
     docs = queries.read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with own_checkpoints(spark), scratch_folder(spark) as folder:
+    with scratch_folder(spark) as folder:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir), folder)
         result = last(spark, docs, sf_dir)
@@ -84,4 +84,6 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     options = parser.parse_args()
-    run(build_session(), options.data, options.output)
+    session = build_session()
+    with own_checkpoints(session):
+        run(session, options.data, options.output)
