@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
-Every stage works on all that the one before it kept, and all but the last return the columns that they were given.
-Nulls, empty and long texts, repeated rows and empty tables are treated as each stage and its operator state.
+Every stage works on all that the one before it kept, and on whole texts of any length. All but the last return the
+columns that they were given, extra ones of any name included. An empty table stays empty.
 """
 
 import argparse
@@ -25,30 +25,43 @@ from orderloom.sources.storage import new_folder, own_checkpoints, scratch_folde
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that the documents' labels teach.
 
-    A missing `lang` is filled in.
+    A missing `lang` is filled in, with the lower name on a tie. Repeated rows stay or go together. Without any
+    label, all texts with a letter stay.
     """
     return keep_identified(docs, learn_languages(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest doc_id, of each group of equal or nearly equal texts."""
+    """Keep one row, that with the lowest doc_id, of each group of equal or nearly equal texts.
+
+    Null and blank texts form one group. One of repeated rows stays, and so does every row without a doc_id.
+    """
     return drop_near_copies(docs, **queries.SIMHASH)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. Every row stays, and `n_chars` follows a text that changes."""
+    """Put surrogates in place of personal data. Every row stays, and `n_chars` follows a text that changes.
+
+    Null and empty texts stay as they are, and repeated rows stay equal.
+    """
     changed = pseudonymise(carry(docs, text=F.col("text")), queries.surrogate_key(spark))
     n_chars = F.when(F.size("entities") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return release(changed.withColumn("n_chars", n_chars), "text", "n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, null included, has its weight. Copies keep their doc_id."""
+    """Leave out or repeat documents until each source, null included, has its weight. Copies keep their doc_id.
+
+    Null and empty texts weigh nothing. Rows with the same source and doc_id, null included, are taken equally often.
+    """
     return apply_mixture(docs, plan_mixture(docs, **queries.MIXTURE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces of sequences, with their token ids. `copy` tells repeated documents apart."""
+    """Cut every row into pieces of sequences, with their token ids. `copy` tells repeated documents apart.
+
+    A null or empty text is just the closing id. Null is a source and a doc_id like any other.
+    """
     pieces = pack_documents(docs, queries.tokenizer_path(), **queries.PACKING)
     return queries.piece_digests(pieces, "source", "copy", "ids")
 
