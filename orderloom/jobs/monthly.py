@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators import agents, channels, customers, distributions, geography, products, revenue, targets
 from orderloom.operators.joins import side_by_side
-from orderloom.periods import Period
+from orderloom.periods import Period, add_months, midnight
 from orderloom.shop import PreparedShop, Shop
 from orderloom.sources.documents import Document, Draft
 from orderloom.sources.storage import exists, no_rows, scratch_folder
@@ -45,6 +45,9 @@ MONTH_METRICS = {
     "month_growth": revenue.month_growth,
 }
 
+# How many months before its own a section needs the orders of.
+MONTHS_COMPARED_WITH = {"month_growth": 12}
+
 
 def quarter_headline(previous_quarter: DataFrame) -> DataFrame:
     """Last quarter in one sentence: its best agent, its revenue and its share of new customers."""
@@ -65,10 +68,10 @@ def publish_review(shop: PreparedShop, folder: str, run_time: datetime) -> Docum
         log.warning("No month is closed yet; there is no review to publish")
         return None
 
-    closed = shop.focused_on(Period.months(months[0], months[-1].month - months[0].month + 1))
-
-    def of_closed_months(metric) -> DataFrame:
-        return metric(closed).where(F.col("order_month").between(months[0], months[-1]))
+    def of_closed_months(name: str) -> DataFrame:
+        first = add_months(months[0], -MONTHS_COMPARED_WITH.get(name, 0))
+        focused = shop.focused_on(Period(midnight(first), midnight(add_months(months[-1], 1))))
+        return MONTH_METRICS[name](focused).where(F.col("order_month").between(months[0], months[-1]))
 
     about = {"run_time": run_time.isoformat(), "months": list(map(str, months)), "plan": shop.plan.entries()}
     draft = Draft(shop.spark, shop.folder, about, GROWING)
@@ -78,7 +81,7 @@ def publish_review(shop: PreparedShop, folder: str, run_time: datetime) -> Docum
             "previous_quarter_agents": partial(agents.previous_quarter_agents, shop),
             "quarter_to_date": partial(revenue.quarter_to_date, shop),
         }
-        | {name: partial(of_closed_months, metric) for name, metric in MONTH_METRICS.items()}
+        | {name: partial(of_closed_months, name) for name in MONTH_METRICS}
     )
     draft.add({"quarter_headline": lambda: quarter_headline(draft.table("previous_quarter"))})
     return draft.publish(f"{folder}/{REVIEW}")
