@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import literal
@@ -22,11 +22,18 @@ from orderloom.sources import storage
 LEADING_COLUMNS = ("order_month", "period", "ranked_by", "band", "topic", "shortlist", "ranking")
 
 
-def _as_lines(rows: DataFrame, name: str) -> DataFrame:
-    """The sorted rows as lines of a document. Each opens with a comma, which the first of a section drops."""
-    order = dict.fromkeys(column for column in (*LEADING_COLUMNS, *rows.columns) if column in rows.columns)
+def _sort_keys(rows: DataFrame) -> list[str]:
+    return list(dict.fromkeys(column for column in (*LEADING_COLUMNS, *rows.columns) if column in rows.columns))
+
+
+def _as_line(name: str) -> Column:
+    """A row as a line of a document. It opens with a comma, which the first of a section drops."""
     row = F.to_json(F.struct(F.lit(name).alias("section"), "*"), {"ignoreNullFields": "false"})
-    return rows.orderBy(*order).select(F.concat(F.lit(","), row).alias("value"))
+    return F.concat(F.lit(","), row)
+
+
+def _nulls_first(row: Row) -> list[tuple]:
+    return [(value is not None, value) for value in row]
 
 
 def _as_rows(lines: DataFrame, name: str, schema: str) -> DataFrame:
@@ -82,9 +89,10 @@ class Draft:
         rows = metric()
         if name in self.growing:
             self._folders[name] = f"{self.scratch}/section-{uuid.uuid4().hex}"
-            _as_lines(storage.checkpoint(rows), name).write.text(self._folders[name])
+            storage.checkpoint(rows).orderBy(*_sort_keys(rows)).select(_as_line(name)).write.text(self._folders[name])
         else:
-            self._lines[name] = [line for (line,) in _as_lines(rows.repartition(1), name).collect()]
+            keyed = rows.select(*_sort_keys(rows), _as_line(name)).collect()
+            self._lines[name] = [row[-1] for row in sorted(keyed, key=_nulls_first)]
         return ", ".join(map(" ".join, rows.dtypes))
 
     def table(self, name: str) -> DataFrame:
