@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import SLICE_BYTES, as_binary, as_bytes, slices, spread
+from orderloom.llm.batches import as_binary, as_bytes, slices, spread
 from orderloom.llm.frames import running_total
-from orderloom.llm.tokens import Encoder
+from orderloom.llm.tokens import BATCH_BYTES, PART_BYTES, Encoder
 from orderloom.sources.storage import new_folder, read_text
 
 # Sources that are due fewer tokens per sequence share one queue. That also bounds the number of queues.
@@ -100,12 +100,13 @@ def _tokenised(documents: DataFrame, encoder: Encoder, end_id: int) -> DataFrame
     """The documents' ids, stored once in the shared folder, under a `row_id` that also tells copies apart."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], 2 * SLICE_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
+        for batch in (whole[rows] for whole in batches for rows in slices(whole["text"], BATCH_BYTES)):
+            parts = [batch[rows] for rows in slices(batch["text"], PART_BYTES)]
+            for part, (ids, offsets) in zip(parts, encoder.encode([part["text"] for part in parts])):
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                known = batch[rows].drop_columns("text").append_column("doc_tokens", pa.array(np.diff(offsets)))
+                known = part.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(offsets)))
                 yield known.append_column("ids", as_binary(ids, offsets))
+            pa.default_memory_pool().release_unused()
 
     texts = documents.selectExpr("bigint(doc_id)", "string(source)", "make_valid_utf8(text) AS text")
     tokens = texts.mapInArrow(tokenise, "doc_id long, source string, doc_tokens long, ids binary")
@@ -176,7 +177,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["ids"], SLICE_BYTES // 4):
+            for rows in slices(batch["ids"], PART_BYTES):
                 yield _pieces(batch[rows], schedule, id_type)
 
     placed = tokens.join(places.select("row_id", "copy", "queue", "before").hint("shuffle_hash"), "row_id")

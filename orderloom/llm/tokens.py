@@ -1,16 +1,20 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library."""
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from orderloom.llm.batches import as_binary, as_bytes
+from orderloom.llm.batches import as_binary, as_bytes, slices
 
 # The tokenizer needs hundreds of bytes per token while it works, so it gets this many words at a time.
 WORDS_PER_CALL = 1000
 
+# The text in a batch, whose distinct words are encoded once, and in each of its parts.
+BATCH_BYTES, PART_BYTES = 16 * 2**20, 2**20
+
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the spaces after a character that is surely no white space. A byte-level token never spans one."""
@@ -21,6 +25,15 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts & after_visible
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all `texts`, without copying them, and the offsets between the texts in words."""
+    data, offsets = as_bytes(texts)
+    starts = _word_starts(data)
+    starts[offsets] = True
+    cuts = np.flatnonzero(starts)
+    return as_binary(data, cuts), np.searchsorted(cuts, offsets)
+
+
 def _splits_at_spaces(settings: dict) -> bool:
     """Whether a tokenizer maps bytes to tokens unchanged and word by word."""
     splitter = settings["pre_tokenizer"] or {}
@@ -47,17 +60,23 @@ class Encoder:
         self.token_bytes = np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)], np.int32)
         self.id_type = np.dtype("<u2" if len(self.token_bytes) <= 2**16 else "<u4")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts` end to end, and the offsets at which those of each start and end. Null is empty."""
-        data, offsets = as_bytes(texts)
-        if not self.by_word or not len(data):
-            return self._encode_each(as_binary(data, offsets))
-        starts = _word_starts(data)
-        starts[offsets] = True
-        cuts = np.flatnonzero(starts)
-        words = as_binary(data, cuts).dictionary_encode()
-        ids, id_offsets = as_bytes(self._encode_words(words.dictionary).take(words.indices))
-        return ids.view(self.id_type), id_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
+    def encode(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each part of a batch: the ids of its texts end to end, and the offsets between texts. Null is empty.
+
+        The parts share their distinct words. All other working arrays are only as large as one part.
+        """
+        if not self.by_word:
+            yield from (self._encode_each(as_binary(*as_bytes(texts))) for texts in parts)
+            return
+        split, bounds = zip(*map(_split_words, parts))
+        words = pa.chunked_array(split).dictionary_encode()
+        distinct = words.chunk(0).dictionary if len(words) else pa.array([b" "])
+        word_ids = pa.concat_arrays([self._encode_words(distinct[rows]) for rows in slices(distinct, PART_BYTES)])
+        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
+        for word_offsets in bounds:
+            own, numbers = numbers[: word_offsets[-1]], numbers[word_offsets[-1] :]
+            ids, id_offsets = as_bytes(word_ids.take(own.combine_chunks()))
+            yield ids.view(self.id_type), id_offsets[word_offsets] // self.id_type.itemsize
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words are encoded in runs, and told apart again by the lengths of their tokens."""

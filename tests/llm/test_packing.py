@@ -29,8 +29,9 @@ def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
 
 
 def assert_encodes_plainly(encoder: Encoder, texts: list) -> None:
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [plain_ids(encoder.tokenizer, t) for t in texts]
+    parts = [pa.array(texts, pa.string())[start : start + 2] for start in range(0, len(texts), 2)]
+    found = [own.tolist() for ids, offsets in encoder.encode(parts) for own in np.split(ids, offsets[1:-1])]
+    assert found == [plain_ids(encoder.tokenizer, text) for text in texts]
 
 
 @settings(deadline=None, max_examples=300)
