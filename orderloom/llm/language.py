@@ -5,7 +5,7 @@ of phrases, times the logarithm of the sample's length, estimates the text's cro
 """
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.nested import literal
 from orderloom.llm.batches import as_bytes, over_texts, spread
-from orderloom.llm.frames import carry, release
-from orderloom.operators.ranking import top_within
+from orderloom.llm.frames import carry, release, uniform
 
 UNDETERMINED = "und"
 
 # A phrase ends after every stretch of this many bytes, so that all stretches of all texts advance in step.
 STRETCH = 1024
 
+# The fineness of the histogram by which sample texts are chosen.
+STEPS_PER_DOUBLING = 4
+
 
 def has_letter(text: Column) -> Column:
     """Whether a text holds a letter of any script; false for null."""
@@ -135,6 +137,19 @@ def _sample_text(excerpts: list[bytes], size: int) -> bytes:
     return b"".join(text[:share].tobytes() for text in np.split(data, offsets[1:-1]))[:size]
 
 
+def _draw_limits(texts: DataFrame, count: int, max_languages: int) -> dict[str, float]:
+    """Per language, a limit below which little more than `count` distinct draws lie, read off a histogram."""
+    step = F.floor(F.log2(F.col("draw") + 2.0**-54) * STEPS_PER_DOUBLING) + 1
+    histogram = texts.select("lang", "draw").distinct().groupBy("lang", step.alias("step")).count()
+    limits, below = {}, Counter()
+    for lang, step, draws in sorted(histogram.take(max_languages * 55 * STEPS_PER_DOUBLING + 1)):
+        if below[lang] < count:
+            limits[lang], below[lang] = 2.0 ** (step / STEPS_PER_DOUBLING), below[lang] + draws
+    if len(limits) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+    return limits
+
+
 def learn_languages(
     labelled: DataFrame, sample_documents: int = 256, sample_bytes: int = 32_000, max_languages: int = 256
 ) -> LanguageModel:
@@ -144,18 +159,15 @@ def learn_languages(
     chosen by hash, of which none gives more than an eighth. A parser takes about 4 MB at the default size and goes
     to every executor, so more than `max_languages` languages are refused.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).selectExpr(
-        "lang", "xxhash64(text) AS draw", f"binary(left(text, {sample_bytes // 8})) AS excerpt"
-    )
-    lowest = top_within(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_documents)
-    limits = lowest.groupBy("lang").agg(F.max("draw")).take(max_languages + 1)
-    if len(limits) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-    sample = usable.where(usable.draw <= literal(dict(limits), "map<string, bigint>")[usable.lang]).distinct()
+    excerpt = F.substring("text", 1, sample_bytes // 8).cast("binary")
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    usable = usable.select("lang", uniform("text").alias("draw"), excerpt.alias("excerpt"))
+    limits = literal(_draw_limits(usable, sample_documents, max_languages), "map<string, double>")
     excerpts = defaultdict(list)
-    for lang, _, excerpt in sorted(sample.collect()):
-        excerpts[lang].append(bytes(excerpt))
-    return LanguageModel({lang: CrossParser.of(_sample_text(own, sample_bytes)) for lang, own in excerpts.items()})
+    for lang, _, text in sorted(usable.where(usable.draw < limits[usable.lang]).distinct().collect()):
+        excerpts[lang].append(bytes(text))
+    samples = {lang: _sample_text(own[:sample_documents], sample_bytes) for lang, own in excerpts.items()}
+    return LanguageModel({lang: CrossParser.of(sample) for lang, sample in samples.items()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
