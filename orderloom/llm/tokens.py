@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from orderloom.llm.batches import as_binary, as_bytes, slices
@@ -15,6 +16,13 @@ WORDS_PER_CALL = 1000
 # The text in a batch, whose distinct words are encoded once, and in each of its parts.
 BATCH_BYTES, PART_BYTES = 16 * 2**20, 2**20
 
+# Merging by rank can be quadratic in the length of a word, so longer runs are left to the tokenizer.
+MAX_RANKED_BYTES = 2**15
+
+# How byte-level tokenizers split text, and the bytes that stand for themselves in their vocabularies.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the spaces after a character that is surely no white space. A byte-level token never spans one."""
@@ -42,6 +50,24 @@ def _splits_at_spaces(settings: dict) -> bool:
     return plain and not greedy and not settings["normalizer"]
 
 
+def _rank_merger(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None:
+    """A faster engine for the same byte-pair merges, or None unless it is sure to give the same ids.
+
+    It always merges the neighbours that make the lowest id. That is the tokenizer's own choice if ids rise with the
+    order of the merges and every merged token encodes to itself.
+    """
+    hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(n): byte for n, byte in enumerate(hidden, 256)}
+    merged, vocabulary = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])], model["vocab"]
+    if not merged or model.get("dropout") or any(token not in vocabulary for token in (*byte_of, *merged)):
+        return None
+    ids = [vocabulary[token] for token in merged]
+    if ids != sorted(set(ids)) or any(len(parts) != 1 for parts in map(tokenizer.model.tokenize, merged)):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}
+    return tiktoken.Encoding("merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Gives exactly the ids of the tokenizer with the JSON `definition`, without added special tokens.
 
@@ -53,7 +79,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _splits_at_spaces(json.loads(definition))
+        settings = json.loads(definition)
+        self.added = [token["content"] for token in settings["added_tokens"]]
+        self.by_word = _splits_at_spaces(settings)
+        self.by_rank = _rank_merger(self.tokenizer, settings["model"]) if self.by_word else None
         lengths = {token_id: len(token) for token, token_id in self.tokenizer.get_vocab().items()}
         added = self.tokenizer.get_added_tokens_decoder()
         lengths |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
@@ -87,9 +116,11 @@ class Encoder:
         return as_binary(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, side="right"))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (
-            self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0]
-            for text in texts.to_pylist()
-        )
-        ids = [np.array(encoding.ids, self.id_type) for encoding in encodings]
+        ids = [self._encode_one(text).astype(self.id_type) for text in texts.to_pylist()]
         return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
+
+    def _encode_one(self, data: bytes) -> np.ndarray:
+        text = data.decode(errors="replace")
+        if self.by_rank and len(data) <= MAX_RANKED_BYTES and not any(added in text for added in self.added):
+            return self.by_rank.encode_to_numpy(text)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)

@@ -37,7 +37,7 @@ def assert_encodes_plainly(encoder: Encoder, texts: list) -> None:
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(SCRAPS), max_size=25).map("".join), min_size=1, max_size=6))
 def test_encoding_distinct_words_gives_the_tokenizers_own_ids(encoder, texts):
-    assert encoder.by_word
+    assert encoder.by_word and encoder.by_rank
     assert_encodes_plainly(encoder, texts)
 
 
