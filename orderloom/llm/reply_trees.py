@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import shuffled, skew_join
+from orderloom.operators.joins import shuffled, skew_join, stack
 from orderloom.operators.ranking import first_within, rank_all, top_within
 from orderloom.sources.storage import checkpoint, scratch_folder, store
 
@@ -25,9 +25,10 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
 
 
 def _hops(messages: DataFrame, folder: str) -> list[DataFrame]:
-    """Table k has each node's ancestor 2**k steps `up`, and the `turns` and `total` score from the node to there.
+    """Table k has a node's ancestor 2**k steps `up`, and the `turns` and `total` score from the node to there.
 
-    In the last table, only nodes in or below a cycle still have an ancestor.
+    A node that has passed its root is carried on only while others land on it, so shallow trees soon drop out. In
+    the last table, only nodes in or below a cycle still have an ancestor.
     """
     links = first_within(messages.selectExpr(NODE, *VERSION_ORDER), ["node"], VERSION_ORDER).selectExpr(
         "node",
@@ -37,15 +38,28 @@ def _hops(messages: DataFrame, folder: str) -> list[DataFrame]:
     )
     hops, climbing_before = [store(links, folder)], None
     while (climbing := hops[-1].where("up IS NOT NULL").count()) not in (0, climbing_before):
+        climbers, arrived = hops[-1].where("up IS NOT NULL"), hops[-1].where("up IS NULL")
         onward = shuffled(hops[-1].selectExpr("node AS up", "struct(up, turns, total) AS onward"))
-        doubled = skew_join(hops[-1].where("up IS NOT NULL"), onward, "up", "left").selectExpr(
+        doubled = skew_join(climbers, onward, "up", "left").selectExpr(
             "node", "onward.up", *(f"{name} + zeroifnull(onward.{name}) AS {name}" for name in ("turns", "total"))
         )
-        hops.append(store(doubled.union(hops[-1].where("up IS NULL")), folder))
+        landings = arrived.join(shuffled(climbers.selectExpr("up AS node").distinct()), "node", "left_semi")
+        hops.append(store(doubled.union(landings), folder))
         climbing_before = climbing
     return hops
 
 
+def _spelled_out(leaves: DataFrame, hops: list[DataFrame]) -> DataFrame:
+    """Each of `leaves` and its ancestors, found by ever shorter hops. A leaf sets out at the longest hop that fits."""
+    members = leaves.limit(0)
+    for level in reversed(range(len(hops) - 1)):
+        members = members.unionByName(leaves.where(f"position BETWEEN {2**level} AND {2 ** (level + 1) - 1}"))
+        members = members.join(shuffled(hops[level].where("up IS NOT NULL").select("node", "up")), "node", "left")
+        both = f"array(struct(node, position), struct(up AS node, position - {2**level} AS position))"
+        members = members.selectExpr(f"inline({both})", "ranking", "leaf_id", "score").where("position >= 0")
+    return members.unionByName(leaves.where("position = 0"))
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best `branches` paths of each tree, as (node, position, branch, leaf_id, score).
 
@@ -54,15 +68,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     its tree is a root. Messages in or below a cycle have no root and lie on no path.
 
     All paths are scored, but only the chosen ones are spelled out, so a deep tree never costs its size squared.
+    A tree takes part in as many joins as its own depth needs, however deep the others are.
     """
     with scratch_folder(messages.sparkSession) as folder:
         hops = _hops(messages, folder)
         parents = hops[0].selectExpr("up AS node").distinct()
-        leaves = hops[-1].where("up IS NULL").join(shuffled(parents), "node", "left_anti")
+        leaves = stack(hops).where("up IS NULL").join(shuffled(parents), "node", "left_anti")
         paths = leaves.selectExpr("node", "turns - 1 AS position", "node.id AS leaf_id", "total / turns AS score")
-        members = top_within(paths, ["node.tree_id"], [F.desc("score"), F.desc("position"), "leaf_id"], branches)
-        for level in reversed(range(len(hops) - 1)):
-            both = f"array(struct(node, position), struct(up AS node, position - {2**level} AS position))"
-            members = members.join(shuffled(hops[level].select("node", "up")), "node")
-            members = members.selectExpr(f"inline({both})", "ranking", "leaf_id", "score").where("position >= 0")
-        return checkpoint(members.withColumnRenamed("ranking", "branch"))
+        best = top_within(paths, ["node.tree_id"], [F.desc("score"), F.desc("position"), "leaf_id"], branches)
+        return checkpoint(_spelled_out(store(best, folder), hops).withColumnRenamed("ranking", "branch"))

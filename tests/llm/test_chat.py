@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.chat import TURNS_PER_PART, ChatTemplate, format_reply_trees
-from orderloom.llm.reply_trees import turns_as_messages
+from orderloom.llm.reply_trees import _hops, turns_as_messages
 from tests.llm.support import with_clashing_columns
 from tests.support import executed_plan, tuples
 
@@ -80,5 +80,13 @@ def test_plain_conversations_come_back_whole(spark):
     assert found[None].loss_spans == [(64, 9)] and "Python" not in executed_plan(result)
 
 
+def test_a_deep_tree_does_not_keep_shallow_ones_in_the_joins(spark, tmp_path):
+    depths = {"deep": 8, "pair": 2, "single": 1}
+    rows = [(tree, n, n - 1 if n else None, "user", "", 0.0) for tree in depths for n in range(depths[tree])]
+    hops = _hops(spark.createDataFrame(rows, MESSAGES), str(tmp_path))
+    trees = [{row.node.tree_id for row in table.collect()} for table in hops]
+    assert trees == [{"deep", "pair", "single"}, {"deep", "pair"}, {"deep"}, {"deep"}]
+
+
 def test_an_empty_table(spark):
     assert tuples(format_reply_trees(turns_as_messages(spark.createDataFrame([], TURNS)))) == []
