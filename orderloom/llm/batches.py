@@ -49,13 +49,15 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def over_texts(compute: Callable[[pa.Array], pa.Array], data_type: str, text: Column | str) -> Column:
-    """A column that `compute` works out from slices of UTF-8 texts, in which null is empty."""
+def over_texts(
+    compute: Callable[[pa.Array], pa.Array], data_type: str, text: Column | str, size: int = SLICE_BYTES
+) -> Column:
+    """A column that `compute` works out from slices of about `size` bytes of UTF-8 texts, in which null is empty."""
 
     @F.arrow_udf(data_type)
     def in_slices(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.binary()).fill_null(b"")
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts, size)])
 
     # The flag keeps the optimizer from copying the call into filters on its result.
     return in_slices.asNondeterministic()(text)

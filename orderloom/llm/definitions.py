@@ -17,3 +17,60 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reachable.vec_id
     min(member) AS component_id, min(member) = vec_id AS kept
 FROM reachable GROUP BY vec_id
 """
+
+_NEAREST_ENTRIES = """
+    SELECT vec_id, label, part, piece,
+        min((list_sum([(x - entry[i]) * (x - entry[i]) for x, i in piece]), number)) AS best
+    FROM pieces JOIN {codebooks} USING (part) GROUP BY ALL
+"""
+_MEAN_ENTRIES = """
+    SELECT part, number, coalesce(mean, entry) AS entry FROM {codebooks} LEFT JOIN (
+        SELECT part, number, list(component ORDER BY place) AS mean FROM (
+            SELECT part, best[2] AS number, place, floor(sum(piece[place]) / count(*))::BIGINT AS component
+            FROM (SELECT *, generate_subscripts(piece, 1) AS place FROM ({nearest})) GROUP BY ALL
+        ) GROUP BY ALL
+    ) USING (part, number)
+""".replace("{nearest}", _NEAREST_ENTRIES)
+
+VECTOR_CODES = f"""
+WITH kept AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT for x in embedding] AS vector, len(embedding) // 16 AS width,
+        row_number() OVER (ORDER BY vec_id) - 1 AS position
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), pieces AS MATERIALIZED (
+    SELECT vec_id, label, position, part, vector[part * width + 1 : (part + 1) * width] AS piece
+    FROM (SELECT *, unnest(range(16)) AS part FROM kept)
+), seeds AS (
+    SELECT part, position AS number, piece AS entry FROM pieces WHERE position < 64
+), once AS MATERIALIZED ({_MEAN_ENTRIES.format(codebooks="seeds")}
+), twice AS MATERIALIZED ({_MEAN_ENTRIES.format(codebooks="once")}
+), codes AS (
+    SELECT vec_id, label, string_agg(printf('%02x', best[2]), '' ORDER BY part) AS code, sum(best[1])::BIGINT AS error
+    FROM ({_NEAREST_ENTRIES.format(codebooks="twice")}) GROUP BY ALL
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(entry, ','), ',' ORDER BY part, number)) FROM twice) AS codebooks_sha256
+FROM codes
+"""
+
+INFILL_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n, [('0x' || substr(sha256('1:' || doc_id), 8 * k + 1, 8))::BIGINT for k in range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+        coalesce(array_to_string(units[:cuts[1]], ''), '') AS head,
+        coalesce(array_to_string(units[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS tail,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

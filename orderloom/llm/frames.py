@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import broadcast_if_few
+from orderloom.operators.ranking import first_within
 
 RANGES_PER_TASK = 4
 
@@ -38,6 +39,13 @@ def bounded_sample(frame: DataFrame, key: str, size: int, population: int) -> pa
     return frame.where(draw < (1.1 * size + 64) / max(population, 1)).orderBy(draw).limit(size).toArrow()
 
 
+def hash_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
+    """One row for each of the `size` distinct values of `key` with the lowest hashes, however wide or repeated."""
+    drawn = carry(frame, draw=F.xxhash64(F.lit("sample"), key))
+    chosen = drawn.select("draw").distinct().orderBy("draw").limit(size)
+    return release(first_within(drawn.join(broadcast_if_few(chosen, size), "draw", "left_semi"), ["draw"], ["draw"]))
+
+
 def running_total(frame: DataFrame, group: str, order: Column, amount: Column, ties: Sequence[str] = ()) -> DataFrame:
     """Add `before`, the sum of `amount` over the earlier rows of the non-null `group`. `order` is a 64-bit hash.
 

@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, applied to a data folder.
 
 The folder holds these Parquet tables: documents (doc_id, text, lang, source, n_chars), labels (doc_id, quality),
-embeddings (vec_id, embedding) and conversations (conv_id, turn, role, text).
+embeddings (vec_id, embedding, label), conversations (conv_id, turn, role, text) and pages (page_id, url, html).
 """
 
 import logging
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.chat import ChatTemplate, format_reply_trees
 from orderloom.llm.embedding_dedup import group_near_vectors
+from orderloom.llm.extraction import extract_main_text, invented_pages, learn_extraction, self_labelled_pages
+from orderloom.llm.infilling import Markers, fill_in_middle
 from orderloom.llm.language import identify_languages, learn_languages
 from orderloom.llm.mixing import plan_mixture
 from orderloom.llm.multi_index import find_neighbours
@@ -22,6 +24,9 @@ from orderloom.llm.reply_trees import turns_as_messages
 from orderloom.llm.sharding import assign_shards, shard_of
 from orderloom.llm.simhash import group_near_copies
 from orderloom.llm.surrogates import pseudonymise
+from orderloom.llm.vector_codes import encode_vectors, learn_codebooks
+from orderloom.operators.joins import broadcast_if_few, skew_join
+from orderloom.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -139,3 +144,37 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near copies, its group, and whether it is the one that the group keeps."""
     return group_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete vector's code in hexadecimal, its error, and the error of all vectors with its label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = learn_codebooks(embeddings, parts=16, size=64, rounds=2, scale=256)
+    codes = encode_vectors(embeddings, codebooks)
+    codes = checkpoint(codes.select("vec_id", "code", "error", F.struct("label").alias("label")))
+    labels = checkpoint(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return skew_join(codes, broadcast_if_few(labels, labels.count()), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the result and of the text restored from it."""
+    markers = Markers()
+    examples = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"), markers=markers)
+    return examples.select(
+        *["doc_id", "n", "form", "prefix_chars", "middle_chars"],
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(markers.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page. Nobody has labelled any, so invented and self-labelled pages teach the model."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    model = learn_extraction(checkpoint(invented_pages(spark).union(self_labelled_pages(pages))))
+    return extract_main_text(pages, model).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

@@ -24,8 +24,17 @@ COLUMNS = {
         "doc_id long, size long, source_size long, target double, taken long, copies int, source string"
     ),
     queries.embedding_groups: "vec_id long, n_links long, component_id long, kept boolean",
+    queries.vector_codes: "vec_id long, code string, error long, label_error long, codebooks_sha256 string",
+    queries.infill_examples: (
+        "doc_id long, n long, form string, prefix_chars long, middle_chars long, output_sha256 string,"
+        " restored_sha256 string"
+    ),
+}
+IDS = {
+    queries.nearest_neighbours: range(0, 500, 20),
+    queries.embedding_groups: range(500),
+    queries.vector_codes: range(500),
 }
-IDS = {queries.nearest_neighbours: range(0, 500, 20), queries.embedding_groups: range(500)}
 
 
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
@@ -44,3 +53,22 @@ def test_embedding_groups_equal_their_definition(spark, sample_data, tmp_path):
         database.table("embeddings").write_parquet(str(tmp_path / "embeddings.parquet"))
         expected = sorted(database.sql(definitions.EMBEDDING_GROUPS).fetchall())
     assert tuples(queries.embedding_groups(spark, str(tmp_path))) == expected and not all(row[3] for row in expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "definition"),
+    [
+        (queries.vector_codes, "embeddings", definitions.VECTOR_CODES),
+        (queries.infill_examples, "documents", definitions.INFILL_EXAMPLES),
+    ],
+    ids=["vector_codes", "infill_examples"],
+)
+def test_a_query_equals_its_definition(spark, sample_data, tmp_path, query, table, definition):
+    sometimes_null = {"embeddings": "label", "documents": "text"}[table]
+    with duckdb.connect() as database:
+        database.sql(
+            f"""CREATE TABLE {table} AS SELECT * REPLACE (if(#1 % 7 = 0, NULL, {sometimes_null}) AS {sometimes_null})
+                FROM '{sample_data}/sf0.001/{table}.parquet'"""
+        )
+        database.table(table).write_parquet(str(tmp_path / f"{table}.parquet"))
+        assert tuples(query(spark, str(tmp_path))) == sorted(database.sql(definition).fetchall())
