@@ -2,29 +2,18 @@
 
 import logging
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.sources import sales_plan
-from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
+from orderloom.functions.json_objects import as_items, as_text, as_whole, last_of_each, members, parse_object
+from orderloom.sources.sales_plan import FALLBACK_TARGET, HOLDER_KEYS, MONTH_KEY, NO_PLAN, Holder, SalesPlan
 from orderloom.sources.storage import read_text
 
 log = logging.getLogger(__name__)
 
-# The plan reader travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sales_plan)
-
 PLAN_IN_FORCE = "plan.json"
 
-PARSED_PLAN = """
-    is_broken boolean,
-    default_in_force bigint,
-    targets_in_force map<string, bigint>,
-    entries array<struct<kind: string, plan_month: string, holder_id: string, amount: bigint,
-                         holder_name: string, match_type: string, match_value: string, note: string>>
-"""
+ENTRY_FIELDS = ("plan_month", "holder_id", "amount", "holder_name", "match_type", "match_value", "note")
 
 
 def _usable_plan(content: str | None, name: str) -> SalesPlan:
@@ -48,15 +37,74 @@ def plan_in_force(plan_files: DataFrame) -> SalesPlan:
     return _usable_plan(found.content if found else None, PLAN_IN_FORCE)
 
 
-def parse_plans(plan_files: DataFrame) -> DataFrame:
-    """One row per plan file: whether it is broken, the targets that it sets and its flat entries."""
+def _entry(kind: str, **values: Column) -> Column:
+    types = dict.fromkeys(ENTRY_FIELDS, "string") | {"amount": "bigint"}
+    fields = [F.lit(values.get(name)).cast(data_type).alias(name) for name, data_type in types.items()]
+    return F.struct(F.lit(kind).alias("kind"), *fields).alias("entry")
+
+
+def _months(mapping: Column) -> Column:
+    return F.map_filter(mapping, lambda key, _: key.rlike(rf"^{MONTH_KEY.pattern}\z"))
+
+
+def _amounts(mapping: Column) -> Column:
+    numbers = F.transform_values(mapping, lambda _, node: as_whole(node))
+    return F.map_filter(numbers, lambda _, amount: amount.isNotNull())
+
+
+def _holder_entries(node: Column) -> Column:
+    """The listed holders that have an id; of a repeated id the last counts."""
 
-    def parse(contents: pd.Series) -> pd.DataFrame:
-        plans = map(SalesPlan.parse, contents)
-        return pd.DataFrame(
-            [(plan.is_broken, plan.default_in_force, plan.targets_in_force, plan.entries()) for plan in plans],
-            columns=["is_broken", "default_in_force", "targets_in_force", "entries"],
+    def holder(fields: Column, position: Column) -> Column:
+        texts = {name: as_text(fields[key]) for name, key in zip(Holder._fields, HOLDER_KEYS)}
+        return F.struct(texts["holder_id"].alias("name"), position.alias("position"), _entry("holder", **texts))
+
+    holders = F.transform(F.transform(as_items(node), members), holder)
+    return last_of_each(F.filter(holders, lambda own: own["name"].isNotNull())).entry
+
+
+def _quota_entries(node: Column) -> Column:
+    def of_month(month: Column) -> Column:
+        quotas = F.map_entries(_amounts(members(month.value)))
+        return F.transform(
+            quotas, lambda own: _entry("quota", plan_month=month.key, holder_id=own.key, amount=own.value)
         )
 
-    parsed = F.pandas_udf(parse, PARSED_PLAN)("content")
-    return plan_files.select("file_name", parsed.alias("plan")).select("file_name", "plan.*")
+    return F.flatten(F.transform(F.map_entries(_months(members(node))), of_month))
+
+
+def parse_plans(plan_files: DataFrame) -> DataFrame:
+    """One row per plan file: whether it is broken, the targets that it sets and its flat entries.
+
+    It reads a plan as `SalesPlan` does, but with Spark's variant type and so without any Python in its tasks.
+    """
+    root = F.col("root")
+    plans = (
+        plan_files.select("file_name", parse_object(F.col("content")).alias("plan"))
+        .select("file_name", F.isnull("plan").alias("is_broken"), members(F.col("plan")).alias("root"))
+        .withColumns(
+            {
+                "is_current": F.map_contains_key(root, "monthly"),
+                "new_default": as_whole(root["_default_monthly"]),
+                "new_targets": _amounts(_months(members(root["monthly"]))),
+                "old_default": as_whole(root["_default"]),
+                "old_targets": _amounts(_months(root)),
+            }
+        )
+    )
+    in_force = f"coalesce(new_default, old_default, {FALLBACK_TARGET})"
+    unhidden = "map_filter(old_targets, (month, _) -> new_default IS NULL AND NOT map_contains_key(new_targets, month))"
+    own_targets = F.expr("map_entries(if(is_current, new_targets, old_targets))")
+    entries = F.concat(
+        F.array(_entry("default", amount=F.expr(f"coalesce(if(is_current, NULL, old_default), {in_force})"))),
+        F.transform(own_targets, lambda own: _entry("target", plan_month=own.key, amount=own.value)),
+        _holder_entries(root["quota_holders"]),
+        _quota_entries(root["quotas"]),
+    )
+    return plans.select(
+        "file_name",
+        "is_broken",
+        F.expr(in_force).alias("default_in_force"),
+        F.map_concat("new_targets", F.expr(unhidden)).alias("targets_in_force"),
+        entries.alias("entries"),
+    )

@@ -16,6 +16,9 @@ FALLBACK_TARGET = 4_500_000
 
 MONTH_KEY = re.compile(r"[0-9]{4}-[0-9]{2}")
 
+# The keys of a quota holder, in the order of the fields that they fill.
+HOLDER_KEYS = ("id", "name", "match_type", "match_value", "note")
+
 
 class Holder(NamedTuple):
     """A team or campaign with a quota, and the rule by which orders count for it."""
@@ -134,5 +137,5 @@ def _holders(node: object) -> tuple[Holder, ...]:
     for entry in map(_members, node if isinstance(node, list) else []):
         texts = {key: _storable(value) for key, value in entry.items() if isinstance(value, str)}
         if "id" in texts:
-            by_id[texts["id"]] = Holder(*map(texts.get, ("id", "name", "match_type", "match_value", "note")))
+            by_id[texts["id"]] = Holder(*map(texts.get, HOLDER_KEYS))
     return tuple(by_id.values())

@@ -1,13 +1,14 @@
 """Reading hand-edited sales plans."""
 
+import random
 from datetime import date
 
 import pytest
 
 from orderloom.jobs.load import import_plans
-from orderloom.sources.plan_files import read_plan
+from orderloom.sources.plan_files import ENTRY_FIELDS, parse_plans, read_plan
 from orderloom.sources.sales_plan import FALLBACK_TARGET, SalesPlan
-from tests.support import files, table, tuples
+from tests.support import executed_plan, files, table, tuples
 
 MAY = date(2026, 5, 1)
 
@@ -55,6 +56,33 @@ def test_half_a_character_is_repaired_and_costs_no_amount():
     assert (plan.target(MAY), plan.holders[0].holder_id, plan.quotas_of("a�")) == (7, "a�", {"2026-05": 3})
 
 
+def test_plans_read_as_variants_equal_those_read_in_python(spark):
+    pick = random.Random(0)
+    keys = ["_default", "_default_monthly", "2026-05", "2026-0\\u0035", "2026-06", "2026-06\\n", "id", "name", '\\":']
+    values = ["1", "-2.9", "3e2", "1e400", "9007199254740993.9", "9" * 20, '"4"', '"x\\\\"', "true", "null", "[]"]
+
+    def members(depth: int) -> list[str]:
+        return [f'"{pick.choice(keys)}" : {node(depth - 1)}' for _ in range(pick.randrange(6))]
+
+    def node(depth: int) -> str:
+        return f"{{{','.join(members(depth))}}}" if depth and pick.random() < 0.9 else pick.choice(values)
+
+    def plan() -> str:
+        holders = ",".join(node(1) for _ in range(6))
+        parts = [f'"monthly":{node(1)}', f'"quotas":{node(2)}', f'"quota_holders":[{holders}]', '"quotas":7']
+        return f" {{{','.join(members(1) + pick.sample(parts, pick.randrange(5)))}}}\n"
+
+    broken = ["", "[]", "5", "{} x", "{}]", "{},{}", '{"a": NaN}', "{'a': 1}", '{"a": 1,}', '{"a', "[" * 10**5]
+    contents = dict(enumerate([*broken, *(plan() for _ in range(300))]))
+    parsed = parse_plans(table(spark, "plan_files", files({str(number): text for number, text in contents.items()})))
+    for row in parsed.collect():
+        plain = SalesPlan.parse(contents[int(row.file_name)])
+        assert row[1:4] == (plain.is_broken, plain.default_in_force, plain.targets_in_force)
+        expected = [tuple(map(entry.get, ("kind", *ENTRY_FIELDS))) for entry in plain.entries()]
+        assert sorted(map(tuple, row.entries), key=repr) == sorted(expected, key=repr)
+    assert "Python" not in executed_plan(parsed)
+
+
 def test_every_broken_plan_is_listed(spark, tmp_path):
     names = [f"torn-{number:02}" for number in range(30)]
     import_plans(table(spark, "plan_files", files(dict.fromkeys(names, "{"))), str(tmp_path))
