@@ -27,12 +27,19 @@ DAMAGE = (
     csv.Error, lzma.LZMAError, zlib.error, zipfile.BadZipFile, ElementTree.ParseError,
 )
 
+OPEN_QUOTE = "a quote is left open"
+
 # Workbooks count days from this date.
 SERIAL_EPOCH = datetime(1899, 12, 30)
 
 # Lone surrogates cannot come out of valid UTF-8, which makes them safe as markers.
 _LONE_RETURN, _END_OF_FILE = "\ud800", "\ud801"
 
+# A quote opens a cell only at the cell's start. The group is the closing quote, and empty if there is none.
+_QUOTED_CELL = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*("?)')
+_QUOTED_CELL_OR_LINE_END = re.compile(_QUOTED_CELL.pattern + rb"|\n")
+_BEFORE_HEADER = re.compile(b"(?:%s)?(?:\r?\n)*" % codecs.BOM_UTF8)
+
 
 class Number(str):
     """The digits of a number cell. Under a date header they are a day count."""
@@ -47,22 +54,7 @@ class Number(str):
 
 def csv_records(content: bytes) -> Iterator[Record]:
     """The records of a UTF-8 CSV file, header first. Raises if a quote stays open or a record is too long."""
-    return _csv_records(content, io.BytesIO(content))
-
-
-def csv_pieces(content: bytes, size: int) -> Iterator[tuple[int, bytes]]:
-    """A CSV file cut into files of `size` records with its header, and their record counts. Raises on damage."""
     stream = io.BytesIO(content)
-    records = _csv_records(content, stream)
-    next(records)
-    start = header_end = stream.tell()
-    while count := sum(1 for _ in itertools.islice(records, size)):
-        yield count, content[:header_end] + content[start : stream.tell()]
-        start = stream.tell()
-
-
-def _csv_records(content: bytes, stream: io.BytesIO) -> Iterator[Record]:
-    """Read `content` through `stream`, which is never ahead of the last record given out."""
     stream.seek(len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0)
     lines = map(bytes.decode, stream)
     # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
@@ -79,10 +71,38 @@ def _csv_records(content: bytes, stream: io.BytesIO) -> Iterator[Record]:
         if len(record) > width:
             raise ValueError("a record is longer than the header")
         if record[-1].endswith(_END_OF_FILE):
-            raise ValueError("a quote is left open")
+            raise ValueError(OPEN_QUOTE)
         yield [cell.replace(_LONE_RETURN, "\r") for cell in record] if lone_returns else record
 
 
+def _first_record_end(content: bytes | memoryview) -> int | None:
+    return next((found.end() for found in _QUOTED_CELL_OR_LINE_END.finditer(content) if found[1] is None), None)
+
+
+def csv_header(content: bytes) -> bytes:
+    """A CSV file up to the end of its first record."""
+    start = _BEFORE_HEADER.match(content).end()
+    return content[: start + (_first_record_end(memoryview(content)[start:]) or len(content))]
+
+
+def line_ranges(content: bytes, start: int, size: int) -> Iterator[bytes]:
+    """`content` from `start` on, cut after the first line feed beyond every `size` bytes. Nothing is parsed."""
+    while start < len(content):
+        end = content.find(b"\n", start + size - 1) + 1 or len(content)
+        yield content[start:end]
+        start = end
+
+
+def scan_range(lines: bytes) -> tuple[bool, bool, int | None]:
+    """Whether some CSV `lines` end inside a quoted cell if they begin outside one, and if they begin inside one.
+
+    For the second case, also where the record that is under way ends, if it does.
+    """
+    inside = b'"' + lines
+    end = _first_record_end(inside)
+    return *(_QUOTED_CELL.findall(text)[-1:] == [b""] for text in (lines, inside)), end and end - 1
+
+
 def workbook_records(content: bytes) -> Iterator[Record]:
     """The rows with any value on the first sheet of an .xlsx file, header first."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:

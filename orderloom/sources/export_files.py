@@ -10,13 +10,15 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.functions.text import any_of
+from orderloom.operators.joins import broadcast_if_few, skew_join, stack
 from orderloom.schema import EXPORT_COLUMNS, EXPORT_HEADERS, RAW_SCHEMA
 from orderloom.sources import decoders
+from orderloom.sources.csv_ranges import cut_at_records
 from orderloom.sources.storage import checkpoint, file_size, new_folder, store
 
 log = logging.getLogger(__name__)
@@ -35,10 +37,10 @@ IDENTITIES = ("customer_id", "customer_name", "order_id")
 # Below this size per core, a table of packed exports is too small for its scan to keep all cores busy.
 SMALL_SCAN_BYTES = 32 * 2**20
 
-# The task that reads a larger CSV file only checks it and cuts it into pieces, which all tasks then share.
-LARGE_CSV_BYTES = 8 * 2**20
+# The task that reads a larger CSV file only cuts it into ranges of the second size, which all tasks then share.
+LARGE_CSV_BYTES, RANGE_BYTES = 8 * 2**20, 2**20
 
-# Three kinds of row: raw rows, one report per file, and the pieces of large files.
+# Three kinds of row: raw rows, one report per file or part of one, and the ranges of large files.
 _DECODED = pa.schema(
     [
         ("source_file", pa.string()),
@@ -47,10 +49,12 @@ _DECODED = pa.schema(
         ("row_count", pa.int64()),
         ("known_columns", pa.list_(pa.string())),
         ("problem", pa.string()),
+        ("part", pa.int32()),
+        ("header", pa.binary()),
         ("piece", pa.binary()),
-        ("rows_before", pa.int64()),
     ]
 )
+_REPORTED = ("row_count", "known_columns", "problem")
 
 
 def _batch(size: int, values: dict[str, list]) -> pa.RecordBatch:
@@ -76,40 +80,47 @@ def _positions(records: Iterator[decoders.Record]) -> dict[str, int]:
     return {name: header.index(text) for text, name in EXPORT_HEADERS.items() if text in header}
 
 
-def _rows(file_name: str, records: list, positions: dict[str, int], rows_before: int) -> pa.RecordBatch:
-    size = len(records)
-    origin = {"source_file": [file_name] * size, "row_id": range(rows_before + 1, rows_before + size + 1)}
-    return _batch(size, origin | {name: _column(records, name, position) for name, position in positions.items()})
+def _single(**values: object) -> pa.RecordBatch:
+    return _batch(1, {name: [value] for name, value in values.items()})
 
 
-def _decode_file(file_name: str, content: bytes) -> list[pa.RecordBatch]:
-    """The rows or pieces of one file followed by its report, or only the report if the file is damaged."""
-    batches, rows, problem = [], 0, None
-    is_csv = file_name.endswith(CSV)
+def _decode(file_name: str, records: Iterator[decoders.Record], part: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of a file or `part`, each batch as soon as it is decoded, and then the report.
+
+    Damage may show only after rows have left. The report counts those too, and the caller must take them back.
+    """
+    rows, positions, problem = 0, {}, None
     try:
-        records = decoders.csv_records(content) if is_csv else decoders.workbook_records(content)
         positions = _positions(records)
-        if is_csv and len(content) > LARGE_CSV_BYTES:
-            for size, piece in decoders.csv_pieces(content, ROWS_PER_BATCH):
-                batches.append(_batch(1, {"source_file": [file_name], "piece": [piece], "rows_before": [rows]}))
-                rows += size
-        else:
-            while chunk := list(itertools.islice(records, ROWS_PER_BATCH)):
-                batches.append(_rows(file_name, chunk, positions, rows))
-                rows += len(chunk)
+        while chunk := list(itertools.islice(records, ROWS_PER_BATCH)):
+            size = len(chunk)
+            cells = {name: _column(chunk, name, position) for name, position in positions.items()}
+            origin = {"source_file": [file_name] * size, "part": [part] * size}
+            yield _batch(size, cells | origin | {"row_id": range(rows + 1, rows + size + 1)})
+            rows += size
     except decoders.DAMAGE as error:
-        batches, rows, positions, problem = [], 0, {}, f"{type(error).__name__}: {error}"
-    report = {"source_file": [file_name], "row_count": [rows], "known_columns": [list(positions)], "problem": [problem]}
-    return [*batches, _batch(1, report)]
+        problem = f"{type(error).__name__}: {error}"
+    yield _single(source_file=file_name, part=part, row_count=rows, known_columns=list(positions), problem=problem)
+
+
+def _decode_file(file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    """What `_decode` gives for a file. Of a large CSV file only the header is decoded, and the rest cut into ranges."""
+    is_csv = file_name.endswith(CSV)
+    if is_csv and len(content) > LARGE_CSV_BYTES:
+        header = decoders.csv_header(content)
+        for part, lines in enumerate(decoders.line_ranges(content, len(header), RANGE_BYTES)):
+            yield _single(source_file=file_name, part=part, header=header, piece=lines)
+        content = header
+    yield from _decode(file_name, decoders.csv_records(content) if is_csv else decoders.workbook_records(content))
 
 
-def _decode_piece(file_name: str, piece: bytes, rows_before: int) -> list[pa.RecordBatch]:
-    records = decoders.csv_records(piece)
-    positions = _positions(records)
-    return [_rows(file_name, list(records), positions, rows_before)]
+def _decode_piece(file_name: str, part: int, header: bytes, piece: bytes) -> Iterator[pa.RecordBatch]:
+    return _decode(file_name, decoders.csv_records(header + piece), part)
 
 
-def _decode_each(inputs: DataFrame, decode: Callable[..., list[pa.RecordBatch]], folder: str | None) -> DataFrame:
+def _decode_each(
+    inputs: DataFrame, decode: Callable[..., Iterator[pa.RecordBatch]], folder: str | None
+) -> DataFrame:
     """Call `decode` with the values of every input row, and store what it gives."""
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +132,32 @@ def _decode_each(inputs: DataFrame, decode: Callable[..., list[pa.RecordBatch]],
     return store(decoded, folder) if folder else checkpoint(decoded)
 
 
+def _rows_and_reports(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    reports = decoded.where("row_count IS NOT NULL")
+    return decoded.where("row_id IS NOT NULL"), reports.select("source_file", "part", *_REPORTED)
+
+
+def _with_large_files(decoded: DataFrame, folder: str | None) -> tuple[DataFrame, DataFrame]:
+    """All rows and one report per file, once the ranges among the `decoded` rows have been decoded too.
+
+    Each piece numbers its rows from 1, and is then shifted by the rows of the pieces before it.
+    """
+    rows, reports = _rows_and_reports(decoded)
+    ranges = decoded.where("part IS NOT NULL").select("source_file", "part", "header", "piece")
+    if not (count := ranges.count()):
+        return rows, reports
+    pieces, left_open = cut_at_records(ranges, count)
+    piece_rows, piece_reports = _rows_and_reports(_decode_each(pieces, _decode_piece, folder))
+    so_far = F.sum("row_count").over(Window.partitionBy("source_file").orderBy("part"))
+    shifts = piece_reports.select("source_file", "part", (so_far - F.col("row_count")).alias("shift"))
+    shifted = piece_rows.join(broadcast_if_few(shifts, count), ["source_file", "part"])
+    left_open = left_open.withColumn("problem", F.lit(f"ValueError: {decoders.OPEN_QUOTE}"))
+    reports = stack([reports, piece_reports, left_open]).groupBy("source_file").agg(
+        F.sum("row_count").alias("row_count"), *[F.min(name).alias(name) for name in ("known_columns", "problem")]
+    )
+    return stack([rows, shifted.withColumn("row_id", F.expr("row_id + shift"))]), reports
+
+
 def _spread(exports: DataFrame) -> DataFrame:
     """Deal out the exports of a small table to all cores. A larger one is split by its scan, without a shuffle."""
     spark, paths = exports.sparkSession, exports.inputFiles()
@@ -130,12 +167,24 @@ def _spread(exports: DataFrame) -> DataFrame:
     return exports
 
 
-def _report(files: DataFrame, path: str) -> None:
-    """Add every file to the table at `path`, and log the totals."""
+def _report(reports: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Add every file to the table at `path`, and log the totals. Returns the files, and how many gave rows in vain."""
+    files = reports.selectExpr(
+        "source_file",
+        "if(problem IS NULL, row_count, 0) AS row_count",
+        "if(problem IS NULL, known_columns, array()) AS known_columns",
+        "problem",
+    )
     files.withColumn("read_at", F.current_timestamp()).hint("rebalance").write.parquet(path, mode="append")
-    count, rows, skipped = files.agg(F.count("*"), F.zeroifnull(F.sum("row_count")), F.count("problem")).first()
+    count, rows, skipped, in_vain = reports.selectExpr(
+        "count(*)",
+        "zeroifnull(sum(row_count) FILTER (WHERE problem IS NULL))",
+        "count(problem)",
+        "count(problem) FILTER (WHERE row_count > 0)",
+    ).first()
     level = logging.WARNING if skipped else logging.INFO
     log.log(level, "Read %d rows and skipped %d of %d files; each is listed in %s", rows, skipped, count, path)
+    return files, in_vain
 
 
 @dataclass(frozen=True)
@@ -175,15 +224,15 @@ def read_exports(
 ) -> Exports:
     """Read the `files` (file_name, content) with one of `suffixes`, skipping unreadable ones.
 
-    Files are decoded once, in parallel, into a new table in the scratch `folder`, or else into a checkpoint. Every
+    Files are decoded once, in parallel, into a new table in the scratch `folder`, or else into a checkpoint. A task
+    holds one batch of rows at a time; those of a file that proves damaged are taken out again by an anti join. Every
     file is added, with its rows or its problem, to the table `report`, by default a new one in the shared folder.
     """
     is_export = any_of(files.file_name.endswith(suffix) for suffix in suffixes)
     decoded = _decode_each(_spread(files.where(is_export).select("file_name", "content")), _decode_file, folder)
-    reports = decoded.where("row_count IS NOT NULL").select("source_file", "row_count", "known_columns", "problem")
-    _report(reports, report or new_folder(files.sparkSession, "file-report"))
-
-    pieces = decoded.where("rows_before IS NOT NULL").select("source_file", "piece", "rows_before")
-    if not pieces.isEmpty():
-        decoded = decoded.union(_decode_each(pieces.hint("rebalance"), _decode_piece, folder))
-    return Exports(decoded.where("row_id IS NOT NULL").selectExpr(*RAW_SCHEMA.names), reports)
+    rows, reports = _with_large_files(decoded, folder)
+    per_file, in_vain = _report(reports, report or new_folder(files.sparkSession, "file-report"))
+    if in_vain:
+        damaged = reports.where("problem IS NOT NULL AND row_count > 0").select("source_file")
+        rows = skew_join(rows, broadcast_if_few(damaged, in_vain), "source_file", "left_anti")
+    return Exports(rows.selectExpr(*RAW_SCHEMA.names), per_file)

@@ -1,5 +1,6 @@
 """Reading CSV and workbook files. The damaged files here are corrupted on purpose."""
 
+import random
 from contextlib import nullcontext, suppress
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from orderloom.operators.audit import inbox_audit
-from orderloom.sources import decoders
+from orderloom.sources import decoders, export_files
 from orderloom.sources.export_files import LARGE_CSV_BYTES, ROWS_PER_BATCH, list_export_folder, read_exports
 from tests.support import csv_file, files, line, records_of, table, text_cell, tuples, workbook, workbook_file
 
@@ -24,12 +25,18 @@ def test_csv_round_trip(records):
     assert list(decoders.csv_records(csv_file(records))) == records
 
 
-@given(RECORDS, st.integers(1, 4))
-def test_csv_pieces_hold_every_record_once(records, size):
-    cut = decoders.csv_pieces(csv_file(records), size)
-    pieces = [(count, list(decoders.csv_records(piece))) for count, piece in cut]
-    assert all(piece[0] == records[0] and len(piece) - 1 == count <= size for count, piece in pieces)
-    assert [record for _, piece in pieces for record in piece[1:]] == records[1:]
+@given(RECORDS, st.integers(1, 20))
+def test_csv_ranges_hold_every_record_once(records, size):
+    content = csv_file(records)
+    header, pieces, is_open = decoders.csv_header(content), [], False
+    for lines in decoders.line_ranges(content, len(header), size):
+        *open_after, record_end = decoders.scan_range(lines)
+        carried = lines[:record_end] if is_open else b""
+        pieces[-1:] = [b"".join([*pieces[-1:], carried]), *filter(None, [lines[len(carried) :]])]
+        is_open = open_after[is_open]
+    decoded = [list(decoders.csv_records(header + piece)) for piece in pieces]
+    assert not is_open and all(piece[0] == records[0] for piece in decoded)
+    assert [record for piece in decoded for record in piece[1:]] == records[1:]
 
 
 @given(RECORDS)
@@ -125,6 +132,44 @@ def test_a_large_csv_file_is_read_in_pieces_but_still_rejected_whole(spark):
     assert tuples(exports.files, "source_file", "row_count") == [("cut.csv", 0), ("large.csv", size)]
 
 
+def test_files_read_by_ranges_equal_those_read_whole_however_their_quotes_fall(spark, monkeypatch):
+    pick, scraps = random.Random(0), ['"', '""', ",", "\n", "\r\n", "\r", "a", "字", ',"x\n\n\n\ny"', '"\n']
+    headers = ["訂單號碼,顧客,選項,數量\n", '\ufeff\r\n"訂單號碼","a\nb",顧客,選項\r\n', '"open']
+    contents = {
+        f"{number}.csv": "".join([*pick.choices(headers, [9, 9, 1]), *pick.choices(scraps, k=number % 40)]).encode()
+        + b"\xff" * (number % 25 == 0)
+        for number in range(300)
+    }
+    whole = read(spark, contents)
+    monkeypatch.setattr(export_files, "LARGE_CSV_BYTES", 0)
+    monkeypatch.setattr(export_files, "RANGE_BYTES", 3)
+    by_ranges = read(spark, contents)
+
+    def verdicts(exports):
+        return tuples(exports.files.selectExpr("source_file", "row_count", "known_columns", "problem IS NULL"))
+
+    assert tuples(by_ranges.rows) == tuples(whole.rows) and verdicts(by_ranges) == verdicts(whole)
+    assert 50 < sum(is_sound for *_, is_sound in verdicts(whole)) < 250
+
+
+def test_many_tasks_share_one_large_file(spark, monkeypatch):
+    monkeypatch.setattr(export_files, "LARGE_CSV_BYTES", 1000)
+    monkeypatch.setattr(export_files, "RANGE_BYTES", 100)
+    rows = read(spark, {"one.csv": csv_file([["訂單號碼"], *([f"#\n{number}"] for number in range(2000))])}).rows
+    assert tuples(rows, "row_id", "order_id") == [(number + 1, f"#\n{number}") for number in range(2000)]
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_rows_leave_a_task_before_late_damage_shows_and_are_taken_back(spark, monkeypatch):
+    monkeypatch.setattr(export_files, "ROWS_PER_BATCH", 2)
+    sound = "".join(f"<row>{text_cell(text)}</row>" for text in ("訂單號碼", "#1", "#2", "#3"))
+    damaged = workbook(f'{sound}<row><c t="s"><v>3</v></c></row>')
+    assert next(export_files._decode_file("late.xlsx", damaged))["order_id"].to_pylist() == ["#1", "#2"]
+    exports = read(spark, {"late.xlsx": damaged, "sound.xlsx": workbook(sound)})
+    assert tuples(exports.rows, "source_file") == [("sound.xlsx",)] * 3
+    assert tuples(exports.files, "source_file", "row_count") == [("late.xlsx", 0), ("sound.xlsx", 3)]
+
+
 def test_the_inbox_audit(spark):
     rows = [line(1, "2026-05-01"), line(2, "soon")]
     contents = {"old.csv": csv_file(records_of(rows)), "header.csv": csv_file([["付款狀態"]]), "bad.xlsx": b""}
