@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import unfold
+from orderloom.operators.bitmaps import Bitmaps
 from orderloom.operators.joins import having_key, shuffled, skew_join, stack
 from orderloom.operators.lines import merchandise_lines
 from orderloom.operators.pairs import (
@@ -50,17 +51,13 @@ def contending_baskets(items: DataFrame, count: int, ordinary_size: int) -> tupl
 def top_pairs(items: DataFrame, count: int, ordinary_size: int = ORDINARY_BASKET) -> DataFrame:
     """The `count` pairs that share the most baskets; ties go to the first names.
 
-    With bulk baskets around, the ordinary ones first set the mark that any winner must reach. Pairs that share
-    a single basket can win only by their names, so they are among the first products of that basket.
+    Only ordinary baskets have their pairs listed. Bulk baskets are counted through bitmaps.
     """
-    baskets, _ = contending_baskets(items, count, ordinary_size)
-    best = top(count_pairs(baskets.ordinary_pairs()), "together", PAIR, count)
+    baskets = Baskets.split(items, ordinary_size)
+    counted = count_pairs(baskets.ordinary_pairs())
     if baskets.bulk is None:
-        return best
-    last_place = best.where(best.ranking == count).first()
-    mark = max(2, last_place.together if last_place else 0)
-    first_named = pairs_within(top_within(baskets.bulk, ["order_id"], ["product_name"], count + 1), BASKET)
-    return top(count_pairs(baskets.occurrences(mark, also=first_named)), "together", PAIR, count)
+        return top(counted, "together", PAIR, count)
+    return Bitmaps.of(baskets.bulk).best_pairs(counted, count)
 
 
 def product_pairs(shop: Shop, count: int = 5) -> DataFrame:

@@ -26,9 +26,9 @@ ORDINARY_BASKET = 100
 BULK_SHARDS = 32
 
 
-def _digest(member: str) -> Column:
+def set_digest(*member: str) -> Column:
     """An aggregate that identifies a set of any size without gathering it: its size and a 128-bit hash."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), member)) for half in range(2)]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *member)) for half in range(2)]
     return F.struct(F.count("*").alias("size"), *halves).alias("digest")
 
 
@@ -64,7 +64,7 @@ class Baskets:
     @classmethod
     def split(cls, items: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> "Baskets":
         """Sort `items`, which must be cheap to read again, into ordinary and bulk baskets."""
-        contents = items.groupBy("order_id").agg(_digest("product_name"))
+        contents = items.groupBy("order_id").agg(set_digest("product_name"))
         large = checkpoint(contents.where(contents.digest["size"] > ordinary_size))
         if large.isEmpty():
             return cls(items, None)
@@ -78,13 +78,12 @@ class Baskets:
         distinct = identical.agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
         return _pairs_of(distinct.withColumn("is_bulk", F.lit(False)), BASKET)
 
-    def occurrences(self, min_baskets: int, also: DataFrame | None = None) -> DataFrame:
+    def occurrences(self, min_baskets: int) -> DataFrame:
         """One row per basket and pair in it: complete for pairs in `min_baskets` baskets, partial for rarer ones.
 
         Such a pair has a smallest basket, and `min_baskets - 1` larger ones that hold both products. So each
         product can set aside that many of its largest baskets and the pair is still listed at least once
-        (prefix filtering). Only listed pairs are then looked up in what was set aside. `also` adds rows of bulk
-        baskets that the caller wants in any case.
+        (prefix filtering). Only listed pairs are then looked up in what was set aside.
         """
         if self.bulk is None:
             return self.ordinary_pairs()
@@ -100,7 +99,7 @@ class Baskets:
         asked = skew_join(hopeful.select(*PAIR, both_ways), aside, "product_name")
         partners = self.bulk.selectExpr("order_id", "product_name AS partner")
         found = asked.join(partners, ["order_id", "partner"], "left_semi")
-        in_bulk = (rows.select(*BASKET, *PAIR) for rows in (listed.where("is_bulk"), found, also) if rows is not None)
+        in_bulk = (rows.select(*BASKET, *PAIR) for rows in (listed.where("is_bulk"), found))
         return listed.where("NOT is_bulk").unionByName(stack(in_bulk).distinct())
 
     def _within_reach(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
@@ -117,7 +116,7 @@ def spare_twins(items: DataFrame, keep: int) -> DataFrame:
     Twins have the same count with every other product, so only the first names can win a tie. Bulk orders are
     mostly made of twins.
     """
-    products = checkpoint(items.groupBy("product_name").agg(_digest("order_id")))
+    products = checkpoint(items.groupBy("product_name").agg(set_digest("order_id")))
     kept = top_within(products, ["digest"], ["product_name"], keep)
     last_kept = kept.where(kept.ranking == keep).selectExpr("digest", "product_name AS twin")
     return checkpoint(skew_join(products, last_kept, "digest").where("product_name > twin").drop("digest"))

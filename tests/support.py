@@ -72,6 +72,11 @@ def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver(inbox: Path, name: str, rows: list[dict]) -> None:
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, TABLES["export_lines"]), inbox / f"{name}.parquet")
+
+
 def tuples(frame, *columns: str) -> list[tuple]:
     """The rows of a result, sorted with nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
@@ -83,6 +88,27 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_rows(frame) -> list[tuple[str, int]]:
+    """The name of every step of the last run of `frame` that counts its output, with that count."""
+
+    def steps(node):
+        if node.metrics().contains("numOutputRows"):
+            yield node.nodeName(), node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from steps(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from steps(node.plan())
+        for index in range(node.children().size()):
+            yield from steps(node.children().apply(index))
+
+    return list(steps(frame._jdf.queryExecution().executedPlan()))
+
+
+def rows_scanned(frame) -> int:
+    """The rows that the last run of `frame` read from Parquet files, before any filter of Spark's own."""
+    return sum(rows for name, rows in plan_rows(frame) if name.startswith("Scan parquet"))
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

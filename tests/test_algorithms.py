@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators import baskets, graphs, quantiles, ranking
+from orderloom.operators import baskets, bitmaps, graphs, quantiles, ranking
 from orderloom.operators.pairs import Baskets
-from tests.support import settings, tuples
+from tests.support import plan_rows, settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -100,6 +100,27 @@ def test_top_pairs_are_exact_with_bulk_baskets(spark, contents):
     ]
 
 
+def test_six_overlapping_giant_baskets_give_their_best_pairs_from_a_handful(spark):
+    pick, catalogue = random.Random(0), [f"p{number:04}" for number in range(900)]
+    contents = [set(pick.sample(catalogue, 500)) for _ in range(6)] + [{name} for name in catalogue]
+    contents += [set(pick.sample(catalogue, 2)) for _ in range(200)]
+    pairs = subsets(contents, [2])
+    best = sorted(pairs.items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+    found = baskets.top_pairs(items_of(spark, contents), 5)
+    assert tuples(found) == [(rank, *pair, count) for rank, (pair, count) in enumerate(best, 1)]
+    assert max(rows for _, rows in plan_rows(found)) < 2000 and len(pairs) > 300_000
+
+
+def test_bitmaps_of_many_words_find_winners_that_are_not_among_the_leaders(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "LEADERS", 2)
+    pick, others = random.Random(0), [f"q{number}" for number in range(60)]
+    contents = [{"abcdef"[n % 6], *pick.sample(others, 3), *"xyz"[: 3 * (n % 9 == 0)]} for n in range(150)]
+    contents += contents[:40:3] * 2
+    best = sorted(subsets(contents, [2]).items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+    found = baskets.top_pairs(items_of(spark, contents), 5, ordinary_size=3)
+    assert tuples(found) == [(rank, *pair, count) for rank, (pair, count) in enumerate(best, 1)]
+
+
 @pytest.mark.parametrize("ordinary_size", [3, 100])
 def test_frequent_sets_of_every_size(spark, ordinary_size):
     contents = random_baskets(2)

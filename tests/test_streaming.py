@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,9 +14,9 @@ from orderloom.sources.month_table import MonthTable
 from orderloom.streaming import arrivals, ingest, views
 from tests.messy_shop import messy_shop
 from tests.support import (
-    TABLES,
     assert_matches_definition,
     csv_file,
+    deliver,
     line,
     order_id,
     raw_rows,
@@ -35,11 +34,6 @@ VIEWS = {
 }
 
 
-def deliver(inbox, name: str, rows: list[dict]) -> None:
-    inbox.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, TABLES["export_lines"]), inbox / f"{name}.parquet")
-
-
 def test_every_stream_equals_its_definition_after_each_delivery(spark, tmp_path):
     rows, inbox = messy_shop(date(2025, 3, 19), seed=4)["export_lines"], tmp_path / "inbox"
 
