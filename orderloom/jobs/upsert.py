@@ -13,6 +13,7 @@ from orderloom.operators.pruning import Orders
 from orderloom.schema import LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS
 from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
+from orderloom.sources.retention import Run
 from orderloom.sources.storage import store
 
 log = logging.getLogger(__name__)
@@ -44,15 +45,24 @@ def _months_of(rows: DataFrame) -> set[date]:
     return set(rows.agg(F.collect_set("order_month")).first()[0])
 
 
-def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_files: bool = False) -> DataFrame:
+def upsert_lines(
+    table: MonthTable,
+    incoming: DataFrame,
+    folder: str,
+    whole_files: bool = False,
+    run: Run | None = None,
+    delivery: str | None = None,
+) -> DataFrame:
     """Merge `incoming` lines into `table`. Returns the keys of the lines taken over, with an `outcome`.
 
     Load order decides which version holds, so repeating a call changes nothing. With `whole_files`, a file that
     is sent again replaces its earlier lines wherever they stood in it. Working tables go into `folder`.
+    Calls that share a `run` remove each other's replaced months. The table records `delivery` as their writer.
     """
+    run = run or Run()
     table.recover()
     if not table.months():
-        table.replace(incoming)
+        run.rewrite(table, incoming, (), delivery)
         return table.read().selectExpr(*LINE_KEY, "'inserted' AS outcome")
     incoming = store(incoming, folder)
     orders = Orders(incoming)
@@ -68,7 +78,8 @@ def upsert_lines(table: MonthTable, incoming: DataFrame, folder: str, whole_file
 
     new_lines = _match(incoming, few(ignored), "left_anti")
     if months := _months_of(new_lines.select("order_month").union(replaced.select("order_month"))):
-        table.rewrite(_match(table.read(months), few(replaced), "left_anti").unionByName(new_lines), months)
+        staying = _match(table.read(months), few(replaced), "left_anti")
+        run.rewrite(table, staying.unionByName(new_lines), months, delivery)
     log.info("Rewrote %d months of %s", len(months), table.path)
     taken_over = _match(incoming, few(contests), "left").where("other_wins IS NOT FALSE")
     return few(taken_over.selectExpr(*LINE_KEY, "if(other_wins, 'replaced', 'inserted') AS outcome"))

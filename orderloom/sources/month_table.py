@@ -1,8 +1,10 @@
 """A plain Parquet table partitioned by order_month, in which whole months are replaced. One writer at a time."""
 
+import hashlib
 import json
 import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,13 +14,23 @@ from pyspark.sql.types import StructType
 
 from orderloom.schema import ARCHIVE_SCHEMA, LINE_SCHEMA
 from orderloom.sources import storage
+from orderloom.sources.layout import Layout
 
-PARTITION_PREFIX = "order_month="
+PARTITION_PREFIX, REPLACED_PREFIX = "order_month=", "replaced-"
+
+
+def version_of(files: Iterable[str]) -> str:
+    """What identifies one writing of a month, wherever its folder has moved: the month and the names of its files.
+
+    Spark names the files of every write afresh, but may give those of several months the same names.
+    """
+    names = sorted(f"{folder[-10:]}/{name}" for folder, _, name in (file.rpartition("/") for file in files))
+    return hashlib.sha256("/".join(names).encode()).hexdigest()[:32]
 
 
 @dataclass(frozen=True)
 class MonthTable:
-    """A table of lines at `path`. Any Parquet reader can use it."""
+    """A table at `path`, whose rows are looked up by its first column. Any Parquet reader can use it."""
 
     spark: SparkSession
     path: str
@@ -34,16 +46,33 @@ class MonthTable:
         """An archive of finished months."""
         return cls(spark, path, ARCHIVE_SCHEMA)
 
+    @property
+    def layout(self) -> Layout:
+        """How the table's files are arranged. It is noted in the table, so that all jobs agree."""
+        return Layout(self.schema, **json.loads(storage.read_text(self.spark, self._layout_note) or "{}"))
+
+    def use_buckets(self, buckets: int) -> None:
+        """Deal the rows of every month into so many buckets. Only a table without months can change that."""
+        if buckets < 1 or (self.months() and self.layout.buckets != buckets):
+            raise ValueError(f"{self.path} cannot be given {buckets} buckets; that takes a new table and at least one")
+        storage.write_text(self.spark, self._layout_note, json.dumps({"buckets": buckets}))
+
     def months(self) -> list[date]:
         """The months that have a partition, even an emptied one."""
-        partitions = (name for name in storage.list_folder(self.spark, self.path) if name.startswith(PARTITION_PREFIX))
-        return [date.fromisoformat(name.removeprefix(PARTITION_PREFIX)) for name in partitions]
+        return [date.fromisoformat(name[-10:]) for name in storage.find(self.spark, self.path, f"{PARTITION_PREFIX}*")]
+
+    def versions(self) -> dict[date, str]:
+        """The present version of every month, from one listing. It changes whenever anyone writes the month."""
+        files = defaultdict(list)
+        for file in storage.find(self.spark, self.path, f"{PARTITION_PREFIX}*/*.parquet"):
+            files[date.fromisoformat(file.partition("/")[0][-10:])].append(file)
+        return {month: version_of(own) for month, own in files.items()}
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or just some of its months; no rows before the first write."""
         if not self.months():
             return storage.no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        rows = self.layout.read(self.spark, self.path)
         return rows if months is None else rows.where(F.col("order_month").isin(*months))
 
     def holds(self, month: date) -> bool:
@@ -58,37 +87,49 @@ class MonthTable:
         """Where jobs keep a table of their own beside the months, which readers of the months do not see."""
         return f"{self.path}/_reports/{name}"
 
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).hint("rebalance", "order_month")
-
     def replace(self, rows: DataFrame, months: Collection[date] = ()) -> set[date]:
         """Replace the months that occur in `rows` and return them. Any other of `months` is left without rows."""
-        seen = Observation()
-        (
-            self._by_month(rows)
-            .observe(seen, F.collect_set("order_month").alias("months"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy="order_month")
-        )
+        layout, seen = self.layout, Observation()
+        if layout.buckets:
+            return set(self.rewrite(rows, months))
+        writer = layout.writer(rows.observe(seen, F.collect_set("order_month").alias("months")))
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
         written = set(seen.get["months"])
         for month in set(months) - written:
             nothing = storage.no_rows(self.spark, self.schema).drop("order_month")
             nothing.write.parquet(self._folder(month), mode="overwrite")
         return written
 
-    def rewrite(self, rows: DataFrame, months: Collection[date]) -> None:
-        """Replace `months` by rows that derive from their present content.
+    def rewrite(
+        self, rows: DataFrame, months: Collection[date], delivery: str | None = None, swap: str | None = None
+    ) -> dict[date, str]:
+        """Replace `months`, and any others in `rows`, by rows that may derive from them. Returns the new versions.
 
-        The new months are written once, beside the table, and noted as pending. They then change places with the
-        old ones by renaming, which `recover` can finish after a stop. The old months stay under `_swaps`.
+        The new months are written once, into the folder `swap` of the table, and noted as pending. They then change
+        places with the old ones by renaming, which `recover` can finish after a stop. The old months stay in that
+        folder. The report `versions` records the change under the name of its `delivery`.
         """
-        swap = f"_swaps/{uuid.uuid4().hex}"
+        self.recover()
+        swap = swap or new_swap()
         staged = MonthTable(self.spark, f"{self.path}/{swap}", self.schema)
-        self._by_month(rows).write.parquet(staged.path, partitionBy="order_month")
-        emptied = set(months) - set(staged.months())
-        pending = {"swap": swap, "emptied": sorted(map(str, emptied))}
+        self.layout.write(rows, staged.path)
+        old, new = self.versions(), staged.versions()
+        sizes = dict(staged.read().groupBy("order_month").count().collect())
+        changes = [
+            {
+                "order_month": str(month),
+                "version": new.get(month),
+                "line_count": sizes.get(month),
+                "replaces": old.get(month),
+                "delivery": delivery,
+                "swap": swap,
+            }
+            for month in sorted({*months, *new})
+        ]
+        pending = {"swap": swap, "emptied": sorted(map(str, set(months) - set(new))), "changes": changes}
         storage.write_text(self.spark, self._pending_note, json.dumps(pending))
         self.recover()
+        return new
 
     def recover(self) -> None:
         """Finish a rewrite that was staged but not completed. Every step can be repeated."""
@@ -99,9 +140,11 @@ class MonthTable:
         present, arriving = self.months(), staged.months()
         for month in (*arriving, *map(date.fromisoformat, pending["emptied"])):
             if month in present:
-                storage.rename(self.spark, self._folder(month), f"{staged.path}/replaced-{month}")
+                storage.rename(self.spark, self._folder(month), f"{staged.path}/{REPLACED_PREFIX}{month}")
             if month in arriving:
                 storage.rename(self.spark, staged._folder(month), self._folder(month))
+        record = f"{self.report('versions')}/{pending['swap'].rpartition('/')[2]}.json"
+        storage.write_text(self.spark, record, "\n".join(map(json.dumps, pending.get("changes", []))))
         storage.write_text(self.spark, self._pending_note, "{}")
 
     def _folder(self, month: date) -> str:
@@ -110,3 +153,12 @@ class MonthTable:
     @property
     def _pending_note(self) -> str:
         return f"{self.path}/_pending.json"
+
+    @property
+    def _layout_note(self) -> str:
+        return f"{self.path}/_layout.json"
+
+
+def new_swap() -> str:
+    """An unused folder, relative to a table, for the months that one rewrite brings and takes away."""
+    return f"_swaps/{uuid.uuid4().hex}"

@@ -54,6 +54,13 @@ def claim_folder(spark: SparkSession, path: str) -> Callable[[], object]:
     return lambda: made and file_system.delete(location, True)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of which the caller has made sure that this run wrote it. Raises if it stays."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.delete(location, True) and file_system.exists(location):
+        raise OSError(f"storage refused to remove {path}")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder, removed when the block succeeds. After a failure it stays, for recovery."""
@@ -104,6 +111,30 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that match a glob `pattern`, relative to it and sorted."""
+    file_system, location = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    matches, java = file_system.globStatus(location), spark._jvm
+    if not matches:
+        return []
+    # All paths cross from the JVM as one text, which is much faster than one call each.
+    paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    paths = java.scala.collection.mutable.ArraySeq.make(paths).mkString("\0").split("\0")
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, as a catalog needs it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the files in which Spark wrote any rows to `folder`, in the order of its partitions."""
     paths = (f"{folder}/{name}" for name in list_folder(spark, folder) if name.startswith("part-"))
@@ -157,11 +188,13 @@ def write_pieces(spark: SparkSession, path: str, pieces: Iterable[str | FileTail
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder its final name in one step."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, location = _resolve(spark, source)
+    (file_system, location), destination = _resolve(spark, source), hadoop.Path(target)
+    if not file_system.exists(destination) and file_system.rename(location, destination):
+        return
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(location, hadoop.Path(target), options)
+    context.rename(location, destination, options)
 
 
 def _resolve(spark: SparkSession, path: str):

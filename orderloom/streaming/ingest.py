@@ -1,4 +1,7 @@
-"""Keeping the line table current from a stream."""
+"""Keeping the line table current from a stream.
+
+Each start of a stream is one run: it removes the months that it wrote and then replaced, and lists older ones.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -7,17 +10,19 @@ from orderloom.jobs.upsert import upsert_lines
 from orderloom.operators.lines import merge_exports
 from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
+from orderloom.sources.retention import Run
 from orderloom.sources.storage import scratch_folder
 from orderloom.streaming import arrivals
 
 
 def ingest_rows(rows: DataFrame, table_path: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Upsert a stream of raw export rows into the line table. Load order decides, not the order of arrival."""
+    run = Run()
 
-    def absorb(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        with scratch_folder(spark) as folder:
-            upsert_lines(MonthTable.of_lines(spark, table_path), merge_exports(batch), folder)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        table = MonthTable.of_lines(batch.sparkSession, table_path)
+        with scratch_folder(table.spark) as folder:
+            upsert_lines(table, merge_exports(batch), folder, run=run, delivery=f"batch {batch_id}")
 
     return arrivals.start(rows, absorb, progress, interval)
 
@@ -27,11 +32,12 @@ def ingest_files(files: DataFrame, table_path: str, progress: str, interval: str
 
     Nothing stands in for a missing customer id column, as that would depend on which files share a batch.
     """
+    run = Run()
 
-    def absorb(batch: DataFrame, _batch_id: int) -> None:
+    def absorb(batch: DataFrame, batch_id: int) -> None:
         table = MonthTable.of_lines(batch.sparkSession, table_path)
         with scratch_folder(table.spark) as folder:
             lines = merge_exports(read_exports(batch, folder=folder, report=table.report("files")).rows)
-            upsert_lines(table, lines, folder, whole_files=True)
+            upsert_lines(table, lines, folder, whole_files=True, run=run, delivery=f"batch {batch_id}")
 
     return arrivals.start(files, absorb, progress, interval)
