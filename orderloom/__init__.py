@@ -3,5 +3,6 @@
 from orderloom.rules import Rules
 from orderloom.shop import ExportShop, Shop
 from orderloom.sources.sales_plan import SalesPlan
+from orderloom.summaries import StoredShop
 
-__all__ = ["ExportShop", "Rules", "SalesPlan", "Shop"]
+__all__ = ["ExportShop", "Rules", "SalesPlan", "Shop", "StoredShop"]

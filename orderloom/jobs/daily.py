@@ -120,7 +120,7 @@ def publish_and_archive(shop: PreparedShop, archive: MonthTable, folder: str, ru
 def daily_report(shop: Shop, archive: MonthTable, folder: str, run_time: datetime) -> Document:
     """The daily run: merge once, then publish the dashboard and archive last month if it is missing."""
     with scratch_folder(shop.spark) as scratch:
-        return publish_and_archive(PreparedShop(shop, scratch), archive, folder, run_time)
+        return publish_and_archive(shop.prepared(scratch), archive, folder, run_time)
 
 
 def headline(dashboard: Document) -> DataFrame:

@@ -90,7 +90,7 @@ def publish_review(shop: PreparedShop, folder: str, run_time: datetime) -> Docum
 def monthly_review(shop: Shop, folder: str, run_time: datetime) -> Document | None:
     """The monthly run: merge once, then publish the review."""
     with scratch_folder(shop.spark) as scratch:
-        return publish_review(PreparedShop(shop, scratch), folder, run_time)
+        return publish_review(shop.prepared(scratch), folder, run_time)
 
 
 def headlines(spark: SparkSession, folder: str) -> DataFrame:

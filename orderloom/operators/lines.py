@@ -121,18 +121,19 @@ def order_headers(lines: DataFrame) -> DataFrame:
     return first_within(lines, ["order_id"], load_order())
 
 
-def order_summaries(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def order_summaries(lines: DataFrame, columns: Sequence[str], *more: Column) -> DataFrame:
     """The `columns` of `order_headers`, with each order's `line_count`, named `product_lines` and `last_line_ts`.
 
-    One aggregation does both. Spark cannot prune its columns afterwards, which is why they are listed.
+    One aggregation does that and any `more`. Spark cannot prune its columns afterwards, which is why they are listed.
     """
     orders = lines.groupBy("order_id").agg(
         F.min_by(F.struct(*columns), F.struct(*load_order())).alias("header"),
         F.count("*").alias("line_count"),
         F.count("product_name").alias("product_lines"),
         F.max("order_ts").alias("last_line_ts"),
+        *more,
     )
-    return orders.select("order_id", "header.*", *LINE_FACTS)
+    return orders.select("order_id", "header.*", *orders.columns[2:])
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -140,11 +141,11 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where("customer_id IS NOT NULL")
 
 
-def customer_lifetimes(orders: DataFrame) -> DataFrame:
+def customer_lifetimes(orders: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """One row per account: its first and last order time, its orders and spend, and the total of its first order."""
     return (
         identified(orders)
-        .groupBy("customer_id")
+        .groupBy("customer_id", *also_by)
         .agg(
             F.min("order_ts").alias("first_order_ts"),
             F.max("order_ts").alias("last_order_ts"),
@@ -155,6 +156,17 @@ def customer_lifetimes(orders: DataFrame) -> DataFrame:
     )
 
 
+def whole_lifetimes(by_month: DataFrame) -> DataFrame:
+    """`customer_lifetimes` out of those of single months."""
+    return by_month.groupBy("customer_id").agg(
+        F.min("first_order_ts").alias("first_order_ts"),
+        F.max("last_order_ts").alias("last_order_ts"),
+        F.sum("orders").alias("orders"),
+        F.sum("spend").cast(by_month.schema["spend"].dataType).alias("spend"),
+        F.min_by("first_total", "first_order_ts").alias("first_total"),
+    )
+
+
 def in_periods(frame: DataFrame, *periods: Period) -> DataFrame:
     """The rows dated in any of `periods`. The test on order_month lets a stored table skip other months."""
     month = F.col("order_month")

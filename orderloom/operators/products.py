@@ -88,7 +88,7 @@ def spend_band_products(shop: Shop, count: int = 25, price_basis: PriceBasis = "
 def dormant_products(shop: Shop, count: int = 10) -> DataFrame:
     """The products that nobody has bought for longest, and how many are dormant in all."""
     dormant = (
-        shop.sales.where("product_name IS NOT NULL")
+        shop.product_sales.where("product_name IS NOT NULL")
         .groupBy("product_name")
         .agg(F.max("order_ts").alias("last_sold_ts"))
         .withColumn("idle_days", days_between(F.col("last_sold_ts"), wall_clock(shop.clock.eod)))

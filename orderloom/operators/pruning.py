@@ -4,6 +4,9 @@ Any row of an order can change it, whatever that row's date, so a date filter wo
 begin with the date on which they were issued. The orders of a week or of a batch therefore fall into one narrow
 range per year, which Parquet statistics can skip by. The ranges are measured from the data, so they only save work:
 every wanted order is in one, however the ids are formed.
+
+A few orders are also named to the scan one by one. The Bloom filters of a month table then rule out nearly all row
+groups, whether or not the ids carry a date.
 """
 
 from functools import cached_property
@@ -19,6 +22,9 @@ ISSUE_YEAR = len("#yyyy")
 # Ids that need more ranges than this are too scattered for skipping to pay; they are joined instead.
 MAX_RANGES = 4
 
+# The most ids that are named to a scan. Each passes one Bloom filter in a thousand by chance, so more would skip little.
+MAX_NAMED = 250
+
 
 class Orders:
     """The orders that occur in some rows, as a way to get at their rows in other tables."""
@@ -39,8 +45,15 @@ class Orders:
         """The number of rows in which these orders occur, and so a bound on their own number."""
         return self.ids.count() if self._ranges is None else sum(year.ids for year in self._ranges)
 
+    @cached_property
+    def _named(self) -> list[str] | None:
+        """All ids, if they were counted to be few."""
+        return sorted({row.order_id for row in self.ids.collect()}) if self.occurrences <= MAX_NAMED else None
+
     def prune(self, rows: DataFrame) -> DataFrame:
         """`rows` without those that a scan can rule out."""
+        if self._named is not None:
+            rows = rows.where(F.col("order_id").isin(self._named))
         if self._ranges is None:
             return rows
         return rows.where(any_of(F.col("order_id").between(year.lowest, year.highest) for year in self._ranges))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import days_between, end_of_day, seconds_between, wall_clock
 from orderloom.functions.nested import unfold
 from orderloom.functions.numeric import whole
-from orderloom.operators.lines import customer_lifetimes, identified
+from orderloom.operators.lines import identified
 from orderloom.operators.quantiles import order_statistics, percentile_position
 from orderloom.periods import DAY
 from orderloom.rules import Rules
@@ -41,7 +41,7 @@ def active_profiles(shop: Shop, grain: Grain = "line") -> DataFrame:
 
     At line grain every line is a purchase and adds its order's total, which favours large baskets.
     """
-    customers = customer_lifetimes(shop.sales) if grain == "line" else shop.customers
+    customers = shop.line_customers if grain == "line" else shop.customers
     active_since = shop.clock.look_back(shop.rules.active_days * DAY).start
     return customers.where(customers.last_order_ts >= wall_clock(active_since)).select(
         "customer_id",

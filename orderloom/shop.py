@@ -100,11 +100,25 @@ class Shop:
         """One row per account with orders, summing up its whole history."""
         return customer_lifetimes(self.orders)
 
+    @cached_property
+    def line_customers(self) -> DataFrame:
+        """`customers` as if every sale line were an order."""
+        return customer_lifetimes(self.sales)
+
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        """Sales as (product_name, order_ts), among which is the last of every product."""
+        return self.sales.select("product_name", "order_ts")
+
     @property
     def linked_lines(self) -> DataFrame:
         """All lines of the orders that mention another order or are mentioned."""
         return self._lines_of(having_key(self.rows, linked_orders(self.rows), "order_id"))
 
+    def lines_of_orders(self, orders: DataFrame) -> DataFrame:
+        """All lines with an order_id of `orders`, read from as little of the table as can be."""
+        return self._lines_of(Orders(checkpoint(orders.select("order_id").distinct())).pick(self.rows))
+
     @cached_property
     def deductions(self) -> DataFrame:
         """What service reps do not earn of the orders that they re-entered."""
@@ -177,6 +191,10 @@ class Shop:
         orders = checkpoint(self.orders.select(*HISTORY_COLUMNS, *columns))
         return orders, customer_lifetimes(orders)
 
+    def prepared(self, folder: str) -> "PreparedShop":
+        """This shop with its base tables worked out for a report, as far as need be into `folder`."""
+        return PreparedShop(self, folder)
+
 
 class ExportShop(Shop):
     """A shop whose `rows` are raw export rows, which it merges as far as each metric needs them."""
@@ -207,19 +225,24 @@ class PreparedShop(Shop):
 
     def __init__(self, shop: Shop, folder: str):
         flagged = shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS, is_sale(shop.rules).alias("is_sale"))
-        lines, self.deductions = run_together(
-            shop.spark,
-            lambda: store(flagged, folder, by="order_month") if isinstance(shop, ExportShop) else flagged,
-            lambda: store(shop.deductions, folder),
-        )
-        super().__init__(lines, shop.plan, shop.rules, shop.as_of)
-        self.folder, self._source, self.sales = folder, shop, lines.where("is_sale")
+        super().__init__(flagged, shop.plan, shop.rules, shop.as_of)
+        self.folder, self._source = folder, shop
+        _, self.deductions = run_together(shop.spark, self._sum_up, lambda: store(shop.deductions, folder))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return self.rows.where("is_sale")
+
+    def _sum_up(self) -> None:
+        """Work out the orders, the customers and the facts about all lines."""
+        if isinstance(self._source, ExportShop):
+            self.rows = store(self.rows, self.folder, by="order_month")
         self.orders, (self.newest_line_ts, self._last_sale_day, self.line_count) = run_together(
-            shop.spark,
-            lambda: store(order_summaries(self.sales, HEADER_COLUMNS), folder, by="order_month"),
-            lines.agg(F.max("order_ts"), F.max(F.when(lines.is_sale, day_of())), F.count("*")).first,
+            self.spark,
+            lambda: store(order_summaries(self.sales, HEADER_COLUMNS), self.folder, by="order_month"),
+            self.rows.agg(F.max("order_ts"), F.max(F.when(F.col("is_sale"), day_of())), F.count("*")).first,
         )
-        self.customers = store(customer_lifetimes(self.orders), folder)
+        self.customers = store(customer_lifetimes(self.orders), self.folder)
 
     def whole_lines_around(self, *periods: Period) -> DataFrame:
         return self._source._lines_of(self._orders_touching(*periods).pick(self._source.rows))
