@@ -18,7 +18,7 @@ from orderloom.schema import AMOUNT_COLUMNS, LINE_KEY, LINE_SCHEMA, ORIGIN_COLUM
 from orderloom.shop import ExportShop
 from orderloom.sources.export_files import CSV
 from orderloom.sources.month_table import MonthTable
-from orderloom.sources.storage import checkpoint
+from orderloom.sources.storage import checkpoint, exists
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def merge_with_archive(raw: DataFrame, archived: DataFrame) -> DataFrame:
 def compact_month(shop: ExportShop, archive: MonthTable, table: MonthTable, month: str | None = None) -> Compacted:
     """Restate a YYYY-MM month, by default last month, retire its files, and rebuild `table` without them.
 
-    Files are retired only once the month is stored. They are listed in the table's report `retired`; none is deleted.
+    Files are retired only once the month is stored. The table's report `retired` lists each once; none is deleted.
     """
     (archived,) = restate_months(shop, archive, [month] if month else [])
     is_retired = _is_file_of(archived.month, shop.rules) if archived.outcome == "stored" else F.lit(False)
@@ -62,6 +62,9 @@ def compact_month(shop: ExportShop, archive: MonthTable, table: MonthTable, mont
     table.recover()
     table.replace(merge_with_archive(shop.rows.where(~is_retired), archive.read()), table.months())
     report = table.report("retired")
-    retired.withColumn("order_month", F.lit(archived.month)).write.parquet(report, mode="append")
+    entries = retired.withColumn("order_month", F.lit(archived.month))
+    if exists(table.spark, report):
+        entries = entries.subtract(table.spark.read.schema(entries.schema).parquet(report))
+    entries.write.parquet(report, mode="append")
     log.info("Retired %d files of %s; they are listed in %s", retired.count(), f"{archived.month:%Y-%m}", report)
     return Compacted(archived, retired)

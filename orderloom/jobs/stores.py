@@ -1,7 +1,11 @@
-"""Refreshing many stores whose exports share one folder. All stores go through the same few Spark queries."""
+"""Reports for many stores whose exports share one folder. All stores go through the same few Spark queries."""
 
-from pyspark.sql import Column, DataFrame
+import logging
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions import measures
 from orderloom.functions.dates import day_of, month_of
@@ -9,14 +13,23 @@ from orderloom.functions.numeric import whole, whole_quotient
 from orderloom.operators.customers import mix_counts
 from orderloom.operators.joins import side_by_side, skew_join
 from orderloom.operators.lines import merge_exports, order_headers, valid_lines
+from orderloom.operators.targets import month_figures
+from orderloom.periods import Period
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.shop import CORE_COLUMNS
 from orderloom.sources.documents import Document, Draft
 from orderloom.sources.downloads import count_superseded, is_misnamed, judge_downloads, without_superseded
 from orderloom.sources.export_files import IDENTITIES, Exports, read_exports
-from orderloom.sources.storage import checkpoint, scratch_folder, store
+from orderloom.sources.storage import checkpoint, exists, no_rows, scratch_folder, store
+
+log = logging.getLogger(__name__)
+
+SUMMARY, REVIEW = "stores.json", "stores_review.json"
 
-SUMMARY = "stores.json"
+REVIEW_SCHEMA = """
+    store string, order_month date, rev bigint, orders bigint, aov bigint, customers bigint, new_customers bigint,
+    returning_customers bigint, new_pct double, orders_per_customer double, new_aov bigint, returning_aov bigint
+"""
 
 
 def store_of(file_name: str) -> Column:
@@ -68,6 +81,17 @@ def _summary(files: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _read_stores(files: DataFrame, folder: str, scratch: str, rules: Rules) -> tuple[DataFrame, DataFrame, int]:
+    """The merged lines of all stores, what became of every file, and the number of superseded ones."""
+    judged = checkpoint(judge_downloads(files, rules, prefix=store_of("file_name")))
+    exports = read_exports(without_superseded(files, judged, "file_name"), folder=scratch, report=f"{folder}/files")
+    read = exports.files.selectExpr("source_file AS file_name", "row_count", "problem")
+    fates = judged.join(read, "file_name", "left").select(
+        store_of("file_name"), "file_name", "superseded_by", is_misnamed().alias("misnamed"), "row_count", "problem"
+    )
+    return store(_merged_lines(exports), scratch), fates, count_superseded(judged)
+
+
 def refresh_stores(files: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Document:
     """Publish in `folder` the month-to-date figures of every store with a file, even of one without a usable export.
 
@@ -75,14 +99,66 @@ def refresh_stores(files: DataFrame, folder: str, rules: Rules = DEFAULT_RULES)
     `stores`, the section `files` says of every file whether it was superseded, misnamed or unreadable.
     """
     spark = files.sparkSession
-    judged = checkpoint(judge_downloads(files, rules, prefix=store_of("file_name")))
     with scratch_folder(spark) as scratch:
-        exports = read_exports(without_superseded(files, judged, "file_name"), folder=scratch, report=f"{folder}/files")
-        read = exports.files.selectExpr("source_file AS file_name", "row_count", "problem")
-        fates = judged.join(read, "file_name", "left").select(
-            store_of("file_name"), "file_name", "superseded_by", is_misnamed().alias("misnamed"), "row_count", "problem"
-        )
-        lines = store(_merged_lines(exports), scratch)
-        draft = Draft(spark, scratch, {"files_dropped": count_superseded(judged)}, growing=("stores", "files"))
+        lines, fates, dropped = _read_stores(files, folder, scratch, rules)
+        draft = Draft(spark, scratch, {"files_dropped": dropped}, growing=("stores", "files"))
         draft.add({"stores": lambda: _summary(fates, lines, rules), "files": lambda: fates})
         return draft.publish(f"{folder}/{SUMMARY}")
+
+
+def _closed_months(lines: DataFrame, closed: Period, rules: Rules) -> DataFrame:
+    """The figures of each store's `closed` months. Its own whole history decides who is new to it."""
+    sums = order_headers(valid_lines(lines, rules)).groupBy("store", "customer_id", "order_month")
+    month, first_month = F.col("order_month"), F.min("order_month").over(Window.partitionBy("store", "customer_id"))
+    return (
+        sums.agg(measures.orders(), measures.exact_rev())
+        .withColumn("is_new", F.when(F.isnotnull("customer_id"), month == first_month))
+        .where((month >= closed.start.date()) & (month < closed.end.date()))
+        .groupBy("store", "order_month")
+        .agg(*month_figures())
+    )
+
+
+def _left_out(fates: DataFrame, lines: DataFrame, months: DataFrame) -> DataFrame:
+    """(store, file_name, reason) of the files that add nothing to a review and, without a file, of such stores."""
+    reason = F.coalesce(F.concat(F.lit("superseded by "), "superseded_by"), "problem").alias("reason")
+    stores = side_by_side(
+        fates.select("store"),
+        lines.selectExpr("store", "true AS has_lines"),
+        months.selectExpr("store", "true AS is_reviewed"),
+        keys=["store"],
+    )
+    missing = stores.where("is_reviewed IS NULL").selectExpr(
+        "store", "NULL", "if(has_lines, 'no closed month', 'no usable export')"
+    )
+    return fates.select("store", "file_name", reason).where("reason IS NOT NULL").union(missing)
+
+
+def review_stores(files: DataFrame, folder: str, run_day: date, rules: Rules = DEFAULT_RULES) -> Document | None:
+    """Replace the review in `folder`, whose section `months` has every store's months that are closed on `run_day`.
+
+    Stores are read as in `refresh_stores`. Superseded and unreadable files, and stores without a usable export or a
+    closed month, are added to the table `left_out` in `folder`. If no store has a closed month, nothing is published.
+    """
+    spark, report = files.sparkSession, f"{folder}/left_out"
+    with scratch_folder(spark) as scratch:
+        lines, fates, dropped = _read_stores(files, folder, scratch, rules)
+        months = store(_closed_months(lines, Period.closed_on(run_day), rules), scratch)
+        left_out = store(_left_out(fates, lines, months), scratch)
+        left_out.withColumn("run_at", F.current_timestamp()).write.parquet(report, mode="append")
+        file_count, count = left_out.agg(F.count("file_name"), F.count("*")).first()
+        if count:
+            log.warning("Left out %d files and %d stores; each is listed in %s", file_count, count - file_count, report)
+        if months.isEmpty():
+            log.warning("No store has a closed month on %s; there is no review to publish", run_day)
+            return None
+        draft = Draft(spark, scratch, {"run_day": str(run_day), "files_dropped": dropped}, growing=("months",))
+        draft.add({"months": lambda: months})
+        return draft.publish(f"{folder}/{REVIEW}")
+
+
+def reviewed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the review in `folder`; none if it has no review."""
+    if not exists(spark, f"{folder}/{REVIEW}"):
+        return no_rows(spark, StructType.fromDDL(REVIEW_SCHEMA))
+    return Document.load(spark, f"{folder}/{REVIEW}").table("months")

@@ -100,9 +100,7 @@ def monthly_revenue_series(shop: Shop) -> DataFrame:
 
 def closed_months(shop: Shop) -> DataFrame:
     """The months that are ready for review: this year's finished months with sales, or in January last December."""
-    this_month = shop.clock.month
-    count = max(1, this_month.month - 1)
-    orders = shop.orders_in(Period.months(add_months(this_month, -count), count))
+    orders = shop.orders_in(Period.closed_on(shop.clock.day))
     return orders.groupBy("order_month").agg(measures.rev(), measures.orders())
 
 

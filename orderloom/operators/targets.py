@@ -95,29 +95,29 @@ def mtd_kpi(shop: Shop) -> DataFrame:
     )
 
 
-def month_summary(shop: Shop) -> DataFrame:
-    """Headline figures of every month, with the order value of new and of returning customers."""
+def month_figures() -> list[Column]:
+    """Aggregates over a month's `customer_months`: its sales, its customer mix and both groups' order value."""
 
     def aov_where(condition: str) -> Column:
         spend, orders = (F.expr(f"sum({name}) FILTER (WHERE {condition})") for name in ("exact_rev", "orders"))
         return whole_quotient(spend, orders)
 
-    months = (
-        customer_months(shop, shop.orders)
-        .groupBy("order_month")
-        .agg(
-            month_length("order_month").alias("days_in_month"),
-            measures.rev("exact_rev"),
-            F.sum("orders").alias("orders"),
-            aov_where("true").alias("aov"),
-            *mix_counts(),
-            pct(F.count_if("is_new"), F.count("is_new")).alias("new_pct"),
-            ratio(F.sum("orders"), F.count("is_new")).alias("orders_per_customer"),
-            aov_where("is_new").alias("new_aov"),
-            aov_where("NOT is_new").alias("returning_aov"),
-        )
-    )
-    return with_targets(months, shop.plan)
+    return [
+        measures.rev("exact_rev"),
+        F.sum("orders").alias("orders"),
+        aov_where("true").alias("aov"),
+        *mix_counts(),
+        pct(F.count_if("is_new"), F.count("is_new")).alias("new_pct"),
+        ratio(F.sum("orders"), F.count("is_new")).alias("orders_per_customer"),
+        aov_where("is_new").alias("new_aov"),
+        aov_where("NOT is_new").alias("returning_aov"),
+    ]
+
+
+def month_summary(shop: Shop) -> DataFrame:
+    """Headline figures of every month, with the order value of new and of returning customers."""
+    months = customer_months(shop, shop.orders).groupBy("order_month")
+    return with_targets(months.agg(month_length("order_month").alias("days_in_month"), *month_figures()), shop.plan)
 
 
 def _projection(so_far: Column, recent: Column, pace_days: Column, days_left: Column) -> Column:

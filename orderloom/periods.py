@@ -60,6 +60,12 @@ class Period:
         """The calendar quarter before that of `day`."""
         return cls.months(add_months(quarter_start(day), -3), 3)
 
+    @classmethod
+    def closed_on(cls, day: date) -> "Period":
+        """The months that are ready for review on `day`: the earlier ones of its year, or in January last December."""
+        count = max(1, day.month - 1)
+        return cls.months(add_months(day.replace(day=1), -count), count)
+
     def year_earlier(self) -> "Period":
         """Both bounds moved back one calendar year."""
         return Period(add_months(self.start, -12), add_months(self.end, -12))

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from orderloom import Rules
 from orderloom.jobs import archive as archiving
 from orderloom.jobs.compaction import compact_month
-from orderloom.jobs.stores import refresh_stores
+from orderloom.jobs.stores import REVIEW, refresh_stores, review_stores, reviewed_months
 from orderloom.sources.downloads import judge_downloads
 from orderloom.sources.month_table import MonthTable
 from tests.support import csv_file, files, line, order_id, records_of, shop_of, table, tuples, workbook_file
@@ -49,6 +49,40 @@ def test_every_store_is_a_shop_of_its_own(spark, tmp_path):
     assert [row.file_name for row in fates if row.problem or row.misnamed] == [download("broken", 15), "upload.xlsx"]
 
 
+def test_the_review_has_each_stores_closed_months_and_lists_what_it_left_out(spark, tmp_path):
+    def export(*orders):
+        rows = [line(number, day, total, customer_id=who) for number, (day, total, who) in enumerate(orders)]
+        return csv_file(records_of(rows))
+
+    contents = {
+        "a_1.csv": export(
+            ("2025-12-31", 10, "x"), ("2026-01-01", 20, "x"), ("2026-01-02", 31, "y"), ("2026-01-03", 1, None)
+        ),
+        "b_1.csv": export(("2026-04-30 23:59:59", 7, "x"), ("2026-05-01", 8, "x")),
+        "young_1.csv": export(("2026-05-01", 9, "x")),
+        download("broken", 12): workbook_file(records_of([line(1, "2026-02-01")])),
+        download("broken", 15): b"cut off on purpose",
+    }
+    inbox, folder = table(spark, "inbox_files", files(contents)), str(tmp_path)
+    assert review_stores(inbox, folder, date(2025, 6, 1)) is None and not (tmp_path / REVIEW).exists()
+    nothing = reviewed_months(spark, folder)
+    assert tuples(review_stores(inbox, folder, date(2026, 1, 9)).table("months"), "store", "rev") == [("a", 10)]
+
+    review_stores(inbox, folder, date(2026, 5, 10))
+    assert tuples(nothing) == [] and nothing.dtypes == reviewed_months(spark, folder).dtypes
+    assert tuples(reviewed_months(spark, folder)) == [
+        ("a", date(2026, 1, 1), 52, 3, 17, 2, 1, 1, 50.0, 1.5, 31, 20),
+        ("b", date(2026, 4, 1), 7, 1, 7, 1, 1, 0, 100.0, 1.0, 7, 0),
+    ]
+    left_out = spark.read.parquet(f"{folder}/left_out").orderBy("run_at", ascending=False).limit(4)
+    assert [(store, name, reason[:13]) for store, name, reason in tuples(left_out.drop("run_at"))] == [
+        ("broken", None, "no usable exp"),
+        ("broken", download("broken", 12), "superseded by"),
+        ("broken", download("broken", 15), "BadZipFile: F"),
+        ("young", None, "no closed mon"),
+    ]
+
+
 def test_the_rules_name_the_downloads(spark):
     names = ["o+ 1-2 (1).xlsx", "o+ 1-2 (2).xlsx", download("export", 12)]
     listing = table(spark, "inbox_files", files(dict.fromkeys(names)))
@@ -78,7 +112,8 @@ def test_a_month_is_compacted_only_once_it_is_stored(spark, tmp_path, monkeypatc
 
     if not stored:
         monkeypatch.setattr(archiving, "_store", fail)
-    compact_month(shop_of(spark, rows), archive, lines)
+    for _ in range(2):
+        compact_month(shop_of(spark, rows), archive, lines)
     found = [(int(order[-1]), *rest) for order, *rest in tuples(lines.read(), "order_id", "order_total", "source_file")]
     unaffected = [(4, 0, None), (5, 50, "upload.xlsx"), (6, 60, rows[-1]["source_file"]), (7, 0, None)]
     retired = tuples(spark.read.parquet(lines.report("retired")), "source_file", "row_count")
