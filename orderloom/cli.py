@@ -6,21 +6,26 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.jobs import archive, compaction, daily, load, monthly, stores, upsert
 from orderloom.jobs.refresh import Refresh
+from orderloom.operators.joins import stack
+from orderloom.operators.reconciliation import reconcile_orders
 from orderloom.periods import parse_month
 from orderloom.plans.catalogue import QUERIES
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.session import build_session
 from orderloom.shop import ExportShop, Shop
+from orderloom.sources import retention
 from orderloom.sources.export_files import list_export_folder, read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.plan_files import read_plan
 from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
 from orderloom.sources.storage import own_checkpoints, shared_folder
 from orderloom.streaming import arrivals, ingest, views
+from orderloom.summaries import StoredShop, Summaries
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +50,8 @@ def _rules(path: str) -> Rules:
 OPTIONS = {
     "--exports": {"required": True, "help": "folder of CSV and .xlsx exports"},
     "--table": {"required": True, "help": "the line table"},
+    "--buckets": {"type": int, "help": "deal a new table's orders into so many buckets, which spares a shuffle"},
+    "--orders": {"required": True, "nargs": "+", "help": "order ids"},
     "--file-report": {"help": "new folder for the list of files with their rows or problems, as JSON lines"},
     "--archive": {"required": True, "help": "the month archive"},
     "--reports": {"required": True, "help": "folder in which reports are published"},
@@ -72,12 +79,22 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> SalesPlan:
 
 
 def _shop(spark: SparkSession, args: argparse.Namespace) -> Shop:
-    return Shop(MonthTable.of_lines(spark, args.table).read(), _plan(spark, args), args.rules, args.as_of)
+    return StoredShop(MonthTable.of_lines(spark, args.table), _plan(spark, args), args.rules, args.as_of)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the line table from a folder of exports."""
-    loaded = load.load_exports(list_export_folder(spark, args.exports), MonthTable.of_lines(spark, args.table))
+    table = MonthTable.of_lines(spark, args.table)
+    if args.buckets is not None:
+        table.use_buckets(args.buckets)
+    loaded = load.load_exports(list_export_folder(spark, args.exports), table)
     if args.file_report:
         loaded.files.write.json(args.file_report)
 
@@ -94,6 +111,27 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.ingest_files(files, args.table, args.progress, args.interval).awaitTermination()
 
 
+def _removable(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the replaced months of the line table and its summaries, which may be removed. Nothing is deleted."""
+    lines, lists = MonthTable.of_lines(spark, args.table), []
+    for table in (lines, *Summaries(lines, args.rules).tables):
+        retention.report_removable(table)
+        whole_path = F.concat(F.lit(f"{table.path}/"), "folder")
+        lists.append(retention.removable_months(table).withColumn("folder", whole_path))
+    _deliver(stack(lists), args)
+
+
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find all lines of some orders in the line table."""
+    _deliver(MonthTable.of_lines(spark, args.table).read().where(F.col("order_id").isin(args.orders)), args)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the merged orders that their most recent export no longer supports."""
+    files = list_export_folder(spark, args.exports)
+    _deliver(reconcile_orders(read_exports(files).rows, files, args.rules), args)
+
+
 def _view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live view up to date and show its first rows."""
     view = VIEWS[args.view](spark, args.folder, args.rules)
@@ -127,6 +165,11 @@ def _stores(spark: SparkSession, args: argparse.Namespace) -> None:
     stores.refresh_stores(list_export_folder(spark, args.exports), args.reports, args.rules).table("stores").show()
 
 
+def _review_stores(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the closed months of every store with files in one folder."""
+    stores.review_stores(list_export_folder(spark, args.exports), args.reports, args.run_time.date(), args.rules)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard from the line table, archiving last month on the way."""
     table = MonthTable.of_archive(spark, args.archive)
@@ -146,23 +189,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""
-    result = QUERIES[args.query](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[args.query](spark, args.data), args)
 
 
 # Each command's function, which returns true if part of its work failed, and its options.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], bool | None], str]] = {
-    "load": (_load, "--exports --table --file-report"),
+    "load": (_load, "--exports --table --buckets --file-report"),
     "upsert": (_upsert, "--exports --table"),
     "watch": (_watch, "--exports --table --progress --interval"),
+    "removable": (_removable, "--table --rules --output"),
+    "look-up": (_look_up, "--table --orders --output"),
+    "reconcile": (_reconcile, "--exports --rules --output"),
     "view": (_view, "view --rows --folder --interval --rules"),
     "archive": (_archive, "--table --archive --month --force"),
     "restate": (_restate, "--table --archive --months"),
     "compact": (_compact, "--exports --archive --table --month --rules"),
     "stores": (_stores, "--exports --reports --rules"),
+    "review-stores": (_review_stores, "--exports --reports --rules --run-time"),
     "daily": (_daily, "--table --archive --reports --plan --rules --as-of --run-time"),
     "review": (_review, "--table --reports --plan --rules --as-of --run-time"),
     "refresh": (_refresh, "--exports --archive --reports --plan --rules --run-time --catch-up"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import audit, lines, revisions
+from orderloom.operators import audit, lines, reconciliation, revisions
 from orderloom.schema import AMOUNT_COLUMNS, HEADER_COLUMNS, LINE_KEY, ORIGIN_COLUMNS, STATUS_COLUMNS
 from orderloom.sources.export_files import CSV, WORKBOOK, read_exports
 from orderloom.sources.tables import DataFolder, open_shop
@@ -85,3 +85,9 @@ def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's figures as known on each day on which exports arrived."""
     folder = DataFolder(spark, data_dir)
     return revisions.revenue_revisions(folder.export_lines(), folder.export_files())
+
+
+def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged orders that their most recent export no longer supports."""
+    folder = DataFolder(spark, data_dir)
+    return reconciliation.reconcile_orders(folder.export_lines(), folder.export_files())

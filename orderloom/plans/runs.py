@@ -3,15 +3,24 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.jobs import archive, compaction, daily, load, monthly, stores, upsert
+from orderloom.jobs.backfill import backfill
 from orderloom.jobs.refresh import Refresh
+from orderloom.operators.customers import customer_months
+from orderloom.operators.lines import in_periods, merge_exports
+from orderloom.operators.reorders import order_links
+from orderloom.operators.targets import month_figures
 from orderloom.plans.exports import LINE_SUMMARY
+from orderloom.schema import HEADER_COLUMNS
 from orderloom.sources.documents import Document
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.plan_files import plan_in_force
-from orderloom.sources.storage import new_folder
+from orderloom.sources.retention import month_versions
+from orderloom.sources.storage import new_folder, scratch_folder
 from orderloom.sources.tables import DataFolder, open_shop, open_shop_with_plan
+from orderloom.summaries import StoredShop, Summaries
 
 
 def _archive_copy(spark: SparkSession, data_dir: str) -> MonthTable:
@@ -36,6 +45,47 @@ def upsert_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.with_outcomes(table.read(), taken_over).select(*LINE_SUMMARY, "source_file", "order_month", "outcome")
 
 
+def expire_replaced_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the line table quarter by quarter, a run a year, and tell what became of every version of a month."""
+    folder, table = DataFolder(spark, data_dir), MonthTable.of_lines(spark, new_folder(spark, "lines"))
+    backfill(folder.export_lines(), folder.export_files(), table)
+    return month_versions(table).withColumns({name: F.to_date(name) for name in ("written_by", "replaced_by")})
+
+
+def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the line table as it was before the newest export, upsert that, and refresh the summaries.
+
+    Returns every month's figures from them, and whether the month had to be `rebuilt`.
+    """
+    folder, table = DataFolder(spark, data_dir), MonthTable.of_lines(spark, new_folder(spark, "lines"))
+    (newest,) = folder.export_files().selectExpr("max_by(file_name, struct(modified_at, file_name))").first()
+    is_newest = F.col("source_file").eqNullSafe(newest)
+    table.replace(merge_exports(folder.export_lines().where(~is_newest)))
+    Summaries(table).refresh()
+    with scratch_folder(spark) as scratch:
+        upsert.upsert_lines(table, merge_exports(folder.export_lines().where(is_newest)), scratch, delivery=newest)
+    shop = StoredShop(table).prepared(new_folder(spark, "report"))
+    months = customer_months(shop, shop.orders).groupBy("order_month").agg(*month_figures())
+    return months.withColumn("rebuilt", F.col("order_month").isin(*shop.rebuilt))
+
+
+def bucketed_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines in one bucket of orders per core, and find every order's header there without a shuffle."""
+    table = MonthTable.of_lines(spark, new_folder(spark, "lines"))
+    table.use_buckets(spark.sparkContext.defaultParallelism)
+    table.replace(open_shop(spark, data_dir).lines)
+    return StoredShop(table).orders.select("order_id", *HEADER_COLUMNS)
+
+
+def mentioned_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines, and look up there all lines of the orders that the notes of the report month mention."""
+    table = MonthTable.of_lines(spark, new_folder(spark, "lines"))
+    table.replace(open_shop(spark, data_dir).lines)
+    shop = StoredShop(table)
+    mentioned = order_links(in_periods(shop.lines, shop.clock.this_month)).selectExpr("mentioned AS order_id")
+    return shop.lines_of_orders(mentioned).select(*LINE_SUMMARY, "order_month")
+
+
 def prune_superseded_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export rows without superseded downloads, and give the verdict on each file."""
     folder = DataFolder(spark, data_dir)
@@ -75,6 +125,13 @@ def multi_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.table("stores")
 
 
+def multi_store_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the closed months of all stores in the inbox, as of its newest file, and return them."""
+    files, reports = DataFolder(spark, data_dir).inbox_files(), new_folder(spark, "reports")
+    stores.review_stores(files, reports, (files.agg(F.max("modified_at")).first()[0] or datetime.now()).date())
+    return stores.reviewed_months(spark, reports)
+
+
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard, and return its headline figures."""
     reports = new_folder(spark, "reports")

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from orderloom import cli
-from tests.support import csv_file, line, records_of, tuples, workbook_file
+from tests.support import csv_file, line, order_id, records_of, tuples, workbook_file
 
 
 @pytest.fixture
@@ -36,6 +36,19 @@ def test_load_archive_restate_and_review(run, spark, tmp_path):
     assert not (tmp_path / "reports").exists()
 
 
+def test_a_bucketed_table_can_be_searched_and_its_replaced_months_listed(run, spark, tmp_path):
+    for _ in range(2):
+        assert run("load --exports {}/exports --table {}/lines --buckets 2") == 0
+    assert run(f"look-up --table {{}}/lines --orders {order_id(2)} --output {{}}/found") == 0
+    assert run("removable --table {}/lines --output {}/removable") == 0
+    assert run("reconcile --exports {}/exports --output {}/differences") == 0
+    found, removable, differences = (
+        spark.read.parquet(str(tmp_path / name)).collect() for name in ("found", "removable", "differences")
+    )
+    assert [row.order_total for row in found] == [250] and not differences
+    assert [os.path.isdir(row.folder) for row in removable] == [True, True]
+
+
 def test_refresh_uses_the_plan_and_rules_and_skips_superseded_downloads(run, tmp_path):
     folders = "--exports {}/exports --archive {}/archive --reports {}/reports"
     assert run(f"refresh {folders} --plan {{}}/plan.json --rules {{}}/rules.json --run-time 2026-05-02T15:00") == 0
