@@ -4,7 +4,6 @@ A text is cut, from left to right, into the longest phrases that also occur in a
 of phrases, times the logarithm of the sample's length, estimates the text's cross entropy under that language.
 """
 
-from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -20,11 +19,13 @@ from orderloom.llm.frames import carry, release, uniform
 
 UNDETERMINED = "und"
 
-# A phrase ends after every stretch of this many bytes, so that all stretches of all texts advance in step.
-STRETCH = 1024
+# Texts are parsed in stretches that all advance in step. Each starts early, to fall in with the phrases before it.
+# Both sizes move work, never results.
+STRETCH, RUN_UP = 1024, 96
 
-# The fineness of the histogram by which sample texts are chosen.
+# The fineness of the histogram by which sample texts are chosen, and the most steps that it can have per language.
 STEPS_PER_DOUBLING = 4
+_MAX_STEPS = 32 * 55 * STEPS_PER_DOUBLING
 
 
 def has_letter(text: Column) -> Column:
@@ -68,45 +69,84 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class CrossParser:
-    """A suffix automaton as a table of states by symbols, in which a missing move starts the next phrase.
+    """A suffix automaton in arrays, in which a missing move starts the next phrase.
 
-    The table opens with one extra state per symbol, entered when a phrase begins with that symbol. Symbol 0
-    stands for all bytes that the sample lacks.
+    A state is its first row in `masks`, of which it has one per 32 different bytes of the sample. A byte has its place
+    there in `rows` and `bits`. The set bits count off the state's moves, from `firsts` on, in `targets`. `openers` has
+    the state after a phrase's first byte; for a byte that the sample lacks, that is a state without moves.
     """
 
-    symbols: np.ndarray
-    table: np.ndarray
+    rows: np.ndarray
+    bits: np.ndarray
+    masks: np.ndarray
+    firsts: np.ndarray
+    targets: np.ndarray
+    openers: np.ndarray
     bits_per_phrase: float
 
     @classmethod
     def of(cls, sample: bytes) -> "CrossParser":
-        moves, alphabet = suffix_automaton(sample), sorted(set(sample))
-        width = len(alphabet) + 1
-        symbols = np.zeros(256, np.intp)
-        symbols[alphabet] = range(1, width)
-        states = [{}, *(moves[moves[0][byte]] for byte in alphabet), *moves]
-        table = np.tile(np.arange(width, dtype=np.min_scalar_type(len(states))), (len(states), 1))
-        state, byte, target = np.array([(state, *move) for state, own in enumerate(states) for move in own.items()]).T
-        table[state, symbols[byte]] = target + width
-        return cls(symbols, table, float(np.log2(len(sample))))
+        moves, alphabet = [{}, *suffix_automaton(sample)], sorted(set(sample))
+        rows, bits, height = np.zeros(256, np.int32), np.zeros(256, np.uint32), -(-len(alphabet) // 32)
+        rows[alphabet], bits[alphabet] = np.arange(len(alphabet)) // 32, 1 << np.arange(len(alphabet)) % 32
+        edges = ((state, byte, own[byte] + 1) for state, own in enumerate(moves) for byte in sorted(own))
+        state, byte, target = np.fromiter(edges, (np.int32, 3)).T
+        masks, openers = np.zeros(len(moves) * height, np.uint32), np.zeros(256, np.int32)
+        np.add.at(masks, state * height + rows[byte], bits[byte])
+        openers[byte[state == 1]] = target[state == 1] * height
+        firsts = np.cumsum(np.bitwise_count(masks), dtype=np.int32) - np.bitwise_count(masks)
+        return cls(rows, bits, masks, firsts, target * height, openers, float(np.log2(len(sample))))
+
+    def advance(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Many `states` after one byte of `data` each, and whether that byte opened a phrase."""
+        row, bit = states + self.rows.take(data), self.bits.take(data)
+        mask = self.masks.take(row)
+        opens = mask & bit == 0
+        moved = self.targets.take(self.firsts.take(row) + np.bitwise_count(mask & (bit - 1)), mode="clip")
+        return np.where(opens, self.openers.take(data), moved), opens
+
+    def read(self, state: int, data: np.ndarray) -> tuple[int, int]:
+        """One `state` after all of `data`, and the number of phrases opened on the way."""
+        tables = self.rows, self.bits, self.masks, self.firsts, self.targets, self.openers
+        (rows, bits, masks, firsts, targets, openers), phrases = map(memoryview, tables), 0
+        for byte in data.tobytes():
+            row, bit = state + rows[byte], bits[byte]
+            if masks[row] & bit:
+                state = targets[firsts[row] + (masks[row] & (bit - 1)).bit_count()]
+            else:
+                state, phrases = openers[byte], phrases + 1
+        return state, phrases
 
 
 def count_phrases(parsers: list[CrossParser], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many phrases each text needs (rows) under each parser (columns)."""
+    """How many longest phrases each whole text needs (rows) under each parser (columns).
+
+    Two parses that once end a phrase at the same byte agree from there on, so after its run-up a stretch is nearly
+    always in the state in which the one before it ends. Where it is not, it is read again from that state.
+    """
     text, number = spread(-(-np.diff(offsets) // STRETCH))
     starts = offsets[text] + number * STRETCH
-    lengths = np.minimum(offsets[text + 1] - starts, STRETCH)
-    longest_first = np.argsort(-lengths, kind="stable")
-    text, starts = text[longest_first], starts[longest_first]
-    still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    steps = [data[starts[:running] + step] for step, running in enumerate(still_running)]
+    lengths, follows = np.minimum(offsets[text + 1] - starts, STRETCH), np.append(number > 0, False)
+    longest_first, later = np.argsort(-lengths, kind="stable"), np.flatnonzero(follows)
+    still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
+    ordered_starts = starts[longest_first]
+    steps = [data[ordered_starts[:running] + step] for step, running in enumerate(still_running)]
+    run_up = data[starts[later] + np.arange(-RUN_UP, 0)[:, None]]
 
     def parse(parser: CrossParser) -> np.ndarray:
-        width = np.intp(parser.table.shape[1])
-        states, phrases = np.zeros(len(starts), parser.table.dtype), np.zeros(len(starts), np.int16)
+        entered, ended, phrases = np.zeros((3, len(starts)), np.int32)
+        for step in run_up:
+            entered[later] = parser.advance(entered[later], step)[0]
+        states, opened = entered[longest_first], phrases.copy()
         for step in steps:
-            states = parser.table.take(states[: len(step)] * width + parser.symbols.take(step))
-            phrases[: len(step)] += states < int(width)
+            states[: len(step)], opens = parser.advance(states[: len(step)], step)
+            opened[: len(step)] += opens
+        ended[longest_first], phrases[longest_first] = states, opened
+        for stretch in later[entered[later] != ended[later - 1]].tolist():
+            while follows[stretch] and entered[stretch] != ended[stretch - 1]:
+                entered[stretch] = state = int(ended[stretch - 1])
+                ended[stretch], phrases[stretch] = parser.read(state, data[starts[stretch] :][: lengths[stretch]])
+                stretch += 1
         return np.bincount(text, phrases, len(offsets) - 1)
 
     return np.column_stack([parse(parser) for parser in parsers])
@@ -119,7 +159,7 @@ class LanguageModel:
     parsers: dict[str, CrossParser]
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """The cheapest language of each text and the confidence in it."""
+        """The cheapest language of each text, its `lead` over the others, and how well the text fits it."""
         data, offsets = normalised(texts)
         phrases = count_phrases(list(self.parsers.values()), data, offsets)
         bits = np.array([parser.bits_per_phrase for parser in self.parsers.values()])
@@ -127,71 +167,79 @@ class LanguageModel:
         best = costs.argmin(axis=1)
         lead = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
         fit = 1 - phrases[np.arange(len(best)), best] / np.diff(offsets)
-        return pa.StructArray.from_arrays([pa.array(list(self.parsers)).take(best), lead * fit], ["lang", "score"])
-
-
-def _sample_text(excerpts: list[bytes], size: int) -> bytes:
-    """`size` normalised bytes, to which all excerpts give equal shares as far as they last."""
-    data, offsets = normalised(pa.array(excerpts, pa.binary()))
-    share = bisect_left(range(size), size, key=lambda most: np.minimum(np.diff(offsets), most).sum())
-    return b"".join(text[:share].tobytes() for text in np.split(data, offsets[1:-1]))[:size]
-
-
-def _draw_limits(texts: DataFrame, count: int, max_languages: int) -> dict[str, float]:
-    """Per language, a limit below which little more than `count` distinct draws lie, read off a histogram."""
-    step = F.floor(F.log2(F.col("draw") + 2.0**-54) * STEPS_PER_DOUBLING) + 1
-    histogram = texts.select("lang", "draw").distinct().groupBy("lang", step.alias("step")).count()
-    limits, below = {}, Counter()
-    for lang, step, draws in sorted(histogram.take(max_languages * 55 * STEPS_PER_DOUBLING + 1)):
-        if below[lang] < count:
-            limits[lang], below[lang] = 2.0 ** (step / STEPS_PER_DOUBLING), below[lang] + draws
+        languages = pa.array(list(self.parsers)).take(best)
+        return pa.StructArray.from_arrays([languages, lead, fit], ["lang", "lead", "fit"])
+
+
+def _draw_limits(texts: DataFrame, count: int, size: int, max_languages: int) -> dict[str, float]:
+    """Per language, a limit on `tier + draw` below which little more than `count` texts or `size` bytes lie."""
+    step = F.least(F.floor(F.log2(F.col("draw") + 2.0**-54) * STEPS_PER_DOUBLING) + 1, F.lit(0)).alias("step")
+    steps = texts.drop("text").distinct().groupBy("lang", "tier", step).agg(F.count("*"), F.sum("size"))
+    limits, counts, sizes = {}, Counter(), Counter()
+    for lang, tier, step, step_count, step_size in sorted(steps.take(max_languages * _MAX_STEPS + 1)):
+        if counts[lang] < count and sizes[lang] < size:
+            limits[lang] = tier + 2.0 ** (step / STEPS_PER_DOUBLING)
+            counts[lang], sizes[lang] = counts[lang] + step_count, sizes[lang] + step_size
     if len(limits) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
     return limits
 
 
-def learn_languages(
-    labelled: DataFrame, sample_documents: int = 256, sample_bytes: int = 32_000, max_languages: int = 256
-) -> LanguageModel:
-    """Learn from the rows (text, lang) that have both a language and a letter.
+def sample_texts(
+    labelled: DataFrame, sample_documents: int = 256, sample_bytes: int = 100_000, max_languages: int = 256
+) -> dict[str, list[bytes]]:
+    """A bounded sample of whole, distinct texts per language, out of the rows (text, lang) with both and a letter.
+
+    Texts are taken in the order of a hash until there are `sample_documents` or they reach `sample_bytes`. None is ever
+    cut. So that no single text makes the sample, those above an eighth of it come last, the shortest first. More than
+    `max_languages` languages are refused.
+    """
+    size = F.octet_length("text")
+    tier = F.greatest(F.ceil(F.log2(size * 8.0 / sample_bytes)), F.lit(0))
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select(
+        "lang", tier.alias("tier"), uniform("text").alias("draw"), size.alias("size"), F.col("text").cast("binary")
+    )
+    limits = literal(_draw_limits(usable, sample_documents, sample_bytes, max_languages), "map<string, double>")
+    samples, sizes = defaultdict(list), Counter()
+    for row in sorted(usable.where(usable.tier + usable.draw <= limits[usable.lang]).distinct().collect()):
+        if len(samples[row.lang]) < sample_documents and sizes[row.lang] < sample_bytes:
+            samples[row.lang].append(bytes(row.text))
+            sizes[row.lang] += row.size
+    return dict(samples)
+
+
+def learn_languages(labelled: DataFrame, **bounds: int) -> LanguageModel:
+    """Learn each language from the whole texts that `sample_texts` gives under its `bounds`.
 
-    Each language is learned from a bounded sample: `sample_bytes` bytes out of `sample_documents` distinct texts,
-    chosen by hash, of which none gives more than an eighth. A parser takes about 4 MB at the default size and goes
-    to every executor, so more than `max_languages` languages are refused.
+    A parser takes some 30 bytes per byte of its sample, so 3 MB by default, and goes to every executor.
     """
-    excerpt = F.substring("text", 1, sample_bytes // 8).cast("binary")
-    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    usable = usable.select("lang", uniform("text").alias("draw"), excerpt.alias("excerpt"))
-    limits = literal(_draw_limits(usable, sample_documents, max_languages), "map<string, double>")
-    excerpts = defaultdict(list)
-    for lang, _, text in sorted(usable.where(usable.draw < limits[usable.lang]).distinct().collect()):
-        excerpts[lang].append(bytes(text))
-    samples = {lang: _sample_text(own[:sample_documents], sample_bytes) for lang, own in excerpts.items()}
-    return LanguageModel({lang: CrossParser.of(sample) for lang, sample in samples.items()})
+    samples = {lang: normalised(pa.array(texts))[0] for lang, texts in sample_texts(labelled, **bounds).items()}
+    return LanguageModel({lang: CrossParser.of(sample.tobytes()) for lang, sample in samples.items()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and `score` from each whole `text`, without a shuffle. Columns of those names are replaced.
+    """Add `lang_pred`, `score` and `fit` from each whole `text`, without a shuffle, replacing columns of those names.
 
-    The score lies between 0 and 1. It is the winner's share of the evidence, times the share of bytes that
-    continue a phrase, so it is low both for a toss-up and for a script that no language knows. Ties go to the
-    lower name. A text that is null or has no letter is `und` with score 0, as is every text if the model knows no
-    language. Repeated rows stay, with equal results, and an empty table stays empty.
+    The fit is the share of bytes that continue a phrase, and is low for a script that no language knows. The score is
+    that times the winner's share of the evidence, so it is low for a toss-up too. Ties go to the lower name. A text
+    that is null or has no letter is `und` with 0 for both, as is every text if the model knows no language. Repeated
+    rows stay, with equal results, and an empty table stays empty.
     """
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    guess = over_texts(model.predict, "struct<lang string, score double>", "text") if model.parsers else unknown
-    judged = carry(documents, guess=guess).withColumn(
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("lead"), F.lit(0.0).alias("fit"))
+    known = over_texts(model.predict, "struct<lang string, lead double, fit double>", "text")
+    judged = carry(documents, guess=known if model.parsers else unknown).withColumn(
         "guess", F.when(has_letter(F.col("row.text")), F.col("guess")).otherwise(unknown)
     )
-    return release(judged.selectExpr("row", "guess.lang AS lang_pred", "guess.score"), "lang_pred", "score")
+    results = judged.selectExpr("row", "guess.lang AS lang_pred", "guess.lead * guess.fit AS score", "guess.fit")
+    return release(results, "lang_pred", "score", "fit")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
-    """The documents whose language is identified with `min_score` or more. A null `lang` takes the prediction.
+def keep_identified(documents: DataFrame, model: LanguageModel, min_fit: float = 0.25) -> DataFrame:
+    """The documents that fit some language by `min_fit` or more, even two alike. A null `lang` takes the prediction.
 
     Texts that are null or have no letter go. If the model knows no language, all others stay. Repeated rows stay
     or go together, and other columns pass through whatever their names.
     """
     judged = identify_languages(carry(documents, text=F.col("text")), model)
-    kept = judged.where(has_letter(judged.text) & (judged.score >= (min_score if model.parsers else 0)))
+    kept = judged.where(has_letter(judged.text) & (judged.fit >= (min_fit if model.parsers else 0)))
     return release(kept.withColumn("lang", F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))), "lang")

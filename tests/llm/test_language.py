@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderloom.llm import queries
 from orderloom.llm.batches import as_bytes
@@ -16,6 +17,7 @@ from orderloom.llm.language import (
     keep_identified,
     learn_languages,
     normalised,
+    sample_texts,
 )
 from tests.llm.support import SYLLABLES, document, documents, prose, with_clashing_columns
 from tests.support import executed_plan, tuples
@@ -25,7 +27,7 @@ def phrases_by_search(text: bytes, sample: bytes) -> int:
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % STRETCH and text[start : end + 1] in sample:
+        while end < len(text) and text[start : end + 1] in sample:
             end += 1
         count, start = count + 1, end
     return count
@@ -39,6 +41,34 @@ def test_the_automaton_finds_the_longest_phrases(sample, texts):
     assert counted[:, 0].tolist() == [phrases_by_search(text, sample) for text in texts]
 
 
+def test_phrases_run_on_through_long_texts_and_large_alphabets():
+    sample = " ".join(prose(700, 0, lang) for lang in SYLLABLES).encode()
+    texts = [sample, sample[5:] * 2, b"ka" * 3000, *(prose(3000, 1, lang).encode() for lang in SYLLABLES)]
+    counted = count_phrases([CrossParser.of(sample)], *as_bytes(pa.array(texts)))
+    assert counted[:, 0].tolist() == [phrases_by_search(text, sample) for text in texts] and len(set(sample)) > 32
+
+
+def test_samples_are_whole_texts_and_predictions_those_of_a_plain_search(spark):
+    rows = [document(n, prose(20 + n, n, lang), lang) for n in range(40) for lang in ("aa", "bb")]
+    rows += [document(99, prose(9000), "aa"), document(100, prose(900, lang="cc"), "cc")]
+    samples = sample_texts(documents(spark, rows), sample_bytes=4000)
+    assert {text.decode() for own in samples.values() for text in own} < {row["text"] for row in rows}
+    assert 4000 <= sum(map(len, samples["aa"])) < 4500 and len(samples["cc"]) == 1
+
+    def prepared(*texts: bytes) -> bytes:
+        return normalised(pa.array(texts))[0].tobytes()
+
+    def plainly(text: str) -> str:
+        known = {lang: prepared(*own) for lang, own in samples.items()}
+        needs = {lang: phrases_by_search(prepared(text.encode()), sample) for lang, sample in known.items()}
+        return min(known, key=lambda lang: needs[lang] * np.log2(len(known[lang])))
+
+    mixed = [f"{prose(n * 7 % 300, n, 'aa')} {prose(n * 11 % 300 + 1, n, 'bb')}" for n in range(60)]
+    model = learn_languages(documents(spark, rows), sample_bytes=4000)
+    found = identify_languages(documents(spark, list(map(document, range(60), mixed))), model).collect()
+    assert [row.lang_pred for row in found] == list(map(plainly, mixed))
+
+
 def test_case_digits_and_punctuation_do_not_count():
     data, offsets = normalised(pa.array(["ÉTÉ!! 42,\nOui".encode(), b"", b"\xff"]))
     assert [text.tobytes().decode() for text in np.split(data, offsets[1:-1])] == [" été oui ", " ", " � "]
@@ -74,6 +104,11 @@ def test_a_tie_goes_to_the_lower_name(spark):
     assert row.lang_pred == "yy" and row.score <= 0.5
 
 
+def test_a_toss_up_between_known_languages_is_kept(spark):
+    alike = learn_languages(documents(spark, [document(1, prose(99), lang) for lang in "abcde"]))
+    assert keep_identified(documents(spark, [document(3, prose(20, 1))]), alike).count() == 1
+
+
 def test_unknown_scripts_are_rejected_and_missing_labels_filled(spark, model):
     rows = [document(1, prose(30, 7, "cc"), None), document(2, "這是一段沒有學過的文字"), document(3, None)]
     given_rows = with_clashing_columns(documents(spark, rows))
@@ -98,3 +133,14 @@ def test_held_out_accuracy_on_the_sample(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     rows = queries.language_id(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").toPandas()
     assert len(rows) == 1000 and (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.98
+
+
+def test_a_header_that_all_texts_share_costs_neither_accuracy_nor_documents(spark, sample_data):
+    # A made-up menu and cookie line.
+    header = "Home | News | About us | Contact | Sign in. We use cookies to improve your visit and to count readers. " * 2
+    texts = queries.read_table(spark, str(sample_data / "sf0.1"), "documents")
+    texts = texts.withColumn("text", F.concat(F.lit(header), "text"))
+    model = learn_languages(texts.where("doc_id % 4 > 0"))
+    held_out = identify_languages(texts.where("doc_id % 4 = 0"), model)
+    assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98
+    assert keep_identified(texts, model).count() == texts.count()
