@@ -3,24 +3,30 @@
 The corpus is a mix of good and bad text. Knowing the share of good text, the class prior, the risk on bad text is
 the risk on the corpus less that share of the risk on the trusted documents. The estimate is unbiased, and keeping
 it from going negative stops overfitting (Kiryo and others, 2017).
+
+The risk on the corpus covers all of it. A pass sums that risk and its gradient on the executors. Between passes the
+weights move on a sample, whose risk is corrected to agree with the pass (Jordan, Lee and Yang, 2019). The sample thus
+only supplies the curvature, and a few passes reach the weights that all rows call for.
 """
 
 import logging
 import math
 import operator
 import string
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import as_lists, as_matrix, over_texts
-from orderloom.llm.frames import bounded_sample
-from orderloom.operators.joins import shuffled
+from orderloom.llm.batches import as_binary, as_bytes, over_texts
+from orderloom.llm.frames import bounded_sample, uniform
+from orderloom.operators.joins import broadcast_if_few, having_key, shuffled, skew_join
+from orderloom.operators.ranking import first_within
+from orderloom.session import run_together
 from orderloom.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -33,8 +39,17 @@ _CLASS_OF = bytes(
     for byte in range(0x80)
 ) + bytes(0x80)
 
-FEATURES = _CLASS_COUNT**2 + 3
-STEPS, LEARNING_RATE = 400, 0.05
+# Pairs of neighbouring bytes are counted in so many buckets, by a multiplicative hash.
+BIGRAM_BUCKETS = 256
+_BUCKET_OF = (np.arange(2**16, dtype=np.uint32) ** 2 * np.uint32(2654435761) >> 24).astype(np.uint8)
+
+# The many buckets enter on a small scale, so that the penalty holds them back more than the few other features.
+BIGRAM_SCALE = 0.1
+
+FEATURES = _CLASS_COUNT**2 + 3 + BIGRAM_BUCKETS
+
+# The steps and their size at first, and after each pass.
+FIRST_DESCENT, LATER_DESCENT = (300, 0.05), (60, 0.01)
 
 # A feature that hardly varies is not blown up to the scale of the others.
 MIN_SPREAD = 0.02
@@ -44,7 +59,9 @@ BINS_PER_UNIT, MAX_LOG_ODDS = 200, 10
 
 
 def _text_features(text: bytes) -> np.ndarray:
-    """The shares of all pairs of neighbouring byte classes, of stuttered words, repeated words and repeated lines."""
+    """The shares of all pairs of byte classes, of three kinds of repetition, and the roots of the bigrams' shares."""
+    lowered = np.frombuffer(text.lower(), np.uint8).astype(np.uint16)
+    bigrams = np.bincount(_BUCKET_OF.take(lowered[:-1] << 8 | lowered[1:]), minlength=BIGRAM_BUCKETS)
     classes = np.frombuffer(text.translate(_CLASS_OF), np.uint8)
     pairs = np.bincount(classes[:-1] * _CLASS_COUNT + classes[1:], minlength=_CLASS_COUNT**2)
     words, lines = text.split(), list(filter(None, text.splitlines()))
@@ -53,18 +70,25 @@ def _text_features(text: bytes) -> np.ndarray:
         1 - math.log(len(set(words)) + 2) / math.log(len(words) + 2),
         (len(lines) - len(set(lines))) / (len(lines) + 1),
     ]
-    return np.append(pairs / (len(text) + 1), repetition)
+    return np.concatenate([pairs / (len(text) + 1), repetition, BIGRAM_SCALE * np.sqrt(bigrams / (len(text) + 1))])
 
 
 def _features(texts: pa.Array) -> pa.Array:
-    rows = np.array([_text_features(text) for text in texts.to_pylist()], np.float32)
-    return as_lists(rows, np.full(len(rows), FEATURES))
+    rows = np.array([_text_features(text) for text in texts.to_pylist()], "<f2")
+    return as_binary(rows.ravel(), np.arange(len(rows) + 1) * FEATURES)
+
+
+def feature_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The column `features`, which holds 16-bit floats, as one row per text."""
+    if isinstance(features, pa.ChunkedArray):
+        features = features.combine_chunks()
+    return as_bytes(features)[0].view("<f2").astype(np.float32).reshape(-1, FEATURES)
 
 
 def describe_texts(documents: DataFrame) -> DataFrame:
     """(doc_id, features, blank) of each whole `text`. The features use no word list, and so suit any language."""
     blank = ~F.coalesce(F.col("text").rlike(r"(?U)\S"), F.lit(False))
-    features = over_texts(_features, "array<float>", "text")
+    features = over_texts(_features, "binary", "text")
     return documents.select("doc_id", features.alias("features"), blank.alias("blank"))
 
 
@@ -72,30 +96,52 @@ def describe_texts(documents: DataFrame) -> DataFrame:
 class QualityModel:
     """A linear model of the log odds that a text is good, and the share of good text that it was fitted for."""
 
-    weights: tuple[float, ...] = (0.0,) * FEATURES
+    weights: np.ndarray = field(default_factory=partial(np.zeros, FEATURES))
     bias: float = 0.0
     prior: float = 0.5
 
     def log_odds(self) -> Column:
-        """The model applied to the column `features`."""
-        terms = (f"features[{index}] * {weight!r}D" for index, weight in enumerate(self.weights))
-        return F.expr(" + ".join([f"{self.bias!r}D", *terms]))
+        """The model applied to the column `features`. Each row is summed alone, so equal texts get equal results."""
+
+        def apply(features: pa.Array) -> pa.Array:
+            return pa.array((feature_matrix(features) * self.weights).sum(axis=1) + self.bias)
+
+        return over_texts(apply, "double", "features")
 
 
 def _logistic_risk(rows: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
     """The mean loss of calling all `rows` `label`, which is 1 or -1, and its gradient."""
-    losses = np.logaddexp(0, -label * (rows @ weights))
-    return losses.mean(), label * np.expm1(-losses) @ rows / len(rows)
+    losses = np.logaddexp(0, -label * (rows @ weights.astype(rows.dtype)))
+    return float(losses.mean()), label * np.expm1(-losses) @ rows / len(rows)
+
+
+@dataclass(frozen=True)
+class CorpusRisk:
+    """The risk of calling the corpus bad: that on a `sample`, plus a linear term which the last pass has set."""
+
+    sample: np.ndarray
+    shift: float = 0.0
+    tilt: np.ndarray | float = 0.0
+
+    def __call__(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        risk, gradient = _logistic_risk(self.sample, weights, -1)
+        return risk + self.shift + np.sum(self.tilt * weights), gradient + self.tilt
+
+    def anchored(self, weights: np.ndarray, risk: float, gradient: np.ndarray) -> "CorpusRisk":
+        """The estimate that has exactly this `risk` and `gradient` at `weights`."""
+        sample_risk, sample_gradient = _logistic_risk(self.sample, weights, -1)
+        tilt = gradient - sample_gradient
+        return replace(self, shift=risk - sample_risk - tilt @ weights, tilt=tilt)
 
 
-def _separation_gradient(trusted: np.ndarray, corpus: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Towards telling the two samples apart, which ranks texts well but takes most good text for bad."""
-    return _logistic_risk(trusted, weights, 1)[1] + _logistic_risk(corpus, weights, -1)[1]
+def _separation_gradient(trusted: np.ndarray, corpus: CorpusRisk, weights: np.ndarray) -> np.ndarray:
+    """Towards telling the trusted texts from the corpus, which ranks texts well but takes most good text for bad."""
+    return _logistic_risk(trusted, weights, 1)[1] + corpus(weights)[1]
 
 
-def non_negative_gradient(trusted: np.ndarray, corpus: np.ndarray, weights: np.ndarray, prior: float) -> np.ndarray:
+def non_negative_gradient(trusted: np.ndarray, corpus: CorpusRisk, weights: np.ndarray, prior: float) -> np.ndarray:
     """The gradient of the unbiased risk or, where its share from bad text is negative, the way back to zero."""
-    corpus_risk, corpus_gradient = _logistic_risk(corpus, weights, -1)
+    corpus_risk, corpus_gradient = corpus(weights)
     trusted_risk, trusted_gradient = _logistic_risk(trusted, weights, -1)
     bad_gradient = corpus_gradient - prior * trusted_gradient
     if corpus_risk < prior * trusted_risk:
@@ -103,40 +149,79 @@ def non_negative_gradient(trusted: np.ndarray, corpus: np.ndarray, weights: np.n
     return prior * _logistic_risk(trusted, weights, 1)[1] + bad_gradient
 
 
-def _descend(gradient: Callable, trusted: pa.Table, corpus: pa.Table, **known: float) -> QualityModel:
-    """Follow `gradient` with Adam, on scaled features and under a penalty that fades with the number of examples."""
-    samples = [as_matrix(rows["features"], FEATURES) for rows in (trusted, corpus)]
-    centre, spread = samples[1].mean(axis=0), np.maximum(samples[1].std(axis=0), MIN_SPREAD)
-    samples = [np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in samples]
-    penalty = np.append(np.full(FEATURES, 0.3 / math.sqrt(len(trusted))), 0)
-    weights, drift, noise = np.zeros((3, FEATURES + 1))
-    for step in range(1, STEPS + 1):
-        slope = gradient(*samples, weights, **known) + penalty * weights
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, steps: int, rate: float) -> np.ndarray:
+    """Follow `gradient` with Adam, in ever smaller steps."""
+    drift, noise = np.zeros((2, len(weights)))
+    for step in range(1, steps + 1):
+        slope = gradient(weights)
         drift, noise = 0.9 * drift + 0.1 * slope, 0.999 * noise + 0.001 * slope**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(noise / (1 - 0.999**step)) + 1e-6)
-        weights = weights - LEARNING_RATE * (1 - step / STEPS) * direction
+        weights = weights - rate * (1 - step / steps) * direction
+    return weights
+
+
+def _scaled(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return np.column_stack([(features - centre) / spread, np.ones(len(features), np.float32)])
+
+
+def _whole_risk(corpus: DataFrame, scale: Callable, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The risk of calling all rows bad, and its gradient. A task sends one sum per weight."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(weights) + 2)
+        for batch in batches:
+            sums += len(batch) * np.hstack([1, *_logistic_risk(scale(feature_matrix(batch["features"])), weights, -1)])
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    parts = corpus.select("features").mapInArrow(partial_sums, "place long, part double")
+    count, risk, *gradient = (total for _, total in sorted(parts.groupBy("place").sum("part").collect()))
+    return risk / count, np.array(gradient) / count
+
+
+def _fit(gradient: Callable, trusted: np.ndarray, corpus: DataFrame, sample: np.ndarray, passes: int) -> QualityModel:
+    """Follow `gradient` over all of `corpus`, on scaled features and under a penalty that fades with more examples."""
+    centre, spread = sample.mean(axis=0), np.maximum(sample.std(axis=0), MIN_SPREAD)
+    scale = partial(_scaled, centre=centre, spread=spread)
+    trusted, risk = scale(trusted), CorpusRisk(scale(sample))
+    penalty = np.append(np.full(FEATURES, 0.3 / math.sqrt(len(trusted))), 0)
+
+    def slope(point: np.ndarray) -> np.ndarray:
+        return gradient(trusted, risk, point) + penalty * point
+
+    weights = _descend(slope, np.zeros(FEATURES + 1), *FIRST_DESCENT)
+    for _ in range(passes):
+        risk = risk.anchored(weights, *_whole_risk(corpus, scale, weights))
+        weights = _descend(slope, weights, *LATER_DESCENT)
     unscaled = weights[:-1] / spread
-    return QualityModel(tuple(unscaled.tolist()), float(weights[-1] - unscaled @ centre), **known)
+    return QualityModel(unscaled, float(weights[-1] - unscaled @ centre))
+
 
+def _held_out_ranking(trusted: pa.Table, corpus: DataFrame, sample: pa.Table) -> Column:
+    """Log odds for each `half` of the texts from the other, as a model flatters the texts that it has seen.
 
-def _held_out_ranking(trusted: pa.Table, corpus: pa.Table) -> Column:
-    """Log odds for each `half` of the examples from the other, as a model flatters the texts that it has seen."""
+    Only their order counts, for which one pass is enough.
+    """
 
-    def learned_from(half: int) -> Column:
-        own = [rows.filter(pc.field("half") == half) or rows for rows in (trusted, corpus)]
-        return _descend(_separation_gradient, *own).log_odds()
+    def learned_from(half: int) -> QualityModel:
+        ours, theirs = (rows.filter(rows["half"].to_numpy() == half) for rows in (trusted, sample))
+        rows = corpus.where(corpus.half == half) if theirs else corpus
+        ours, theirs = (feature_matrix(own["features"]) for own in (ours or trusted, theirs or sample))
+        return _fit(_separation_gradient, ours, rows, theirs, passes=1)
 
-    return F.when(F.col("half") == 0, learned_from(1)).otherwise(learned_from(0))
+    first, second = run_together(corpus.sparkSession, partial(learned_from, 0), partial(learned_from, 1))
+    return F.when(F.col("half") == 0, second.log_odds()).otherwise(first.log_odds())
 
 
-def estimate_prior(examples: DataFrame, log_odds: Column) -> float:
-    """The share of good text among all `examples`, of which some are `trusted` (Garg and others, 2021).
+def estimate_prior(corpus: DataFrame, trusted_ids: DataFrame, log_odds: Column) -> float:
+    """The share of good text in all of `corpus`, of which those with `trusted_ids` are good (Garg and others, 2021).
 
     Above a threshold that only good text reaches, the corpus has the prior times the share that the trusted
     documents have. The threshold is the one with the lowest upper confidence bound on that ratio.
     """
     level = F.floor(F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS)) * BINS_PER_UNIT)
-    histogram = examples.groupBy(level).agg(F.count_if("trusted"), F.count("*")).collect()
+    marks = shuffled(trusted_ids.withColumn("mark", F.lit(True)))
+    levels = skew_join(corpus.select("doc_id", level.alias("level")), marks, "doc_id", "left")
+    histogram = levels.groupBy("level").agg(F.count("mark"), F.count("*")).collect()
     above = np.array(sorted(histogram, reverse=True))[:, 1:].cumsum(axis=0)
     trusted_share, corpus_share = (above[above[:, 0] > 0] / above[-1]).T
     slack = np.sqrt(math.log(4 / 0.1) / (2 * above[-1])).sum()
@@ -145,27 +230,26 @@ def estimate_prior(examples: DataFrame, log_odds: Column) -> float:
 
 
 def learn_quality(
-    described: DataFrame, trusted_ids: DataFrame, prior: float | None = None, sample_rows: int = 20_000
+    described: DataFrame, trusted_ids: DataFrame, prior: float | None = None, sample_rows: int = 10_000, passes: int = 3
 ) -> QualityModel:
-    """Fit a model to `described` texts, taking those with a doc_id in `trusted_ids` as good and all as unlabelled.
+    """Fit a model to stored, `described` texts: those with a doc_id in `trusted_ids` as good, and all as unlabelled.
 
-    The weights are fitted on at most `sample_rows` trusted and as many unlabelled texts, chosen by hash. Unless it
-    is given, the `prior` is estimated from all texts. Blank texts take no part, and a repeated trusted id counts
-    once. Without a trusted text there is nothing to learn, and the model gives even odds.
+    At most `sample_rows` trusted texts, chosen by hash, stand for good text. All unlabelled texts count, through so
+    many `passes`. Unless it is given, the `prior` is estimated from all texts. Blank texts take no part, and a
+    repeated trusted id counts once. Without a trusted text there is nothing to learn, and the model gives even odds.
     """
-    marks = shuffled(trusted_ids.select("doc_id").distinct().withColumn("mark", F.lit(True)))
-    marked = described.where("NOT blank").join(marks, "doc_id", "left")
-    half = "xxhash64(doc_id) & 1 AS half"
-    examples = checkpoint(marked.selectExpr("doc_id", "features", "mark IS NOT NULL AS trusted", half))
-    trusted_count, count = examples.agg(F.count_if("trusted"), F.count("*")).first()
-    if not trusted_count:
+    corpus = described.where("NOT blank").selectExpr("doc_id", "features", "xxhash64(doc_id) & 1 AS half")
+    trusted_ids = checkpoint(having_key(trusted_ids.select("doc_id").distinct(), shuffled(corpus), "doc_id"))
+    chosen = broadcast_if_few(trusted_ids.orderBy(uniform(F.lit("trusted"), "doc_id")).limit(sample_rows), sample_rows)
+    trusted = first_within(corpus.join(chosen, "doc_id"), ["doc_id"], ["features"]).toArrow().sort_by("doc_id")
+    if not trusted:
         log.warning("No trusted document has any text, so the quality model gives even odds")
         return QualityModel()
-    trusted = bounded_sample(examples.where("trusted"), "doc_id", sample_rows, trusted_count)
-    corpus = bounded_sample(examples, "doc_id", sample_rows, count)
+    sample = bounded_sample(corpus, "doc_id", sample_rows, corpus.count()) or trusted
     if prior is None:
-        prior = estimate_prior(examples, _held_out_ranking(trusted, corpus))
-    return _descend(non_negative_gradient, trusted, corpus, prior=prior)
+        prior = estimate_prior(corpus, trusted_ids, _held_out_ranking(trusted, corpus, sample))
+    ours, theirs = (feature_matrix(rows["features"]) for rows in (trusted, sample))
+    return replace(_fit(partial(non_negative_gradient, prior=prior), ours, corpus, theirs, passes), prior=prior)
 
 
 def apply_quality(described: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:

@@ -1,10 +1,23 @@
 """Learning quality from trusted documents alone."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 
 from orderloom.llm import queries
-from orderloom.llm.quality import apply_quality, describe_texts, learn_quality, non_negative_gradient, score_quality
+from orderloom.llm.quality import (
+    MIN_SPREAD,
+    CorpusRisk,
+    apply_quality,
+    describe_texts,
+    feature_matrix,
+    learn_quality,
+    non_negative_gradient,
+    score_quality,
+)
+from orderloom.sources.storage import checkpoint
 from tests.llm.support import document, documents, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -17,7 +30,7 @@ def test_the_prior_and_the_bad_texts_are_found_without_a_bad_example(spark):
     odd = [document(-1, None), document(-2, ""), document(-3, " \n"), document(None, prose(200_000))]
     described = describe_texts(documents(spark, [*map(document, range(1500), texts), *odd, document(9, texts[9])]))
     trusted = spark.range(700).where("id % 10 >= 3").selectExpr("explode(array(id, id, NULL, -1)) AS doc_id")
-    model = learn_quality(described, trusted, sample_rows=600)
+    model = learn_quality(checkpoint(described), trusted, sample_rows=600)
     scored = apply_quality(described, model).collect()
 
     assert model.prior == pytest.approx(0.7, abs=0.04)
@@ -42,7 +55,7 @@ def test_the_gradient_is_that_of_the_risk_unless_its_bad_share_is_negative(prior
 
     slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in np.eye(3) * 1e-6]
     assert (bad_risk(weights) < 0) == overfitted
-    assert non_negative_gradient(trusted, corpus, weights, prior) == pytest.approx(slopes, abs=1e-6)
+    assert non_negative_gradient(trusted, CorpusRisk(corpus), weights, prior) == pytest.approx(slopes, abs=1e-6)
 
 
 @pytest.mark.parametrize(("rows", "trusted"), [(0, 0), (3, 0), (1, 1), (3, 1)])
@@ -58,3 +71,44 @@ def test_held_out_accuracy_on_the_sample(spark, sample_data):
     rows = queries.quality_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
     held_out = rows[rows.held_out]
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() > 0.97
+
+
+def test_the_fit_is_that_of_one_machine_holding_all_unlabelled_texts(spark):
+    texts = [SPOILERS[n % 10](prose(60, n)) if n % 10 < 3 else prose(60, n) for n in range(3000)]
+    described = checkpoint(describe_texts(documents(spark, list(map(document, range(3000), texts)))))
+    trusted_ids = spark.range(400).where("id % 10 >= 3").toDF("doc_id")
+    features = feature_matrix(described.toArrow().sort_by("doc_id")["features"]).astype(float)
+    centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), MIN_SPREAD)
+    corpus = np.column_stack([(features - centre) / spread, np.ones(3000)])
+    trusted = corpus[[n for n in range(400) if n % 10 >= 3]]
+    penalty = np.append(np.full(len(centre), 0.3 / len(trusted) ** 0.5), 0)
+
+    def risk_and_slope(weights):
+        terms = [(0.7, -trusted), (1, corpus), (-0.7, trusted)]
+        risks = [share * np.logaddexp(0, rows @ weights).mean() for share, rows in terms]
+        slopes = [share / (1 + np.exp(-rows @ weights)) @ rows / len(rows) for share, rows in terms]
+        used = 3 if sum(risks[1:]) > 0 else 1
+        return sum(risks[:used]) + penalty @ weights**2 / 2, sum(slopes[:used]) + penalty * weights
+
+    def fitted_risk(passes):
+        model = learn_quality(described, trusted_ids, prior=0.7, sample_rows=len(trusted), passes=passes)
+        return risk_and_slope(np.append(model.weights * spread, model.bias + model.weights @ centre))[0]
+
+    plain = np.zeros(len(penalty))
+    for step in range(1000):
+        plain -= 0.3 * (1 - step / 1000) * risk_and_slope(plain)[1]
+    assert fitted_risk(passes=3) < 1.1 * risk_and_slope(plain)[0] < fitted_risk(passes=0)
+
+
+def test_noise_in_the_shape_of_words_is_told_from_words(spark, sample_data):
+    pick, folder = random.Random(0), str(sample_data / "sf0.1")
+    texts = queries.read_table(spark, folder, "documents")
+    good = queries.read_table(spark, folder, "labels").where("quality = 1")
+    # Good texts, corrupted on purpose: every small letter becomes a random consonant.
+    noise = [
+        document(-1 - row.doc_id, re.sub("[a-z]", lambda _: pick.choice("bcdfghjklmnpqrstvwxz"), row.text))
+        for row in texts.join(good, "doc_id").where("doc_id % 5 = 0").orderBy("doc_id").collect()
+    ]
+    scored = score_quality(texts.union(documents(spark, noise)), good.where("doc_id % 5 > 0"))
+    assert scored.where("doc_id < 0").selectExpr("avg(predicted)").first()[0] < 0.05
+    assert scored.join(good, "doc_id").where("doc_id % 5 = 0").selectExpr("avg(predicted)").first()[0] > 0.97
