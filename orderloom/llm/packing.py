@@ -4,29 +4,33 @@ The documents of each source wait in a shuffled queue. Deficit round-robin (Shre
 queues in cycles. A visit credits a queue with its fractional quantum, takes as many whole tokens as the credit
 covers, and leaves the rest as the deficit for the next visit. The resulting stream is cut into sequences.
 
-A queue has always given the whole part of all its credit so far, and quanta change only when a queue runs dry. Any
-task can therefore work out all deficits at any point from the queues' sizes alone, and the result equals that of one
-sequential pass.
+Every source has a queue and a deficit of its own. One that is due less than a token per cycle waits until its credit
+buys one. A queue's credit is always its weight times one common level, which rises faster whenever a queue runs dry.
+Any task can therefore work out all deficits at any point from the queues' sizes alone, and the result equals that of
+one sequential pass.
 """
 
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import as_binary, as_bytes, slices, spread
 from orderloom.llm.frames import running_total
 from orderloom.llm.tokens import BATCH_BYTES, PART_BYTES, Encoder
-from orderloom.sources.storage import new_folder, read_text
+from orderloom.operators.joins import broadcast_if_few
+from orderloom.sources.storage import read_text, shared_folder
 
-# Sources that are due fewer tokens per sequence share one queue. That also bounds the number of queues.
-MIN_QUANTUM = 8
+# Credit is a shade generous, so that rounding never holds back a token that exact fractions would buy.
+_GENEROSITY = 1 + 2.0**-46
 
-# Credit is counted in whole numbers, so that it is exact. This much of it buys one token.
-TOKEN = 2**16
+# The most visits whose tokens a task counts at a time.
+VISITS_PER_STEP = 2**16
 
 _DOCUMENT = ["doc_id", "copy", "source", "doc_tokens"]
 
@@ -35,55 +39,79 @@ _DOCUMENT = ["doc_id", "copy", "source", "doc_tokens"]
 class Schedule:
     """The visits to queues of `sizes` tokens, in phases that end when a queue runs dry.
 
-    `starts` has each phase's first cycle. Per queue and phase, `credits` is all credit given before the phase and
-    `quanta` that of each visit in it.
+    Per phase, `starts` has the first cycle, `levels` the credit per unit of weight before it, and `rates` what each of
+    its cycles adds to that.
     """
 
     sizes: np.ndarray
+    weights: np.ndarray
     length: int
     starts: np.ndarray
-    credits: np.ndarray
-    quanta: np.ndarray
+    levels: np.ndarray
+    rates: np.ndarray
 
     @classmethod
     def of(cls, sizes: list[int], weights: list[float], length: int) -> "Schedule":
-        """In every cycle the waiting queues share `length` tokens by weight, though each gets at least one."""
+        """In every cycle the waiting queues share `length` tokens by weight."""
         sizes, weights = np.array(sizes, np.int64), np.array(weights, float)
-        starts, credits, quanta = [0], [np.zeros_like(sizes)], []
-        while (waiting := credits[-1] < sizes * TOKEN).any():
-            shares = np.rint(weights * length * TOKEN / weights[waiting].sum()).astype(np.int64)
-            quanta.append(np.maximum(shares, TOKEN) * waiting)
-            cycles = ((sizes * TOKEN - credits[-1] - 1)[waiting] // quanta[-1][waiting]).min() + 1
-            starts.append(starts[-1] + cycles)
-            credits.append(credits[-1] + cycles * quanta[-1])
-        quanta.append(np.zeros_like(sizes))
-        return cls(sizes, length, np.array(starts), np.column_stack(credits), np.column_stack(quanta))
-
-    def _cycle_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The cycle in which each queue gives the token with that number."""
-        price = (tokens + 1) * TOKEN
-        phase = (self.credits[queues] < price[:, None]).sum(axis=1) - 1
-        return self.starts[phase] + (price - self.credits[queues, phase] - 1) // self.quanta[queues, phase]
+        drying = np.argsort(sizes / weights, kind="stable")
+        starts, levels, rates = [0], [0.0], []
+        for size, weight, waiting in zip(sizes[drying], weights[drying], weights[drying[::-1]].cumsum()[::-1]):
+            if weight * levels[-1] < size:
+                rates.append(length * _GENEROSITY / waiting)
+                cycles = bisect_left(range(2**53), size, key=lambda count: weight * (levels[-1] + count * rates[-1]))
+                starts.append(starts[-1] + cycles)
+                levels.append(levels[-1] + cycles * rates[-1])
+        return cls(sizes, weights, length, np.array(starts), np.array(levels), np.array([*rates, 0.0]))
+
+    def _given(self, queues: np.ndarray | slice, cycles: np.ndarray) -> np.ndarray:
+        """The tokens that `queues` have given before `cycles`."""
+        phase = np.searchsorted(self.starts, cycles, side="right") - 1
+        level = self.levels[phase] + (cycles - self.starts[phase]) * self.rates[phase]
+        return np.minimum(self.weights[queues] * level, self.sizes[queues]).astype(np.int64)
+
+    def _cycle_of(self, queues: np.ndarray, tokens: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The cycle, known to lie from `low` to `high`, in which each queue gives the token with that number."""
+        while (low < high).any():
+            middle = (low + high) // 2
+            has_gone = self._given(queues, middle + 1) > tokens
+            low, high = np.where(has_gone, low, middle + 1), np.where(has_gone, middle, high)
+        return low
+
+    def _visits(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document with each cycle in which it gives tokens, found by its cycles or, if fewer, by its tokens."""
+        bounds = np.zeros_like(firsts), np.full_like(firsts, self.starts[-1])
+        earliest, latest = (self._cycle_of(queues, tokens, *bounds) for tokens in (firsts, firsts + counts - 1))
+        document, step = spread(np.minimum(latest - earliest + 1, counts))
+        cycle, waits = earliest[document] + step, np.flatnonzero((latest - earliest >= counts)[document])
+        slow = document[waits]
+        cycle[waits] = self._cycle_of(queues[slow], firsts[slow] + step[waits], earliest[slow], latest[slow])
+        is_new = (step == 0) | (cycle != np.roll(cycle, 1))
+        return document[is_new], cycle[is_new]
+
+    def _places(self, queues: np.ndarray, cycles: np.ndarray) -> np.ndarray:
+        """How many tokens all queues together have given when each visit begins."""
+        order, places = np.argsort(cycles), np.empty_like(cycles)
+        distinct, row = np.unique(cycles[order], return_inverse=True)
+        step = max(VISITS_PER_STEP // len(self.sizes), 1)
+        for first in range(0, len(distinct), step):
+            before, after = (self._given(slice(None), distinct[first : first + step, None] + done) for done in (0, 1))
+            begins = before.sum(axis=1, keepdims=True) + (after - before).cumsum(axis=1) - (after - before)
+            own = slice(*np.searchsorted(row, [first, first + step]))
+            places[order[own]] = begins[row[own] - first, queues[order[own]]]
+        return places
 
     def pieces(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, dict]:
         """Cut documents that hold `counts` tokens from `firsts` on in their `queues`, at visits and sequence ends.
 
         Returns each piece's document, and its start, length, sequence_id and offset.
         """
-        ends, earliest = firsts + counts, self._cycle_of(queues, firsts)
-        document, visit = spread(self._cycle_of(queues, ends - 1) - earliest + 1)
-        queue, cycle = queues[document], earliest[document] + visit
-        phase = np.searchsorted(self.starts, cycle, side="right") - 1
-        elapsed = cycle - self.starts[phase]
-
-        def given(giver: np.ndarray | int, visited: np.ndarray | bool) -> np.ndarray:
-            credit = self.credits[giver, phase] + (elapsed + visited) * self.quanta[giver, phase]
-            return np.minimum(credit // TOKEN, self.sizes[giver])
-
-        opening = given(queue, False)
+        document, cycle = self._visits(queues, firsts, counts)
+        opening = self._given(queues[document], cycle)
         first = np.maximum(opening, firsts[document])
-        count = np.minimum(given(queue, True), ends[document]) - first
-        place = first - opening + sum(given(other, other < queue) for other in range(len(self.sizes)))
+        count = np.minimum(self._given(queues[document], cycle + 1), (firsts + counts)[document]) - first
+        document, cycle, opening, first, count = np.stack([document, cycle, opening, first, count])[:, count > 0]
+        place = first - opening + self._places(queues[document], cycle)
 
         run, part = spread((place + count - 1) // self.length - place // self.length + 1)
         sequence = place[run] // self.length + part
@@ -96,8 +124,8 @@ class Schedule:
         }
 
 
-def _tokenised(documents: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
-    """The documents' ids, stored once in the shared folder, under a `row_id` that also tells copies apart."""
+def _tokenised(documents: DataFrame, encoder: Encoder, end_id: int, folder: str) -> DataFrame:
+    """The documents' ids, stored once in `folder`, under a `row_id` that also tells copies apart."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in slices(whole["text"], BATCH_BYTES)):
@@ -111,25 +139,23 @@ def _tokenised(documents: DataFrame, encoder: Encoder, end_id: int) -> DataFrame
     texts = documents.selectExpr("bigint(doc_id)", "string(source)", "make_valid_utf8(text) AS text")
     tokens = texts.mapInArrow(tokenise, "doc_id long, source string, doc_tokens long, ids binary")
     tokens = tokens.withColumns({"digest": F.xxhash64("ids"), "row_id": F.monotonically_increasing_id()})
-    path = new_folder(documents.sparkSession, "tokens")
+    path = f"{folder}/tokens-{uuid.uuid4().hex}"
     tokens.write.parquet(path, compression="zstd")
     return documents.sparkSession.read.schema(tokens.schema).parquet(path)
 
 
-def _queues(tokens: DataFrame, length: int, weights: Mapping[str | None, float] | None) -> tuple[Column, Schedule]:
-    """Each row's queue and the schedule. The last queue pools the sources that have none of their own."""
-    total = tokens.agg(F.zeroifnull(F.sum("doc_tokens"))).first()[0]
-    sources = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-    has_queue = _queue_of(list(weights)) < len(weights) if weights else sources["size"] >= total * MIN_QUANTUM / length
-    sizes = dict(sorted(sources.where(has_queue).collect(), key=lambda row: (row.source is None, row.source)))
-    pooled = total - sum(sizes.values())
-    shares = [*map(weights.get, sizes), pooled and min(weights.values())] if weights else [*sizes.values(), pooled]
-    return _queue_of(list(sizes)), Schedule.of([*sizes.values(), pooled], shares, length)
-
-
-def _queue_of(sources: list[str | None]) -> Column:
-    own = [F.when(F.col("source").eqNullSafe(source), queue) for queue, source in enumerate(sources)]
-    return F.coalesce(*own, F.lit(len(sources)))
+def _queues(
+    tokens: DataFrame, length: int, weights: Mapping[str | None, float] | None, max_sources: int
+) -> tuple[DataFrame, Schedule]:
+    """Each source's `queue`, in the order of their names, and the schedule."""
+    sources = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size")).limit(max_sources + 1).toArrow()
+    if len(sources) > max_sources:
+        raise ValueError(f"the documents name more than {max_sources} sources")
+    names, sizes = sources.sort_by("source").to_pydict().values()
+    smallest = min((weights or {}).values(), default=0)
+    schedule = Schedule.of(sizes, [weights.get(name, smallest) for name in names] if weights else sizes, length)
+    queues = pa.table({"name": pa.array(names, pa.string()), "queue": np.arange(len(names))})
+    return broadcast_if_few(tokens.sparkSession.createDataFrame(queues), len(names)), schedule
 
 
 def _pieces(documents: pa.RecordBatch, schedule: Schedule, id_type: np.dtype) -> pa.RecordBatch:
@@ -146,6 +172,8 @@ def pack_documents(
     end_id: int = 0,
     weights: Mapping[str | None, float] | None = None,
     seed: int = 0,
+    max_sources: int = 100_000,
+    folder: str | None = None,
 ) -> DataFrame:
     """Pack `documents` (doc_id, source, text) into sequences of `length` tokens, of which only the last is short.
 
@@ -154,8 +182,12 @@ def pack_documents(
     numbers. The result depends on `seed` but not on partitioning.
 
     By default a source's target share is its share of all tokens, so all queues end together. With positive
-    `weights`, the sources left out count as one with the smallest weight, and when a queue runs dry the others
-    fill its place in proportion.
+    `weights`, each source left out has the smallest weight, and when a queue runs dry the others fill its place in
+    proportion. Every task holds two numbers per source, so more than `max_sources` are refused. The more sources share
+    a sequence, the shorter its pieces are.
+
+    The ids wait in a new table in `folder`, by default the shared one, for as long as the result is in use. Texts of
+    any length are encoded whole, and as far as the tokenizer allows in parts.
 
     Null is a source like any other, and a null text is empty. Equal rows are all packed, at unrelated places, and
     numbered by `copy`. Other columns are ignored, and an empty table has no pieces.
@@ -166,12 +198,12 @@ def pack_documents(
     if definition is None:
         raise FileNotFoundError(tokenizer_path)
     encoder = Encoder(definition)
-    tokens, id_type = _tokenised(documents, encoder, end_id), encoder.id_type
-    queue, schedule = _queues(tokens, length, weights)
+    tokens = _tokenised(documents, encoder, end_id, folder or shared_folder(documents.sparkSession))
+    (queues, schedule), id_type = _queues(tokens, length, weights, max_sources), encoder.id_type
 
     identity = ["doc_id", "source", "digest"]
     copy = F.row_number().over(Window.partitionBy(*identity).orderBy("row_id")) - 1
-    waiting = tokens.drop("ids").withColumns({"queue": queue, "copy": copy})
+    waiting = tokens.drop("ids").withColumn("copy", copy).join(queues, F.expr("source <=> name")).drop("name")
     turn = F.xxhash64(F.lit(seed), *identity, "copy")
     places = running_total(waiting, "queue", turn, F.col("doc_tokens"), ties=[*identity, "copy"])
 

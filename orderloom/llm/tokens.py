@@ -1,11 +1,13 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library."""
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from importlib.util import find_spec
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from tokenizers import Tokenizer
 
 from orderloom.llm.batches import as_binary, as_bytes, slices
@@ -23,13 +25,23 @@ MAX_RANKED_BYTES = 2**15
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# The first bytes of the Han letters from U+5000 to U+8FFF, and the marks that end a Chinese clause.
+_HAN_LEADS, _HAN_STOPS = range(0xE5, 0xE9), [mark.encode() for mark in "。、\N{FULLWIDTH COMMA}"]
+
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces after a character that is surely no white space. A byte-level token never spans one."""
-    starts = np.append(data == ord(" "), False)
+    """Marks where a byte-level token can never span.
+
+    That is before a space or line feed that follows a character which is surely no white space, and before a Chinese
+    comma or full stop that follows a Han letter.
+    """
+    starts = np.append((data == ord(" ")) | (data == ord("\n")), False)
     after_visible = np.zeros_like(starts)
     after_visible[1:] = (data > 0x20) & (data < 0x7F)
     after_visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    after_han = np.flatnonzero(data[:-5] - np.uint8(_HAN_LEADS.start) < len(_HAN_LEADS)) + 3
+    after_visible[after_han] = True
+    starts[after_han] |= np.isin(data[after_han[:, None] + np.arange(3)].view("S3")[:, 0], _HAN_STOPS)
     return starts & after_visible
 
 
@@ -46,16 +58,19 @@ def _splits_at_spaces(settings: dict) -> bool:
     """Whether a tokenizer maps bytes to tokens unchanged and word by word."""
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    greedy = any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in settings["added_tokens"])
+    spans = re.compile("[^!-~]").search
+    greedy = any(added["lstrip"] or added["rstrip"] or spans(added["content"]) for added in settings["added_tokens"])
     return plain and not greedy and not settings["normalizer"]
 
 
-def _rank_merger(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None:
-    """A faster engine for the same byte-pair merges, or None unless it is sure to give the same ids.
+def _rank_merger(tokenizer: Tokenizer, model: dict) -> Callable[[str], np.ndarray] | None:
+    """The faster engine `tiktoken` for the same merges, or None unless it is installed and sure to give the same ids.
 
     It always merges the neighbours that make the lowest id. That is the tokenizer's own choice if ids rise with the
     order of the merges and every merged token encodes to itself.
     """
+    if not find_spec("tiktoken"):
+        return None
     hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(n): byte for n, byte in enumerate(hidden, 256)}
     merged, vocabulary = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])], model["vocab"]
@@ -65,7 +80,8 @@ def _rank_merger(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None:
     if ids != sorted(set(ids)) or any(len(parts) != 1 for parts in map(tokenizer.model.tokenize, merged)):
         return None
     ranks = {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}
-    return tiktoken.Encoding("merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    engine = import_module("tiktoken").Encoding
+    return engine("merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
 
 class Encoder:
@@ -122,5 +138,5 @@ class Encoder:
     def _encode_one(self, data: bytes) -> np.ndarray:
         text = data.decode(errors="replace")
         if self.by_rank and len(data) <= MAX_RANKED_BYTES and not any(added in text for added in self.added):
-            return self.by_rank.encode_to_numpy(text)
+            return self.by_rank(text)
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)

@@ -1,6 +1,7 @@
 """Packing against the tokenizer itself and against deficit round-robin done one visit at a time."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from orderloom.llm.packing import TOKEN, Schedule, assemble_sequences, pack_documents
+from orderloom.llm import tokens
+from orderloom.llm.packing import Schedule, assemble_sequences, pack_documents
 from orderloom.llm.queries import tokenizer_path
 from orderloom.llm.tokens import Encoder
 from tests.llm.support import document, documents, prose, with_clashing_columns
 from tests.support import tuples
 
-SCRAPS = [*" \n\t\r\x1c\x85\xa0\u2028\u3000aé'1!字𠮷\x00", "  ", "'s", " the", "<|endoftext|>"]
+SCRAPS = [*" \n\t\r\x1c\x85\xa0\u2028\u3000aé'1!字𠮷。、\x00", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,18 @@ def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def one_visit_at_a_time(waiting: list[list], weights: list[int], length: int) -> list:
+    """Deficit round-robin in exact fractions."""
+    deficits, stream = Counter(), []
+    while open_queues := [queue for queue, own in enumerate(waiting) if own]:
+        share = Fraction(length, sum(weights[queue] for queue in open_queues))
+        for queue in open_queues:
+            taken, deficits[queue] = divmod(deficits[queue] + share * weights[queue], 1)
+            stream += waiting[queue][:taken]
+            del waiting[queue][:taken]
+    return stream
+
+
 def assert_encodes_plainly(encoder: Encoder, texts: list) -> None:
     parts = [pa.array(texts, pa.string())[start : start + 2] for start in range(0, len(texts), 2)]
     found = [own.tolist() for ids, offsets in encoder.encode(parts) for own in np.split(ids, offsets[1:-1])]
@@ -47,22 +61,31 @@ def test_a_tokenizer_that_changes_its_input_gets_whole_texts(encoder):
     assert_encodes_plainly(changing, ["ﬁne café", None])
 
 
+def test_the_ids_are_the_same_without_the_faster_engine(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "find_spec", lambda _: None)
+    slower = Encoder(encoder.tokenizer.to_str())
+    assert slower.by_rank is None
+    assert_encodes_plainly(slower, [prose(50)])
+
+
+def test_megabytes_without_a_space_are_encoded_in_small_parts(encoder, monkeypatch):
+    letters = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (100, 1000))
+    letters[:, ::17] = ord("。")
+    text, encode_one, sizes = "".join(map(chr, letters.ravel())) * 8, encoder._encode_one, []
+    monkeypatch.setattr(encoder, "_encode_one", lambda data: sizes.append(len(data)) or encode_one(data))
+    assert_encodes_plainly(encoder, [text])
+    assert max(sizes) < 100_000 and len(text.encode()) > 2_000_000
+
+
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.lists(st.integers(1, 60), max_size=5), st.integers(1, 40)), min_size=1, max_size=4))
+@given(st.lists(st.tuples(st.lists(st.integers(1, 60), max_size=5), st.integers(1, 400)), min_size=1, max_size=40))
 def test_every_token_lands_where_one_sequential_pass_puts_it(queues):
     weights = [weight for _, weight in queues]
     rows = [(queue, sum(own[:n]), size) for queue, (own, _) in enumerate(queues) for n, size in enumerate(own)]
     waiting = [[] for _ in queues]
     for n, (queue, _, size) in enumerate(rows):
         waiting[queue] += [(n, token) for token in range(size)]
-    schedule, deficits, stream = Schedule.of(list(map(len, waiting)), weights, 16), Counter(), []
-    while any(waiting):
-        open_weight = sum(weight for weight, tokens in zip(weights, waiting) if tokens)
-        for queue, tokens in enumerate(waiting):
-            deficits[queue] += max(round(16 * TOKEN * weights[queue] / open_weight) / TOKEN, 1)
-            while tokens and deficits[queue] >= 1:
-                stream.append(tokens.pop(0))
-                deficits[queue] -= 1
+    schedule, stream = Schedule.of(list(map(len, waiting)), weights, 16), one_visit_at_a_time(waiting, weights, 16)
 
     owners, layout = schedule.pieces(*np.array(rows, np.int64).reshape(-1, 3).T)
     placed = [
@@ -101,6 +124,19 @@ def test_all_ids_are_packed_once_and_every_sequence_has_the_mixture(spark, encod
     assert Counter(pack_documents(given_rows.repartition(5), tokenizer_path(), length=256).collect()) == Counter(pieces)
 
 
+@pytest.mark.parametrize("count", [200, 2000])
+def test_each_of_many_small_sources_keeps_to_its_own_share(spark, count):
+    rows = [document(n, prose(5 + n % 31, n), source=f"{n % count:04}") for n in range(2000)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_path()).toPandas().sort_values(["sequence_id", "offset"])
+    stream = pieces.source.astype(int).repeat(pieces.length).to_numpy()
+    sizes = np.bincount(stream).tolist()
+    assert stream.tolist() == one_visit_at_a_time([[source] * size for source, size in enumerate(sizes)], sizes, 1024)
+    quanta = 1024 * np.array(sizes) / len(stream)
+    for sequences in range(1, len(stream) // 1024):
+        taken = np.bincount(stream[: 1024 * sequences], minlength=count)
+        assert (np.abs(taken - sequences * quanta) < quanta + 1).all(), "a quantum, and one token of deficit"
+
+
 def test_given_weights_hold_until_a_queue_runs_dry(spark):
     rows = [document(n, prose(100, n), source="abc"[n % 3]) for n in range(30)]
     pieces = pack_documents(documents(spark, rows), tokenizer_path(), length=100, weights={"a": 3, "b": 1, "gone": 9})
