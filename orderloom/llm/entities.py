@@ -1,16 +1,17 @@
 """Finding personal data in text with Java regular expressions.
 
 A text is cut into parts (kind, surface, style). Parts without a kind are ordinary text. Joined again, the surfaces
-give the text back.
+give the text back. A part of the kind `word` may or may not belong to a name. All patterns are fixed.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.names import CYRILLIC, HAN, HAN_TITLES, LATIN, TITLES
+from orderloom.llm.names import CASE_ENDING, CYRILLIC, HAN, HAN_TITLES, LATIN, PARTICLES, TITLES
 
 
 def _either(patterns: Iterable[str]) -> str:
@@ -48,36 +49,64 @@ NUMBER_DETECTORS = (
     ("phone", "0", r"9\d\d-?\d{3}-?\d{3}|\d{1,3}[ -]\d{3,4}[ -]\d{4}|\d(?:[ .]\d\d){4}"),
 )
 
+
+def _any_of(detectors: tuple) -> str:
+    return _either(f"(?:{cue})(?:{value})" for _, cue, value in detectors)
+
+
 _GIVEN = {style: LATIN.names[style] + CYRILLIC.names[style] for style in ("female", "male")}
-_TITLE, _HAN_TITLE = _either(chain(*TITLES.values())) + r"\.? ", _either(chain(*HAN_TITLES.values()))
-_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
-_CASED_NAME = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})" + _either(
-    [rf"(?:{_TITLE}){{1,3}}{_WORD}(?: {_WORD}){{0,2}}", rf"(?:{_either(chain(*_GIVEN.values()))} ){{1,2}}{_WORD}"]
+_GIVEN_NAME = rf"(?=\p{{Lu}})(?iu:{'|'.join(chain(*_GIVEN.values()))}){_END}"
+_HAN_TITLE = _either(chain(*HAN_TITLES.values()))
+_TITLE = rf"(?:{_either(chain(*TITLES.values()))}\.?|{_either(chain(*TITLES.values())).upper()}\.) "
+
+# A capitalised word, one in capitals, and what may stand between two: a space, initials and particles.
+_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}+(?:-\p{Lu}{2,}+)?"
+_LINK = rf" (?:\p{{Lu}}\. ?|{_either(PARTICLES)} ){{0,3}}"
+_NEXT = f"{_LINK}(?!{_TITLE}|{_any_of(DETECTORS)})"
+
+# Ordinary text that leaves the words on either side of it in one name.
+JOINT = rf"^(?:а?(?:{_LINK}|-)(?:\p{{Lu}}['’])?)?\z"
+
+_INVERTED = f"(?:{_CAPITALS}|{_either(LATIN.names['family'] + CYRILLIC.names['family'])}), {_GIVEN_NAME}"
+_CASED_RUN = rf"(?=\p{{Lu}}[\p{{LC}}'’-]{{1,64}}+[.,]?{_LINK}\p{{Lu}})" + _either(
+    [
+        rf"(?:{_TITLE}){{1,3}}(?:\p{{Lu}}\. ){{0,2}}{_WORD}(?:{_NEXT}{_WORD}){{0,2}}",
+        f"(?:{_TITLE}){{1,3}}(?:{_GIVEN_NAME}{_LINK})?{_CAPITALS}",
+        _INVERTED,
+        f"{_WORD}(?:{_NEXT}{_WORD}){{1,3}}",
+        f"(?:{_GIVEN_NAME}{_NEXT}){{1,2}}(?:{_CAPITALS}|{_WORD})",
+    ]
 )
-_HAN_NAME = rf"(?=[一-鿿])[{''.join(HAN.names['family'])}]\p{{IsHan}}{{0,2}}?{_HAN_TITLE}"
 
-# The pieces of a name. A feminine ending stays outside the family name, which a couple therefore keeps in common.
-_NAME_PIECE = rf"{_TITLE}|{_HAN_TITLE}$|^\p{{IsHan}}|\p{{IsHan}}+(?={_HAN_TITLE}$)|\p{{LC}}+[ое]в(?=а$)|\p{{LC}}+|."
-_NAME_WORD = rf"^(?:\p{{Lu}}\p{{LC}}+|(?!{_HAN_TITLE})\p{{IsHan}}+)$"
+_HAN_FAMILY = f"[{''.join(HAN.names['family'])}]"
+_HAN_GIVEN = {style: "".join(HAN.names[style] + HAN.endings[style]) for style in _GIVEN}
+_HAN_NAME = rf"(?=[一-鿿]){_HAN_FAMILY}" + _either(
+    [rf"\p{{IsHan}}{{0,2}}?{_HAN_TITLE}", f"[{''.join([*HAN.sounds, *_HAN_GIVEN.values()])}]{{2}}"]
+)
 
+_MENTION = f"{_START}(?:{_any_of(DETECTORS)}|(?=[0-9+(]){_any_of(NUMBER_DETECTORS)}|{_CASED_RUN}|{_HAN_NAME}){_END}"
 
-def _any_of(detectors: tuple) -> str:
-    return _either(f"(?:{cue})(?:{value})" for _, cue, value in detectors)
+# The words of names. A feminine ending stays outside the family name, which a couple therefore keeps in common.
+_CASED_WORD = rf"{_START}(?!{_TITLE})(?:\p{{LC}}+[ое]в(?=а{_END})|\p{{LC}}{{2,}}+{_END})"
+_CAPITALISED_WORD = rf"(?=\p{{Lu}}){_CASED_WORD}"
+_HAN_NAME_WORD = rf"^\p{{IsHan}}|(?<=^.)(?!{_HAN_TITLE}$)\p{{IsHan}}+?(?={_HAN_TITLE}?$)"
+_LOOSE_HAN_WORD = rf"{_HAN_FAMILY}(?!{_HAN_FAMILY})(?=\p{{IsHan}}{{2}})|(?<={_HAN_FAMILY})\G\p{{IsHan}}{{2}}"
 
 
-_MENTIONS = f"{_any_of(DETECTORS)}|(?=[0-9+(]){_any_of(NUMBER_DETECTORS)}|{_CASED_NAME}|{_HAN_NAME}"
+def has_entity(text: Column) -> Column:
+    """Whether a text holds any personal data or any run of words that may be a name; false for null."""
+    return F.coalesce(text.rlike(_MENTION), F.lit(False))
 
 
-def has_entity(text: Column) -> Column:
-    """Whether a text holds any personal data; false for null."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_MENTIONS}){_END}"), F.lit(False))
+def stem_of(word: Column) -> Column:
+    """A word of a name in lower case, and without its case ending."""
+    return F.regexp_replace(F.lower(word), CASE_ENDING, "")
 
 
-def mention_pattern(text: Column) -> Column:
-    """The pattern for all mentions in one text. Once a text names a person, each word of the name is one too."""
-    names = F.array_join(F.regexp_extract_all(text, F.lit(_START + _CASED_NAME + _END), 0), " ")
-    words = F.regexp_extract_all(names, F.lit(rf"{_START}(?!{_TITLE})\p{{Lu}}\p{{LC}}+"), 0)
-    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_MENTIONS}"), F.array_distinct(words)), F.lit(f"){_END}"))
+def is_given(word: Column, styles: Iterable[str] = _GIVEN) -> Column:
+    """Whether a word is a listed given name, however it is written or declined."""
+    return stem_of(word).isin([re.sub(CASE_ENDING, "", name.lower()) for style in styles for name in _GIVEN[style]])
 
 
 def _part(surface: Column, kind: Column | str | None = None, style: Column | None = None) -> Column:
@@ -85,25 +114,39 @@ def _part(surface: Column, kind: Column | str | None = None, style: Column | Non
     return F.struct(kind.alias("kind"), surface.alias("surface"), style.alias("style"))
 
 
+def _cut(text: Column, pattern: str, parts_of: Callable[[Column], Column]) -> Column:
+    """The parts of every match of `pattern` and the ordinary text between them, without empty ones."""
+
+    def both(gap: Column, match: Column) -> Column:
+        return F.concat(F.array(_part(gap)), F.when(match.isNull(), F.array()).otherwise(parts_of(match)))
+
+    parts = F.flatten(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0), both))
+    return F.filter(parts, lambda part: part.surface != "")
+
+
 def _name_parts(mention: Column) -> Column:
-    """Each word of a name with its style, as far as its place, the list of given names or the title tells it."""
+    """Each word of a run with its style, as far as its place, the list of given names or the title tells it.
+
+    A title, the order "family, given" and a Chinese name leave no doubt. All other words are only proposed.
+    """
 
     def titled(style: str) -> Column:
-        return mention.rlike(rf"^{_either(TITLES[style])}\.? |{_either(HAN_TITLES[style])}$")
+        return mention.rlike(rf"^(?iu:{_either(TITLES[style])})\.? |{_either(HAN_TITLES[style])}$")
 
-    def part(piece: Column, place: Column) -> Column:
-        is_han = piece.rlike(HAN.letter)
+    def parts(word: Column) -> Column:
+        family = F.when(mention.contains(","), F.substring_index(mention, ",", 1))
+        family = family.when(word.rlike(HAN.letter), F.left(mention, F.lit(1)))
         style = (
-            F.when(~is_han & ~mention.contains(" "), None)
-            .when(F.when(is_han, place == 0).otherwise(F.substring_index(mention, " ", -1).contains(piece)), "family")
-            .when(piece.isin(_GIVEN["female"]), "female")
-            .when(piece.isin(_GIVEN["male"]) | titled("male"), "male")
-            .when(titled("female") | piece.rlike("[aая]$"), "female")
+            F.when(family.otherwise(F.substring_index(mention, " ", -1)).contains(word), "family")
+            .when(is_given(word, ["female"]), "female")
+            .when(is_given(word, ["male"]) | titled("male"), "male")
+            .when(titled("female") | word.rlike(f"(?iu)[aая{_HAN_GIVEN['female']}]$"), "female")
             .otherwise("male")
         )
-        return F.when(piece.rlike(_NAME_WORD), _part(piece, "name", style)).otherwise(_part(piece))
+        is_sure = mention.rlike(rf"^{_TITLE}|,|\p{{IsHan}}")
+        return F.array(_part(word, F.when(is_sure, "name").otherwise("word"), style))
 
-    return F.transform(F.regexp_extract_all(mention, F.lit(_NAME_PIECE), 0), part)
+    return _cut(mention, f"{_CAPITALISED_WORD}|{_HAN_NAME_WORD}", parts)
 
 
 def _mention_parts(mention: Column) -> Column:
@@ -113,11 +156,28 @@ def _mention_parts(mention: Column) -> Column:
         return F.when(mention.rlike(whole), parts)
 
     readings = [read_as(*detector) for detector in DETECTORS + NUMBER_DETECTORS]
-    return F.coalesce(*readings, _name_parts(mention), F.array())
+    return F.coalesce(*readings, _name_parts(mention))
+
+
+def text_parts(text: Column) -> Column:
+    """All parts of a text in order."""
+    return _cut(text, _MENTION, _mention_parts)
+
+
+def has_lowered_name(parts: Column, stems: Column) -> Column:
+    """Whether two of the `stems` also stand in lower case in the text of these `parts`."""
+    words = F.regexp_extract_all(F.array_join(parts.surface, ""), F.lit(rf"{_START}\p{{Ll}}{{2,}}"), 0)
+    return F.size(F.array_intersect(F.transform(F.array_distinct(words), stem_of), stems)) > 1
+
+
+def with_loose_words(parts: Column, any_case: Column) -> Column:
+    """`parts` in which the capitalised words of the ordinary text, or with `any_case` all, are proposed too."""
+
+    def cut_by(cased: str) -> Column:
+        def own_parts(part: Column) -> Column:
+            words = _cut(part.surface, f"{cased}|{_LOOSE_HAN_WORD}", lambda word: F.array(_part(word, "word")))
+            return F.when(part.kind.isNull(), words).otherwise(F.array(part))
 
+        return F.flatten(F.transform(parts, own_parts))
 
-def text_parts(text: Column, pattern: Column) -> Column:
-    """All parts of a text in order, given its `mention_pattern`."""
-    gaps, mentions = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, 0)
-    parts = F.zip_with(gaps, mentions, lambda gap, mention: F.concat(F.array(_part(gap)), _mention_parts(mention)))
-    return F.flatten(parts)
+    return F.when(any_case, cut_by(_CASED_WORD)).otherwise(cut_by(_CAPITALISED_WORD))

@@ -10,16 +10,54 @@ TITLES = {
 }
 HAN_TITLES = {"female": ["小姐", "女士", "太太"], "male": ["先生"]}
 
+# What may stand in lower case between the words of a name.
+PARTICLES = "van von der den de da di del bin".split()
+
+# Ordinary words that are given names or family names as well.
+WORDS_AND_GIVEN_NAMES = "bill carol dawn drew frank grace hope jack joy mark max pat ray rose sue will".split()
+WORDS_AND_FAMILY_NAMES = (
+    "baker bell black brown bush cook day fox green hill hunter king long miller page petit price rice stone swift"
+    " white wood young"
+).split()
+
+# Words that often open a sentence or are capitalised for other reasons, and are never taken for a name untitled.
+FUNCTION_WORDS = (
+    "about after all also an and are as ask at before but by call can contact dear did do does for from good great had"
+    " happy has have he hello her here hi his how however if in is it its let meet my no not now of on or our please"
+    " see she since so some tell thank thanks that the their then there these they this those to today was we were"
+    " what when where which while who why with yes yesterday you your"
+    " das der die ein eine für im mit und le la les un une et el los las una con por"
+    " monday tuesday wednesday thursday friday saturday sunday"
+    " january february march april may june july august september october november december"
+).split()
+
+# Words that show a run of capitalised words to be a place, a body or a work.
+NOT_A_PERSON = (
+    "new north south east west central upper lower united republic kingdom states state county city island islands"
+    " san santa saint los las fort port mount lake river sea ocean bay valley street avenue road square bridge airport"
+    " station university college school institute hospital museum library church bank company corporation inc ltd gmbh"
+    " group foundation association union council committee commission ministry department office court party club"
+    " national international european american world press times news journal act license licence commons rights"
+).split()
+
+# The case endings of Russian names, and for those of soft stems the ending that a hard stem takes instead.
+CASE_ENDING = "(?<=[а-яё]{3})(?:ом|ем|ым|ой|(?<=[иь])ей|[аяуюеыий])$"
+HARD_ENDINGS = {"я": "а", "ю": "у", "и": "ы", "ем": "ом", "ей": "ой", "й": ""}
+
 
 @dataclass(frozen=True)
 class Script:
-    """`names` and `endings` go by style: female, male or family. A syllable takes a letter from each of `sounds`."""
+    """`names` and `endings` go by style: female, male or family. A syllable takes a letter from each of `sounds`.
+
+    The names that match `irregular` are recognised but never given out, as they could not be declined.
+    """
 
     letter: str
     names: dict[str, list[str]]
     sounds: tuple[str, ...]
     syllables: int
     endings: dict[str, list[str]]
+    irregular: str = "(?!)"
 
 
 LATIN = Script(
@@ -51,7 +89,8 @@ CYRILLIC = Script(
     },
     sounds=("бвгдзклмнпрст", "аеиоу"),
     syllables=2,
-    endings={"female": ["на", "лия", "слава"], "male": ["мир", "слав", "дан"], "family": ["нов", "рев", "ков"]},
+    endings={"female": ["на", "мила", "слава"], "male": ["мир", "слав", "дан"], "family": ["нов", "рев", "ков"]},
+    irregular="(я|й|га|ел)$",
 )
 HAN = Script(
     letter=r"\p{IsHan}",

@@ -4,17 +4,19 @@ An entity is a kind and a value, whatever its case and punctuation. Across the c
 surrogate, no two get the same, and no surrogate is itself a real entity of the corpus.
 """
 
+import re
 import string
 from collections.abc import Callable, Sequence
-from itertools import count
+from itertools import count, filterfalse
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import literal
-from orderloom.llm.entities import ALPHANUMERIC, has_entity, mention_pattern, text_parts
+from orderloom.llm.entities import ALPHANUMERIC, has_entity, stem_of, text_parts
 from orderloom.llm.frames import carry, release
-from orderloom.llm.names import HAN, SCRIPTS, Script
+from orderloom.llm.names import CASE_ENDING, HAN, HARD_ENDINGS, SCRIPTS, Script
+from orderloom.llm.persons import resolve_names
 from orderloom.operators.joins import broadcast_if_few, shuffled, stack
 from orderloom.sources.storage import checkpoint, scratch_folder, store
 
@@ -94,9 +96,10 @@ def _name(script: Script, attempt: int) -> Column:
         return F.concat(*(_pick(letters, number, place) for place, letters in enumerate(script.sounds)))
 
     if attempt == 0:
-        return F.lower(of_style(script.names))
-    stem = _spell(F.sequence(F.lit(1), F.lit(script.syllables + (attempt - 1) // 2)), syllable)
-    return F.concat(stem, of_style(script.endings))
+        is_irregular = re.compile(script.irregular).search
+        return of_style({style: list(filterfalse(is_irregular, names)) for style, names in script.names.items()})
+    body = _spell(F.sequence(F.lit(1), F.lit(script.syllables + (attempt - 1) // 2)), syllable)
+    return F.concat(body, of_style(script.endings))
 
 
 def _proposal(attempt: int) -> Column:
@@ -105,7 +108,7 @@ def _proposal(attempt: int) -> Column:
     names = [(value.rlike(script.letter), _name(script, attempt)) for script in SCRIPTS]
     suffix = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
     proposal = _first(
-        (kind == "name", _first(*names[:-1], otherwise=names[-1][1])),
+        (kind == "name", stem_of(_first(*names[:-1], otherwise=names[-1][1]))),
         (kind == "card", _card(value)),
         (kind == "ipv4", F.concat_ws(".", _draw(223, 0) + 1, _draw(256, 1), _draw(256, 2), _draw(254, 3) + 1)),
         otherwise=F.concat(_scrambled(F.left(value, F.length(value) - F.length(suffix))), suffix),
@@ -140,11 +143,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _value(kind: Column, surface: Column) -> Column:
     """What all mentions of an entity have in common."""
     bare = F.when(kind.isin(*NUMBERS), F.regexp_replace(surface, f"[^{ALPHANUMERIC}]", "")).otherwise(surface)
-    return F.when(kind == "secret", surface).otherwise(F.lower(bare))
+    return F.when(kind == "secret", surface).when(kind == "name", stem_of(surface)).otherwise(F.lower(bare))
 
 
 def _written_like(kind: Column, surface: Column, surrogate: Column) -> Column:
-    """The surrogate with the case and punctuation of one mention."""
+    """The surrogate with the case, case ending and punctuation of one mention."""
 
     def fill(slot: Column, letter: Column) -> Column:
         cased = F.when(slot.rlike(r"\p{Lu}$"), F.upper(letter)).otherwise(letter)
@@ -152,7 +155,11 @@ def _written_like(kind: Column, surface: Column, surrogate: Column) -> Column:
 
     slots = F.regexp_extract_all(surface, F.lit(f"[^{ALPHANUMERIC}]*[{ALPHANUMERIC}]"), 0)
     filled = F.array_join(F.zip_with(slots, F.regexp_extract_all(surrogate, F.lit(f"[{ALPHANUMERIC}]"), 0), fill), "")
-    return _first((kind == "name", F.initcap(surrogate)), (kind.isin("secret", "ipv4"), surrogate), otherwise=filled)
+    ending = F.regexp_extract(F.lower(surface), CASE_ENDING, 0)
+    name = F.concat(surrogate, F.coalesce(literal(HARD_ENDINGS, "map<string, string>")[ending], ending))
+    capitalised = F.when(surface.rlike(r"\p{Ll}"), F.initcap(name)).otherwise(F.upper(name))
+    name = F.when(surface.rlike(r"^\p{Ll}"), name).otherwise(capitalised)
+    return _first((kind == "name", name), (kind.isin("secret", "ipv4"), surrogate), otherwise=filled)
 
 
 def _rewritten(parts: DataFrame, key: str) -> DataFrame:
@@ -166,7 +173,7 @@ def _rewritten(parts: DataFrame, key: str) -> DataFrame:
 
     pieces = stack(side.select("number", "place", "kind", "surface") for side in (parts.where(kind.isNull()), replaced))
     so_far = Window.partitionBy("number").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = pieces.withColumn("start", F.sum(F.length(surface)).over(so_far).cast("int"))
+    placed = pieces.withColumn("start", F.zeroifnull(F.sum(F.length(surface)).over(so_far)).cast("int"))
     texts = placed.groupBy("number").agg(F.expr("sort_array(collect_list(struct(place, kind, start, surface))) AS own"))
     return texts.selectExpr(
         "number",
@@ -184,20 +191,21 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     the validity of a card number. They follow from the secret `key`, and from the corpus only where two collide. The
     key shows in query plans, so keep those as private as the key. Positions count code points from 0.
 
-    Texts without personal data, null and empty ones included, pass through unchanged and unshuffled. Every row
-    stays, and repeated rows get equal texts. Other columns pass through, except that `entities` is replaced. An
+    Names are found as `resolve_names` says, in time that follows a text's length. The corpus is searched once and
+    stored. Texts in which nothing is found, null and empty ones included, pass through unchanged and unshuffled. Every
+    row stays, and repeated rows get equal texts. Other columns pass through, except that `entities` is replaced. An
     empty table stays empty.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    text = F.col("text")
-    clean = carry(documents.where(~has_entity(text)), text=text, entities=F.array().cast(_SPANS))
-    found = carry(documents.where(has_entity(text)), text=text, pattern=mention_pattern(text)).select(
+    searched, text = checkpoint(carry(documents, is_found=has_entity(F.col("text")))), F.col("row.text")
+    clean = searched.where("NOT is_found").select("row", text, F.array().cast(_SPANS).alias("entities"))
+    found = searched.where("is_found").select(
         F.monotonically_increasing_id().alias("number"),
         F.col("row").withField("text", F.lit(None).cast("string")).alias("row"),
-        text_parts(text, F.col("pattern")).alias("parts"),
+        text_parts(text).alias("parts"),
     )
     found = checkpoint(found)
-    parts = found.select("number", F.posexplode("parts").alias("place", "part")).select("number", "place", "part.*")
+    parts = resolve_names(found.drop("row"), searched.select(text))
     changed = _rewritten(parts, key).join(shuffled(found.select("number", "row")), "number").drop("number")
     return release(clean.unionByName(changed), "text", "entities")
