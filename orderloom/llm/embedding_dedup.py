@@ -1,9 +1,11 @@
 """Near-duplicate embeddings: spherical k-means makes cells, and cosines are taken within cells only.
 
 Two close vectors may fall on either side of a border between cells. One of them then lies within half their angle
-of that border, so vectors near a border are also compared, as guests, with the cell behind it.
+of that border, so vectors near a border are also compared, as guests, with the cell behind it. In many
+dimensions that full margin takes in nearly all cells, so the margin that the data needs is measured by brute force.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -20,6 +22,8 @@ from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import shuffled, skew_join, stack
 from orderloom.sources.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 # The most products that a task holds at a time.
 PRODUCTS_PER_STEP = 2**20
 
@@ -63,14 +67,49 @@ def spherical_k_means(vectors: Vectors, cells: int, steps: int) -> np.ndarray:
     return centroids
 
 
-def _placed(vectors: Vectors, centroids: np.ndarray, threshold: float, reach: float) -> DataFrame:
+def _leads_needed(ours: np.ndarray, theirs: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each pair of unit vectors, the lesser of the leads that their home cells have over each other's."""
+    step, needed = max(PRODUCTS_PER_STEP // len(centroids), 1), [np.zeros(0)]
+    for first in range(0, len(ours), step):
+        one, other = (side[first : first + step] @ centroids.T for side in (ours, theirs))
+        pair = np.arange(len(one))
+        leads = [own.max(axis=1) - own[pair, partner.argmax(axis=1)] for own, partner in ((one, other), (other, one))]
+        needed.append(np.minimum(*leads))
+    return np.concatenate(needed)
+
+
+def measured_lead(vectors: Vectors, centroids: np.ndarray, threshold: float, trial_vectors: int) -> float:
+    """The lead up to which vectors must visit other cells, for all of some trial pairs to meet.
+
+    Real links may be too rare to measure by. So each vector of a sample is compared with all others, and paired with
+    the one whose cosine is closest to the threshold. Moved to lie exactly there, that partner makes the hardest link
+    that can be, in a direction in which these vectors really differ.
+    """
+    trials = _unit(vectors.sample(trial_vectors)[1])
+
+    def try_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gaps, partners = np.full(len(trials), np.inf), np.zeros_like(trials)
+        for _, units, cosines in _against(trials, batches):
+            own = np.where(np.abs(cosines) < 1 - 1e-9, np.abs(cosines - threshold), np.inf)
+            closer = np.flatnonzero(own.min(axis=0) < gaps)
+            gaps[closer], partners[closer] = own[:, closer].min(axis=0), units[own[:, closer].argmin(axis=0)]
+        paired = np.flatnonzero(gaps < np.inf)
+        ours, theirs = trials[paired], partners[paired]
+        aside = _unit(theirs - ours * (ours * theirs).sum(axis=1, keepdims=True))
+        leads = _leads_needed(ours, threshold * ours + math.sqrt(1 - threshold**2) * aside, centroids)
+        yield pa.record_batch({"trial": paired, "gap": gaps[paired], "lead": leads})
+
+    tried = vectors.rows.select("vector").mapInArrow(try_pairs, "trial long, gap double, lead double")
+    closest = tried.groupBy("trial").agg(F.min(F.struct("gap", "lead")).lead.alias("lead"))
+    return closest.agg(F.zeroifnull(F.max("lead"))).first()[0]
+
+
+def _placed(vectors: Vectors, centroids: np.ndarray, margin: float, max_lead: float) -> DataFrame:
     """Add each vector's `home` cell, and as `visits` that and all cells whose border with it is near.
 
     A vector's lead in cosine over another cell is its distance from their border times that of the centroids. Close
     centroids divide one crowd, whose pairs lie right across the border, so there the full margin applies.
     """
-    margin = math.sqrt((1 - threshold) / 2)
-    max_lead = margin * reach * math.sqrt(2 / vectors.width)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, cosines in _against(centroids, batches):
@@ -110,12 +149,16 @@ def _link_tile(visitors: pa.Table, residents: pa.Table, width: int, threshold: f
     return pa.table({"id": forest.ids, "links": links, "lowest": forest.lowest()}).filter(links > 0)
 
 
-def _links(vectors: Vectors, threshold: float, cells: int, steps: int, reach: float, block_rows: int) -> DataFrame:
+def _links(
+    vectors: Vectors, threshold: float, cells: int, steps: int, reach: float, trial_vectors: int, block_rows: int
+) -> DataFrame:
     """What all tiles find among distinct `vectors`."""
-    if not vectors.count:
-        return vectors.rows.selectExpr("id", "0L AS links", "id AS lowest")
-    width = vectors.width
-    placed = checkpoint(_placed(vectors, spherical_k_means(vectors, cells, steps), threshold, reach))
+    width, centroids, margin = vectors.width, spherical_k_means(vectors, cells, steps), math.sqrt((1 - threshold) / 2)
+    max_lead = margin * reach * math.sqrt(2 / width)
+    if max_lead < 2 * margin:
+        max_lead = max(max_lead, measured_lead(vectors, centroids, threshold, trial_vectors))
+        log.info("Vectors of length %d visit cells up to a lead of %.3f; %.3f is exact", width, max_lead, 2 * margin)
+    placed = checkpoint(_placed(vectors, centroids, margin, max_lead))
     found = compare_in_tiles(
         placed.selectExpr("id", "vector", "copies", "home", "explode(visits) AS group"),
         placed.selectExpr("id", "vector", "copies", "visits", "home AS group"),
@@ -134,6 +177,7 @@ def group_near_vectors(
     cells: int | None = None,
     max_cells: int = 16_384,
     steps: int = 4,
+    trial_vectors: int = 4096,
     block_rows: int = 4096,
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each vector of `embeddings` (vec_id, embedding).
@@ -142,13 +186,14 @@ def group_near_vectors(
     names the component and is the one kept. The number of `cells` follows the square root of the number of
     vectors, up to `max_cells`. A crowded cell is compared in blocks of about `block_rows`, and equal vectors once.
 
-    No link is missed between cells with close centroids. Between others, `reach` sets how far from the border
-    vectors still visit, in standard deviations of a randomly turned pair at the threshold. At 4, fewer than one in
-    10,000 such pairs is missed, and closer pairs more rarely still. With `math.inf`, none can be missed.
+    No link is missed between cells with close centroids. Between others, vectors visit as far from the border as it
+    takes for `trial_vectors` pairs at the threshold all to meet (see `measured_lead`). Of further such pairs, about one
+    in that many is missed. They visit at least as far as `reach` standard deviations of a randomly turned pair. With
+    `math.inf` there, no link can be missed.
 
-    Vectors that are null, zero, not of the usual length, or have a null or non-finite component link with nothing
-    and are kept. A repeated id counts once, and rows without an id are left out. Other columns are ignored, and an
-    empty table stays empty.
+    Vectors are compared with all others of their length. Those that are null or zero, or have a null or non-finite
+    component, link with nothing and are kept. A repeated id counts once, and rows without an id are left out. Other
+    columns are ignored, and an empty table stays empty.
     """
     if not -1 <= threshold < 1:
         raise ValueError("the threshold must be a cosine below 1")
@@ -157,15 +202,15 @@ def group_near_vectors(
     distinct = rows.groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    vectors = Vectors.of(distinct)
-    cells = cells or min(math.ceil(math.sqrt(vectors.count) / 4), max_cells)
-    found = _links(vectors, threshold, cells, steps, reach, block_rows)
-    components = connected_components(found.selectExpr("id AS node", "lowest AS other"))
-    facts = [
-        vectors.rows.selectExpr("id", "digest", "copies - 1 AS links", "id AS component"),
-        found.select("id", "links"),
-        components.withColumnRenamed("node", "id"),
-    ]
+    found = [rows.selectExpr("id", "0L AS links", "id AS lowest").limit(0)]
+    facts = [rows.selectExpr("id", "digest").limit(0)]
+    for vectors in Vectors.by_width(distinct).values():
+        facts.append(vectors.rows.selectExpr("id", "digest", "copies - 1 AS links", "id AS component"))
+        if vectors.count > 1:
+            own_cells = cells or min(math.ceil(math.sqrt(vectors.count) / 4), max_cells)
+            found.append(_links(vectors, threshold, own_cells, steps, reach, trial_vectors, block_rows))
+    components = connected_components(stack(found).selectExpr("id AS node", "lowest AS other"))
+    facts += [stack(found).select("id", "links"), components.withColumnRenamed("node", "id")]
     summed = stack(facts).groupBy("id").agg(
         F.max("digest").alias("digest"), F.sum("links").alias("links"), F.min("component").alias("component")
     )

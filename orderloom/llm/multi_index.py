@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from orderloom.llm.batches import as_lists, as_matrix
 from orderloom.llm.frames import compare_in_tiles
 from orderloom.llm.vectors import Vectors, vectors_by_id
-from orderloom.operators.joins import broadcast_if_few
+from orderloom.operators.joins import broadcast_if_few, stack
 from orderloom.operators.ranking import top_within
 from orderloom.sources.storage import checkpoint, no_rows
 
@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 LLOYD_STEPS = 12
 QUERIES_PER_STEP = 256
 
+# Queries are few bytes but much work, so they are dealt to tasks by the cells that they will walk.
+CELLS_PER_TASK = 10_000_000
+
 _FOUND = "query_id long, vec_id long, score double, cell long"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -90,6 +93,18 @@ def _probed_cells(cells: Iterator[int], sizes: list[int], depth: int) -> list[in
     return probed
 
 
+def _depths_of(wanted: list[int], cells: Iterator[int], sizes: list[int]) -> list[int]:
+    """For each `wanted` cell, the least depth at which a walk through `cells` probes it."""
+    depths, missing, met = {}, set(wanted), 0
+    while missing:
+        cell = next(cells)
+        if cell in missing:
+            missing.remove(cell)
+            depths[cell] = met + 1
+        met += sizes[cell]
+    return [depths[cell] for cell in wanted]
+
+
 def _rerank(
     query_ids: np.ndarray, queries: np.ndarray, entries: pa.Table, vectors: np.ndarray, rough: np.ndarray, count: int
 ) -> pa.Table:
@@ -164,6 +179,11 @@ class MultiIndex:
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
         return cls(entries, codebooks, sizes)
 
+    def _dealt(self, queries: DataFrame, count: int, depth: int) -> DataFrame:
+        """`count` queries that each meet about `depth` entries, spread over all cores, or more tasks if need be."""
+        tasks = int(count * len(self.sizes) * min(depth / self.sizes.sum(), 1) / CELLS_PER_TASK)
+        return queries.repartition(min(max(tasks, queries.sparkSession.sparkContext.defaultParallelism), count))
+
     def depth_for(self, query_ids: np.ndarray, queries: np.ndarray, count: int, recall: float) -> int:
         """How many entries a few trial queries must meet to find the share `recall` of their true neighbours."""
 
@@ -172,13 +192,17 @@ class MultiIndex:
                 vectors = as_matrix(batch["vector"], queries.shape[1])
                 yield from _rerank(query_ids, queries, batch, vectors, queries @ vectors.T, count).to_batches()
 
-        truth = _best(self.entries.mapInArrow(brute_force, _FOUND), count).toArrow()
-        askers, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-        needed, met_before = [], np.empty_like(self.sizes)
-        for query_id, query in zip(query_ids, queries):
-            order = np.fromiter(self.codebooks.traverse(query), np.intp)
-            met_before[order] = np.cumsum(self.sizes[order]) - self.sizes[order]
-            needed.extend(met_before[cells[askers == query_id]] + 1)
+        codebooks, sizes, query_of = self.codebooks, self.sizes.tolist(), dict(zip(query_ids.tolist(), queries))
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                cells = codebooks.traverse(query_of[row["query_id"]])
+                yield pa.record_batch({"depth": _depths_of(row["cells"], cells, sizes)})
+
+        truth = _best(self.entries.mapInArrow(brute_force, _FOUND), count)
+        wanted = truth.groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
+        depths = self._dealt(wanted, len(queries), self.sizes.sum()).mapInArrow(walk, "depth long")
+        needed = depths.toArrow()["depth"].to_pylist()
         depth = max(int(np.quantile(needed or [0], recall, method="higher")), count + 1)
         reached = np.mean(np.array(needed or [0]) <= depth)
         log.info("Meeting %d of %d entries gives the trial queries a recall of %.3f", depth, self.sizes.sum(), reached)
@@ -203,7 +227,8 @@ class MultiIndex:
                     sent = sent.append_column("group", pa.array(np.concatenate(bundles)))
                     yield sent.append_column("cells", as_lists(np.concatenate(cells), np.concatenate(lengths)))
 
-        probes = checkpoint(queries.rows.mapInArrow(route, queries.schema_with("group long, cells array<long>")))
+        dealt = self._dealt(queries.rows, queries.count, depth)
+        probes = checkpoint(dealt.mapInArrow(route, queries.schema_with("group long, cells array<long>")))
         bundles = probes.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(sizes)), "group": bundle_of}))
         found = compare_in_tiles(
             probes,
@@ -232,12 +257,14 @@ def find_neighbours(
     A query never finds its own vec_id, and finds all others if there are at most `count`. Scores are exact doubles,
     and ties go to the smaller vec_id.
 
-    Rows without an id take no part, nor do vectors that are null, zero, not of the usual length, or have a null or
-    non-finite component. A repeated id counts once. If either table is empty, so is the result.
+    Each length of vector has an index of its own, and a query finds only vectors of its length. Rows without an id
+    take no part, nor do vectors that are null or zero, or have a null or non-finite component. A repeated id counts
+    once. If either table is empty, so is the result.
     """
-    vectors = Vectors.of(vectors_by_id(embeddings))
-    asked = Vectors.of(vectors_by_id(queries).where(F.size("vector") == vectors.width))
-    if not asked.count:
-        return no_rows(embeddings.sparkSession, StructType.fromDDL(_NEIGHBOURS))
-    index = MultiIndex.build(vectors, **indexing)
-    return index.search(asked, count, index.depth_for(*asked.sample(trial_queries), count, recall), block_rows)
+    vectors, asked = (Vectors.by_width(vectors_by_id(table)) for table in (embeddings, queries))
+    found = [no_rows(embeddings.sparkSession, StructType.fromDDL(_NEIGHBOURS))]
+    for width in sorted(vectors.keys() & asked.keys()):
+        index = MultiIndex.build(vectors[width], **indexing)
+        depth = index.depth_for(*asked[width].sample(trial_queries), count, recall)
+        found.append(index.search(asked[width], count, depth, block_rows))
+    return stack(found)

@@ -33,12 +33,11 @@ class Vectors:
     width: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Vectors":
-        """The `rows` whose vector has the most common length, or the greater of two that are equally common."""
-        rows = checkpoint(rows.where("vector IS NOT NULL"))
-        widths = rows.groupBy(F.size("vector").alias("width")).count()
-        count, width = widths.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 0)
-        return cls(rows.where(F.size("vector") == width), count, width)
+    def by_width(cls, rows: DataFrame) -> dict[int, "Vectors"]:
+        """The `rows` with a vector, set apart by its length. Only vectors of one length can be compared."""
+        rows, width = checkpoint(rows.where("vector IS NOT NULL")), F.size("vector")
+        counts = sorted(rows.groupBy(width).count().collect())
+        return {own: cls(rows.where(width == own), count, own) for own, count in counts}
 
     def sample(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and the matrix of at most `size` rows, chosen by the hash of their id."""

@@ -46,7 +46,7 @@ def embeddings(spark, rows: list[tuple]):
 
 def unusable_vectors(width: int) -> list:
     ones = [1.0] * (width - 1)
-    return [None, [], [0.0] * width, [None, *ones], [np.nan, *ones], [np.inf, *ones], [-np.inf, *ones], ones]
+    return [None, [], [0.0] * width, [None, *ones], [np.nan, *ones], [np.inf, *ones], [-np.inf, *ones]]
 
 
 def with_clashing_columns(frame):

@@ -30,8 +30,25 @@ def test_links_near_the_threshold_are_found_across_cells_and_blocks(spark, width
     assert tuples(found) == [(n, links, lowest[n], lowest[n] == n) for n, links in enumerate(linked.sum(axis=1))]
 
 
+@pytest.mark.parametrize(("count", "width", "rank"), [(1500, 384, 8), (6000, 768, 12)])
+def test_wide_vectors_of_low_rank_lose_no_link(spark, count, width, rank):
+    draw = np.random.default_rng(rank)
+    matrix = (draw.normal(size=(count, rank)) @ draw.normal(size=(rank, width))).astype(np.float32)
+    directions = unit(matrix.astype(float))
+    expected = np.concatenate([(part @ directions.T >= 0.9).sum(axis=1) - 1 for part in np.split(directions, 10)])
+    found = group_near_vectors(embeddings(spark, list(enumerate(matrix))))
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(expected)) and expected.sum() > 400
+
+
+def test_vectors_of_another_length_are_compared_among_themselves(spark):
+    rows = [(1, [1, 0, 0]), (2, [0, 1, 0]), (3, [0, 0, 1]), (4, [1, 0]), (5, [9, 1]), (6, [2]), (7, [2])]
+    assert tuples(group_near_vectors(embeddings(spark, rows)), "vec_id", "n_links", "component_id")[2:] == [
+        (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 6)
+    ]
+
+
 def test_centroids_turn_to_the_mean_direction_whatever_the_lengths(spark):
-    vectors = Vectors.of(vectors_by_id(embeddings(spark, [(1, [100, 0]), (2, [0, 1])])))
+    vectors = Vectors.by_width(vectors_by_id(embeddings(spark, [(1, [100, 0]), (2, [0, 1])])))[2]
     assert spherical_k_means(vectors, cells=1, steps=1) == pytest.approx(np.full((1, 2), 0.5**0.5))
 
 

@@ -37,8 +37,8 @@ def test_clustered_vectors_need_few_cells_even_with_a_crowded_one(spark):
     matrix = draw.normal(size=(60, 32))[draw.integers(60, size=3000)] + draw.normal(0, 0.1, (3000, 32))
     matrix[::3] = matrix[0]
     matrix = matrix.astype(np.float32).astype(float)
-    vectors = Vectors.of(vectors_by_id(embeddings(spark, list(enumerate(matrix.tolist())))))
-    index, asked = MultiIndex.build(vectors, cell_rows=2), Vectors.of(vectors.rows.where("id % 10 = 0"))
+    vectors = Vectors.by_width(vectors_by_id(embeddings(spark, list(enumerate(matrix.tolist())))))[32]
+    index, asked = MultiIndex.build(vectors, cell_rows=2), Vectors.by_width(vectors.rows.where("id % 10 = 0"))[32]
     depth = index.depth_for(*asked.sample(100), count=5, recall=0.97)
     assert index.sizes.sum() == 3000 and depth < 300
     assert recall(index.search(asked, 5, depth, block_rows=64), matrix, 5) > 0.93
@@ -51,6 +51,13 @@ def test_few_odd_and_tied_vectors(spark):
     assert tuples(found) == [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 4, -1.0)]
 
 
+def test_vectors_of_another_length_find_each_other(spark):
+    given = embeddings(spark, [(1, [1, 0, 0]), (2, [2, 0, 0]), (3, [0, 1, 0]), (4, [1, 2]), (5, [3, 4]), (6, [7])])
+    assert tuples(find_neighbours(given, given.where("vec_id > 2"), count=1)) == [
+        (3, 1, 1, 0.0), (4, 1, 5, 11.0), (5, 1, 4, 11.0)
+    ]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]], ids=["empty", "unusable", "alone"])
 def test_nothing_to_find(spark, rows):
     found = find_neighbours(embeddings(spark, rows), embeddings(spark, rows))
