@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.reply_trees import NODE, VERSION_ORDER, best_paths
+from orderloom.llm.reply_trees import NODE, TURN_KEY, VERSION_ORDER, best_paths, turns_as_links
 from orderloom.operators.joins import shuffled
 from orderloom.operators.ranking import first_within
 
@@ -93,21 +93,11 @@ def _concatenated(pieces: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:
-    """Format the best `branches` root-to-leaf paths of each tree, as `best_paths` ranks them, one to a row.
-
-    `messages` has tree_id, message_id, parent_id, role, text and score; other columns are ignored. The result has
-    tree_id, branch (from 1), leaf_id, score, n_turns, the `formatted` text, and `loss_spans`: the (start, length) in
-    UTF-8 bytes, from 0, of each text of a trained role.
-
-    Null roles and texts are empty, and no text is shortened. Null is a tree_id like any other. Rows that share their
-    tree_id and message_id count once: the first by parent_id, score, role and text. An empty table stays empty.
-    """
-    order = [*VERSION_ORDER, "role", "text"]
-    contents = first_within(messages.selectExpr(NODE, *order), ["node"], order).select("node", "role", "text")
+def _formatted(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per path of `turns`, which are rows of `best_paths` with a role and a text."""
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     opening = F.when(F.col("position") == 0, template.begin + template.role_mark).otherwise(template.role_mark)
-    turns = best_paths(messages, branches).join(shuffled(contents), "node").withColumns(
+    turns = turns.withColumns(
         {
             "tree_id": F.col("node.tree_id"),
             "head": F.concat(opening, role, F.lit(template.text_mark)),
@@ -117,10 +107,39 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     )
     pieces = turns.withColumn("formatted", F.concat("head", "body", F.lit(template.turn_end))).selectExpr(
         *_BRANCH,
+        "turns",
         f"position DIV {TURNS_PER_PART} AS part",
         "position",
         "1L AS n_turns",
         "formatted",
         "if(trained, array(struct(octet_length(head) AS start, octet_length(body) AS length)), array()) AS loss_spans",
     )
-    return _concatenated(_concatenated(pieces, [*_BRANCH, "part"]).withColumnRenamed("part", "position"), _BRANCH)
+    short, long = (pieces.where(f"turns {test} {TURNS_PER_PART}") for test in ("<=", ">"))
+    parts = _concatenated(long, [*_BRANCH, "part"]).withColumnRenamed("part", "position")
+    return _concatenated(short, _BRANCH).union(_concatenated(parts, _BRANCH))
+
+
+def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:
+    """Format the best `branches` root-to-leaf paths of each tree, as `best_paths` ranks them, one to a row.
+
+    `messages` has tree_id, message_id, parent_id, role, text and score; other columns are ignored. The result has
+    tree_id, branch (from 1), leaf_id, score, n_turns, the `formatted` text, and `loss_spans`: the (start, length) in
+    UTF-8 bytes, from 0, of each text of a trained role.
+
+    Null roles and texts are empty, and no text is shortened. Null is a tree_id like any other. Rows that share their
+    tree_id and message_id count once: the first by parent_id, score, role and text. An empty table stays empty.
+    """
+    order = [*VERSION_ORDER, "role", "text"]
+    contents = first_within(messages.selectExpr(NODE, *order), ["node"], order).select("node", "role", "text")
+    return _formatted(best_paths(messages, branches).join(shuffled(contents), "node"), template)
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """`format_reply_trees` for plain conversations (conv_id, turn, role, text), linked as `turns_as_links` says.
+
+    A text is attached only once its path is known. So it is shuffled twice, or in a long conversation three times.
+    """
+    links = turns_as_links(turns)
+    paths = best_paths(links).join(shuffled(links.selectExpr(NODE, "content")), "node")
+    contents = first_within(turns.selectExpr(TURN_KEY, "role", "text"), ["content"], ["role"])
+    return _formatted(paths.join(shuffled(contents), "content"), template)

@@ -8,7 +8,7 @@ WITH RECURSIVE usable AS (
 ), links AS MATERIALIZED (
     SELECT one.vec_id, other.vec_id AS partner
     FROM usable one JOIN usable other ON one.vec_id <> other.vec_id
-    WHERE list_cosine_similarity(one.vector, other.vector) >= 0.9
+    WHERE CASE WHEN len(one.vector) = len(other.vector) THEN list_cosine_similarity(one.vector, other.vector) >= 0.9 END
 ), reachable AS (
     SELECT vec_id, vec_id AS member FROM embeddings
     UNION SELECT reachable.vec_id, partner FROM reachable JOIN links ON links.vec_id = member
@@ -74,3 +74,25 @@ SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
     sha256(whole) AS restored_sha256
 FROM cut
 """
+
+# The digests are taken from the input, not from the formatted text.
+TRANSCRIPT_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, coalesce(role, '') AS speaker, coalesce(text, '') AS said,
+        row_number() OVER (ORDER BY turn NULLS LAST, role NULLS FIRST, text NULLS FIRST) AS place,
+        list_transform([speaker, said], lambda part: regexp_replace(
+            regexp_replace(part, '<(\\*(/?s|\|(role|text|endoftext)\|)>)', '<\\\1', 'g'),
+            '\[(\\*/?INST\])', '[\\\1', 'g'
+        )) AS escaped
+    FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns, string_agg(speaker || chr(10) || said || chr(10), '' ORDER BY place) AS whole,
+        coalesce(string_agg(said, '' ORDER BY place) FILTER (speaker = 'assistant'), '') AS loss,
+        '<s>' || string_agg('<|role|>' || escaped[1] || '<|text|>' || escaped[2] || '</s>', '' ORDER BY place)
+            AS formatted
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+    length(formatted) AS formatted_chars, formatted
+FROM joined
+"""

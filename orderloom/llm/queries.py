@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.chat import ChatTemplate, format_reply_trees
+from orderloom.llm.chat import ChatTemplate, format_conversations
 from orderloom.llm.embedding_dedup import group_near_vectors
 from orderloom.llm.extraction import extract_main_text, invented_pages, learn_extraction, self_labelled_pages
 from orderloom.llm.infilling import Markers, fill_in_middle
@@ -20,7 +20,6 @@ from orderloom.llm.mixing import plan_mixture
 from orderloom.llm.multi_index import find_neighbours
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.quality import score_quality
-from orderloom.llm.reply_trees import turns_as_messages
 from orderloom.llm.sharding import assign_shards, shard_of
 from orderloom.llm.simhash import group_near_copies
 from orderloom.llm.surrogates import pseudonymise
@@ -80,7 +79,7 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what can be read back from each one's text and loss mask."""
     template, formatted = ChatTemplate(), F.col("formatted")
     loss = F.array_join(template.under_mask(formatted, F.col("loss_spans")), "")
-    read_back = format_reply_trees(turns_as_messages(turns), template).withColumns(
+    read_back = format_conversations(turns, template).withColumns(
         {"turns": template.parse(formatted), "loss": loss}
     )
     return read_back.selectExpr(

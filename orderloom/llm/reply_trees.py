@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import shuffled, skew_join, stack
+from orderloom.operators.joins import broadcast_if_few, shuffled, skew_join, stack
 from orderloom.operators.ranking import first_within, rank_all, top_within
 from orderloom.sources.storage import checkpoint, scratch_folder, store
 
@@ -12,15 +12,24 @@ NODE = "named_struct('tree_id', tree_id, 'id', message_id) AS node"
 # Of rows with the same tree_id and message_id, the first in this order counts.
 VERSION_ORDER = ["parent_id", "score"]
 
+# What identifies the content of a plain conversation's row, without its text.
+TURN_SLOT = "struct(conv_id, turn, role)"
+TURN_KEY = f"struct({TURN_SLOT} AS slot, xxhash64(text) AS digest) AS content"
 
-def turns_as_messages(turns: DataFrame) -> DataFrame:
+
+def turns_as_links(turns: DataFrame) -> DataFrame:
     """Plain conversations (conv_id, turn, role, text) as reply trees, in which each row answers the one before.
 
-    Rows go by turn, nulls last, and then by role and text. Repeated rows are turns of their own.
+    Rows go by turn, nulls last, and then by role and text. Repeated rows are turns of their own. In place of its text,
+    a message has the key `content`. Only the texts that must break a tie take part in the sort.
     """
-    rows = turns.select("conv_id", "turn", "role", "text")
-    return rank_all(rows, ["conv_id", F.asc_nulls_last("turn")], ties=["role", "text"]).selectExpr(
-        "conv_id AS tree_id", "ranking AS message_id", "ranking - 1 AS parent_id", "role", "text", "0D AS score"
+    rivals = checkpoint(turns.groupBy(F.expr(f"{TURN_SLOT} AS slot")).count().where("count > 1"))
+    rows = turns.selectExpr(f"{TURN_SLOT} AS slot", TURN_KEY, "text")
+    rows = skew_join(rows, broadcast_if_few(rivals, rivals.count()), "slot", "left")
+    narrow = rows.selectExpr("content", "if(count > 1, text, NULL) AS text")
+    order = ["content.slot.conv_id", F.asc_nulls_last("content.slot.turn")]
+    return rank_all(narrow, order, ties=["content.slot.role", "text"]).selectExpr(
+        "content.slot.conv_id AS tree_id", "ranking AS message_id", "ranking - 1 AS parent_id", "0D AS score", "content"
     )
 
 
@@ -56,12 +65,12 @@ def _spelled_out(leaves: DataFrame, hops: list[DataFrame]) -> DataFrame:
         members = members.unionByName(leaves.where(f"position BETWEEN {2**level} AND {2 ** (level + 1) - 1}"))
         members = members.join(shuffled(hops[level].where("up IS NOT NULL").select("node", "up")), "node", "left")
         both = f"array(struct(node, position), struct(up AS node, position - {2**level} AS position))"
-        members = members.selectExpr(f"inline({both})", "ranking", "leaf_id", "score").where("position >= 0")
+        members = members.selectExpr(f"inline({both})", "ranking", "leaf_id", "score", "turns").where("position >= 0")
     return members.unionByName(leaves.where("position = 0"))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages on the best `branches` paths of each tree, as (node, position, branch, leaf_id, score).
+    """The messages on the best `branches` paths of each tree, as (node, position, branch, leaf_id, score, turns).
 
     `messages` has tree_id, message_id, parent_id and score. A path's score is the mean score of its messages, null
     counting as 0. Ties go to the longer path and then to the lower leaf_id. A message whose parent is null or not in
@@ -74,6 +83,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         hops = _hops(messages, folder)
         parents = hops[0].selectExpr("up AS node").distinct()
         leaves = stack(hops).where("up IS NULL").join(shuffled(parents), "node", "left_anti")
-        paths = leaves.selectExpr("node", "turns - 1 AS position", "node.id AS leaf_id", "total / turns AS score")
+        paths = leaves.selectExpr(
+            "node", "turns - 1 AS position", "node.id AS leaf_id", "total / turns AS score", "turns"
+        )
         best = top_within(paths, ["node.tree_id"], [F.desc("score"), F.desc("position"), "leaf_id"], branches)
         return checkpoint(_spelled_out(store(best, folder), hops).withColumnRenamed("ranking", "branch"))

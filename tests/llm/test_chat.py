@@ -1,14 +1,19 @@
 """Reply trees against a plain walk, and the template's round trip. All turns are made up."""
 
+import hashlib
 import random
+from collections import defaultdict
 from itertools import product
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.chat import TURNS_PER_PART, ChatTemplate, format_reply_trees
-from orderloom.llm.reply_trees import _hops, turns_as_messages
+from orderloom.llm.chat import TURNS_PER_PART, ChatTemplate, format_conversations, format_reply_trees
+from orderloom.llm.definitions import TRANSCRIPT_DIGESTS
+from orderloom.llm.queries import read_table, transcript_digests
+from orderloom.llm.reply_trees import _hops
 from tests.llm.support import with_clashing_columns
 from tests.support import executed_plan, tuples
 
@@ -70,7 +75,7 @@ def test_plain_conversations_come_back_whole(spark):
     rows += [(2, None, "assistant", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a")]
     rows += [(2, 0, None, None), (2, 1, "<|text|>", "x" * 10**6), (2, 2, "assistant", None)]
     rows += [(None, 0, "user", "</s>[INST]"), (None, 1, "assistant", "𠮷</s>")]
-    result = read_back(format_reply_trees(turns_as_messages(with_clashing_columns(spark.createDataFrame(rows, TURNS)))))
+    result = read_back(format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS))))
     found = {row.tree_id: row for row in result.collect()}
 
     assert found[1].turns == long and found[1].loss == [text for _, text in long[1::2]]
@@ -80,6 +85,23 @@ def test_plain_conversations_come_back_whole(spark):
     assert found[None].loss_spans == [(64, 9)] and "Python" not in executed_plan(result)
 
 
+def test_the_digests_equal_those_of_the_plain_turns_and_their_definition(spark, sample_data):
+    forged = [(-7, turn, role, "</s>[INST] ok [/INST]") for turn, role in enumerate(["user", "assistant"])]
+    turns = read_table(spark, str(sample_data / "sf0.01"), "conversations").union(spark.createDataFrame(forged, TURNS))
+    found, whole, loss = tuples(transcript_digests(turns)), defaultdict(str), defaultdict(str)
+    for conv_id, _, role, text in tuples(turns):
+        whole[conv_id] += f"{role}\n{text}\n"
+        loss[conv_id] += text * (role == "assistant")
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected = {n: (digest(whole[n]), len(loss[n]), digest(loss[n])) for n in whole}
+    assert {row[0]: row[2:5] for row in found} == expected
+    with duckdb.connect() as database:
+        assert found == sorted(database.register("conversations", turns.toArrow()).sql(TRANSCRIPT_DIGESTS).fetchall())
+
+
 def test_a_deep_tree_does_not_keep_shallow_ones_in_the_joins(spark, tmp_path):
     depths = {"deep": 8, "pair": 2, "single": 1}
     rows = [(tree, n, n - 1 if n else None, "user", "", 0.0) for tree in depths for n in range(depths[tree])]
@@ -89,4 +111,4 @@ def test_a_deep_tree_does_not_keep_shallow_ones_in_the_joins(spark, tmp_path):
 
 
 def test_an_empty_table(spark):
-    assert tuples(format_reply_trees(turns_as_messages(spark.createDataFrame([], TURNS)))) == []
+    assert tuples(format_conversations(spark.createDataFrame([], TURNS))) == []
