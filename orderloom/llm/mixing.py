@@ -116,7 +116,8 @@ def plan_mixture(
     the tree, however large their source. The plan depends on `seed` but not on partitioning.
 
     Null is a source of its own, and the last. Null and empty texts have size 0, and a source without any size gets
-    no copies. Rows with equal source and doc_id, null included, are one document of their summed size. Other
+    no copies. Rows with equal source and doc_id, null included, are one document of their summed size. A text of
+    any length is counted and taken whole, so a very long one may leave its source that far off its target. Other
     columns are ignored, and an empty table has an empty plan.
     """
     if fan_in < 2:

@@ -45,10 +45,12 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow a hash of the key, so a shard is shuffled, and the rows that stay when shards are added keep their
     order. Nothing but the key matters: null, empty, long and equal texts are placed like any other. Rows with equal
-    keys, null included, share a shard and take neighbouring slots. An empty table stays empty.
+    keys, null included, share a shard and take neighbouring slots, in the order of a hash of their other columns. An
+    empty table stays empty.
     """
     placed = carry(rows, shard=shard_of(key, shards), place=F.xxhash64(F.lit("slot"), key), key=F.col(key))
-    numbered = running_total(placed, "shard", F.col("place"), F.lit(1), ties=["key"])
+    placed = placed.withColumn("digest", F.xxhash64(F.col("row").cast("string")))
+    numbered = running_total(placed, "shard", F.col("place"), F.lit(1), ties=["key", "digest"])
     return release(numbered.withColumnRenamed("before", "slot"), "shard", "slot")
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm.frames import uniform
 from orderloom.llm.mixing import apply_mixture, plan_mixture
 from tests.llm.support import document, documents, with_clashing_columns
 from tests.support import executed_plan, tuples
@@ -36,6 +37,30 @@ def test_every_source_is_met_to_within_one_document_through_a_deep_tree(spark):
     assert tuples(plan_mixture(rows.repartition(3), **options)) == tuples(plan)
 
 
+def test_the_tree_plays_the_same_duels_as_a_plain_loop(spark):
+    rows = spark.range(60).selectExpr("id AS doc_id", "'web' AS source", "1 + id * id % 997 AS words")
+    plan = plan_mixture(rows, [1], volume=1.37, size=F.col("words"), fan_in=8)
+    luck = F.array(*[uniform(F.lit(0), F.lit(level), "source", "doc_id") for level in (0, 1, "root")])
+    drawn = rows.select("words", F.xxhash64("doc_id"), "doc_id", F.pmod(F.xxhash64(F.lit(0), "doc_id"), 8), luck)
+    size, _, doc_id, leaf, luck = zip(*sorted(drawn.collect(), reverse=True))
+    mass = [1.37 % 1 * words for words in size]
+
+    def holder_of(players: list[int], level: int) -> int:
+        holder, *challengers = sorted(players)
+        for other in challengers:
+            total = mass[holder] + mass[other]
+            most, least = min(size[holder], total), total - min(size[other], total)
+            holder_wins = luck[other][level] < (mass[holder] - least) / (most - least)
+            winner, loser = (holder, other) if holder_wins else (other, holder)
+            mass[winner] = min(size[winner], total)
+            mass[loser], holder = total - mass[winner], loser if total >= size[winner] else winner
+        return holder
+
+    last = holder_of([holder_of([n for n in range(60) if leaf[n] == own], 0) for own in set(leaf)], 1)
+    mass[last] = size[last] * (luck[last][2] < mass[last] / size[last])
+    assert tuples(plan, "doc_id", "copies") == sorted((doc_id[n], 1 + mass[n] / size[n]) for n in range(60))
+
+
 def test_each_document_keeps_its_chance_whatever_its_size(spark):
     rows = spark.range(20_000).selectExpr(
         "id AS doc_id", "string(id DIV 5) AS source", "array(0, 1, 5, 20, 200)[id % 5] AS words"

@@ -45,6 +45,18 @@ def test_each_stage_takes_effect_and_passes_on_all_columns(spark, tmp_path):
     assert Counter(tokenizer.decode(own[:-1]) for own in ids.values()) == Counter(row.text for row in mixed)
 
 
+def test_the_later_stages_take_odd_rows_too(spark, tmp_path):
+    rows = [document(1, None, None, None), document(2, "", None, None), document(None, ADDRESS), CLEAN[4], CLEAN[4]]
+    given = with_clashing_columns(documents(spark, rows))
+    distinct, private, mixed, pieces = (
+        stage(spark, given, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert Counter(row.doc_id for row in distinct) == {1: 1, None: 1, 4: 1}
+    assert [row.doc_id for row in Counter(private) - Counter(given.collect())] == [None] and len(private) == 5
+    assert set(mixed) <= set(given.collect()) and {row.doc_id for row in mixed} == {None, 4}
+    assert {row.doc_id: row.ids for row in pieces if row.doc_id in (1, 2)} == dict.fromkeys((1, 2), bytes(4))
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:6]], ids=["empty", "small"])
 def test_a_run_writes_its_pieces_and_leaves_the_data_folder_alone(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -45,6 +45,12 @@ def test_slots_are_gapless_with_null_and_repeated_keys(spark):
     assert tuples(assign_shards(given.repartition(5), 3), "shard", "slot", "doc_id", "key") == found
 
 
+def test_rows_with_one_key_take_the_same_slots_however_they_arrive(spark):
+    rows = [document(7, str(number)) for number in range(30)]
+    forwards, backwards = (tuples(assign_shards(documents(spark, given), 3)) for given in (rows, rows[::-1]))
+    assert forwards == backwards
+
+
 def test_growing_moves_rows_only_into_the_new_shards(spark):
     rows = spark.range(900).toDF("doc_id")
     before, after = (dict(assign_shards(rows, shards).drop("slot").collect()) for shards in (4, 6))
