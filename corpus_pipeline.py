@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.orderloom.surrogates.secret=KEY \\
+        corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Every stage works on all that the one before it kept, and on whole texts of any length. All but the last return the
 columns that they were given, extra ones of any name included. An empty table stays empty.
@@ -98,5 +99,7 @@ if __name__ == "__main__":
     parser.add_argument("output", help="a new folder for the packed pieces")
     options = parser.parse_args()
     session = build_session()
+    if not session.conf.get(queries.KEY_SETTING, None):
+        parser.error(f"set {queries.KEY_SETTING}: with a public key, anyone could check a guess against the surrogates")
     with own_checkpoints(session):
         run(session, options.data, options.output)
