@@ -68,13 +68,14 @@ _NEXT = f"{_LINK}(?!{_TITLE}|{_any_of(DETECTORS)})"
 # Ordinary text that leaves the words on either side of it in one name.
 JOINT = rf"^(?:а?(?:{_LINK}|-)(?:\p{{Lu}}['’])?)?\z"
 
+_STUTTER = rf"(?<word>{_WORD}) \k<word>{_END}"
 _INVERTED = f"(?:{_CAPITALS}|{_either(LATIN.names['family'] + CYRILLIC.names['family'])}), {_GIVEN_NAME}"
 _CASED_RUN = rf"(?=\p{{Lu}}[\p{{LC}}'’-]{{1,64}}+[.,]?{_LINK}\p{{Lu}})" + _either(
     [
         rf"(?:{_TITLE}){{1,3}}(?:\p{{Lu}}\. ){{0,2}}{_WORD}(?:{_NEXT}{_WORD}){{0,2}}",
         f"(?:{_TITLE}){{1,3}}(?:{_GIVEN_NAME}{_LINK})?{_CAPITALS}",
         _INVERTED,
-        f"{_WORD}(?:{_NEXT}{_WORD}){{1,3}}",
+        f"(?!{_STUTTER}){_WORD}(?:{_NEXT}{_WORD}){{1,3}}",
         f"(?:{_GIVEN_NAME}{_NEXT}){{1,2}}(?:{_CAPITALS}|{_WORD})",
     ]
 )
