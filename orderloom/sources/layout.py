@@ -33,15 +33,21 @@ class Layout:
     def key(self) -> str:
         return self.schema.names[0]
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of one sorted file per month and bucket, or of several where that would be too large."""
-        key, rows = self.key, rows.selectExpr(*self.schema.names)
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """`rows` gathered for one file per month and bucket, or for several where that would be too large."""
+        rows = rows.selectExpr(*self.schema.names)
+        if not self.buckets:
+            return rows.hint("rebalance", "order_month")
+        bucketed = rows.withColumn("bucket", F.pmod(F.hash(self.key), self.buckets))
+        return bucketed.hint("rebalance", "order_month", "bucket").drop("bucket")
+
+    def writer(self, dealt: DataFrame) -> DataFrameWriter:
+        """A writer of sorted files with Bloom filters."""
+        key = self.key
         if self.buckets:
-            dealt = rows.withColumn("bucket", F.pmod(F.hash(key), self.buckets))
-            writer = dealt.hint("rebalance", "order_month", "bucket").drop("bucket").write
-            writer = writer.bucketBy(self.buckets, key).sortBy(key)
+            writer = dealt.write.bucketBy(self.buckets, key).sortBy(key)
         else:
-            writer = rows.hint("rebalance", "order_month").sortWithinPartitions("order_month", key).write
+            writer = dealt.sortWithinPartitions("order_month", key).write
         options = {
             "parquet.block.size": ROW_GROUP_BYTES,
             "parquet.bloom.filter.adaptive.enabled": True,
@@ -55,10 +61,10 @@ class Layout:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write `rows` to a new folder. Spark writes buckets only for a catalog table, which is then forgotten."""
         if not self.buckets:
-            self.writer(rows).save(path)
+            self.writer(self.dealt(rows)).save(path)
             return
         name = f"orderloom_staged_{uuid.uuid4().hex}"
-        self.writer(rows).option("path", qualified(rows.sparkSession, path)).saveAsTable(name)
+        self.writer(self.dealt(rows)).option("path", qualified(rows.sparkSession, path)).saveAsTable(name)
         rows.sparkSession.sql(f"DROP TABLE {name}")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
