@@ -137,7 +137,7 @@ def test_held_out_accuracy_on_the_sample(spark, sample_data):
 
 def test_a_header_that_all_texts_share_costs_neither_accuracy_nor_documents(spark, sample_data):
     # A made-up menu and cookie line.
-    header = "Home | News | About us | Contact | Sign in. We use cookies to improve your visit and to count readers. " * 2
+    header = "Home | News | About us | Contact | Sign in. We use cookies to improve your visit and count readers. " * 2
     texts = queries.read_table(spark, str(sample_data / "sf0.1"), "documents")
     texts = texts.withColumn("text", F.concat(F.lit(header), "text"))
     model = learn_languages(texts.where("doc_id % 4 > 0"))
