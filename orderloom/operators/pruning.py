@@ -22,7 +22,7 @@ ISSUE_YEAR = len("#yyyy")
 # Ids that need more ranges than this are too scattered for skipping to pay; they are joined instead.
 MAX_RANGES = 4
 
-# The most ids that are named to a scan. Each passes one Bloom filter in a thousand by chance, so more would skip little.
+# The most ids that are named to a scan. Each passes one Bloom filter in a thousand by chance, so more skip little.
 MAX_NAMED = 250
 
 

@@ -18,7 +18,7 @@ WITH arrivals AS (
 )
 SELECT order_month, delivery AS written_by, len(winners) AS line_count,
     lead(delivery) OVER (PARTITION BY order_month ORDER BY delivery) AS replaced_by,
-    CASE WHEN replaced_by IS NULL THEN 'current' WHEN year(replaced_by) = year(delivery) THEN 'removed' ELSE 'listed' END
-        AS state
+    CASE WHEN replaced_by IS NULL THEN 'current'
+        WHEN year(replaced_by) = year(delivery) THEN 'removed' ELSE 'listed' END AS state
 FROM changes
 QUALIFY winners IS NOT NULL

@@ -6,9 +6,12 @@ WITH latest_files AS (
     FROM usable_rows JOIN latest_files USING (order_id, source_file)
     QUALIFY load_position = max(load_position) OVER (PARTITION BY order_id, product_name, variant)
 ), views AS (
-    SELECT order_id, is_latest, first(order_month ORDER BY load_position) AS order_month, bool_or(state = 'sale') AS sale,
+    SELECT order_id, is_latest, first(order_month ORDER BY load_position) AS order_month,
+        bool_or(state = 'sale') AS sale,
         coalesce(first(order_total ORDER BY load_position) FILTER (state = 'sale'), 0)::DECIMAL(18, 2) AS rev
-    FROM (SELECT *, false AS is_latest FROM merged_lines UNION ALL BY NAME SELECT *, true AS is_latest FROM latest_lines)
+    FROM (
+        SELECT *, false AS is_latest FROM merged_lines UNION ALL BY NAME SELECT *, true AS is_latest FROM latest_lines
+    )
     GROUP BY order_id, is_latest
 ), leftovers AS (
     SELECT order_id, count(*) AS lines FROM (
