@@ -79,8 +79,12 @@ class ChatTemplate:
 
 
 def _concatenated(pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """Join the `formatted` pieces of each group by `position`, and shift their `loss_spans` to match."""
-    so_far = Window.partitionBy(*keys).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    """Join the `formatted` pieces of each group by `position`, and shift their `loss_spans` to match.
+
+    The window goes without the score. With a double among its keys, Spark would shuffle again for the aggregation.
+    """
+    exact_keys = [key for key in keys if key != "score"]
+    so_far = Window.partitionBy(*exact_keys).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     shifted = pieces.withColumn("shift", F.zeroifnull(F.sum(F.octet_length("formatted")).over(so_far))).withColumn(
         "loss_spans", F.expr("transform(loss_spans, span -> struct(int(span.start + shift) AS start, span.length))")
     )
