@@ -8,13 +8,16 @@ in bookkeeping. Three folders each gain one part per batch:
   do (weight -1);
 - `result`: the result after applying those entries.
 
-A part depends only on the batch and on earlier parts, so a replayed batch rewrites it with the same rows. Where
-each result part is complete in itself, a run removes the parts that it wrote once no replay can need them.
+A part depends only on the batch and on earlier parts, so a replayed batch rewrites it with the same rows.
+
+Old parts are folded together, which drops superseded line versions and entries that cancel out. What a batch reads
+thus follows the number of orders, however often they were exported. A run removes the parts that it wrote itself once
+no replay can need them, and lists those of earlier runs in `removable.json` whenever it folds.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,72 +31,38 @@ from orderloom.schema import LINE_KEY, ORIGIN_COLUMNS, STATUS_COLUMNS
 from orderloom.shop import CORE_COLUMNS
 from orderloom.sources import storage
 from orderloom.streaming import arrivals
+from orderloom.streaming.batch_table import BatchTable, Part
 
-
-@dataclass(frozen=True)
-class BatchTable:
-    """A Parquet table with one partition per batch."""
-
-    spark: SparkSession
-    path: str
-    _removers: dict[int, Callable[[], object]] = field(default_factory=dict, init=False, compare=False)
-
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the part of one batch and read it back."""
-        self._removers.setdefault(batch_id, storage.claim_folder(self.spark, self._part(batch_id)))
-        rows.write.parquet(self._part(batch_id), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self._part(batch_id))
-
-    def drop_own_parts(self, before: int) -> None:
-        """Remove the parts of earlier batches that this object made. Those of earlier runs stay."""
-        for batch_id in [batch_id for batch_id in self._removers if batch_id < before]:
-            self._removers.pop(batch_id)()
-
-    def through(self, batch_id: int, like: DataFrame) -> DataFrame:
-        """The rows of all batches up to and including one, with the columns of `like`."""
-        rows = self.spark.read.schema(like.schema).parquet(self.path)
-        return rows.where(f"batch <= {batch_id:d}").selectExpr(*like.columns)
-
-    def of(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.spark.read.parquet(self._part(batch_id))
-
-    def finished_parts(self) -> DataFrame:
-        """The rows of all complete parts, each with its `batch`."""
-        newest = self.last_finished()
-        return self.through(newest, like=self.of(newest).withColumn("batch", F.lit(newest)))
-
-    def last_finished(self) -> int:
-        """The newest batch whose part is complete."""
-        names = storage.list_folder(self.spark, self.path)
-        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        for batch_id in sorted(batches, reverse=True):
-            if storage.exists(self.spark, f"{self._part(batch_id)}/_SUCCESS"):
-                return batch_id
-        raise FileNotFoundError(f"no batch has been written to {self.path} yet")
-
-    def _part(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def _credited(contributions: DataFrame) -> DataFrame:
     return contributions.selectExpr("*", "1L AS weight")
 
 
+def _by_order(rows: DataFrame) -> DataFrame:
+    """Sorted files let a batch skip the pages of orders that it does not affect."""
+    return rows.sortWithinPartitions("order_id")
+
+
 class LiveView(ABC):
     """A result kept in `folder`. By default it is the sums of `amounts` and the number of orders per `keys`.
 
-    `columns` are those that a view needs of a line beyond its key, time and status.
+    `columns` are those that a view needs of a line beyond its key, time and status. Every `fan_in` parts are folded
+    into one; a view should keep the number with which it began.
     """
 
     columns: ClassVar[tuple[str, ...]]
     keys: ClassVar[tuple[str, ...]]
     amounts: ClassVar[tuple[str, ...]] = ()
-    parts_are_complete: ClassVar[bool] = True
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("it takes at least two parts to fold")
+        self.spark = spark
         self.folder = folder
         self.rules = rules
+        self.fan_in = fan_in
         self.versions = BatchTable(spark, f"{folder}/versions")
         self.ledger = BatchTable(spark, f"{folder}/ledger")
         self.result = BatchTable(spark, f"{folder}/result")
@@ -120,12 +89,33 @@ class LiveView(ABC):
 
     def absorb(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw rows. Batches are numbered from 0 without gaps."""
+        for table, combine in self.folded_tables().items():
+            table.fold(batch_id, self.fan_in, combine)
         lines = merge_exports(raw).selectExpr(*CORE_COLUMNS, "product_name", "variant", *self.columns)
         arrived = self.record(lines, batch_id)
         entries = self.ledger.write(batch_id, self._entries(arrived, batch_id))
         self.result.write(batch_id, self.apply(entries, batch_id))
-        if self.parts_are_complete:
-            self.result.drop_own_parts(before=batch_id - 1)
+        for table, needed in self._needed_parts(batch_id).items():
+            table.drop_own_parts(needed)
+        if batch_id and batch_id % self.fan_in == 0:
+            report = "\n".join(json.dumps({"folder": folder}) for folder in self.removable())
+            storage.write_text(self.spark, f"{self.folder}/removable.json", report)
+
+    def folded_tables(self) -> dict[BatchTable, Combine]:
+        """The tables of which every part counts, and how the rows of several parts are reduced."""
+        return {
+            self.versions: lambda versions: _by_order(latest_versions(versions)),
+            self.ledger: lambda entries: _by_order(self._netted(entries)),
+        }
+
+    def removable(self) -> list[str]:
+        """The folders that neither the result nor a replay needs any more. They are left for you to delete."""
+        needed = self._needed_parts(self.result.last_finished())
+        return sorted(folder for table, parts in needed.items() for folder in table.other_folders(parts))
+
+    def _needed_parts(self, batch_id: int) -> dict[BatchTable, list[Part]]:
+        newest_results = {self.result: self.result.parts(batch_id, first=max(batch_id - 1, 0))}
+        return newest_results | {table: table.parts(batch_id) for table in self.folded_tables()}
 
     def record(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Store the merged lines of a batch and read them back."""
@@ -139,12 +129,11 @@ class LiveView(ABC):
         affected = self.affected(arrived, batch_id)
         credits = _credited(self.contributions(affected.pick(versions), versions))
         booked = affected.pick(self.ledger.through(batch_id - 1, like=credits))
-        return (
-            credits.unionByName(booked.withColumn("weight", -booked.weight))
-            .groupBy("order_id", *self.keys, *self.amounts)
-            .agg(F.sum("weight").alias("weight"))
-            .where("weight <> 0")
-        )
+        return self._netted(credits.unionByName(booked.withColumn("weight", -booked.weight)))
+
+    def _netted(self, entries: DataFrame) -> DataFrame:
+        alike = entries.groupBy("order_id", *self.keys, *self.amounts)
+        return alike.agg(F.sum("weight").alias("weight")).where("weight <> 0")
 
     def affected(self, arrived: DataFrame, batch_id: int) -> Orders:
         """The orders whose contribution the `arrived` lines may change."""

@@ -23,7 +23,8 @@ from orderloom.operators.reorders import (
     reorder_deductions,
 )
 from orderloom.sources.storage import checkpoint
-from orderloom.streaming.live_view import BatchTable, LiveView
+from orderloom.streaming.batch_table import BatchTable
+from orderloom.streaming.live_view import Combine, LiveView
 
 
 class DailyRevenue(LiveView):
@@ -89,7 +90,10 @@ class AgentRevenue(LiveView):
     @cached_property
     def links(self) -> BatchTable:
         """Every mentioned `order_id`, with the `dependant` order that mentions it."""
-        return BatchTable(self.versions.spark, f"{self.folder}/links")
+        return BatchTable(self.spark, f"{self.folder}/links")
+
+    def folded_tables(self) -> dict[BatchTable, Combine]:
+        return super().folded_tables() | {self.links: lambda links: links.drop("batch").distinct()}
 
     def record(self, lines: DataFrame, batch_id: int) -> DataFrame:
         numbers = F.nullif(F.array_join(mentioned_orders(), " "), F.lit(""))
@@ -130,7 +134,13 @@ class CustomerHistory(LiveView):
     cell = ("customer_id", "order_month")
     keys = (*cell, "order_ts")
     amounts = ("order_total",)
-    parts_are_complete = False
+
+    def folded_tables(self) -> dict[BatchTable, Combine]:
+        return super().folded_tables() | {self.result: self._newest_cells}
+
+    def _newest_cells(self, parts: DataFrame) -> DataFrame:
+        """A cell without orders stays, as it hides what an older part says."""
+        return first_within(parts, self.cell, [F.desc("batch")])
 
     def contributions(self, own: DataFrame, versions: DataFrame) -> DataFrame:
         return identified(self.orders(own)).select("order_id", *self.keys, *self.amounts)
@@ -156,7 +166,7 @@ class CustomerHistory(LiveView):
         return side_by_side(beginnings, totals, keys=self.cell)
 
     def read(self) -> DataFrame:
-        cells = first_within(self.result.finished_parts(), self.cell, [F.desc("batch")]).where("orders > 0")
+        cells = self._newest_cells(self.result.finished_parts()).where("orders > 0")
         earliest = F.sort_array(F.concat(F.collect_list("first_ts"), F.collect_list("second_ts")))
         return cells.groupBy("customer_id").agg(
             F.min("first_ts").alias("first_order_ts"),
