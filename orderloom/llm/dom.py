@@ -5,7 +5,7 @@ single child is merged into it. What the markup says about a node is kept as a s
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -30,7 +30,7 @@ TAG_CUES = {
     "division": "div center",
 }
 
-# Cues from the words of class, id, role and itemprop.
+# Cues from the words of class, id, role and itemprop, and from an aria-label of one word.
 WORD_CUES = {
     "content": "article content main post entry story text body prose",
     "menu": "nav navbar navigation menu menubar breadcrumb crumb pagination pager toolbar topnav skip",
@@ -75,6 +75,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that say what an element has or is about, not what it is.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S*")
+# Names made by a hash, in which letters follow digits, spell words only by chance. Sizes such as 300x250 are none.
+_GENERATED = re.compile(r"(?<![a-z0-9])[a-z0-9]*[0-9](?!x[0-9])[a-z][a-z0-9]*", re.I)
+# The captions of comment sections, in some common languages.
+_COMMENTS_CAPTION = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments|commentaires|kommentare|comentarios|commenti|комментарии|留言|评论|コメント)"
+    r"(?: ?\(\d+\))?:?|\d+ (?:comment|reply|replies|responses?)|leave a (?:comment|reply)",
+    re.I,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -91,16 +99,16 @@ def _decoded(source: str) -> str:
 
 def _word_cues(names: str) -> int:
     cues = 0
-    for word in map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names))):
+    for word in map(str.lower, _NAME_WORD.findall(_GENERATED.sub("", _MODIFIER.sub("", names)))):
         cues |= _WORDS.get(word) or _WORDS.get(word.removesuffix("s"), 0)
     return cues
 
 
-def _attribute_cues(attributes: str) -> int:
+def _attribute_cues(attributes: str, naming: tuple[str, ...]) -> int:
     cues = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
+        if name in naming and (name != "aria-label" or " " not in value):
             cues |= _word_cues(value)
         elif name == "href":
             cues |= CUES["link"]
@@ -133,20 +141,25 @@ class Page:
 
 @dataclass
 class _Element:
-    """An open element. `style` holds the cues that its text inherits. An inline one lies in the `block` around it."""
+    """An open element. `style` holds the cues that its text inherits. An inline one lies in the `block` around it.
+
+    It is `overdue` if its end tag came inside a block that it holds.
+    """
 
     name: str
     cues: int
     style: int
     block: "_Element | None" = None
     children: list[int] = field(default_factory=list)
+    overdue: bool = False
 
 
 class _Builder:
     """Turns tags and text into a page, whichever end tags are missing or stray."""
 
     def __init__(self):
-        self.page, self.stack, self.open_names, self.run = Page(), [_Element("", 0, 0)], Counter(), []
+        self.page, self.stack, self.run = Page(), [_Element("", 0, 0)], []
+        self.open = defaultdict(list, {"": self.stack.copy()})
 
     @property
     def block(self) -> _Element:
@@ -166,10 +179,21 @@ class _Builder:
                     cues, linked = cues & style, linked + visible * bool(style & CUES["link"])
             self.block.children.append(self.page.add(cues, text, min(linked / len(text), 1)))
 
+    def naming(self, name: str) -> tuple[str, ...]:
+        """The attributes that tell a new element's role. Classes in code colour it, and a heading's id is its topic."""
+        if self.block.name == "pre":
+            return ()
+        if "heading" in (_family(name), self.block.name):
+            return "class", "role", "itemprop"
+        return "class", "id", "role", "itemprop", "aria-label"
+
     def start(self, name: str, attributes: str) -> None:
-        is_block = name in _BLOCKS or "-" in name
-        cues = (_BLOCKS.get(name) or _word_cues(name) if is_block else 0) | _attribute_cues(attributes)
+        cues = _word_cues(name) if "-" in name else _BLOCKS.get(name, 0)
+        is_block = cues > 0 or ("-" in name and self.block.name not in ("p", "heading"))
+        cues |= _attribute_cues(attributes, self.naming(name)) if attributes else 0
         cues |= CUES["hidden"] * (name in _UNSHOWN)
+        if cues & CUES["subheading"]:
+            cues &= ~CUES["masthead"]
         name = _family(name)
         if is_block:
             self.end_run()
@@ -181,25 +205,33 @@ class _Builder:
             self.end(name)
         style = self.stack[-1].style | (cues & CUES["hidden"] if is_block else cues)
         self.stack.append(_Element(name, cues, style, None if is_block else self.block))
-        self.open_names[name] += 1
+        self.open[name].append(self.stack[-1])
 
     def end(self, name: str) -> None:
+        """End the innermost element of this name. A visible inline one waits for the blocks that it holds."""
         if name in _BLOCKS:
             self.end_run()
-        name = _family(name)
-        open_before = self.open_names[name]
-        while open_before and self.open_names[name] == open_before:
+        if not (alike := self.open[_family(name)]):
+            return
+        element, open_before = alike[-1], len(alike)
+        holds_block = element.block is not None and element.block is not self.block
+        if holds_block and name not in _BLOCKS and not element.cues & CUES["hidden"]:
+            alike.pop().overdue = True
+        while len(alike) == open_before:
             self.pop()
 
     def pop(self) -> None:
         if self.stack[-1].block is None:
             self.end_run()
         element = self.stack.pop()
-        self.open_names[element.name] -= 1
+        self.open[element.name].pop()
+        while self.stack and self.stack[-1].overdue:
+            self.stack.pop()
         if element.children:
             node = element.children[0]
             if len(element.children) > 1:
-                node = self.page.add(0)
+                is_caption = not self.page.link_shares[node] and _COMMENTS_CAPTION.fullmatch(self.page.texts[node])
+                node = self.page.add(CUES["comments"] if is_caption else 0)
                 for child in element.children:
                     self.page.parents[child] = node
             self.page.cues[node] |= element.cues

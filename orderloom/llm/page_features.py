@@ -1,6 +1,6 @@
 """What the extraction model sees of each node: its markup, its share of the page's prose, and its place.
 
-No feature depends on the words of a text, so one model serves all languages.
+Apart from the caption of a comment section, no feature depends on words, so one model serves all languages.
 """
 
 from collections.abc import Sequence

@@ -56,6 +56,27 @@ PAGES = {
         <CENTER>Copyright &copy; Site</CENTER>""",
         ["A title", ONE, TWO],
     ),
+    "comments known by their caption": (
+        f"<nav>{MENU}</nav><article>{STORY}</article><section><h3>2 replies</h3><p>{THREE}<p>{OTHER}</section>",
+        ["A title", ONE, TWO],
+    ),
+    "one comment inside the article": (
+        f"<article>{STORY}<section><h2>Kommentare (1)</h2><article><header>Kati</header><p>{THREE}</article></section>",
+        ["A title", ONE, TWO],
+    ),
+    "generated names": (
+        f'<ul>{MENU}</ul><div><h1>A title</h1><p class="e3ad91f">{ONE}<p id="7ad4">{TWO}<p class="ad300x250">{OTHER}',
+        ["A title", ONE, TWO],
+    ),
+    "names that are no roles": (
+        f"""<nav>{MENU}</nav><article>{STORY}<h2 id="social-life">Social life</h2><p>{THREE}
+        <h2 class="section-header"><span id="Reactions">Reactions</span></h2><pre><i class="comment"># add</i></pre>""",
+        ["A title", ONE, TWO, "Social life", THREE, "Reactions", "# add"],
+    ),
+    "a label for screen readers": (
+        f'<div role="main">{STORY}<div aria-label="Advertisement">{OTHER}</div><p>{THREE}</p></div>',
+        ["A title", ONE, TWO, THREE],
+    ),
     "all in one form": (f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>{OTHER}</footer>", ["A title", ONE, TWO]),
     "thousands of comments": (
         f'<article>{STORY}<div class="comments">{COMMENT * 3000}</div></article>',
@@ -94,14 +115,18 @@ def extracted(model, pages) -> list[str]:
         ('<p hidden>a<p>b<span style="display: none">c</span><select><option>d</select>e<svg/>f', ["bef"]),
         ("\ufeff<!DOCTYPE html></div><h1>a</h2>b<br/>c<img alt=d><script>e", ["a", "b", "c"]),
         ("&am<b>p;</b> &#" + "0" * 9000 + "65; &#" + "9" * 9000 + ";<p class='cut", ["&amp; A �"]),
+        ("<a name=top><b><p>a</b> b <a href=/>c</a> d</p>e<button><div>f</button>g", ["a b c d", "e", "g"]),
+        ("<p>a <local-time>b</local-time> c<site-footer>d</site-footer></p><my-card>e</my-card>f", ["a b c", *"def"]),
     ],
-    ids=["references", "raw text", "hidden", "stray tags", "broken"],
+    ids=["references", "raw text", "hidden", "stray tags", "broken", "misnested", "custom elements"],
 )
 def test_the_blocks_of_a_page(source, blocks):
     assert list(filter(None, parse_page(source).texts)) == blocks
 
 
-@pytest.mark.parametrize("scrap", ["<", "<a ", "<!--", "<b>x", "</i>", "<p a='", "<ul><li>x", "&#1", "<div id=x>x"])
+@pytest.mark.parametrize(
+    "scrap", ["<", "<a ", "<!--", "<b>x", "</i>", "<p a='", "<ul><li>x", "&#1", "<div id=x>x", "<b><nav id=ad></b>x"]
+)
 def test_time_follows_length_however_a_page_is_broken(scrap):
     started = time.process_time()
     parse_page(scrap * 50_000)
