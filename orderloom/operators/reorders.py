@@ -30,6 +30,12 @@ def order_links(rows: DataFrame) -> DataFrame:
     return noted.select("order_id", F.explode(mentioned_orders()).alias("mentioned"))
 
 
+def with_bare_notes(rows: DataFrame) -> DataFrame:
+    """`rows` with notes cut down to the order numbers in them, all in `order_note`, which is null without any."""
+    numbers = F.nullif(F.array_join(mentioned_orders(), " "), F.lit(""))
+    return rows.withColumns({"order_note": numbers, "admin_note": F.lit(None).cast("string")})
+
+
 def linked_orders(rows: DataFrame) -> DataFrame:
     """The ids at either end of a link. They are few, and mentions, deductions and chains depend on no others."""
     return order_links(rows).selectExpr("explode(array(order_id, mentioned)) AS order_id")

@@ -227,12 +227,16 @@ class PreparedShop(Shop):
         flagged = shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS, is_sale(shop.rules).alias("is_sale"))
         super().__init__(flagged, shop.plan, shop.rules, shop.as_of)
         self.folder, self._source = folder, shop
-        _, self.deductions = run_together(shop.spark, self._sum_up, lambda: store(shop.deductions, folder))
+        _, self.deductions = run_together(shop.spark, self._sum_up, lambda: store(self._deduct(), folder))
 
     @cached_property
     def sales(self) -> DataFrame:
         return self.rows.where("is_sale")
 
+    def _deduct(self) -> DataFrame:
+        """Work out the deductions."""
+        return self._source.deductions
+
     def _sum_up(self) -> None:
         """Work out the orders, the customers and the facts about all lines."""
         if isinstance(self._source, ExportShop):

@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.attribution import mentioned_orders
 from orderloom.functions.dates import day_of, end_of_day, hours_between, seconds_between
 from orderloom.functions.numeric import whole
 from orderloom.functions.status import is_unpaid
@@ -21,6 +20,7 @@ from orderloom.operators.reorders import (
     linked_orders,
     order_links,
     reorder_deductions,
+    with_bare_notes,
 )
 from orderloom.sources.storage import checkpoint
 from orderloom.streaming.batch_table import BatchTable
@@ -96,9 +96,7 @@ class AgentRevenue(LiveView):
         return super().folded_tables() | {self.links: lambda links: links.drop("batch").distinct()}
 
     def record(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        numbers = F.nullif(F.array_join(mentioned_orders(), " "), F.lit(""))
-        notes = {"order_note": numbers, "admin_note": F.lit(None).cast("string")}
-        arrived = super().record(lines.withColumns(notes), batch_id)
+        arrived = super().record(with_bare_notes(lines), batch_id)
         self.links.write(batch_id, _mentions(arrived))
         return arrived
 

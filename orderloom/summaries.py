@@ -21,12 +21,12 @@ from orderloom.functions.text import any_of
 from orderloom.operators.joins import shuffled
 from orderloom.operators.lines import customer_lifetimes, newest_order_ts, order_summaries, valid_lines, whole_lifetimes
 from orderloom.operators.pruning import Orders
-from orderloom.operators.reorders import linked_orders
+from orderloom.operators.reorders import DEDUCTION_COLUMNS, linked_orders, reorder_deductions, with_bare_notes
 from orderloom.periods import Period
 from orderloom.rules import DEFAULT_RULES, Rules
-from orderloom.schema import HEADER_COLUMNS
+from orderloom.schema import HEADER_COLUMNS, LINE_KEY, NOTE_COLUMNS
 from orderloom.session import run_together
-from orderloom.shop import PreparedShop, Shop
+from orderloom.shop import CORE_COLUMNS, PreparedShop, Shop
 from orderloom.sources import storage
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.retention import Run
@@ -99,8 +99,14 @@ class OrderSummary(MonthSummary):
         return fresh.where(F.col("order_month").isin(*months)).unionByName(untouched), months
 
 
+def _mentions(lines: DataFrame) -> DataFrame:
+    """The few `lines` whose notes mention an order, with just those order numbers as their notes."""
+    noted = with_bare_notes(lines.where(any_of(map(F.isnotnull, NOTE_COLUMNS)))).where("order_note IS NOT NULL")
+    return noted.select(*LINE_KEY, *NOTE_COLUMNS, "order_month")
+
+
 class Summaries:
-    """What reports need of all history: `orders`, and per month the sums of each customer and product.
+    """What reports need of all history: `orders`, `mentions`, and per month the sums of each customer and product.
 
     They depend on which statuses make a sale, so each such vocabulary has summaries of its own.
     """
@@ -120,15 +126,22 @@ class Summaries:
         self.customer_orders = MonthSummary.at(f"{folder}/customer_orders", self.orders.table, by_month)
         self.customer_lines = MonthSummary.at(f"{folder}/customer_lines", lines, lambda rows: by_month(sales(rows)))
         self.products = MonthSummary.at(f"{folder}/products", lines, last_sales)
+        self.mentions = MonthSummary.at(f"{folder}/mentions", lines, _mentions)
 
     @property
     def tables(self) -> list[MonthTable]:
         """The tables in which the summaries are kept."""
-        return [summary.table for summary in (self.orders, self.customer_orders, self.customer_lines, self.products)]
+        summaries = self.orders, self.customer_orders, self.customer_lines, self.products, self.mentions
+        return [summary.table for summary in summaries]
 
     def refresh(self, run: Run | None = None) -> set[date]:
         """Bring all summaries up to date, and return the months of which any was rebuilt."""
-        run, lines = run or Run(), self.orders.source
+        run, spark = run or Run(), self.orders.source.spark
+        return set().union(*run_together(spark, partial(self.refresh_sales, run), partial(self.mentions.refresh, run)))
+
+    def refresh_sales(self, run: Run) -> set[date]:
+        """`refresh` for all but the mentions, on which none of the others depends."""
+        lines = self.orders.source
         rebuilt = run_together(
             lines.spark,
             lambda: self.orders.refresh(run) | self.customer_orders.refresh(run),
@@ -161,10 +174,29 @@ class StoredShop(Shop):
 class SummarisedShop(PreparedShop):
     """A stored shop prepared from its summaries, after those of the months in `rebuilt` were brought up to date."""
 
+    def __init__(self, shop: StoredShop, folder: str):
+        self._summaries, self._run = Summaries(shop.table, shop.rules), Run()
+        super().__init__(shop, folder)
+
+    @property
+    def linked_lines(self) -> DataFrame:
+        """The notes come from the summary, so those of a month are read and searched only when it changes."""
+        mentions, line = self._summaries.mentions.table.read(), F.struct(*LINE_KEY).alias("line")
+        lines = self._source.lines_of_orders(linked_orders(mentions)).drop(*NOTE_COLUMNS)
+        return lines.select("*", line).join(shuffled(mentions.select(line, *NOTE_COLUMNS)), "line", "left")
+
+    def _deduct(self) -> DataFrame:
+        self._summaries.mentions.refresh(self._run)
+        linked = storage.checkpoint(self.linked_lines.select(*CORE_COLUMNS, *DEDUCTION_COLUMNS))
+        return reorder_deductions(linked, self.rules)
+
     def _sum_up(self) -> None:
-        summaries = Summaries(self._source.table, self.rules)
+        summaries = self._summaries
         self.rebuilt, self.newest_line_ts, self.line_count = run_together(
-            self.spark, summaries.refresh, lambda: newest_order_ts(_newest_month(self._source.table)), self.lines.count
+            self.spark,
+            partial(summaries.refresh_sales, self._run),
+            lambda: newest_order_ts(_newest_month(self._source.table)),
+            self.lines.count,
         )
         self.orders = summaries.orders.table.read()
         self.product_sales = summaries.products.table.read()

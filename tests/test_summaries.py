@@ -14,7 +14,15 @@ from orderloom.sources.month_table import MonthTable
 from orderloom.sources.tables import open_shop_with_plan
 from orderloom.summaries import Summaries
 from tests.messy_shop import messy_shop
-from tests.support import SOME_TIME, assert_matches_definition, line, shop_of, tuples, write_data_folder
+from tests.support import (
+    SOME_TIME,
+    assert_matches_definition,
+    line,
+    order_id,
+    shop_of,
+    tuples,
+    write_data_folder,
+)
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2026, month, 1) for month in range(1, 5))
 
@@ -54,6 +62,23 @@ def test_only_changed_months_are_rebuilt_even_where_an_order_spans_two(lines):
     assert refreshed(lines) == {MARCH, APRIL}
 
 
+def test_deductions_follow_a_change_in_another_month_without_reading_old_notes(spark, lines, capsys):
+    def prepared():
+        return StoredShop(lines).prepared(storage.new_folder(spark, "report"))
+
+    stone = {"sku": "S", "line_price": 600}
+    reentered = line(6, "2026-03-02", 900, campaign="客服", admin_note=f"replaces {order_id(5)}", **stone)
+    upsert(lines, "b.csv", line(5, "2026-02-20", **stone), reentered)
+    assert tuples(prepared().deductions) == []
+    upsert(lines, "c.csv", line(5, "2026-02-20", order_status="取消", **stone))
+    shop = prepared()
+    assert tuples(shop.deductions) == [(order_id(6), 600)] and shop.rebuilt == {FEBRUARY}
+
+    shop.linked_lines.explain("formatted")
+    (line_scan,) = [row for row in capsys.readouterr().out.splitlines() if "ReadSchema" in row and "sku" in row]
+    assert "_note" not in line_scan
+
+
 def test_a_month_that_loses_lines_behind_a_stopped_refresh_is_noticed(spark, lines, monkeypatch):
     Summaries(lines).refresh()
     lines.replace(shop_of(spark, [line(4, "2026-04-04")]).lines, [FEBRUARY])
