@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of
 from orderloom.functions.text import any_of
-from orderloom.operators.joins import shuffled
+from orderloom.operators.joins import broadcast_if_few, shuffled
 from orderloom.operators.lines import customer_lifetimes, newest_order_ts, order_summaries, valid_lines, whole_lifetimes
 from orderloom.operators.pruning import Orders
 from orderloom.operators.reorders import DEDUCTION_COLUMNS, linked_orders, reorder_deductions, with_bare_notes
@@ -79,24 +79,37 @@ class MonthSummary:
 class OrderSummary(MonthSummary):
     """One row per order, in the month of its header.
 
-    An order's lines may lie in several months, so a stale month can change a row that is stored in another. All
-    orders that have or had a line in it are summed up again, and another month is rewritten only if a row differs.
+    An order's lines may lie in several months, so a stale month can change a row that is stored in another. The few
+    such orders are summed up again from all their lines, and another month is rewritten only if a row differs. The
+    other orders need no lines but those of the stale months.
     """
 
-    def _rebuilt(self, stale: set[date], folder: str) -> tuple[DataFrame, set[date]]:
-        stored, lines, is_stale = self.table.read(), self.source.read(), F.col("order_month").isin(*stale)
+    def _crossing(self, stale: set[date]) -> DataFrame:
+        """The ids of at least the orders that have or had a sale in a `stale` month, and have one in any other.
+
+        The other months are as they were, so the stored rows tell which orders have sales there.
+        """
+        in_one_month = F.expr("trunc(date(first_line_ts), 'month') = trunc(date(last_line_ts), 'month')")
+        outside = self.table.read().where(~(F.col("order_month").isin(*stale) & in_one_month))
         reached_into = any_of(
             F.expr(f"first_line_ts < TIMESTAMP_NTZ '{month.end}' AND last_line_ts >= TIMESTAMP_NTZ '{month.start}'")
             for month in map(Period.months, stale)
         )
-        touched = Orders(lines.where(is_stale).select("order_id").union(stored.where(reached_into).select("order_id")))
-        fresh = storage.store(self.summarise(touched.pick(lines)).select(*stored.columns), folder)
-        elsewhere = fresh.where(~is_stale).unionByName(touched.pick(stored.where(~is_stale)))
+        reaches_now = Orders(self.source.read(stale)).pick(outside.where(~reached_into).select("order_id"))
+        return outside.where(reached_into).select("order_id").union(reaches_now)
+
+    def _rebuilt(self, stale: set[date], folder: str) -> tuple[DataFrame, set[date]]:
+        crossing, own = Orders(storage.store(self._crossing(stale), folder)), self.summarise(self.source.read(stale))
+        if not crossing.occurrences:
+            return own, stale
+        stored, is_stale = self.table.read(), F.col("order_month").isin(*stale)
+        fresh = storage.store(self.summarise(crossing.pick(self.source.read())).select(*stored.columns), folder)
+        elsewhere = fresh.where(~is_stale).unionByName(crossing.pick(stored.where(~is_stale)))
         changed = elsewhere.groupBy(*stored.columns).count().where("count = 1")
         others = changed.agg(F.collect_set("order_month")).first()[0]
-        untouched = self.table.read(others).join(shuffled(touched.ids.distinct()), "order_id", "left_anti")
-        months = stale.union(others)
-        return fresh.where(F.col("order_month").isin(*months)).unionByName(untouched), months
+        ids, months = broadcast_if_few(crossing.ids, crossing.occurrences), stale.union(others)
+        rest = own.unionByName(self.table.read(others)).join(ids, "order_id", "left_anti")
+        return fresh.where(F.col("order_month").isin(*months)).unionByName(rest), months
 
 
 def _mentions(lines: DataFrame) -> DataFrame:

@@ -60,6 +60,8 @@ def test_only_changed_months_are_rebuilt_even_where_an_order_spans_two(lines):
     assert refreshed(lines) == {JANUARY, FEBRUARY}
     upsert(lines, "d.csv", line(3, "2026-04-01", order_status="取消"))
     assert refreshed(lines) == {MARCH, APRIL}
+    upsert(lines, "e.csv", line(2, "2026-04-02", 7, "Box"))
+    assert refreshed(lines) == {FEBRUARY, APRIL}
 
 
 def test_deductions_follow_a_change_in_another_month_without_reading_old_notes(spark, lines, capsys):
