@@ -52,20 +52,19 @@ def _quote_states(ranges: DataFrame) -> DataFrame:
 def cut_at_records(ranges: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Pieces of whole records out of `count` stored `ranges`, and the files that end inside a quoted cell.
 
-    Ranges and pieces both have source_file, part, the file's header and the bytes of the `piece`. A file that leaves a
-    quote open gives no pieces, so a stray quote never draws the rest of its file into one task.
+    Ranges and pieces both have source_file, a part that rises through the file, and the bytes of the `piece`. A file
+    that leaves a quote open gives no pieces, so a stray quote never draws the rest of its file into one task.
     """
     tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, count // RANGES_PER_TASK)
     states = checkpoint(_quote_states(ranges.repartition(tasks, *_RANGE)))
     halves = ranges.join(broadcast_if_few(states.where("NOT left_open"), count), _RANGE).selectExpr(
         "source_file",
-        "header",
         "part AS place",
         """inline(array(struct(carried_to AS part, coalesce(substr(piece, 1, carried), piece) AS half),
                         struct(part, substr(piece, carried + 1) AS half)))""",
     )
-    pieces = halves.where("length(half) > 0").repartition(tasks, *_RANGE).groupBy(*_RANGE, "header")
+    pieces = halves.where("length(half) > 0").repartition(tasks, *_RANGE).groupBy(*_RANGE)
     return (
         pieces.agg(F.expr("listagg(half) WITHIN GROUP (ORDER BY place) AS piece")),
-        states.where("left_open AND part = 0").select("source_file"),
+        states.where("left_open AND carried_to IS NULL").select("source_file"),
     )

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.functions.text import any_of
-from orderloom.operators.joins import broadcast_if_few, skew_join, stack
+from orderloom.operators.joins import broadcast_if_few, shuffled, skew_join, stack
 from orderloom.schema import EXPORT_COLUMNS, EXPORT_HEADERS, RAW_SCHEMA
 from orderloom.sources import decoders
 from orderloom.sources.csv_ranges import cut_at_records
+from orderloom.sources.file_splits import read_lines, split_ranges
 from orderloom.sources.storage import checkpoint, file_size, new_folder, store
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,13 @@ SMALL_SCAN_BYTES = 32 * 2**20
 # The task that reads a larger CSV file only cuts it into ranges of the second size, which all tasks then share.
 LARGE_CSV_BYTES, RANGE_BYTES = 8 * 2**20, 2**20
 
-# Three kinds of row: raw rows, one report per file or part of one, and the ranges of large files.
+# A larger CSV file in a folder is never loaded as one value. Many tasks read their own splits of it from storage.
+SPLIT_CSV_BYTES = 64 * 2**20
+
+# The most bytes of large files' headers that are sent to every executor.
+BROADCAST_HEADER_BYTES = 16 * 2**20
+
+# Four kinds of row: raw rows, one report per file or part of one, and the headers and the ranges of large files.
 _DECODED = pa.schema(
     [
         ("source_file", pa.string()),
@@ -49,7 +56,7 @@ _DECODED = pa.schema(
         ("row_count", pa.int64()),
         ("known_columns", pa.list_(pa.string())),
         ("problem", pa.string()),
-        ("part", pa.int32()),
+        ("part", pa.int64()),
         ("header", pa.binary()),
         ("piece", pa.binary()),
     ]
@@ -103,32 +110,61 @@ def _decode(file_name: str, records: Iterator[decoders.Record], part: int | None
     yield _single(source_file=file_name, part=part, row_count=rows, known_columns=list(positions), problem=problem)
 
 
+def _open_large_file(file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    """The header of a CSV file that begins with `content`, the report on that header, and the rest as ranges."""
+    header = decoders.csv_header(content)
+    yield _single(source_file=file_name, header=header)
+    yield from _decode(file_name, decoders.csv_records(header))
+    for part, lines in enumerate(decoders.line_ranges(content, len(header), RANGE_BYTES)):
+        yield _single(source_file=file_name, part=part, piece=lines)
+
+
 def _decode_file(file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
     """What `_decode` gives for a file. Of a large CSV file only the header is decoded, and the rest cut into ranges."""
     is_csv = file_name.endswith(CSV)
     if is_csv and len(content) > LARGE_CSV_BYTES:
-        header = decoders.csv_header(content)
-        for part, lines in enumerate(decoders.line_ranges(content, len(header), RANGE_BYTES)):
-            yield _single(source_file=file_name, part=part, header=header, piece=lines)
-        content = header
-    yield from _decode(file_name, decoders.csv_records(content) if is_csv else decoders.workbook_records(content))
+        return _open_large_file(file_name, content)
+    return _decode(file_name, decoders.csv_records(content) if is_csv else decoders.workbook_records(content))
+
+
+def _decode_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The like for splits of large CSV files. A header that does not end within the first range counts as damage."""
+    for file_name, part, lines in split_ranges(batches, RANGE_BYTES):
+        if part == 0:
+            yield from _open_large_file(file_name, lines)
+        else:
+            yield _single(source_file=file_name, part=part, piece=lines)
 
 
 def _decode_piece(file_name: str, part: int, header: bytes, piece: bytes) -> Iterator[pa.RecordBatch]:
     return _decode(file_name, decoders.csv_records(header + piece), part)
 
 
-def _decode_each(
-    inputs: DataFrame, decode: Callable[..., Iterator[pa.RecordBatch]], folder: str | None
-) -> DataFrame:
-    """Call `decode` with the values of every input row, and store what it gives."""
+def _decode_each(inputs: DataFrame, decode: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What `decode` gives for the values of every input row."""
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for values in zip(*batch.columns):
                 yield from decode(*(value.as_py() for value in values))
 
-    decoded = inputs.mapInArrow(decode_all, from_arrow_schema(_DECODED))
+    return inputs.mapInArrow(decode_all, from_arrow_schema(_DECODED))
+
+
+def _decode_files(exports: DataFrame) -> DataFrame:
+    """The first pass over all files: those that come with their content, and those that come with their location."""
+    spark, locations = exports.sparkSession, []
+    if "location" in exports.columns:
+        # Spark plans a scan from paths. These are a part of the listing that its driver holds already.
+        locations = [row.location for row in exports.where("location IS NOT NULL").select("location").collect()]
+        exports = exports.where("location IS NULL")
+    decoded = _decode_each(_spread(exports.select("file_name", "content")), _decode_file)
+    if locations:
+        return decoded.union(read_lines(spark, locations).mapInArrow(_decode_splits, decoded.schema))
+    return decoded
+
+
+def _kept(decoded: DataFrame, folder: str | None) -> DataFrame:
     return store(decoded, folder) if folder else checkpoint(decoded)
 
 
@@ -137,17 +173,25 @@ def _rows_and_reports(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded.where("row_id IS NOT NULL"), reports.select("source_file", "part", *_REPORTED)
 
 
+def _under_headers(pieces: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every piece with the header of its file."""
+    (size,) = headers.selectExpr("sum(length(header) + octet_length(source_file))").first()
+    headers = F.broadcast(headers) if size <= BROADCAST_HEADER_BYTES else shuffled(headers)
+    return skew_join(pieces, headers, "source_file").select("source_file", "part", "header", "piece")
+
+
 def _with_large_files(decoded: DataFrame, folder: str | None) -> tuple[DataFrame, DataFrame]:
     """All rows and one report per file, once the ranges among the `decoded` rows have been decoded too.
 
     Each piece numbers its rows from 1, and is then shifted by the rows of the pieces before it.
     """
     rows, reports = _rows_and_reports(decoded)
-    ranges = decoded.where("part IS NOT NULL").select("source_file", "part", "header", "piece")
+    ranges = decoded.where("part IS NOT NULL").select("source_file", "part", "piece")
     if not (count := ranges.count()):
         return rows, reports
     pieces, left_open = cut_at_records(ranges, count)
-    piece_rows, piece_reports = _rows_and_reports(_decode_each(pieces, _decode_piece, folder))
+    pieces = _under_headers(pieces, decoded.where("header IS NOT NULL").select("source_file", "header"))
+    piece_rows, piece_reports = _rows_and_reports(_kept(_decode_each(pieces, _decode_piece), folder))
     so_far = F.sum("row_count").over(Window.partitionBy("source_file").orderBy("part"))
     shifts = piece_reports.select("source_file", "part", (so_far - F.col("row_count")).alias("shift"))
     shifted = piece_rows.join(broadcast_if_few(shifts, count), ["source_file", "part"])
@@ -206,31 +250,33 @@ class Exports:
 
 
 def list_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as (file_name, modified_at, content); content is read only where it is used."""
+    """The files of a folder as `as_export_files` gives them; content is read only where it is used."""
     return as_export_files(spark.read.format("binaryFile").load(folder))
 
 
 def as_export_files(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's binary file source as (file_name, modified_at, content)."""
-    return binary_files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "content",
-    )
+    """The rows of Spark's binary file source as (file_name, modified_at, content, location).
+
+    A very large CSV file has a location instead of a content. The listing sets it apart, so this source never opens it.
+    The source gives no row for a file of zero bytes.
+    """
+    is_split = (F.col("_metadata.file_size") > SPLIT_CSV_BYTES) & F.col("_metadata.file_name").endswith(CSV)
+    listed = "substring_index(path, '/', -1) AS file_name", "CAST(modificationTime AS timestamp_ntz) AS modified_at"
+    whole = binary_files.where(~is_split).selectExpr(*listed, "content")
+    return stack([whole, binary_files.where(is_split).selectExpr(*listed, "path AS location")])
 
 
 def read_exports(
     files: DataFrame, suffixes: tuple[str, ...] = (CSV, WORKBOOK), folder: str | None = None, report: str | None = None
 ) -> Exports:
-    """Read the `files` (file_name, content) with one of `suffixes`, skipping unreadable ones.
+    """Read the `files` (file_name, content, and perhaps location) with one of `suffixes`, skipping unreadable ones.
 
     Files are decoded once, in parallel, into a new table in the scratch `folder`, or else into a checkpoint. A task
     holds one batch of rows at a time; those of a file that proves damaged are taken out again by an anti join. Every
     file is added, with its rows or its problem, to the table `report`, by default a new one in the shared folder.
     """
     is_export = any_of(files.file_name.endswith(suffix) for suffix in suffixes)
-    decoded = _decode_each(_spread(files.where(is_export).select("file_name", "content")), _decode_file, folder)
-    rows, reports = _with_large_files(decoded, folder)
+    rows, reports = _with_large_files(_kept(_decode_files(files.where(is_export)), folder), folder)
     per_file, in_vain = _report(reports, report or new_folder(files.sparkSession, "file-report"))
     if in_vain:
         damaged = reports.where("problem IS NOT NULL AND row_count > 0").select("source_file")

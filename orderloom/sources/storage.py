@@ -111,9 +111,14 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def literal_path(path: str) -> str:
+    """`path` as a glob pattern that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob `pattern`, relative to it and sorted."""
-    file_system, location = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
     matches, java = file_system.globStatus(location), spark._jvm
     if not matches:
         return []
