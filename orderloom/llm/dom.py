@@ -6,6 +6,7 @@ single child is merged into it. What the markup says about a node is kept as a s
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -104,10 +105,18 @@ def _word_cues(names: str) -> int:
     return cues
 
 
-def _attribute_cues(attributes: str, naming: tuple[str, ...]) -> int:
+def _attribute_values(attributes: str) -> dict[str, str]:
+    """Of a repeated attribute the first counts."""
+    return {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def _slug(text: str) -> str:
+    return "".join(filter(str.isalpha, text.casefold()))
+
+
+def _attribute_cues(values: dict[str, str], naming: Collection[str]) -> int:
     cues = 0
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
+    for name, value in values.items():
         if name in naming and (name != "aria-label" or " " not in value):
             cues |= _word_cues(value)
         elif name == "href":
@@ -121,7 +130,8 @@ def _attribute_cues(attributes: str, naming: tuple[str, ...]) -> int:
 class Page:
     """The nodes of one page, children before parents and leaves in page order. The root's parent is -1.
 
-    Only leaves have a text. `link_shares` is the share of it that lies inside links.
+    Only leaves have a text. `link_shares` is the share of it that lies inside links. `classes` is the class attribute
+    of the outermost element that has one, among those merged into the node.
     """
 
     title: str = ""
@@ -129,6 +139,7 @@ class Page:
     cues: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     link_shares: list[float] = field(default_factory=list)
+    classes: list[str] = field(default_factory=list)
 
     def add(self, cues: int, text: str = "", link_share: float = 0.0) -> int:
         """Append a node, and give its number."""
@@ -136,6 +147,7 @@ class Page:
         self.cues.append(cues)
         self.texts.append(text)
         self.link_shares.append(link_share)
+        self.classes.append("")
         return len(self.cues) - 1
 
 
@@ -143,14 +155,17 @@ class Page:
 class _Element:
     """An open element. `style` holds the cues that its text inherits. An inline one lies in the `block` around it.
 
-    It is `overdue` if its end tag came inside a block that it holds.
+    It is `overdue` if its end tag came inside a block that it holds. `topics` has the children whose id repeats their
+    heading, each with the cues that it owes to that id alone.
     """
 
     name: str
     cues: int
     style: int
     block: "_Element | None" = None
+    values: dict[str, str] = field(default_factory=dict)
     children: list[int] = field(default_factory=list)
+    topics: dict[int, int] = field(default_factory=dict)
     overdue: bool = False
 
 
@@ -190,7 +205,8 @@ class _Builder:
     def start(self, name: str, attributes: str) -> None:
         cues = _word_cues(name) if "-" in name else _BLOCKS.get(name, 0)
         is_block = cues > 0 or ("-" in name and self.block.name not in ("p", "heading"))
-        cues |= _attribute_cues(attributes, self.naming(name)) if attributes else 0
+        values = _attribute_values(attributes) if attributes else {}
+        cues |= _attribute_cues(values, self.naming(name)) if values else 0
         cues |= CUES["hidden"] * (name in _UNSHOWN)
         if cues & CUES["subheading"]:
             cues &= ~CUES["masthead"]
@@ -204,7 +220,7 @@ class _Builder:
         elif name == "a":
             self.end(name)
         style = self.stack[-1].style | (cues & CUES["hidden"] if is_block else cues)
-        self.stack.append(_Element(name, cues, style, None if is_block else self.block))
+        self.stack.append(_Element(name, cues, style, None if is_block else self.block, values))
         self.open[name].append(self.stack[-1])
 
     def end(self, name: str) -> None:
@@ -228,16 +244,31 @@ class _Builder:
         while self.stack and self.stack[-1].overdue:
             self.stack.pop()
         if element.children:
-            node = element.children[0]
-            if len(element.children) > 1:
-                is_caption = not self.page.link_shares[node] and _COMMENTS_CAPTION.fullmatch(self.page.texts[node])
-                node = self.page.add(CUES["comments"] if is_caption else 0)
-                for child in element.children:
-                    self.page.parents[child] = node
+            node = self.group(element) if len(element.children) > 1 else element.children[0]
             self.page.cues[node] |= element.cues
+            self.page.classes[node] = element.values.get("class") or self.page.classes[node]
             if self.stack:
                 self.block.children.append(node)
 
+    def group(self, element: _Element) -> int:
+        """Make the node above the children of an element that has ended.
+
+        Where sections are named after their headings, an id such as legal-status is a topic and no role. It takes a
+        sibling whose id is plainly a topic to tell that from a box such as a newsletter's.
+        """
+        page, first = self.page, element.children[0]
+        is_caption = not page.link_shares[first] and _COMMENTS_CAPTION.fullmatch(page.texts[first])
+        node = page.add(CUES["comments"] if is_caption else 0)
+        for child in element.children:
+            page.parents[child] = node
+        if not all(element.topics.values()):
+            for section, cues in element.topics.items():
+                page.cues[section] &= ~cues
+        anchor = element.values.get("id", "")
+        if page.cues[first] & CUES["subheading"] and not is_caption and "" != _slug(anchor) == _slug(page.texts[first]):
+            self.block.topics[node] = _word_cues(anchor) & ~_attribute_cues(element.values, ("class", "role"))
+        return node
+
 
 def _family(name: str) -> str:
     """Headings of all levels end each other."""

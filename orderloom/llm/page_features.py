@@ -46,6 +46,7 @@ class Nodes:
         self.trees = Trees(np.where(parents < 0, -1, parents + np.repeat(self.offsets[:-1], sizes)))
         self.roots, self.numbers = np.repeat(self.offsets[1:] - 1, sizes), np.arange(len(parents))
         self.texts = [text for page in pages for text in page.texts]
+        self.classes = [classes for page in pages for classes in page.classes]
         self.cues, self.link_shares = joined("cues", np.int64), joined("link_shares", float)
         self.chars = np.fromiter(map(len, self.texts), float)
         self.is_leaf = self.chars > 0
@@ -92,6 +93,32 @@ class Nodes:
         alike, siblings = (trees.of_parent(trees.over_children(1 * kind)) for kind in (signed, ~is_heading))
         return signed & (alike > 1) & (2 * alike > siblings)
 
+    def _is_twin(self, kinds: Sequence, marked: np.ndarray) -> np.ndarray:
+        """Marks the nodes that have a kind, and share it with a `marked` sibling."""
+        numbers, keys = {}, zip(self.trees.parents.tolist(), kinds)
+        group = np.fromiter((numbers.setdefault(key, len(numbers)) for key in keys), np.intp)
+        has_kind = np.fromiter(map(bool, kinds), bool) & (self.trees.parents >= 0) & ~self.is_furniture
+        return has_kind & (np.bincount(group, marked)[group] > marked)
+
+    def _continuations(self, is_main: np.ndarray, is_prose: np.ndarray, first_block: np.ndarray) -> list[np.ndarray]:
+        """Signs that a node carries on a sibling that `is_main`, and for each sign whether any child shows it.
+
+        An article that adverts interrupt goes on in boxes of the same class. Its sections begin with headings alike.
+        """
+        trees, is_leaf = self.trees, self.is_leaf
+        block_before = np.cumsum(is_leaf)[first_block] - 1
+        after_furniture = np.append(False, self.within(self.is_furniture)[is_leaf])[block_before]
+        same_class = self._is_twin(self.classes, is_main)
+        in_grid = self._is_twin(self.classes, self.is_furniture)
+        after_main = self.numbers > len(is_leaf) - trees.of_parent(
+            trees.over_children((len(is_leaf) - self.numbers) * is_main, np.maximum)
+        )
+        resumes = same_class & after_furniture & after_main & is_prose & ~in_grid
+        is_titled = ~is_leaf & (self.has("subheading") & (self.link_shares < 0.9))[first_block] & is_prose
+        signs = [resumes, self._is_twin((self.cues * is_titled).tolist(), is_main)]
+        of_children = [trees.over_children(sign, np.logical_or) for sign in signs]
+        return [same_class, self._is_twin(self.classes, resumes), *signs, *of_children]
+
     def describe(self) -> tuple[np.ndarray, np.ndarray]:
         """The features that tie each node to its parent, and the evidence of each block's own text.
 
@@ -115,6 +142,14 @@ class Nodes:
         passes_on = trees.over_children(is_inner & holds_headline & (share > 0.05) & (blocks > 2), np.logical_or)
         body = trees.of_parent(trees.over_children(self.numbers * (is_inner & (share > 0.5)), np.maximum))
         paragraph_share = _ratio(trees.over_children(prose * (is_leaf & self.has("paragraph"))), prose)
+        last_block = trees.upward(self.numbers * is_leaf, np.maximum)
+        heads_body = (body > 0) & (ranks[last_block] + 1 == ranks[first_block[body]]) & ~holds_headline[body]
+        heads_body &= (blocks < 3) & self.has("h1", "subheading")[first_block] & (linked < 0.7) & ~self.is_furniture
+        heads_body |= holds_headline & (self.numbers < body)
+        # Unclosed boxes nest one in the other. Their share of the prose is one fact, and counts at the outermost only.
+        is_nested = is_inner & (self.cues == trees.of_parent(self.cues)) & (prose > 0.98 * trees.of_parent(prose))
+        own_share = share * ~(is_nested & ~holds_headline)
+        link_blocks = _ratio(trees.upward(1.0 * (self.link_shares > 0.9)), blocks)
 
         of_all = [
             *(self.has(cue) for cue in CUES),
@@ -133,11 +168,19 @@ class Nodes:
             (self.numbers < body) & ~holds_headline,
             trees.of_parent(self.has("list", "table", "quotation") & ~holds_headline & (share < 0.5)),
             trees.of_parent(paragraph_share) * self.has("division"),
+            heads_body,
+            trees.over_children(heads_body, np.logical_or),
+            self.within(self.is_furniture),
+            link_blocks * is_inner * (1 - share),
+            (ranks[last_block] == ranks[self.roots]) * (1 - share),
+            trees.over_children(has_headline & (self.numbers < headline) & ~self.is_furniture, np.logical_or),
+            trees.over_children((link_blocks > 0.45) & is_inner & ~self.is_furniture & (share < 0.5), np.logical_or),
+            *self._continuations(holds_headline | is_largest, prose > 0.3 * chars, first_block),
         ]
         by_kind = [
             np.ones(len(chars)),
-            share,
-            np.sqrt(share),
+            own_share,
+            np.sqrt(own_share),
             is_largest,
             linked,
             linked > 0.7,

@@ -142,6 +142,12 @@ class _Site:
             return self.form() if self.chance(0.2) else self.draw.choice([self.banner, self.banner, self.sidebar])(True)
         return self.block(paragraph, self.prose())
 
+    def interrupted(self, *parts: str) -> str:
+        """The parts of an article in boxes of one kind, with furniture between them."""
+        is_named = self.markup != "none" and self.chance(0.5)
+        classes = self.draw.choice(WORD_CUES["content"].split()) if is_named else "part"
+        return self.banner(named=True).join(_tag("div", part, classes=classes) for part in parts)
+
     def article(self, headline: str) -> str:
         paragraph = self.draw.choice(["p"] * 6 + ["div", "br"])
 
@@ -161,7 +167,8 @@ class _Site:
             ]
             body = (self.banner(named=True) * self.chance(0.3)).join(sections)
         elif self.chance(0.06):
-            nested = [f"<div>{passages(1)}" for _ in self.some(2, 8)]
+            is_bare = self.chance(0.5)
+            nested = [f"<div>{self.block('br', self.prose()) if is_bare else passages(1)}" for _ in self.some(2, 8)]
             body = "".join(nested) + passages(10) + "</div>" * len(nested)
         else:
             body = passages(self.draw.choice([1, 5, 10]))
@@ -169,13 +176,20 @@ class _Site:
             body = lead + _tag("div", body, classes="entry-content" * (self.markup != "none" and self.chance(0.7)))
         after = [self.box("colophon", self.blurb(), named=True), self.comments(named=True), self.menu()]
         after = "".join(part for part in after if self.chance(0.15))
+        if self.chance(0.1):
+            return self.interrupted(head + body, *(passages(3) for _ in self.some(1, 2))) + after
         if self.chance(0.1):
             return head + body + after
         return head + self.box("content", body, after) if self.chance(0.1) else self.box("content", head, body, after)
 
     def page(self) -> str:
+        is_grid = self.chance(0.1)
+
+        def in_grid(inner: str) -> str:
+            return _tag("div", inner, classes="row") if is_grid else inner
+
         def furniture(*parts: tuple) -> str:
-            return "".join(part() for part, share in parts if self.chance(share))
+            return "".join(in_grid(part()) for part, share in parts if self.chance(share))
 
         def boxed(inner: str) -> str:
             name = self.draw.choice(["div"] * 9 + ["form", *["main"] * 3 * (self.markup == "tags")])
@@ -183,7 +197,7 @@ class _Site:
             return _tag(name, inner, classes=classes) if self.chance(0.4) else inner
 
         headline = self.words(2, 10)
-        article = self.article(headline) if self.markup in ("none", "mixed") or self.chance(0.94) else ""
+        article = in_grid(self.article(headline)) if self.markup in ("none", "mixed") or self.chance(0.94) else ""
         middle = boxed(furniture((self.menu, 0.15), (self.banner, 0.3)) + article + furniture((self.comments, 0.4)))
         left, right = furniture((self.sidebar, 0.2)), furniture((self.sidebar, 0.4), (self.form, 0.2))
         if self.chance(0.1):

@@ -77,6 +77,25 @@ PAGES = {
         f'<div role="main">{STORY}<div aria-label="Advertisement">{OTHER}</div><p>{THREE}</p></div>',
         ["A title", ONE, TWO, THREE],
     ),
+    "an article in two boxes": (
+        f"""<ul>{MENU}</ul><div class="x2">{STORY}</div><div class="sponsored">{OTHER}</div>
+        <div class="x2"><p>{THREE}</p></div><div class="x4">&copy; 2026 <a href=/>Site</a></div>""",
+        ["A title", ONE, TWO, THREE],
+    ),
+    "one class for all boxes": (
+        "".join(f'<div class="row">{row}</div>' for row in (f"<ul>{MENU}</ul>", STORY, COMMENT * 3, f"&copy; {OTHER}")),
+        ["A title", ONE, TWO],
+    ),
+    "sections named after their headings": (
+        f"""<nav>{MENU}</nav><article>{STORY}<section id="history"><h2>History</h2><p>{THREE}</section>
+        <section id="legal-status"><h2>2. Legal status</h2><p>{ONE}</section>
+        <section id="comments"><h2>Comments</h2><p>{OTHER}</section></article>""",
+        ["A title", ONE, TWO, "History", THREE, "2. Legal status", ONE],
+    ),
+    "a lone box named after its heading": (
+        f'<article>{STORY}<div id="newsletter"><h2>Newsletter</h2><p>{OTHER}</div></article>',
+        ["A title", ONE, TWO],
+    ),
     "all in one form": (f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>{OTHER}</footer>", ["A title", ONE, TWO]),
     "thousands of comments": (
         f'<article>{STORY}<div class="comments">{COMMENT * 3000}</div></article>',
