@@ -48,7 +48,7 @@ def load_exports(files: DataFrame, table: MonthTable) -> Loaded:
         if not {"order_id", "order_date"} <= exports.columns:
             raise NoUsableData("there is no readable order export among the files")
         table.recover()
-        table.replace(merge_exports(exports.identified_rows()), table.months())
+        table.replace(merge_exports(exports.identified_rows(), in_place=True, folder=folder), table.months())
         per_file = checkpoint(exports.files)
     loaded = Loaded(*table.size(), per_file)
     log.info("Loaded %d lines of %d orders into %s", loaded.lines, loaded.orders, table.path)

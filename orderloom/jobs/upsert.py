@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import broadcast_if_few, shuffled
 from orderloom.operators.lines import file_order, merge_exports
 from orderloom.operators.pruning import Orders
+from orderloom.operators.row_sets import RowSet
 from orderloom.schema import LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS
 from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.retention import Run
-from orderloom.sources.storage import store
+from orderloom.sources.storage import store, store_wide
 
 log = logging.getLogger(__name__)
 
+# Where a line lies in a Parquet table. Unlike its origin, this is never missing or shared with another line.
+LOCATION = ("data_file", "data_row")
+
 # What it takes to decide between two versions of a line and to find the loser.
-PLACE = (*LINE_KEY, *ORIGIN_COLUMNS, "order_month")
+PLACE = (*LINE_KEY, *ORIGIN_COLUMNS, "order_month", *LOCATION)
+
+
+def _located(stored: DataFrame) -> DataFrame:
+    """The lines of a Parquet table with their `LOCATION`."""
+    data_file = "substring_index(_metadata.file_path, '/', -2) AS data_file"
+    return stored.selectExpr("*", data_file, "_metadata.row_index AS data_row")
 
 
 def _match(lines: DataFrame, others: DataFrame, how: str, on: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -29,15 +39,19 @@ def _match(lines: DataFrame, others: DataFrame, how: str, on: Sequence[str] = LI
 
 
 def _contests(table: MonthTable, incoming: DataFrame, orders: Orders, whole_files: bool) -> DataFrame:
-    """The keys and months of the stored lines that arrive again, and whether the incoming version `wins`."""
+    """The locations and months of the lines that arrive again, and whether the incoming version `wins`."""
     rank, stored_rank = file_order("other_source_file"), file_order()
     if whole_files:
         wins = F.struct(*rank) >= F.struct(*stored_rank)
     else:
         wins = F.struct(*rank, "other_row_id") > F.struct(*stored_rank, "row_id")
     challengers = broadcast_if_few(incoming.select(*PLACE), orders.occurrences)
-    return _match(orders.prune(table.read()).select(*PLACE), challengers, "inner").select(
-        *LINE_KEY, "order_month", wins.alias("wins"), F.expr("source_file = other_source_file AS resent")
+    return _match(orders.sift(_located(table.read()).select(*PLACE)), challengers, "inner").select(
+        F.struct(*LOCATION).alias("holder"),
+        F.struct(*[F.col(f"other_{name}").alias(name) for name in LOCATION]).alias("challenger"),
+        "order_month",
+        wins.alias("wins"),
+        F.expr("source_file = other_source_file AS resent"),
     )
 
 
@@ -58,30 +72,38 @@ def upsert_lines(
     Load order decides which version holds, so repeating a call changes nothing. With `whole_files`, a file that
     is sent again replaces its earlier lines wherever they stood in it. Working tables go into `folder`.
     Calls that share a `run` remove each other's replaced months. The table records `delivery` as their writer.
+
+    Versions are compared by their keys and origins. The lines that stay go from their old files straight to new ones.
     """
     run = run or Run()
     table.recover()
     if not table.months():
         run.rewrite(table, incoming, (), delivery)
         return table.read().selectExpr(*LINE_KEY, "'inserted' AS outcome")
-    incoming = store(incoming, folder)
-    orders = Orders(incoming)
+    incoming = _located(store_wide(incoming, folder))
+    orders = Orders(incoming, folder)
     contests = store(_contests(table, incoming, orders, whole_files), folder)
-    replaced, ignored = contests.where("wins"), contests.where("NOT wins").select(*LINE_KEY)
+    replaced, ignored = contests.where("wins"), contests.where("NOT wins")
     if whole_files and (resent_months := _months_of(replaced.where("resent"))):
-        unchanged = _match(incoming, shuffled(table.read(resent_months)), "left_semi", on=LINE_SCHEMA.names)
-        unchanged = store(unchanged.select(*LINE_KEY), folder)
-        replaced, ignored = _match(replaced, shuffled(unchanged), "left_anti"), ignored.union(unchanged)
+        earlier = shuffled(orders.cover(table.read(resent_months)))
+        unchanged = _match(incoming, earlier, "left_semi", on=LINE_SCHEMA.names)
+        unchanged = shuffled(store(unchanged.select(F.struct(*LOCATION).alias("challenger")), folder))
+        ignored = ignored.unionByName(replaced.join(unchanged, "challenger", "left_semi"))
+        replaced = replaced.join(unchanged, "challenger", "left_anti")
 
     def few(keys: DataFrame) -> DataFrame:
         return broadcast_if_few(keys, orders.occurrences)
 
-    new_lines = _match(incoming, few(ignored), "left_anti")
+    def without(lines: DataFrame, locations: DataFrame) -> DataFrame:
+        return RowSet(locations, "data_row", ["data_file"], folder).drop(lines).drop(*LOCATION)
+
+    new_lines = without(incoming, ignored.select("challenger.*"))
     if months := _months_of(new_lines.select("order_month").union(replaced.select("order_month"))):
-        staying = _match(table.read(months), few(replaced), "left_anti")
+        staying = without(_located(table.read(months)), replaced.select("holder.*"))
         run.rewrite(table, staying.unionByName(new_lines), months, delivery)
     log.info("Rewrote %d months of %s", len(months), table.path)
-    taken_over = _match(incoming, few(contests), "left").where("other_wins IS NOT FALSE")
+    verdicts = few(contests.select("challenger.*", "wins"))
+    taken_over = _match(incoming, verdicts, "left", on=LOCATION).where("other_wins IS NOT FALSE")
     return few(taken_over.selectExpr(*LINE_KEY, "if(other_wins, 'replaced', 'inserted') AS outcome"))
 
 

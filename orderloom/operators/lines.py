@@ -15,6 +15,7 @@ from orderloom.functions.parsing import parse_amount, parse_time
 from orderloom.functions.status import is_sale
 from orderloom.functions.text import alternatives, any_of, contains_any
 from orderloom.operators.ranking import first_within
+from orderloom.operators.row_sets import picked_in_place
 from orderloom.periods import Period
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS
@@ -73,9 +74,17 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest.where("order_id IS NOT NULL AND order_ts IS NOT NULL")
 
 
-def merge_exports(raw: DataFrame) -> DataFrame:
-    """One typed row per order line, of any status. Only the versions that win have their amounts parsed."""
-    return latest_versions(_dated(raw)).withColumns(_typed_values()).selectExpr(*LINE_SCHEMA.names)
+def merge_exports(raw: DataFrame, in_place: bool = False, folder: str | None = None) -> DataFrame:
+    """One typed row per order line, of any status. Only the versions that win have their amounts parsed.
+
+    `in_place` suits a step that reads most columns. The winners are then found at once, by a shuffle of the keys alone,
+    and picked out of `raw` where they lie. Their places are noted in the scratch `folder`, or else in a checkpoint.
+    """
+    versions = _dated(raw)
+    latest = latest_versions(versions)
+    if in_place:
+        latest = picked_in_place(versions, latest, folder)
+    return latest.withColumns(_typed_values()).selectExpr(*LINE_SCHEMA.names)
 
 
 def newest_order_ts(lines: DataFrame) -> datetime | None:

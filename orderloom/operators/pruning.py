@@ -7,6 +7,9 @@ every wanted order is in one, however the ids are formed.
 
 A few orders are also named to the scan one by one. The Bloom filters of a month table then rule out nearly all row
 groups, whether or not the ids carry a date.
+
+Orders that are too many to broadcast make a sieve, a bitmap of their hashes. It drops most rows of other orders before
+they are shuffled.
 """
 
 from functools import cached_property
@@ -15,7 +18,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import any_of
-from orderloom.operators.joins import broadcast_if_few, having_key
+from orderloom.operators.joins import are_few, broadcast_if_few, having_key
+from orderloom.operators.row_sets import RowSet
 
 ISSUE_YEAR = len("#yyyy")
 
@@ -25,12 +29,16 @@ MAX_RANGES = 4
 # The most ids that are named to a scan. Each passes one Bloom filter in a thousand by chance, so more skip little.
 MAX_NAMED = 250
 
+# A sieve passes about one other order in so many, and more once it has reached its greatest size of 16 MB.
+SIEVE_BITS_PER_ID, MAX_SIEVE_BITS = 32, 2**27
+
 
 class Orders:
     """The orders that occur in some rows, as a way to get at their rows in other tables."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, folder: str | None = None):
         self.ids = rows.select("order_id").where("order_id IS NOT NULL")
+        self._folder = folder
 
     @cached_property
     def _ranges(self) -> list[Row] | None:
@@ -50,6 +58,12 @@ class Orders:
         """All ids, if they were counted to be few."""
         return sorted({row.order_id for row in self.ids.collect()}) if self.occurrences <= MAX_NAMED else None
 
+    @cached_property
+    def _sieve(self) -> RowSet:
+        """The hashes of the ids, kept in the scratch folder if there is one."""
+        bits = min(SIEVE_BITS_PER_ID * self.occurrences, MAX_SIEVE_BITS)
+        return RowSet(self.ids, F.pmod(F.xxhash64("order_id"), bits), folder=self._folder)
+
     def prune(self, rows: DataFrame) -> DataFrame:
         """`rows` without those that a scan can rule out."""
         if self._named is not None:
@@ -58,6 +72,14 @@ class Orders:
             return rows
         return rows.where(any_of(F.col("order_id").between(year.lowest, year.highest) for year in self._ranges))
 
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """`prune` for `rows` that will be joined with these orders: if that takes a shuffle, few others are left."""
+        return self.prune(rows) if are_few(self.occurrences) else self._sieve.keep(self.prune(rows))
+
+    def cover(self, rows: DataFrame) -> DataFrame:
+        """The `rows` of these orders and perhaps of some others, the same in every table, without a shuffle of them."""
+        return self.pick(rows) if are_few(self.occurrences) else self.sift(rows)
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """Exactly the `rows` of these orders, even where one stray id has stretched a range."""
-        return having_key(self.prune(rows), broadcast_if_few(self.ids, self.occurrences), "order_id")
+        return having_key(self.sift(rows), broadcast_if_few(self.ids, self.occurrences), "order_id")

@@ -40,7 +40,7 @@ def load_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the merged lines, then merge the inbox into them."""
     table = MonthTable.of_lines(spark, new_folder(spark, "lines"))
-    table.replace(open_shop(spark, data_dir).lines)
+    table.replace(open_shop(spark, data_dir).whole_lines)
     taken_over = upsert.upsert_exports(DataFolder(spark, data_dir).inbox_files(), table, new_folder(spark, "upsert"))
     return upsert.with_outcomes(table.read(), taken_over).select(*LINE_SUMMARY, "source_file", "order_month", "outcome")
 

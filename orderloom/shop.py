@@ -74,6 +74,11 @@ class Shop:
         """The latest version of every order line, of any status."""
         return self._lines_of(self.rows)
 
+    @cached_property
+    def whole_lines(self) -> DataFrame:
+        """`lines` for a step that reads most of their columns."""
+        return self.lines
+
     @cached_property
     def newest_line_ts(self) -> datetime | None:
         """The time of the newest line of any status; None if there is no line."""
@@ -202,6 +207,10 @@ class ExportShop(Shop):
     def _lines_of(self, rows: DataFrame) -> DataFrame:
         return super()._lines_of(merge_exports(rows))
 
+    @cached_property
+    def whole_lines(self) -> DataFrame:
+        return super()._lines_of(merge_exports(self.rows, in_place=True))
+
     def _dated_in(self, *periods: Period) -> DataFrame:
         return raw_rows_in(self.rows, *periods)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sources.storage import qualified
+from orderloom.sources.storage import WIDE_CODEC, gathered, qualified, small_splits
 
 # A look-up reads whole row groups, so these are a quarter of Parquet's usual size.
 ROW_GROUP_BYTES = 32 * 2**20
@@ -21,6 +21,9 @@ ROW_GROUP_BYTES = 32 * 2**20
 # A Bloom filter takes the smallest of so many sizes, halving from 1 MB, that keeps this rate for its row group.
 BLOOM_FILTER_SIZES, FALSE_POSITIVE_RATE = 10, 0.001
 
+# From this width on, it pays to look at how the months lie before shuffling the rows.
+WIDE_COLUMNS = 24
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,8 +37,13 @@ class Layout:
         return self.schema.names[0]
 
     def dealt(self, rows: DataFrame) -> DataFrame:
-        """`rows` gathered for one file per month and bucket, or for several where that would be too large."""
+        """`rows` gathered for one file per month and bucket, or for several where that would be too large.
+
+        Wide rows that lie by month already stay in their tasks, unless they have to be dealt into buckets.
+        """
         rows = rows.selectExpr(*self.schema.names)
+        if not self.buckets and len(self.schema) >= WIDE_COLUMNS:
+            return gathered(rows, "order_month")
         if not self.buckets:
             return rows.hint("rebalance", "order_month")
         bucketed = rows.withColumn("bucket", F.pmod(F.hash(self.key), self.buckets))
@@ -49,6 +57,7 @@ class Layout:
         else:
             writer = dealt.sortWithinPartitions("order_month", key).write
         options = {
+            "compression": WIDE_CODEC,
             "parquet.block.size": ROW_GROUP_BYTES,
             "parquet.bloom.filter.adaptive.enabled": True,
             f"parquet.bloom.filter.enabled#{key}": True,
@@ -61,7 +70,8 @@ class Layout:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write `rows` to a new folder. Spark writes buckets only for a catalog table, which is then forgotten."""
         if not self.buckets:
-            self.writer(self.dealt(rows)).save(path)
+            with small_splits(rows.sparkSession):
+                self.writer(self.dealt(rows)).save(path)
             return
         name = f"orderloom_staged_{uuid.uuid4().hex}"
         self.writer(self.dealt(rows)).option("path", qualified(rows.sparkSession, path)).saveAsTable(name)

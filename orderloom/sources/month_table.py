@@ -92,8 +92,9 @@ class MonthTable:
         layout, seen = self.layout, Observation()
         if layout.buckets:
             return set(self.rewrite(rows, months))
-        writer = layout.writer(layout.dealt(rows).observe(seen, F.collect_set("order_month").alias("months")))
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
+        with storage.small_splits(rows.sparkSession):
+            writer = layout.writer(layout.dealt(rows).observe(seen, F.collect_set("order_month").alias("months")))
+            writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
         written = set(seen.get["months"])
         for month in set(months) - written:
             nothing = storage.no_rows(self.spark, self.schema).drop("order_month")
