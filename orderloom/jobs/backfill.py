@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.jobs.upsert import upsert_lines
-from orderloom.operators.joins import skew_join
+from orderloom.operators.joins import broadcast_if_few, skew_join
 from orderloom.operators.lines import merge_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.retention import REMOVABLE, Run
-from orderloom.sources.storage import scratch_folder, store
+from orderloom.sources.storage import scratch_folder, store_wide
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +24,14 @@ def backfill(raw: DataFrame, listing: DataFrame, table: MonthTable) -> dict[int,
     are not in the `listing` never arrive. Repeating a backfill, or one that was stopped, writes only what is missing.
     """
     quarters = listing.selectExpr("file_name AS source_file", "trunc(modified_at, 'quarter') AS delivery")
-    deliveries, runs = sorted(quarters.agg(F.collect_set("delivery")).first()[0]), {}
+    (deliveries, files), runs = quarters.agg(F.sort_array(F.collect_set("delivery")), F.count("*")).first(), {}
     with scratch_folder(table.spark) as folder:
-        dealt = store(skew_join(raw, quarters, "source_file"), folder, by="delivery")
+        dealt = store_wide(skew_join(raw, broadcast_if_few(quarters, files), "source_file"), folder, by="delivery")
         for year, own in groupby(deliveries, lambda quarter: quarter.year):
             run = runs[year] = Run()
             for quarter in own:
                 with scratch_folder(table.spark) as working:
-                    lines = merge_exports(dealt.where(dealt.delivery == quarter))
+                    lines = merge_exports(dealt.where(dealt.delivery == quarter), in_place=True, folder=working)
                     upsert_lines(table, lines, working, run=run, delivery=str(quarter))
             log.info("%d removed %d old months and left %d in %s", year, run.removed, run.kept, table.report(REMOVABLE))
     return runs

@@ -103,3 +103,8 @@ def test_an_upsert_shuffles_only_keys(spark, tmp_path, monkeypatch, table, shuff
     assert tuples(taken_over, "order_id", "outcome") == [(order_id(4), "replaced"), (order_id(5), "inserted")]
     assert tuples(table.read(), "order_total") == TOTALS
     assert carrying(shuffles, "variant") and not carrying(shuffles, "email")
+
+
+def test_a_backfill_shuffles_only_keys(spark, table, shuffles):
+    backfill(raw_rows(spark, EARLIER + LATER), support.table(spark, "export_files", LISTING), table)
+    assert tuples(table.read(), "order_total") == TOTALS and not carrying(shuffles, "email")
