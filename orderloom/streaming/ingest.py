@@ -11,7 +11,7 @@ from orderloom.operators.lines import merge_exports
 from orderloom.sources.export_files import read_exports
 from orderloom.sources.month_table import MonthTable
 from orderloom.sources.retention import Run
-from orderloom.sources.storage import scratch_folder
+from orderloom.sources.storage import scratch_folder, store_wide
 from orderloom.streaming import arrivals
 
 
@@ -22,7 +22,9 @@ def ingest_rows(rows: DataFrame, table_path: str, progress: str, interval: str |
     def absorb(batch: DataFrame, batch_id: int) -> None:
         table = MonthTable.of_lines(batch.sparkSession, table_path)
         with scratch_folder(table.spark) as folder:
-            upsert_lines(table, merge_exports(batch), folder, run=run, delivery=f"batch {batch_id}")
+            # Spark cannot prune the columns of a batch, so it is read once, into a table.
+            lines = merge_exports(store_wide(batch, folder), in_place=True, folder=folder)
+            upsert_lines(table, lines, folder, run=run, delivery=f"batch {batch_id}")
 
     return arrivals.start(rows, absorb, progress, interval)
 
@@ -37,7 +39,8 @@ def ingest_files(files: DataFrame, table_path: str, progress: str, interval: str
     def absorb(batch: DataFrame, batch_id: int) -> None:
         table = MonthTable.of_lines(batch.sparkSession, table_path)
         with scratch_folder(table.spark) as folder:
-            lines = merge_exports(read_exports(batch, folder=folder, report=table.report("files")).rows)
+            exports = read_exports(batch, folder=folder, report=table.report("files"))
+            lines = merge_exports(exports.rows, in_place=True, folder=folder)
             upsert_lines(table, lines, folder, whole_files=True, run=run, delivery=f"batch {batch_id}")
 
     return arrivals.start(files, absorb, progress, interval)

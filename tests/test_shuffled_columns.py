@@ -108,3 +108,10 @@ def test_an_upsert_shuffles_only_keys(spark, tmp_path, monkeypatch, table, shuff
 def test_a_backfill_shuffles_only_keys(spark, table, shuffles):
     backfill(raw_rows(spark, EARLIER + LATER), support.table(spark, "export_files", LISTING), table)
     assert tuples(table.read(), "order_total") == TOTALS and not carrying(shuffles, "email")
+
+
+def test_a_stream_of_rows_shuffles_only_keys(spark, tmp_path, table, shuffles):
+    support.deliver(tmp_path / "inbox", "first", support.numbered(EARLIER + LATER))
+    rows = arrivals.arriving_rows(spark, str(tmp_path / "inbox"))
+    ingest.ingest_rows(rows, table.path, str(tmp_path / "progress")).awaitTermination()
+    assert tuples(table.read(), "order_total") == TOTALS and not carrying(shuffles, "email")
