@@ -60,10 +60,11 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, table = DataFolder(spark, data_dir), MonthTable.of_lines(spark, new_folder(spark, "lines"))
     (newest,) = folder.export_files().selectExpr("max_by(file_name, struct(modified_at, file_name))").first()
     is_newest = F.col("source_file").eqNullSafe(newest)
-    table.replace(merge_exports(folder.export_lines().where(~is_newest)))
+    table.replace(merge_exports(folder.export_lines().where(~is_newest), in_place=True))
     Summaries(table).refresh()
     with scratch_folder(spark) as scratch:
-        upsert.upsert_lines(table, merge_exports(folder.export_lines().where(is_newest)), scratch, delivery=newest)
+        incoming = merge_exports(folder.export_lines().where(is_newest), in_place=True, folder=scratch)
+        upsert.upsert_lines(table, incoming, scratch, delivery=newest)
     shop = StoredShop(table).prepared(new_folder(spark, "report"))
     months = customer_months(shop, shop.orders).groupBy("order_month").agg(*month_figures())
     return months.withColumn("rebuilt", F.col("order_month").isin(*shop.rebuilt))

@@ -115,3 +115,14 @@ def test_a_stream_of_rows_shuffles_only_keys(spark, tmp_path, table, shuffles):
     rows = arrivals.arriving_rows(spark, str(tmp_path / "inbox"))
     ingest.ingest_rows(rows, table.path, str(tmp_path / "progress")).awaitTermination()
     assert tuples(table.read(), "order_total") == TOTALS and not carrying(shuffles, "email")
+
+
+@pytest.fixture
+def data_dir(tmp_path):
+    return support.write_data_folder(tmp_path, export_lines=support.numbered(EARLIER + LATER), export_files=LISTING)
+
+
+def test_summaries_are_refreshed_without_a_shuffle_of_whole_lines(spark, data_dir, shuffles):
+    months = runs.refresh_summaries(spark, data_dir)
+    assert tuples(months, "order_month", "rev") == [(date(2026, 1, 1), 2), (date(2026, 2, 1), 94)]
+    assert not carrying(shuffles, "email")
