@@ -12,7 +12,9 @@ from orderloom.functions.dates import month_of
 from orderloom.jobs.archive import Archived, restate_months
 from orderloom.operators.joins import stack
 from orderloom.operators.lines import validate_rows
+from orderloom.operators.pruning import Orders
 from orderloom.operators.ranking import first_within
+from orderloom.operators.row_sets import picked_in_place
 from orderloom.rules import Rules
 from orderloom.schema import AMOUNT_COLUMNS, LINE_KEY, LINE_SCHEMA, ORIGIN_COLUMNS
 from orderloom.shop import ExportShop
@@ -40,7 +42,8 @@ def _is_file_of(month: date, rules: Rules) -> Column:
 def merge_with_archive(raw: DataFrame, archived: DataFrame) -> DataFrame:
     """One row per line out of raw rows and archived lines, which rank after CSV history and before other files.
 
-    A line from the archive has no source_file and row_id, so any later upsert replaces it.
+    A line from the archive has no source_file and row_id, so any later upsert replaces it. Of the raw rows, only the
+    keys are shuffled.
     """
     tier = F.when(F.col("source_file").endswith(CSV), 0).otherwise(2)
     exported = validate_rows(raw).where("verdict = 'ok'").select(*LINE_SCHEMA.names, tier.alias("tier"))
@@ -48,7 +51,13 @@ def merge_with_archive(raw: DataFrame, archived: DataFrame) -> DataFrame:
     filed = archived.withColumnRenamed("order_month", "filed_under")
     kept = filed.withColumns(amounts | {"tier": F.lit(1), "order_month": month_of()})
     newest_first = [F.desc(name) for name in ("tier", "filed_under", *ORIGIN_COLUMNS)]
-    return first_within(stack([exported, kept]), LINE_KEY, newest_first).select(*LINE_SCHEMA.names)
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return first_within(stack([rivals, kept]), LINE_KEY, newest_first)
+
+    from_exports = picked_in_place(exported, winners(exported).where("tier <> 1"))
+    later = Orders(kept).cover(exported.where("tier = 2").select(*LINE_KEY, *ORIGIN_COLUMNS, "tier"))
+    return stack([from_exports, winners(later).where("tier = 1")]).select(*LINE_SCHEMA.names)
 
 
 def compact_month(shop: ExportShop, archive: MonthTable, table: MonthTable, month: str | None = None) -> Compacted:

@@ -126,3 +126,15 @@ def test_summaries_are_refreshed_without_a_shuffle_of_whole_lines(spark, data_di
     months = runs.refresh_summaries(spark, data_dir)
     assert tuples(months, "order_month", "rev") == [(date(2026, 1, 1), 2), (date(2026, 2, 1), 94)]
     assert not carrying(shuffles, "email")
+
+
+def test_exports_meet_the_archive_by_their_keys_alone(spark, tmp_path, shuffles):
+    filed = shop_of(spark, [line(3, "2026-02-05", 30), line(4, "2026-01-05", 7)]).lines
+    archived = storage.store(filed.drop("source_file", "row_id"), str(tmp_path))
+    merged = merge_with_archive(raw_rows(spark, EARLIER + [row | {"source_file": "b.xlsx"} for row in LATER]), archived)
+    assert tuples(merged, "order_total", "source_file") == [
+        (1, "a.csv"), (2, "a.csv"), (30, None), (40, "b.xlsx"), (50, "b.xlsx"),
+    ]
+    merged.collect()
+    # Only the two archived lines and their one later rival are ranked whole.
+    assert max(rows for step, rows in support.plan_rows(merged) if step == "WindowGroupLimit") == 3
