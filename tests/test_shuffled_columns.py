@@ -138,3 +138,8 @@ def test_exports_meet_the_archive_by_their_keys_alone(spark, tmp_path, shuffles)
     merged.collect()
     # Only the two archived lines and their one later rival are ranked whole.
     assert max(rows for step, rows in support.plan_rows(merged) if step == "WindowGroupLimit") == 3
+
+
+def test_mentioned_orders_are_found_without_a_shuffle_of_whole_lines(spark, data_dir, shuffles):
+    assert tuples(runs.mentioned_order_lines(spark, data_dir), "order_id") == [(order_id(1),)]
+    assert not carrying(shuffles, "email")
