@@ -143,3 +143,8 @@ def test_exports_meet_the_archive_by_their_keys_alone(spark, tmp_path, shuffles)
 def test_mentioned_orders_are_found_without_a_shuffle_of_whole_lines(spark, data_dir, shuffles):
     assert tuples(runs.mentioned_order_lines(spark, data_dir), "order_id") == [(order_id(1),)]
     assert not carrying(shuffles, "email")
+
+
+def test_whole_lines_are_shuffled_once_on_their_way_into_buckets(spark, data_dir, shuffles):
+    assert tuples(runs.bucketed_order_headers(spark, data_dir), "order_total") == TOTALS
+    assert carrying(shuffles, "email") == 1
