@@ -122,13 +122,16 @@ class LiveView(ABC):
         return self.versions.write(batch_id, lines)
 
     def _entries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """What the affected orders contribute now, less what is booked for them; equal entries cancel out."""
+        """What the affected orders contribute now, less what is booked for them; equal entries cancel out.
+
+        So do all entries of an order that is not affected, which is why the orders need not be picked exactly.
+        """
         if batch_id == 0:
             return _credited(self.contributions(arrived, arrived))
         versions = self.versions.through(batch_id, like=arrived)
         affected = self.affected(arrived, batch_id)
-        credits = _credited(self.contributions(affected.pick(versions), versions))
-        booked = affected.pick(self.ledger.through(batch_id - 1, like=credits))
+        credits = _credited(self.contributions(affected.cover(versions), versions))
+        booked = affected.cover(self.ledger.through(batch_id - 1, like=credits))
         return self._netted(credits.unionByName(booked.withColumn("weight", -booked.weight)))
 
     def _netted(self, entries: DataFrame) -> DataFrame:

@@ -148,3 +148,12 @@ def test_mentioned_orders_are_found_without_a_shuffle_of_whole_lines(spark, data
 def test_whole_lines_are_shuffled_once_on_their_way_into_buckets(spark, data_dir, shuffles):
     assert tuples(runs.bucketed_order_headers(spark, data_dir), "order_total") == TOTALS
     assert carrying(shuffles, "email") == 1
+
+
+def test_a_large_batch_finds_its_orders_in_a_view_without_joining_them(spark, tmp_path, monkeypatch, shuffles):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    view = AgentRevenue(spark, str(tmp_path))
+    for batch_id, rows in enumerate((EARLIER, LATER)):
+        view.absorb(raw_rows(spark, [row | {"campaign": "客服小安"} for row in rows]), batch_id)
+    assert tuples(view.read(), "orders", "rev") == [(1, 2), (4, 94)]
+    assert not carrying(shuffles, "key_hash", "order_total") and not carrying(shuffles, "key_hash", "weight")
