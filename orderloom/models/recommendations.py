@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.models.tastes import TasteModel
-from orderloom.operators.joins import shuffled, skew_join
+from orderloom.operators.joins import broadcast_if_few, having_key, shuffled, skew_join
 from orderloom.operators.lines import identified, merchandise_lines
 from orderloom.operators.ranking import rank_all, top_within
 from orderloom.shop import Shop
@@ -41,6 +41,15 @@ def _browsed(customers: DataFrame, catalogue: int, count: int) -> DataFrame:
     return spread.selectExpr("customer_id", f"explode(sequence(first, least(first + {STRETCH - 1}, last))) AS place")
 
 
+def _from_first_stretch(purchases: DataFrame, customers: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The products not owned by `customers` who need look no further than the first stretch, which is broadcast."""
+    by_customer = skew_join(purchases, shuffled(customers), "customer_id").groupBy("customer_id")
+    owners = by_customer.agg(F.max("taste").alias("taste"), F.collect_list("product_name").alias("products"))
+    browsed = owners.selectExpr("*", f"explode(sequence(1L, size(products) + {count:d})) AS depth")
+    first_stretch = F.broadcast(shelves.where(shelves.depth <= STRETCH))
+    return browsed.join(first_stretch, ["taste", "depth"]).where("NOT array_contains(products, product_name)")
+
+
 def recommend(purchases: DataFrame, count: int = 5, model: TasteModel = TasteModel()) -> DataFrame:
     """The `count` best-scored products that each customer of `purchases` does not own.
 
@@ -50,11 +59,19 @@ def recommend(purchases: DataFrame, count: int = 5, model: TasteModel = TasteMod
     purchases = checkpoint(purchases.select("customer_id", "product_name").distinct())
     customers = model.group_customers(purchases)
     shelves = _shelves(purchases, customers, model)
-    candidates = skew_join(_browsed(customers, shelves.count() // model.groups, count), shelves, "place", "left")
-    not_owned = candidates.join(shuffled(purchases), ["customer_id", "product_name"], "left_anti")
-    return top_within(not_owned, ["customer_id"], ["place"], count).select(
-        "customer_id", "ranking", "product_name", "score"
-    )
+    catalogue, looks_far = shelves.count() // model.groups, F.col("owned") + count > STRETCH
+    by_depth = shelves.withColumn("depth", shelves.place - shelves.taste * catalogue)
+    near = _from_first_stretch(purchases, customers.where(~looks_far), by_depth, count)
+    others = customers.where(looks_far)
+    theirs = having_key(purchases, broadcast_if_few(others, others.count()), "customer_id")
+    candidates = skew_join(_browsed(others, catalogue, count), shelves, "place", "left")
+    far = candidates.join(shuffled(theirs), ["customer_id", "product_name"], "left_anti")
+
+    def best(not_owned: DataFrame) -> DataFrame:
+        ranked = top_within(not_owned, ["customer_id"], ["place"], count)
+        return ranked.select("customer_id", "ranking", "product_name", "score")
+
+    return best(near).union(best(far))
 
 
 def product_recommendations(shop: Shop, count: int = 5, model: TasteModel = TasteModel()) -> DataFrame:

@@ -1,7 +1,9 @@
 """Groups of customers with a similar taste: a mixture of multinomials, fitted by expectation maximisation.
 
 The model is a table with one row per product, so it grows with the catalogue. Each pass sums along the purchases,
-from products to customers and back. A customer's or product's purchases only ever meet in partial sums.
+from products to customers and back. The purchases are dealt into baskets by customer once, and the popular products
+are sent to them, so a pass shuffles little but its sums per product. A product's purchases only ever meet in partial
+sums, and so do those of a customer with more than one basket.
 """
 
 from dataclasses import dataclass
@@ -9,9 +11,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import broadcast_if_few, skew_join
+from orderloom.operators.joins import are_few, broadcast_if_few, shuffled, skew_join
 from orderloom.sources.storage import checkpoint, scratch_folder, store
 
+# The purchases of a customer that make one basket, and those of all customers that make one task.
+BASKET_PURCHASES, TASK_PURCHASES = 10_000, 2_000_000
+
+
+def _most_buyers_of_rare(products: DataFrame) -> int:
+    """The number of `buyers` above which `products` are few enough to broadcast."""
+    so_far = 0
+    for buyers, count in sorted(products.groupBy("buyers").count().collect(), reverse=True):
+        so_far += count
+        if not are_few(so_far):
+            return buyers
+    return 0
+
+
+def _in_baskets(purchases: DataFrame, popular: DataFrame, tasks: int) -> DataFrame:
+    """`purchases` dealt out by customer and `basket`. Those are `loose` that a basket cannot sum up on its own."""
+    sizes = purchases.groupBy("customer_id").count().where(F.col("count") > BASKET_PURCHASES)
+    large = sizes.selectExpr("customer_id", f"ceil(count / {BASKET_PURCHASES}) AS baskets")
+    known = F.broadcast(popular.selectExpr("product_name", "true AS is_popular"))
+    marked = skew_join(purchases, large, "customer_id", "left").join(known, "product_name", "left")
+    return marked.selectExpr(
+        "customer_id",
+        "product_name",
+        "coalesce(baskets, 1) AS baskets",
+        "pmod(xxhash64(product_name), coalesce(baskets, 1)) AS basket",
+        "baskets IS NOT NULL OR is_popular IS NULL AS loose",
+    ).repartition(tasks, "customer_id", "basket")
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -30,18 +60,36 @@ class TasteModel:
     def _each(self, template: str) -> list[str]:
         return [template.format(group=group) for group in range(self.groups)]
 
-    def _fits(self, purchases: DataFrame, tastes: DataFrame) -> DataFrame:
-        """Per customer: the products `owned`, and as `fit` the log likelihood of owning them in each group."""
-        fit = F.array(*map(F.expr, self._each("sum(taste_{group})")))
-        by_customer = skew_join(purchases, tastes, "product_name").groupBy("customer_id")
-        return by_customer.agg(F.count("*").alias("owned"), fit.alias("fit"))
+    def _fits(self, dealt: DataFrame, tasks: int, tastes: DataFrame, popular: DataFrame) -> DataFrame:
+        """Per basket: its `products`, how many its customer `owned`, and as `fit` their log likelihood by group."""
+        fit, basket = F.array(*map(F.expr, self._each("zeroifnull(sum(taste_{group}))"))), ["customer_id", "basket"]
+        loose = (
+            skew_join(dealt.where("loose"), tastes, "product_name")
+            .groupBy("customer_id", "baskets")
+            .agg(F.count("*").alias("loose_owned"), fit.alias("loose_fit"))
+            .selectExpr("customer_id", "explode(sequence(0L, baskets - 1)) AS basket", "loose_owned", "loose_fit")
+            .repartition(tasks, *basket)
+        )
+        at_hand = F.broadcast(popular.withColumnRenamed("product_name", "at_hand"))
+        own = (
+            dealt.join(at_hand, F.expr("product_name = at_hand AND NOT loose"), "left")
+            .groupBy(*basket)
+            .agg(F.collect_list("product_name").alias("products"), F.count("at_hand").alias("owned"), fit.alias("fit"))
+        )
+        return own.join(shuffled(loose), basket, "left").selectExpr(
+            *basket,
+            "products",
+            "owned + zeroifnull(loose_owned) AS owned",
+            f"array({', '.join(self._each('fit[{group}] + zeroifnull(loose_fit[{group}])'))}) AS fit",
+        )
 
     def _shares(self, fits: DataFrame) -> DataFrame:
-        """Per customer: what each of their purchases adds to each group."""
+        """Per purchase: what it adds to each group."""
         odds = fits.selectExpr("*", *self._each("exp(fit[{group}] - array_max(fit)) AS odds_{group}"))
         weight = f"least(1, {self.full_weight_purchases} / owned) / ({' + '.join(self._each('odds_{group}'))})"
         weighed = odds.withColumn("weight", F.expr(weight))
-        return weighed.selectExpr("customer_id", *self._each("odds_{group} * weight AS share_{group}"))
+        shares = weighed.selectExpr("products", *self._each("odds_{group} * weight AS share_{group}"))
+        return shares.withColumn("product_name", F.explode("products"))
 
     def _tastes(self, bought: DataFrame) -> DataFrame:
         """Per product: its log probability in each group, from how much of it each group `bought`."""
@@ -50,19 +98,31 @@ class TasteModel:
         popular = f"({' + '.join(names)}) * {self.popular_share / sum(totals)!r}D"
         own = (f"{name} * {(1 - self.popular_share) / total!r}D" for name, total in zip(names, totals))
         tastes = (f"ln({share} + popular) AS taste_{group}" for group, share in enumerate(own))
-        return bought.withColumn("popular", F.expr(popular)).selectExpr("product_name", *tastes)
+        return bought.withColumn("popular", F.expr(popular)).selectExpr("product_name", "buyers", *tastes)
 
     def group_customers(self, purchases: DataFrame) -> DataFrame:
         """Each customer of the stored `purchases` (customer_id, product_name), with `taste` and products `owned`."""
-        customers, products = purchases.agg(*map(F.count_distinct, ("customer_id", "product_name"))).first()
+        spark, buyers = purchases.sparkSession, F.count("*").alias("buyers")
         draw = f"(pmod(xxhash64(product_name, {self.seed:d}, {{group}}), 1000000) + 1) / 1e6"
-        tastes = purchases.select("product_name").distinct()
-        tastes = tastes.selectExpr("product_name", *self._each(f"3 * ln({draw}) AS taste_{{group}}"))
         bought = [F.expr(total) for total in self._each("sum(share_{group}) + 1e-6 AS bought_{group}")]
-        with scratch_folder(purchases.sparkSession) as folder:
-            for _ in range(self.passes):
-                shares = self._shares(self._fits(purchases, broadcast_if_few(tastes, products)))
-                spread = skew_join(purchases, broadcast_if_few(shares, customers), "customer_id")
-                tastes = self._tastes(store(spread.groupBy("product_name").agg(*bought), folder))
-            fits = self._fits(purchases, broadcast_if_few(tastes, products))
-            return checkpoint(fits.withColumn("taste", F.expr("array_position(fit, array_max(fit)) - 1")).drop("fit"))
+        with scratch_folder(spark) as folder:
+            products = store(purchases.groupBy("product_name").agg(buyers), folder)
+            catalogue, total = products.selectExpr("count(*)", "zeroifnull(sum(buyers))").first()
+            is_popular = F.col("buyers") > _most_buyers_of_rare(products)
+            tasks = max(spark.sparkContext.defaultParallelism, total // TASK_PURCHASES)
+            tastes = products.selectExpr("*", *self._each(f"3 * ln({draw}) AS taste_{{group}}"))
+            dealt = _in_baskets(purchases, products.where(is_popular), tasks).persist()
+
+            def fits(tastes: DataFrame) -> DataFrame:
+                return self._fits(dealt, tasks, broadcast_if_few(tastes, catalogue), tastes.where(is_popular))
+
+            try:
+                # Spark knows how cached rows are dealt out only once it has them.
+                dealt.count()
+                for _ in range(self.passes):
+                    sums = self._shares(fits(tastes)).groupBy("product_name").agg(buyers, *bought)
+                    tastes = self._tastes(store(sums, folder))
+                taste = "array_position(fit, array_max(fit)) - 1 AS taste"
+                return checkpoint(fits(tastes).selectExpr("customer_id", "owned", taste).where("owned > 0").distinct())
+            finally:
+                dealt.unpersist()

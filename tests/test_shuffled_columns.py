@@ -157,3 +157,16 @@ def test_a_large_batch_finds_its_orders_in_a_view_without_joining_them(spark, tm
         view.absorb(raw_rows(spark, [row | {"campaign": "客服小安"} for row in rows]), batch_id)
     assert tuples(view.read(), "orders", "rev") == [(1, 2), (4, 94)]
     assert not carrying(shuffles, "key_hash", "order_total") and not carrying(shuffles, "key_hash", "weight")
+
+
+def test_suggestions_do_not_depend_on_how_purchases_are_dealt_out(spark, monkeypatch, shuffles):
+    purchases = spark.range(90).selectExpr(
+        "string(if(id < 12, 0, id DIV 3)) AS customer_id", "string(pmod(hash(id), 15)) AS product_name"
+    )
+    model = tastes.TasteModel(groups=2, passes=1)
+    expected = tuples(recommendations.recommend(purchases, 2, model))
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 6)
+    monkeypatch.setattr(tastes, "BASKET_PURCHASES", 4)
+    monkeypatch.setattr(recommendations, "STRETCH", 4)
+    assert tuples(recommendations.recommend(purchases, 2, model)) == expected and len(expected) == 2 * 27
+    assert not carrying(shuffles, "share_0")
