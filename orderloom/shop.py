@@ -31,7 +31,7 @@ from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.schema import HEADER_COLUMNS, ORIGIN_COLUMNS, STATUS_COLUMNS
 from orderloom.session import run_together
 from orderloom.sources.sales_plan import NO_PLAN, SalesPlan
-from orderloom.sources.storage import checkpoint, store
+from orderloom.sources.storage import checkpoint, small_splits, store, store_wide
 
 # What it takes to tell sales from other lines and to find the header of an order.
 CORE_COLUMNS = ("order_id", "order_ts", "order_month", *STATUS_COLUMNS, *ORIGIN_COLUMNS)
@@ -233,10 +233,11 @@ class PreparedShop(Shop):
     """
 
     def __init__(self, shop: Shop, folder: str):
-        flagged = shop.lines.select(*CORE_COLUMNS, *REPORT_COLUMNS, is_sale(shop.rules).alias("is_sale"))
+        flagged = shop.whole_lines.select(*CORE_COLUMNS, *REPORT_COLUMNS, is_sale(shop.rules).alias("is_sale"))
         super().__init__(flagged, shop.plan, shop.rules, shop.as_of)
         self.folder, self._source = folder, shop
-        _, self.deductions = run_together(shop.spark, self._sum_up, lambda: store(self._deduct(), folder))
+        with small_splits(shop.spark):
+            _, self.deductions = run_together(shop.spark, self._sum_up, lambda: store(self._deduct(), folder))
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -249,7 +250,7 @@ class PreparedShop(Shop):
     def _sum_up(self) -> None:
         """Work out the orders, the customers and the facts about all lines."""
         if isinstance(self._source, ExportShop):
-            self.rows = store(self.rows, self.folder, by="order_month")
+            self.rows = store_wide(self.rows, self.folder, by="order_month")
         self.orders, (self.newest_line_ts, self._last_sale_day, self.line_count) = run_together(
             self.spark,
             lambda: store(order_summaries(self.sales, HEADER_COLUMNS), self.folder, by="order_month"),

@@ -170,3 +170,9 @@ def test_suggestions_do_not_depend_on_how_purchases_are_dealt_out(spark, monkeyp
     monkeypatch.setattr(recommendations, "STRETCH", 4)
     assert tuples(recommendations.recommend(purchases, 2, model)) == expected and len(expected) == 2 * 27
     assert not carrying(shuffles, "share_0")
+
+
+def test_a_report_stores_its_lines_without_shuffling_them(spark, tmp_path, shuffles):
+    prepared = shop_of(spark, EARLIER + LATER).prepared(str(tmp_path))
+    assert tuples(prepared.orders, "order_total") == TOTALS
+    assert not carrying(shuffles, "product_name", "full_address")
