@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import skew_join
+from orderloom.operators.joins import broadcast_if_few, skew_join
 from orderloom.rules import DEFAULT_RULES, Rules
 
 log = logging.getLogger(__name__)
@@ -49,4 +49,5 @@ def count_superseded(judged: DataFrame) -> int:
 
 def without_superseded(raw: DataFrame, judged: DataFrame, name: str = "source_file") -> DataFrame:
     """`raw` less the rows of superseded files. Rows of unlisted files stay."""
-    return skew_join(raw, judged.where("NOT kept").select(F.col("file_name").alias(name)), name, "left_anti")
+    superseded = judged.where("NOT kept").select(F.col("file_name").alias(name))
+    return skew_join(raw, broadcast_if_few(superseded, superseded.count()), name, "left_anti")

@@ -176,3 +176,9 @@ def test_a_report_stores_its_lines_without_shuffling_them(spark, tmp_path, shuff
     prepared = shop_of(spark, EARLIER + LATER).prepared(str(tmp_path))
     assert tuples(prepared.orders, "order_total") == TOTALS
     assert not carrying(shuffles, "product_name", "full_address")
+
+
+def test_superseded_downloads_are_left_out_without_a_shuffle(spark, shuffles):
+    judged = spark.createDataFrame([("a.csv", False), ("b.csv", True)], "file_name string, kept boolean")
+    current = without_superseded(raw_rows(spark, EARLIER + LATER), judged)
+    assert not shuffles_of(current) and tuples(current, "order_total") == [("40",), ("50",)]
