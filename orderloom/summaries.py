@@ -175,10 +175,6 @@ class StoredShop(Shop):
         super().__init__(table.read(), plan, rules, as_of)
         self.table = table
 
-    @property
-    def linked_lines(self) -> DataFrame:
-        return self.lines_of_orders(linked_orders(self.rows))
-
     def prepared(self, folder: str) -> PreparedShop:
         """Summaries cover all lines, so a report as of an earlier day cannot use them."""
         return super().prepared(folder) if self.as_of else SummarisedShop(self, folder)

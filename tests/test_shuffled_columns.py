@@ -182,3 +182,9 @@ def test_superseded_downloads_are_left_out_without_a_shuffle(spark, shuffles):
     judged = spark.createDataFrame([("a.csv", False), ("b.csv", True)], "file_name string, kept boolean")
     current = without_superseded(raw_rows(spark, EARLIER + LATER), judged)
     assert not shuffles_of(current) and tuples(current, "order_total") == [("40",), ("50",)]
+
+
+def test_linked_orders_are_picked_before_any_line_is_shuffled(spark, shuffles):
+    linked = shop_of(spark, EARLIER + LATER).linked_lines
+    assert not carrying(shuffles_of(linked), "key_hash", "email")
+    assert tuples(linked, "order_total") == [(1,), (40,), (50,)]
