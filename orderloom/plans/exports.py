@@ -36,7 +36,7 @@ def validate_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every order line."""
-    return open_shop(spark, data_dir).lines
+    return open_shop(spark, data_dir).whole_lines
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,9 @@ def test_linked_orders_are_picked_before_any_line_is_shuffled(spark, shuffles):
     linked = shop_of(spark, EARLIER + LATER).linked_lines
     assert not carrying(shuffles_of(linked), "key_hash", "email")
     assert tuples(linked, "order_total") == [(1,), (40,), (50,)]
+
+
+def test_all_merged_lines_come_without_a_shuffle_of_whole_lines(spark, data_dir):
+    merged = exports.merge_exports(spark, data_dir)
+    assert not carrying(shuffles_of(merged), "email")
+    assert tuples(merged) == tuples(shop_of(spark, EARLIER + LATER).lines)
